@@ -1,0 +1,63 @@
+"""Shared scratch space, checkpoints and caching that survive the loss of an executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickframe.sources import filesystem
+
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without the setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tickframe-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new, empty folder in the shared space. It is removed when the application ends."""
+    return filesystem.make_temporary_folder(spark, shared_folder(spark))
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, keeping its partitions and their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the actions of one block. Lost partitions are simply recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Count narrow ``rows`` and mark them for broadcast; beyond ``limit`` the join shuffles."""
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Adaptive execution sizes tasks by bytes. Stages whose cost is arithmetic or opening files
+    ask for this width explicitly, so that they are not merged into a few slow tasks.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
