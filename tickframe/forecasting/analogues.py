@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.cluster import checkpoint
-from tickframe.functions.columns import items_between, whole_div
 from tickframe.operators.bars import latest_per_key
 from tickframe.operators.series import SEGMENT_LENGTH, segments
 
@@ -28,18 +27,12 @@ _MATCHES = "symbol string, query_block long, match_symbol string, match_block lo
 
 def price_blocks(series: DataFrame, length: int = 25) -> DataFrame:
     """Each series cut into complete blocks of ``length`` ``prices``, without the constant ones."""
-    n_blocks = whole_div(F.size("prices"), length)
-    blocks = F.transform(
-        F.when(n_blocks > 0, F.sequence(F.lit(0), n_blocks - 1)),
-        lambda i: F.struct(
-            (whole_div("first_idx", length) + i).alias("block"),
-            items_between("prices", i * length, (i + 1) * length).alias("prices"),
-        ),
-    )
+    offsets = f"sequence(0, size(prices) - 1, {length})"
+    block = f"struct((first_idx + i) div {length} AS block, slice(prices, i + 1, {length}) AS prices)"
     return (
         segments(series, length=math.ceil(SEGMENT_LENGTH / length) * length)
-        .select("symbol", F.inline(blocks))
-        .where(F.array_min("prices") < F.array_max("prices"))
+        .selectExpr("symbol", f"inline(transform({offsets}, i -> {block}))")
+        .where(f"size(prices) = {length} AND array_min(prices) < array_max(prices)")
     )
 
 

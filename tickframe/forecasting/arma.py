@@ -145,6 +145,7 @@ def walk_forward_arma(series: DataFrame, windows: Windows = Windows()) -> DataFr
 
     model = F.pandas_udf(forecast_batch, "phi1 double, phi2 double, theta double, forecast array<double>")
     frames = horizon_windows(window_frames(series, windows)).withColumn("model", model("history"))
-    return attach_actuals(frames.select("*", "model.*")).select(
+    frames = frames.select("*", "model.*").withColumn("forecast", F.slice("forecast", 1, "steps"))
+    return attach_actuals(frames).select(
         "symbol", "idx", "actual", "phi1", "phi2", "theta", "forecast"
     )

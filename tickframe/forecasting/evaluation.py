@@ -18,27 +18,27 @@ from tickframe.forecasting.windows import (
     window_frames,
     window_seeds,
 )
-from tickframe.functions.columns import items_between
+from tickframe.functions.fragments import items_between
 from tickframe.operators.sketches import percentiles
 
 # Mean errors this close to each other count as equally good.
 _TIE = 1e-9
 
 
-def _error(forecast: str) -> Column:
-    return F.col(forecast) - F.col("actual")
+def _squared_error(forecast: str) -> Column:
+    return F.expr(f"({forecast} - actual) * ({forecast} - actual)")
 
 
 def _relative_error(forecast: str) -> Column:
-    return F.try_divide(F.abs(_error(forecast)), "actual")
+    return F.expr(f"try_divide(abs({forecast} - actual), actual)")
 
 
 def _mae(forecast: str) -> Column:
-    return F.avg(F.abs(_error(forecast)))
+    return F.expr(f"avg(abs({forecast} - actual))")
 
 
 def _rmse(forecast: str) -> Column:
-    return F.sqrt(F.avg(_error(forecast) * _error(forecast)))
+    return F.sqrt(F.avg(_squared_error(forecast)))
 
 
 def _n_forecasts() -> Column:
@@ -82,7 +82,7 @@ def error_bands(forecasts: DataFrame, width: float = 1.96, min_errors: int = 5)
     Errors accumulate within the segment that a forecast is already in; earlier segments contribute
     one total per step.
     """
-    square = _error("forecast") * _error("forecast")
+    square = _squared_error("forecast")
     earlier = (Window.unboundedPreceding, -1)
     earlier_segments = Window.partitionBy("symbol", "step_no").orderBy("segment").rowsBetween(*earlier)
     earlier_windows = (
@@ -119,7 +119,7 @@ def compare_estimators(series: DataFrame, windows: Windows = Windows()) -> DataF
     """Per symbol, the causal mean absolute error of both estimators, where both are defined."""
     frames = window_seeds(horizon_windows(window_frames(series, windows)), "causal")
     frames = project_ar2(fit_frames(frames, "formula"), "formula")
-    frames = project_ar2(fit_ar2(frames, "ols"), "ols")
+    frames = project_ar2(fit_ar2(frames.drop("phi1", "phi2"), "ols"), "ols")
     return (
         attach_actuals(frames, ["formula", "ols"])
         .where(F.isnotnull("ols"))
@@ -136,11 +136,11 @@ def compare_window_sizes(
     Frames are cut once, for the largest size. ``is_best`` marks the smallest size that ties the
     lowest error.
     """
-    stop = F.size("history")
+    latest = items_between("history", f"size(history) - window_size - {LAGS}", "size(history)")
     frames = (
         horizon_windows(window_frames(series, Windows(max(sizes), slide)))
         .withColumn("window_size", F.explode(F.lit(sorted(set(sizes)))))
-        .withColumn("history", items_between("history", stop - F.col("window_size") - LAGS, stop))
+        .withColumn("history", F.expr(latest))
     )
     of_symbol = Window.partitionBy("symbol")
     ties_lowest = F.col("mae") <= F.min("mae").over(of_symbol) + _TIE

@@ -43,7 +43,7 @@ def _features(examples: DataFrame) -> list[str]:
 
 
 def _along() -> WindowSpec:
-    return Window.partitionBy("symbol", "segment").orderBy("offset")
+    return Window.partitionBy("symbol", "segment").orderBy("pos")
 
 
 def _total_before(value: Column) -> Column:
@@ -53,7 +53,7 @@ def _total_before(value: Column) -> Column:
 def _mean_before(total: str, span: int) -> Column:
     """The mean over up to ``span`` earlier rows, from a running total, at a constant cost."""
     dropped = F.coalesce(F.lag(total, span).over(_along()), F.lit(0.0))
-    return F.try_divide(F.col(total) - dropped, F.least("offset", F.lit(span)))
+    return F.try_divide(F.col(total) - dropped, F.least("pos", F.lit(span)))
 
 
 def _clip(value: Column, low: float, high: float) -> Column:

@@ -8,12 +8,10 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
 from tickframe.forecasting.windows import (
-    LAGS,
     Seed,
     Windows,
     horizon_windows,
@@ -22,7 +20,7 @@ from tickframe.forecasting.windows import (
     window_frames,
     window_seeds,
 )
-from tickframe.functions.columns import sums_over
+from tickframe.functions.fragments import dot, evaluated_once, total
 from tickframe.operators.series import SERIES_KEY
 
 Estimator = Literal["formula", "ols"]
@@ -37,40 +35,36 @@ NO_SLOPE = 1e-6
 
 def lag_moments(frames: DataFrame) -> DataFrame:
     """Add five sums of products of the price ``y`` and its lags ``a`` and ``b``, such as ``sya``."""
-    sums = sums_over(
-        "train",
-        sya=lambda row: row.y * row.x1,
-        syb=lambda row: row.y * row.x2,
-        sab=lambda row: row.x1 * row.x2,
-        saa=lambda row: row.x1 * row.x1,
-        sbb=lambda row: row.x2 * row.x2,
+    sums = evaluated_once(
+        sya=dot("y", "x1"),
+        syb=dot("y", "x2"),
+        sab=dot("x1", "x2"),
+        saa=dot("x1", "x1"),
+        sbb=dot("x2", "x2"),
     )
-    return frames.select("*", sums)
+    return frames.selectExpr("*", sums)
 
 
 def _fit_formula(frames: DataFrame) -> DataFrame:
-    sya, syb, sab, saa, sbb = map(F.col, ("sya", "syb", "sab", "saa", "sbb"))
-    phi2 = F.try_divide(syb * saa - sya * sab, sab * sab + sbb)
-    return frames.withColumns({"phi1": F.try_divide(sya + phi2 * sab, saa), "phi2": phi2})
+    phi2 = "try_divide(syb * saa - sya * sab, sab * sab + sbb)"
+    phi1 = f"try_divide(sya + {phi2} * sab, saa)"
+    return frames.selectExpr("*", evaluated_once(phi1=phi1, phi2=phi2))
 
 
 def _fit_least_squares(frames: DataFrame) -> DataFrame:
     # The two lags are nearly equal, so their normal equations cancel badly. Regressing the change
     # u = y - a on the level a and the previous change v = a - b is the same fit, well conditioned.
-    changes = sums_over(
-        "train",
-        sua=lambda row: (row.y - row.x1) * row.x1,
-        suv=lambda row: (row.y - row.x1) * (row.x1 - row.x2),
-        sav=lambda row: row.x1 * (row.x1 - row.x2),
-        svv=lambda row: (row.x1 - row.x2) * (row.x1 - row.x2),
+    changes = ("zip_with(y, x1, (p, q) -> p - q) AS u", "zip_with(x1, x2, (p, q) -> p - q) AS v")
+    sums = {"sua": dot("u", "x1"), "suv": dot("u", "v"), "sav": dot("x1", "v"), "svv": dot("v", "v")}
+    determinant = "saa * svv - sav * sav"
+    divisor = f"IF({determinant} > {COLLINEAR} * saa * sbb, {determinant}, NULL)"
+    phi2 = f"try_divide(sua * sav - suv * saa, {divisor})"
+    phi1 = f"1 - {phi2} + try_divide(sua + {phi2} * sav, saa)"
+    return (
+        frames.selectExpr("*", *changes)
+        .selectExpr("* EXCEPT (u, v)", evaluated_once(**sums))
+        .selectExpr(f"* EXCEPT ({', '.join(sums)})", evaluated_once(phi1=phi1, phi2=phi2))
     )
-    sua, suv, sav, svv, saa, sbb = map(F.col, ("sua", "suv", "sav", "svv", "saa", "sbb"))
-    determinant = saa * svv - sav * sav
-    solvable = determinant > COLLINEAR * saa * sbb
-    phi2 = F.when(solvable, F.try_divide(sua * sav - suv * saa, determinant))
-    phi1 = 1 - phi2 + F.try_divide(sua + phi2 * sav, saa)
-    fitted = frames.select("*", changes).withColumns({"phi1": phi1, "phi2": phi2})
-    return fitted.drop("sua", "suv", "sav", "svv")
 
 
 def fit_ar2(frames: DataFrame, estimator: Estimator = "formula") -> DataFrame:
@@ -93,26 +87,19 @@ def fit_frames(frames: DataFrame, estimator: Estimator = "formula") -> DataFrame
 
 
 def ar2_residuals(frames: DataFrame) -> DataFrame:
-    """Add ``fit``: the ``actual`` and ``fitted`` price and the ``residual`` of each training row."""
-
-    def compare(row: Column) -> Column:
-        fitted = F.col("phi1") * row.x1 + F.col("phi2") * row.x2
-        return F.struct(row.y.alias("actual"), fitted.alias("fitted"), (row.y - fitted).alias("residual"))
-
-    return frames.withColumn("fit", F.transform("train", compare))
+    """Add the arrays of the ``fitted`` training prices and of their ``residual`` errors."""
+    fitted = frames.selectExpr("*", "zip_with(x1, x2, (a, b) -> phi1 * a + phi2 * b) AS fitted")
+    return fitted.selectExpr("*", "zip_with(y, fitted, (actual, fit) -> actual - fit) AS residual")
 
 
 def residual_moments(frames: DataFrame) -> DataFrame:
-    """Add the sums and means of price and residual, and ``sye`` and ``see`` about those means."""
-    totals = sums_over("fit", sy=lambda row: row.actual, se=lambda row: row.residual)
-    mean_y, mean_e = F.col("mean_y"), F.col("mean_e")
-    centred = sums_over(
-        "fit",
-        sye=lambda row: (row.actual - mean_y) * (row.residual - mean_e),
-        see=lambda row: (row.residual - mean_e) * (row.residual - mean_e),
+    """Add the means of price and residual, and the sums ``sye`` and ``see`` about those means."""
+    means = evaluated_once(mean_y=f"{total('y')} / n_train", mean_e=f"{total('residual')} / n_train")
+    sums = evaluated_once(
+        sye=total("zip_with(y, residual, (actual, e) -> (actual - mean_y) * (e - mean_e))"),
+        see=total("transform(residual, e -> (e - mean_e) * (e - mean_e))"),
     )
-    means = {"mean_y": F.col("sy") / F.col("n_train"), "mean_e": F.col("se") / F.col("n_train")}
-    return frames.select("*", totals).withColumns(means).select("*", centred)
+    return frames.selectExpr("*", means).selectExpr("*", sums)
 
 
 def fit_residual_regression(frames: DataFrame) -> DataFrame:
@@ -120,13 +107,11 @@ def fit_residual_regression(frames: DataFrame) -> DataFrame:
 
     Both are null for a window whose residuals do not vary, such as one of flat prices.
     """
-    varies = F.sqrt(F.col("see") / F.col("n_train")) > NO_SPREAD * F.abs("mean_y")
-    slope = F.when(varies, F.try_divide("sye", "see"))
-    return frames.withColumns(
-        {
-            "alpha": F.col("mean_y") - slope * F.col("mean_e"),
-            "beta": F.when(F.abs(slope) < NO_SLOPE, 0.0).otherwise(slope),
-        }
+    slope = f"IF(sqrt(see / n_train) > {NO_SPREAD} * abs(mean_y), try_divide(sye, see), NULL)"
+    return frames.selectExpr(
+        "*",
+        f"mean_y - {slope} * mean_e AS alpha",
+        f"IF(abs({slope}) < {NO_SLOPE}, 0, {slope}) AS beta",
     )
 
 
@@ -137,25 +122,22 @@ def fit_correction(fitted: DataFrame) -> DataFrame:
 
 def project_ar2(frames: DataFrame, path: str = "forecast") -> DataFrame:
     """Add the array ``path``: ``steps`` forecasts from the seeds on, each feeding the next."""
-
-    def extend(values: Column, _: Column) -> Column:
-        last, previous = F.element_at(values, -1), F.element_at(values, -2)
-        return F.concat(values, F.array(F.col("phi1") * last + F.col("phi2") * previous))
-
-    seeds = F.array("q0", "q1").cast("array<double>")
-    values = F.aggregate(F.array_repeat(F.lit(0), F.col("steps")), seeds, extend)
-    return frames.withColumn(path, F.slice(values, LAGS + 1, F.col("steps")))
+    step = "(latest, unused) -> array_prepend(latest, phi1 * latest[0] + phi2 * latest[1])"
+    latest_first = f"aggregate(array_repeat(0, steps), CAST(array(q1, q0) AS array<double>), {step})"
+    return frames.selectExpr("*", f"reverse(slice({latest_first}, 1, steps)) AS {path}")
 
 
 def attach_actuals(frames: DataFrame, paths: Sequence[str] = ("forecast",)) -> DataFrame:
     """One row per horizon position: its ``idx``, ``step_no``, ``ts``, ``actual`` and ``paths``."""
-    scalars = [field.name for field in frames.schema if not isinstance(field.dataType, ArrayType)]
-    steps = F.arrays_zip(F.col("horizon_times").alias("ts"), F.col("horizon").alias("actual"), *paths)
-    return frames.select(*scalars, F.posexplode(steps).alias("offset", "step")).select(
-        *scalars,
-        (F.col("start_idx") + F.col("offset")).alias("idx"),
-        (F.col("offset") + 1).alias("step_no"),
-        "step.*",
+    arrays = [field.name for field in frames.schema if isinstance(field.dataType, ArrayType)]
+    steps = f"posexplode(arrays_zip(horizon_times, horizon, {', '.join(paths)})) AS (pos, step)"
+    return frames.selectExpr(f"* EXCEPT ({', '.join(arrays)})", steps).selectExpr(
+        "* EXCEPT (pos, step)",
+        "start_idx + pos AS idx",
+        "pos + 1 AS step_no",
+        "step.horizon_times AS ts",
+        "step.horizon AS actual",
+        *[f"step.{path}" for path in paths],
     )
 
 
@@ -164,9 +146,10 @@ def adjust_forecast(forecasts: DataFrame) -> DataFrame:
 
     The adjustment is ``beta`` times that residual, so ``beta`` cancels out of it.
     """
-    forecast, alpha = F.col("forecast"), F.col("alpha")
-    return forecasts.withColumns(
-        {"adjusted": 2 * forecast - alpha, "implied_error": F.try_divide(forecast - alpha, "beta")}
+    return forecasts.selectExpr(
+        "*",
+        "2 * forecast - alpha AS adjusted",
+        "try_divide(forecast - alpha, beta) AS implied_error",
     )
 
 
@@ -196,19 +179,23 @@ def forecast_ahead(
 ) -> DataFrame:
     """Forecast the ``slide`` bars that follow the end of each series, from its last ``size``."""
     fitted = fit_correction(fit_frames(latest_frames(series, windows), estimator))
-    steps = project_ar2(window_seeds(fitted, "causal"), "path").select(
-        "symbol", "last_ts", "alpha", "beta", F.posexplode_outer("path").alias("offset", "forecast")
-    )
-    return adjust_forecast(steps).select(
-        "symbol", (F.col("offset") + 1).alias("step_no"), "last_ts", "forecast", "adjusted"
+    steps = project_ar2(window_seeds(fitted, "causal"), "path").selectExpr(
+        "symbol", "last_ts", "alpha", "beta", "posexplode_outer(path) AS (pos, forecast)"
     )
+    return adjust_forecast(steps).selectExpr("symbol", "pos + 1 AS step_no", "last_ts", "forecast", "adjusted")
 
 
 def residual_rows(fitted: DataFrame) -> DataFrame:
     """One row per window and training position, with its in-sample fit."""
-    rows = ar2_residuals(fitted).select("*", F.posexplode_outer("fit").alias("offset", "row"))
-    idx = F.col("start_idx") - F.col("n_train") + F.col("offset")
-    return rows.select("symbol", "window_id", idx.alias("idx"), "row.*")
+    rows = "posexplode(arrays_zip(y, fitted, residual)) AS (pos, fit)"
+    return ar2_residuals(fitted).selectExpr("*", rows).selectExpr(
+        "symbol",
+        "window_id",
+        "start_idx - n_train + pos AS idx",
+        "fit.y AS actual",
+        "fit.fitted",
+        "fit.residual",
+    )
 
 
 def concat_forecasts(*batches: DataFrame) -> DataFrame:

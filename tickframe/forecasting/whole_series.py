@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.cluster import checkpoint, shuffle_width
-from tickframe.functions.columns import items_between, log_return
+from tickframe.functions.columns import log_return
+from tickframe.functions.fragments import items_between
 from tickframe.operators.series import memory_length, segments
 
 FIT_SEGMENT_LENGTH = 16_384
@@ -28,15 +29,13 @@ def fit_segments(series: DataFrame, decay: float, length: int = FIT_SEGMENT_LENG
 
 def return_statistics(packed: DataFrame, min_returns: int) -> DataFrame:
     """One row per symbol that has ``min_returns`` log returns, describing them."""
-    start, stop = F.greatest("own_start", F.lit(1)), F.size("prices")
-    pairs = F.arrays_zip(
-        items_between("prices", start, stop).alias("price"),
-        items_between("prices", start - 1, stop - 1).alias("previous"),
-    )
+    start = "greatest(own_start, 1)"
+    later = items_between("prices", start, "size(prices)")
+    earlier = items_between("prices", f"{start} - 1", "size(prices) - 1")
     change = F.col("change")
     return (
         packed.withColumn("opening", F.get("prices", 0))
-        .select("symbol", "segment", "opening", F.inline(pairs))
+        .selectExpr("*", f"inline(arrays_zip({later}, {earlier})) AS (price, previous)")
         .withColumn("change", log_return("price", "previous"))
         .groupBy("symbol")
         .agg(

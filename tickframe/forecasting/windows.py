@@ -10,15 +10,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.clock import day_of
-from tickframe.functions.columns import items_between
+from tickframe.functions.fragments import items_between
 from tickframe.operators.series import SERIES_KEY, last_bars, segments
 
 Seed = Literal["lookahead", "causal"]
 
+_SEEDS = {
+    "lookahead": {"q0": "element_at(history, -1)", "q1": "get(horizon, 0)"},
+    "causal": {"q0": "element_at(history, -2)", "q1": "element_at(history, -1)"},
+}
+
 # The model looks this many prices back, so the first prices of a series are never trained on.
 LAGS = 2
 
@@ -56,33 +60,25 @@ def window_frames(
     :func:`tickframe.operators.series.segments`.
     """
     size, slide = windows.size, windows.slide
-    first_idx = F.col("first_idx")
-
-    def frame(window_id: Column) -> Column:
-        split = window_id * slide + size - first_idx
-        history, horizon = (split - (size + LAGS), split), (split, split + slide)
-        return F.struct(
-            window_id.alias("window_id"),
-            items_between("prices", *history).alias("history"),
-            items_between("times", *history).alias("history_times"),
-            items_between("prices", *horizon).alias("horizon"),
-            items_between("times", *horizon).alias("horizon_times"),
-        )
-
+    split = f"w * {slide} + {size} - first_idx"
+    history, horizon = (f"{split} - {size + LAGS}", split), (split, f"{split} + {slide}")
+    frame = f"""struct(
+        w AS window_id,
+        w * {slide} + {size} AS start_idx,
+        {items_between("prices", *history)} AS history,
+        {items_between("times", *history)} AS history_times,
+        {items_between("prices", *horizon)} AS horizon,
+        {items_between("times", *horizon)} AS horizon_times)"""
     # A segment makes the windows whose last training bar it owns, if it has all their history.
-    first = F.greatest(
-        F.ceil((first_idx + F.col("own_start") + 1 - size) / slide),
-        F.when(first_idx == 0, 0).otherwise(F.ceil((first_idx + LAGS) / slide)),
-    )
-    last = F.floor((first_idx + F.col("own_stop") - size) / slide)
+    first = f"""greatest(
+        ceil((first_idx + own_start + 1 - {size}) / {slide}),
+        IF(first_idx = 0, 0, ceil((first_idx + {LAGS}) / {slide})))"""
+    last = f"floor((first_idx + own_stop - {size}) / {slide})"
     if windows.max_windows is not None:
-        last = F.least(last, F.lit(windows.max_windows - 1))
-    window_ids = F.when(first <= last, F.sequence(first, last))
-    return (
-        segments(series, before=size + LAGS - 1, after=slide, keys=keys, starts=starts)
-        .select(*keys, "segment", F.inline(F.transform(window_ids, frame)))
-        .withColumn("start_idx", F.col("window_id") * slide + size)
-    )
+        last = f"least({last}, {windows.max_windows - 1})"
+    window_ids = f"IF({first} <= {last}, sequence({first}, {last}), NULL)"
+    packed = segments(series, before=size + LAGS - 1, after=slide, keys=keys, starts=starts)
+    return packed.selectExpr(*keys, "segment", f"inline(transform({window_ids}, w -> {frame}))")
 
 
 def latest_frames(series: DataFrame, windows: Windows = Windows()) -> DataFrame:
@@ -96,18 +92,20 @@ def latest_frames(series: DataFrame, windows: Windows = Windows()) -> DataFrame:
 
 
 def training_windows(frames: DataFrame) -> DataFrame:
-    """Add ``train``: each training price ``y`` with the two before it, ``x1`` and ``x2``."""
-    stop = F.size("history")
-    lagged = [
-        items_between("history", LAGS - lag, stop - lag).alias(name)
-        for lag, name in enumerate(("y", "x1", "x2"))
-    ]
-    return frames.withColumns({"train": F.arrays_zip(*lagged), "n_train": (stop - LAGS).cast("long")})
+    """Add the arrays ``y`` of the ``n_train`` training prices, and ``x1``, ``x2`` of their lags."""
+    n_train = f"size(history) - {LAGS}"
+    return frames.selectExpr(
+        "*",
+        f"bigint({n_train}) AS n_train",
+        f"slice(history, 3, {n_train}) AS y",
+        f"slice(history, 2, {n_train}) AS x1",
+        f"slice(history, 1, {n_train}) AS x2",
+    )
 
 
 def horizon_windows(frames: DataFrame) -> DataFrame:
     """Keep the frames that have something to forecast, and add their number of ``steps``."""
-    return frames.withColumn("steps", F.size("horizon")).where(F.col("steps") > 0)
+    return frames.selectExpr("*", "size(horizon) AS steps").where("steps > 0")
 
 
 def window_seeds(frames: DataFrame, seed: Seed = "lookahead") -> DataFrame:
@@ -116,27 +114,24 @@ def window_seeds(frames: DataFrame, seed: Seed = "lookahead") -> DataFrame:
     ``lookahead`` includes the horizon's first price, the very one that the first step is compared
     with. ``causal`` takes the last two training prices, and is the one to use for back-tests.
     """
-    before_last, last = F.element_at("history", -2), F.element_at("history", -1)
-    if seed == "lookahead":
-        return frames.withColumns({"q0": last, "q1": F.get("horizon", 0)})
-    if seed == "causal":
-        return frames.withColumns({"q0": before_last, "q1": last})
-    raise ValueError(f"seed must be 'lookahead' or 'causal', not {seed!r}")
+    if seed not in _SEEDS:
+        raise ValueError(f"seed must be 'lookahead' or 'causal', not {seed!r}")
+    return frames.withColumns({name: F.expr(price) for name, price in _SEEDS[seed].items()})
 
 
 def describe_windows(series: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """The extent, clock times and seeds of every window that has a horizon."""
-    train_times = items_between("history_times", LAGS, F.size("history_times"))
-    n_days = F.size(F.array_distinct(F.transform(train_times, day_of)))
-    return window_seeds(training_windows(horizon_windows(window_frames(series, windows)))).select(
+    frames = window_seeds(training_windows(horizon_windows(window_frames(series, windows))))
+    train_days = f"CAST(slice(history_times, {LAGS + 1}, n_train) AS array<date>)"
+    return frames.selectExpr(
         "symbol",
         "window_id",
         "n_train",
-        F.col("steps").cast("long").alias("n_steps"),
-        F.get("history_times", LAGS).alias("train_start"),
-        F.element_at("horizon_times", 1).alias("horizon_start"),
-        F.element_at("horizon_times", -1).alias("horizon_end"),
-        n_days.cast("long").alias("n_days"),
+        "bigint(steps) AS n_steps",
+        f"history_times[{LAGS}] AS train_start",
+        "element_at(horizon_times, 1) AS horizon_start",
+        "element_at(horizon_times, -1) AS horizon_end",
+        f"bigint(size(array_distinct({train_days}))) AS n_days",
         "q0",
         "q1",
     )

@@ -2,13 +2,12 @@
 
 ``date_trunc`` and ``date_format`` pass a ``timestamp_ntz`` through the session's time zone, which
 moves times that fall into a daylight-saving gap. Nothing here depends on the session's zone.
+A string argument is a column name or any Spark SQL expression.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickframe.functions.columns import ColumnLike, as_column, whole_div
-
 SECOND = 1
 MINUTE = 60
 DAY = 86_400
@@ -21,51 +20,59 @@ SESSION_CLOSE = (15 * 60 + 30) * MINUTE
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
-def duration(seconds: ColumnLike) -> Column:
+def _duration(seconds: str | int) -> str:
+    return f"CAST({seconds} AS INTERVAL SECOND)"
+
+
+def _period_number(ts: str, period: str | int) -> str:
+    return f"CAST(({ts}) - {_ORIGIN} AS BIGINT) div ({period})"
+
+
+def duration(seconds: int) -> Column:
     """A whole number of seconds as an interval."""
-    return as_column(seconds).cast("interval second")
+    return F.expr(_duration(seconds))
 
 
-def period_number(ts: ColumnLike, period: ColumnLike = SECOND) -> Column:
+def period_number(ts: str, period: int = SECOND) -> Column:
     """The running number of the period of ``period`` seconds that holds ``ts``."""
-    return whole_div((as_column(ts) - F.expr(_ORIGIN)).cast("long"), period)
+    return F.expr(_period_number(ts, period))
 
 
-def period_start(number: ColumnLike, period: ColumnLike = SECOND) -> Column:
+def period_start(number: str, period: str | int = SECOND) -> Column:
     """The time at which a numbered period starts; the inverse of :func:`period_number`."""
-    return F.expr(_ORIGIN) + duration(as_column(number) * as_column(period))
+    return F.expr(f"{_ORIGIN} + {_duration(f'({number}) * ({period})')}")
 
 
-def floor_time(ts: ColumnLike, period: ColumnLike) -> Column:
+def floor_time(ts: str, period: str | int) -> Column:
     """``ts`` cut down to the start of its period."""
-    return period_start(period_number(ts, period), period)
+    return period_start(_period_number(ts, period), period)
 
 
-def second_of_day(ts: ColumnLike) -> Column:
+def second_of_day(ts: str) -> Column:
     """Whole seconds since midnight."""
-    return period_number(ts) % DAY
+    return F.expr(f"({_period_number(ts, SECOND)}) % {DAY}")
 
 
-def day_of(ts: ColumnLike) -> Column:
+def day_of(ts: str) -> Column:
     """The date of ``ts``."""
-    return as_column(ts).cast("date")
+    return F.expr(f"date({ts})")
 
 
-def at_time(day: ColumnLike, seconds: ColumnLike) -> Column:
+def at_time(day: str, seconds: str) -> Column:
     """The time ``seconds`` after the midnight that starts ``day``."""
-    return day_of(day).cast("timestamp_ntz") + duration(seconds)
+    return F.expr(f"CAST({day} AS TIMESTAMP_NTZ) + {_duration(seconds)}")
 
 
-def month_of(ts: ColumnLike) -> Column:
+def month_of(ts: str) -> Column:
     """``yyyy-MM`` of a time or date."""
-    return F.substring(day_of(ts).cast("string"), 1, 7)
+    return F.expr(f"left(string(date({ts})), 7)")
 
 
-def compact_date(ts: ColumnLike) -> Column:
+def compact_date(ts: str) -> Column:
     """``yyyyMMdd`` of a time or date."""
-    return F.replace(day_of(ts).cast("string"), F.lit("-"), F.lit(""))
+    return F.expr(f"replace(string(date({ts})), '-')")
 
 
-def clock_text(ts: ColumnLike, with_seconds: bool = False) -> Column:
+def clock_text(ts: str, with_seconds: bool = False) -> Column:
     """``HH:mm`` or ``HH:mm:ss`` of a time."""
-    return F.substring(as_column(ts).cast("string"), 12, 8 if with_seconds else 5)
+    return F.expr(f"substr(string({ts}), 12, {8 if with_seconds else 5})")

@@ -1,68 +1,29 @@
-"""Small numeric and array expressions."""
-
-from collections.abc import Callable
+"""Small numeric expressions. A string argument is a column name or any Spark SQL expression."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnLike = Column | str | int
-
-
-def as_column(value: ColumnLike) -> Column:
-    """Read a string as a column name and a number as a literal."""
-    return F.col(value) if isinstance(value, str) else F.lit(value)
-
 
 def named(columns: dict[str, Column]) -> list[Column]:
     """Alias each expression with its key."""
     return [column.alias(name) for name, column in columns.items()]
 
 
-def evaluated_once(**columns: Column) -> Column:
-    """Select costly ``columns`` through a generator of exactly one row.
-
-    Catalyst pushes filters through a projection by copying its expressions into every predicate.
-    It cannot push them through a generator, so each column is computed once.
-    """
-    return F.inline(F.array(F.struct(*named(columns))))
-
-
-def is_positive(value: ColumnLike) -> Column:
+def is_positive(value: str) -> Column:
     """True for finite numbers above zero. Spark orders NaN above infinity, so it fails too."""
-    value = as_column(value)
-    return (value > 0) & (value < float("inf"))
+    return F.expr(f"{value} > 0 AND {value} < double('Infinity')")
 
 
-def whole_div(dividend: ColumnLike, divisor: ColumnLike) -> Column:
+def whole_div(dividend: str, divisor: int) -> Column:
     """Exact integer division, rounding towards zero."""
-    return F.call_function("div", as_column(dividend), as_column(divisor))
+    return F.expr(f"({dividend}) div {divisor}")
 
 
-def log_return(price: ColumnLike, previous: ColumnLike) -> Column:
+def log_return(price: str, previous: str) -> Column:
     """The natural logarithm of ``price / previous``."""
-    return F.log(as_column(price) / as_column(previous))
-
-
-def items_between(items: ColumnLike, start: ColumnLike, stop: ColumnLike) -> Column:
-    """The items at offsets ``[start, stop)``, counted from 0 and clipped to the array."""
-    start = F.greatest(as_column(start), F.lit(0))
-    length = F.greatest(as_column(stop) - start, F.lit(0))
-    return F.slice(as_column(items), (start + 1).cast("int"), length.cast("int"))
-
-
-def sums_over(items: ColumnLike, **terms: Callable[[Column], Column]) -> Column:
-    """Select one column per named term: its sum over an array, added up in array order.
-
-    This is a generator for the reason given at :func:`evaluated_once`.
-    """
-    zeros = F.struct(*named({name: F.lit(0.0) for name in terms}))
-
-    def add(sums: Column, item: Column) -> Column:
-        return F.struct(*named({name: sums[name] + term(item) for name, term in terms.items()}))
-
-    return F.inline(F.array(F.aggregate(as_column(items), zeros, add)))
+    return F.expr(f"ln(({price}) / ({previous}))")
 
 
 def vector_sum(vectors: str, length: int) -> Column:
     """Aggregate: the element-wise sum of short arrays of one known length."""
-    return F.expr("array(" + ", ".join(f"sum(`{vectors}`[{i}])" for i in range(length)) + ")")
+    return F.expr(f"array({', '.join(f'sum({vectors}[{i}])' for i in range(length))})")

@@ -1,13 +1,9 @@
-"""Strict decoders for text fields. Each gives null for a field that is not valid.
+"""Strict decoders for text fields and paths, as fragments of Spark SQL.
 
 Spark's casts accept padding, signs, ``NaN`` and more, so a field must match its pattern first.
+Each decoder gives null for a field that does not.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tickframe.functions.columns import ColumnLike, as_column
-
 # What the fields of the exchange's files look like.
 ID_PATTERN = "[0-9]{1,18}"
 DATE_PATTERN = "(?!0000)[0-9]{8}"
@@ -16,58 +12,57 @@ TIME_PATTERN = MINUTE_PATTERN + ":[0-5][0-9]"
 NUMBER_PATTERN = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 
 
-def _if_matches(text: Column, pattern: str, value: Column) -> Column:
-    return F.when(text.rlike(rf"\A{pattern}\z"), value)
+def _if_matches(text: str, pattern: str, value: str) -> str:
+    return rf"CASE WHEN {text} RLIKE r'\A{pattern}\z' THEN {value} END"
 
 
-def _two_digits(text: Column, position: int) -> Column:
-    return text.substr(position, 2).try_cast("int")
+def _seconds(text: str, units: tuple[int, ...]) -> str:
+    return " + ".join(
+        f"try_cast(substr({text}, {1 + 3 * i}, 2) AS INT) * {unit}" for i, unit in enumerate(units)
+    )
 
 
-def decode_text(text: Column) -> Column:
+def decode_text(text: str) -> str:
     """Any text, even none."""
     return text
 
 
-def decode_symbol(text: Column) -> Column:
+def decode_symbol(text: str) -> str:
     """Any text that is not empty, unchanged."""
-    return F.when(text != "", text)
+    return f"CASE WHEN {text} != '' THEN {text} END"
 
 
-def decode_id(text: Column) -> Column:
+def decode_id(text: str) -> str:
     """A trade id."""
-    return _if_matches(text, ID_PATTERN, text.try_cast("long"))
+    return _if_matches(text, ID_PATTERN, f"try_cast({text} AS BIGINT)")
 
 
-def decode_number(text: Column) -> Column:
-    """A finite decimal number, with an optional exponent."""
-    number = text.try_cast("double")
-    return _if_matches(text, NUMBER_PATTERN, F.when(F.abs(number) < float("inf"), number))
+def decode_number(text: str) -> str:
+    """A decimal number with an optional exponent; one too large for a double is infinite."""
+    return _if_matches(text, NUMBER_PATTERN, f"try_cast({text} AS DOUBLE)")
 
 
-def decode_date(text: Column) -> Column:
+def decode_date(text: str) -> str:
     """A calendar day written ``yyyyMMdd``."""
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return _if_matches(text, DATE_PATTERN, dashed.try_cast("date"))
+    dashed = f"concat_ws('-', left({text}, 4), substr({text}, 5, 2), substr({text}, 7))"
+    return _if_matches(text, DATE_PATTERN, f"try_cast({dashed} AS DATE)")
 
 
-def decode_minute(text: Column) -> Column:
+def decode_minute(text: str) -> str:
     """``HH:mm``, as seconds after midnight."""
-    seconds = _two_digits(text, 1) * 3600 + _two_digits(text, 4) * 60
-    return _if_matches(text, MINUTE_PATTERN, seconds)
+    return _if_matches(text, MINUTE_PATTERN, _seconds(text, (3600, 60)))
 
 
-def decode_time(text: Column) -> Column:
+def decode_time(text: str) -> str:
     """``HH:mm:ss``, as seconds after midnight."""
-    seconds = _two_digits(text, 1) * 3600 + _two_digits(text, 4) * 60 + _two_digits(text, 7)
-    return _if_matches(text, TIME_PATTERN, seconds)
+    return _if_matches(text, TIME_PATTERN, _seconds(text, (3600, 60, 1)))
 
 
-def date_in_name(path: ColumnLike) -> Column:
-    """The date that a file or folder carries in its own name, before the first dot."""
-    return decode_date(F.substring_index(F.substring_index(as_column(path), "/", -1), ".", 1))
+def name_stem(path: str) -> str:
+    """A file's or folder's own name, up to its first dot."""
+    return f"substring_index(substring_index({path}, '/', -1), '.', 1)"
 
 
-def parent_folder(path: ColumnLike) -> Column:
+def parent_folder(path: str) -> str:
     """A path up to, but without, its last slash."""
-    return F.regexp_replace(as_column(path), r"/?[^/]*\z", "")
+    return f"left({path}, length({path}) - length(substring_index({path}, '/', -1)) - 1)"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.cluster import cached
+from tickframe.cluster import checkpoint
 from tickframe.forecasting.two_lag import walk_forward
 from tickframe.forecasting.windows import Windows
 from tickframe.functions.clock import day_of, month_of
@@ -49,11 +49,10 @@ class GrowingForecasts:
             ends = carry.select(F.col("symbol").alias("known_symbol"), "last_ts")
             is_known = (F.col("symbol") == F.col("known_symbol")) & (F.col("ts") <= F.col("last_ts"))
             newer = price_series(usable_bars(bars).join(ends, is_known, "left_anti"))
-            with cached(newer.unionByName(carry.select("symbol", F.inline("bars")))) as series:
-                forecasts = walk_forward(series, self.windows, starts=starts)
-                stamps = {"run_no": F.lit(run_no), "trade_date": day_of("ts")}
-                tables.append("forecasts", forecasts.join(ends, is_known, "left_anti").withColumns(stamps))
-                tables.replace("carry", self._carry(series, starts))
+            series = checkpoint(newer.unionByName(carry.select("symbol", F.inline("bars"))))
+            forecasts = walk_forward(series, self.windows, starts=starts).join(ends, is_known, "left_anti")
+            tables.append("forecasts", forecasts.withColumns({"run_no": F.lit(run_no), "trade_date": day_of("ts")}))
+            tables.replace("carry", self._carry(series, starts))
 
     def _carry(self, series: DataFrame, starts: DataFrame) -> DataFrame:
         lengths = series.groupBy("symbol").count().join(starts, "symbol", "left")

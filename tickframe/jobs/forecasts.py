@@ -7,6 +7,7 @@ from typing import Literal
 
 from pyspark.sql import SparkSession
 
+from tickframe.cluster import checkpoint
 from tickframe.forecasting.two_lag import Estimator, walk_forward
 from tickframe.forecasting.windows import Seed, Windows
 from tickframe.functions.clock import month_of
@@ -49,8 +50,8 @@ def walk_forward_forecast(
             bars = bars.where(month_of("trade_date").isin(list(months)))
         if symbols is not None:
             bars = select_symbols(bars, symbols)
-        windows = Windows(size, slide, max_windows)
-        forecasts = walk_forward(price_series(bars), windows, estimator, seed, adjust=True)
+        series, windows = checkpoint(price_series(bars)), Windows(size, slide, max_windows)
+        forecasts = walk_forward(series, windows, estimator, seed, adjust=True)
         write_forecasts(forecasts.select(*_WRITTEN), output_root, fmt)
 
 

@@ -43,7 +43,7 @@ def train_and_test(task: PooledTask, rows: DataFrame, output_root: str) -> DataF
     """
     spark, model_path = rows.sparkSession, f"{output_root}/model.json"
     require_absent(spark, output_root)
-    latest_day = F.lit(rows.agg(day_of(F.max("ts"))).first()[0])
+    latest_day = F.lit(rows.agg(day_of("max(ts)")).first()[0])
     examples = checkpoint(task.examples(rows))
     task.fit(examples.where(day_of("ts") < latest_day)).save(spark, model_path)
     model = LinearModel.load(spark, model_path)

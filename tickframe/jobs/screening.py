@@ -51,7 +51,7 @@ def checked_files(spark: SparkSession, manifest: str, root: str, marker: str) ->
 
 def checked_folders(spark: SparkSession, manifest: str, root: str, marker: str) -> DataFrame:
     """A manifest's entries, checked to name folders below ``root`` that hold a file."""
-    folders = list_files(spark, root).select(parent_folder("file_path").alias("file_path"))
+    folders = list_files(spark, root).selectExpr(f"{parent_folder('file_path')} AS file_path")
     return check_manifest(read_manifest(spark, manifest, marker), folders, dated=False)
 
 

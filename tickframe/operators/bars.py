@@ -141,7 +141,7 @@ def interval_bars(trades: DataFrame, lengths: Sequence[int] = (1, 5, 15, 60)) ->
     if any(length < 1 or DAY % (length * MINUTE) for length in lengths):
         raise ValueError("bar lengths must divide a day into whole intervals")
     minutes = trades.groupBy(floor_time("ts", MINUTE).alias("minute"), "symbol").agg(*named(_candle()))
-    start = floor_time("minute", F.col("bar_minutes") * MINUTE)
+    start = floor_time("minute", f"bar_minutes * {MINUTE}")
     return (
         minutes.withColumn("bar_minutes", F.explode(F.lit(sorted(set(lengths)))))
         .groupBy(start.alias("ts"), "symbol", "bar_minutes")

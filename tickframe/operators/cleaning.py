@@ -8,7 +8,7 @@ from tickframe.functions.columns import is_positive, named
 
 
 def _is_identifiable() -> Column:
-    return F.isnotnull("trade_id") & F.isnotnull("symbol") & F.isnotnull("ts")
+    return F.expr("trade_id IS NOT NULL AND symbol IS NOT NULL AND ts IS NOT NULL")
 
 
 def _is_priced() -> Column:

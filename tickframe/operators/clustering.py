@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tickframe.cluster import checkpoint
 from tickframe.functions.clock import MINUTE, SESSION_CLOSE, SESSION_OPEN, second_of_day
-from tickframe.functions.columns import vector_sum, whole_div
+from tickframe.functions.columns import vector_sum
 
 SLOT_SECONDS = 25 * MINUTE
 SLOTS = (SESSION_CLOSE - SESSION_OPEN) // SLOT_SECONDS
@@ -21,11 +21,10 @@ _SETTLED = 1e-10
 
 def activity_profiles(trades: DataFrame, min_trades: int = 100) -> DataFrame:
     """Per symbol, the ``profile``: the share of its session trades in each slot of the session."""
-    second = second_of_day("ts")
-    counts = F.array(*[F.count_if(F.col("slot") == slot) for slot in range(SLOTS)])
+    counts = F.array(*[F.expr(f"count_if(slot = {slot})") for slot in range(SLOTS)])
     return (
-        trades.where(second.between(SESSION_OPEN, SESSION_CLOSE - 1))
-        .select("symbol", whole_div(second - SESSION_OPEN, SLOT_SECONDS).alias("slot"))
+        trades.withColumn("slot", F.floor((second_of_day("ts") - SESSION_OPEN) / SLOT_SECONDS))
+        .where(F.col("slot").between(0, SLOTS - 1))
         .groupBy("symbol")
         .agg(F.count("*").alias("n_trades"), counts.alias("counts"))
         .where(F.col("n_trades") >= min_trades)

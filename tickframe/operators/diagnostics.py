@@ -1,6 +1,6 @@
 """Descriptions of price series that show whether, and how, they can be modelled."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import (
@@ -11,7 +11,7 @@ from tickframe.functions.clock import (
     day_of,
     second_of_day,
 )
-from tickframe.functions.columns import items_between, log_return, named
+from tickframe.functions.fragments import dot
 from tickframe.operators.series import lag_embed, memory_length, segment_rows, segments
 
 # The 5% critical value of the Dickey-Fuller test with a constant, for long series.
@@ -25,13 +25,13 @@ def rolling_stats(series: DataFrame, span: int = 50) -> DataFrame:
     weight = 2 / (span + 1)
     overlap = memory_length(1 - weight)
     length = 7 * overlap
-    along = Window.partitionBy("symbol", "segment").orderBy("offset")
+    along = Window.partitionBy("symbol", "segment").orderBy("pos")
     recent = along.rowsBetween(1 - span, Window.currentRow)
     so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Scaling each price by its inverse decay turns the recursion into a running sum. Measured from
     # the middle of a segment of this length, the scale stays between 2**-256 and 2**256.
-    scale = F.pow(F.lit(1 - weight), 4 * overlap - F.col("offset"))
-    share = F.when(F.col("offset") == 0, 1.0).otherwise(weight)
+    scale = F.pow(F.lit(1 - weight), 4 * overlap - F.col("pos"))
+    share = F.when(F.col("pos") == 0, 1.0).otherwise(weight)
     stats = {
         "moving_mean": F.avg("price").over(recent),
         "moving_low": F.min("price").over(recent),
@@ -53,31 +53,25 @@ def flat_runs(series: DataFrame, min_bars: int = 10) -> DataFrame:
     Runs are found inside segments. Only those that touch a segment's edge, two per segment at
     most, meet the rest of their symbol to be joined up.
     """
-    prices, times, size = F.col("prices"), F.col("times"), F.size("prices")
-    cuts = F.filter(
-        F.sequence(F.lit(0), size), lambda i: ~F.get(prices, i).eqNullSafe(F.get(prices, i - 1))
-    )
-
-    def run(start: Column, stop: Column) -> Column:
-        return F.struct(
-            F.when((start > 0) & (stop < size), F.col("segment")).alias("inside_segment"),
-            (F.col("first_idx") + start).alias("start_idx"),
-            (stop - start).alias("n_bars"),
-            times[start].alias("start_ts"),
-            times[stop - 1].alias("end_ts"),
-            prices[start].alias("price"),
-        )
-
-    starts = items_between("cuts", 0, F.size("cuts") - 1)
-    stops = items_between("cuts", 1, F.size("cuts"))
+    cuts = "filter(sequence(0, size(prices)), i -> NOT get(prices, i) <=> get(prices, i - 1))"
+    runs = """zip_with(
+        slice(cuts, 1, size(cuts) - 1),
+        slice(cuts, 2, size(cuts) - 1),
+        (start, stop) -> struct(
+            IF(start > 0 AND stop < size(prices), segment, NULL) AS inside_segment,
+            first_idx + start AS start_idx,
+            stop - start AS n_bars,
+            times[start] AS start_ts,
+            times[stop - 1] AS end_ts,
+            prices[start] AS price))"""
     along = Window.partitionBy("symbol", "inside_segment").orderBy("start_idx")
     continues = (F.lag(F.col("start_idx") + F.col("n_bars")).over(along) == F.col("start_idx")) & (
         F.lag("price").over(along) == F.col("price")
     )
     return (
         segments(series)
-        .withColumn("cuts", cuts)
-        .select("symbol", F.inline(F.zip_with(starts, stops, run)))
+        .withColumn("cuts", F.expr(cuts))
+        .selectExpr("symbol", f"inline({runs})")
         .where(F.isnull("inside_segment") | (F.col("n_bars") >= min_bars))
         .withColumn("opens_at", F.when(continues, None).otherwise(F.col("start_idx")))
         .withColumn("start_idx", F.max("opens_at").over(along))
@@ -100,16 +94,12 @@ def fill_session_minutes(series: DataFrame) -> DataFrame:
     the last bar of an earlier day, which is found among one row per symbol and day.
     """
     bars = series.select("symbol", day_of("ts").alias("day"), F.struct("ts", "price").alias("bar"))
-    next_bar = F.lead("bar.ts").over(Window.partitionBy("symbol", "day").orderBy("bar.ts"))
-    from_bars = bars.select(
-        "*",
-        second_of_day("bar.ts").alias("start"),
-        F.coalesce(second_of_day(next_bar), F.lit(SESSION_CLOSE)).alias("stop"),
-    )
+    next_start = F.lead("start", default=SESSION_CLOSE).over(Window.partitionBy("symbol", "day").orderBy("start"))
+    from_bars = bars.withColumn("start", second_of_day("bar.ts")).withColumn("stop", next_start)
     from_earlier_days = bars.groupBy("symbol", "day").agg(
         F.lag(F.max("bar")).over(Window.partitionBy("symbol").orderBy("day")).alias("bar"),
         F.lit(0).cast("long").alias("start"),
-        second_of_day(F.min("bar.ts")).alias("stop"),
+        second_of_day("min(bar.ts)").alias("stop"),
     )
     first = F.greatest("start", F.lit(SESSION_OPEN))
     last = F.least("stop", F.lit(SESSION_CLOSE)) - MINUTE
@@ -127,78 +117,73 @@ def fill_session_minutes(series: DataFrame) -> DataFrame:
     )
 
 
-def _dot(left: Column, right: Column) -> Column:
-    products = F.transform(left, lambda value, i: value * right[i])
-    return F.aggregate(products, F.lit(0.0), lambda total, value: total + value)
-
-
-def _yule_walker(acf: Column, order: Column) -> Column:
+def _yule_walker(acf: str, order: str) -> str:
     """The autoregression coefficients of a given order, by the Durbin-Levinson recursion."""
-
-    def raise_order(phi: Column, correlation: Column) -> Column:
-        last = F.try_divide(correlation - _dot(F.reverse(phi), acf), 1 - _dot(phi, acf))
-        return F.concat(F.zip_with(phi, F.reverse(phi), lambda a, b: a - last * b), F.array(last))
-
-    return F.aggregate(items_between(acf, 0, order), F.array().cast("array<double>"), raise_order)
+    known = f"slice({acf}, 1, size(phi))"
+    newest = f"try_divide(rho - {dot('reverse(phi)', known)}, 1 - {dot('phi', known)})"
+    raised = f"array_append(zip_with(phi, reverse(phi), (a, b) -> a - {newest} * b), {newest})"
+    empty = "CAST(array() AS array<double>)"
+    return f"aggregate(slice({acf}, 1, {order}), {empty}, (phi, rho) -> {raised})"
 
 
 def autocorrelation(series: DataFrame, max_lag: int = 10, min_returns: int = 50) -> DataFrame:
     """Per symbol and lag, the autocorrelation and partial autocorrelation of its log returns."""
     lags = range(max_lag + 1)
-    returns = lag_embed(series, max_lag + 1, start=1).withColumnRenamed("y", "x0")
-    returns = returns.select("symbol", *[log_return(f"x{h}", f"x{h + 1}").alias(f"r{h}") for h in lags])
-    now, mean = F.col("r0"), F.avg("r0")
-
-    def centred_products(earlier: Column) -> Column:
-        about_mean = F.sum(now * earlier) - mean * F.sum(now + earlier) + F.count(earlier) * mean**2
-        return F.coalesce(about_mean, F.lit(0.0))
-
-    products = F.col("products")
-    acf = F.transform(F.slice(products, 2, max_lag), lambda value: F.try_divide(value, products[0]))
+    returns = [f"ln({f'x{h}' if h else 'y'} / x{h + 1}) AS r{h}" for h in lags]
+    # The sums of products about the mean, multiplied out so that one pass is enough.
+    products = [
+        f"coalesce(sum(r0 * r{h}) - avg(r0) * sum(r0 + r{h}) + count(r{h}) * pow(avg(r0), 2), 0)"
+        for h in lags
+    ]
     return (
-        returns.groupBy("symbol")
+        lag_embed(series, max_lag + 1, start=1)
+        .selectExpr("symbol", *returns)
+        .groupBy("symbol")
         .agg(
-            F.count("*").alias("n_returns"),
-            (F.min(now) < F.max(now)).alias("varies"),
-            F.array(*[centred_products(F.col(f"r{h}")) for h in lags]).alias("products"),
+            F.expr("count(*) AS n_returns"),
+            F.expr("min(r0) < max(r0) AS varies"),
+            F.expr(f"array({', '.join(products)}) AS products"),
         )
-        .where((F.col("n_returns") >= min_returns) & F.col("varies"))
-        .withColumn("by_lag", acf)
-        .withColumn("lag_no", F.explode(F.sequence(F.lit(1), F.lit(max_lag))))
-        .select(
+        .where(f"n_returns >= {min_returns} AND varies")
+        .selectExpr(
+            "*",
+            f"transform(slice(products, 2, {max_lag}), p -> try_divide(p, products[0])) AS by_lag",
+            f"explode(sequence(1, {max_lag})) AS lag_no",
+        )
+        .selectExpr(
             "symbol",
             "lag_no",
             "n_returns",
-            F.element_at("by_lag", F.col("lag_no")).alias("acf"),
-            F.element_at(_yule_walker(F.col("by_lag"), F.col("lag_no")), -1).alias("pacf"),
+            "element_at(by_lag, lag_no) AS acf",
+            f"element_at({_yule_walker('by_lag', 'lag_no')}, -1) AS pacf",
         )
     )
 
 
 def dickey_fuller(series: DataFrame, min_pairs: int = 50) -> DataFrame:
-    """Per symbol, regress each price change on the price before it, and test for a unit root."""
-    level, change = F.col("x1"), F.col("y") - F.col("x1")
-    sums = {
-        "n_pairs": F.count("*"),
-        "sxx": F.when(F.min(level) < F.max(level), F.regr_sxx(change, level)),
-        "sxy": F.regr_sxy(change, level),
-        "syy": F.regr_syy(change, level),
-        "squared_changes": F.sum(change * change),
-    }
-    slope = F.try_divide("sxy", "sxx")
-    unexplained = F.col("syy") - slope * F.col("sxy")
-    standard_error = F.sqrt(F.try_divide(unexplained, (F.col("n_pairs") - 2) * F.col("sxx")))
-    t_stat = F.when(unexplained > 1e-12 * F.col("squared_changes"), F.try_divide(slope, standard_error))
+    """Per symbol, regress each price change on the price before it, and test for a unit root.
+
+    The slope is null for constant prices; the test also where the line fits but for rounding.
+    """
+    unexplained = "syy - slope * sxy"
+    standard_error = f"sqrt(try_divide({unexplained}, (n_pairs - 2) * sxx))"
     return (
         lag_embed(series, 1)
+        .selectExpr("symbol", "x1 AS level", "y - x1 AS change")
         .groupBy("symbol")
-        .agg(*named(sums))
-        .where(F.col("n_pairs") >= min_pairs)
-        .select(
+        .agg(
+            F.expr("count(*) AS n_pairs"),
+            F.expr("IF(min(level) < max(level), regr_sxx(change, level), NULL) AS sxx"),
+            F.expr("regr_sxy(change, level) AS sxy"),
+            F.expr("regr_syy(change, level) AS syy"),
+            F.expr("1e-12 * sum(change * change) AS noise"),
+        )
+        .where(f"n_pairs >= {min_pairs}")
+        .selectExpr(
             "symbol",
             "n_pairs",
-            slope.alias("slope"),
-            t_stat.alias("t_stat"),
-            (t_stat < DICKEY_FULLER_CRITICAL).alias("stationary"),
+            "try_divide(sxy, sxx) AS slope",
+            f"IF({unexplained} > noise, try_divide(slope, {standard_error}), NULL) AS t_stat",
         )
+        .withColumn("stationary", F.col("t_stat") < DICKEY_FULLER_CRITICAL)
     )

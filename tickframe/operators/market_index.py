@@ -68,9 +68,8 @@ def _in_cells(spans: DataFrame, cell_seconds: int) -> DataFrame:
 
 def _join_spans(rows: DataFrame, cells: DataFrame, cell_seconds: int, how: str) -> DataFrame:
     """A range join run as an equi-join: a row meets only the few spans of its own cell."""
-    second = F.col("row_second")
-    in_cell = whole_div(second, cell_seconds) == F.col("cell")
-    in_span = second.between(F.col("first_second"), F.col("last_second"))
+    in_cell = whole_div("row_second", cell_seconds) == F.col("cell")
+    in_span = F.expr("first_second <= row_second AND row_second <= last_second")
     return rows.withColumn("row_second", period_number("ts")).join(cells, in_cell & in_span, how)
 
 
@@ -85,7 +84,7 @@ def attach_latest_index(bars: DataFrame, levels: DataFrame, cell_seconds: int =
         F.col("ts").alias("index_ts"),
         "index_value",
         period_number("ts").alias("first_second"),
-        (F.coalesce(period_number(F.lead("ts").over(by_time)), midnight) - 1).alias("last_second"),
+        (F.coalesce(F.lead(period_number("ts")).over(by_time), midnight) - 1).alias("last_second"),
     )
     joined = _join_spans(bars, _in_cells(spans, cell_seconds), cell_seconds, "left")
     return joined.select(*bars.columns, "index_ts", "index_value")
@@ -115,7 +114,7 @@ def feed_outages(ticks: DataFrame, trades: DataFrame, longer_than: int = 60) ->
         .fillna(0)
         .select(
             period_start("second").alias("gap_start"),
-            period_start(F.col("second") + F.col("gap_seconds")).alias("gap_end"),
+            period_start("second + gap_seconds").alias("gap_end"),
             "gap_seconds",
             "n_trades",
             "n_symbols",
@@ -126,11 +125,11 @@ def feed_outages(ticks: DataFrame, trades: DataFrame, longer_than: int = 60) ->
 
 def beta_to_index(trades: DataFrame, ticks: DataFrame, min_pairs: int = 10) -> DataFrame:
     """Regress each symbol's intraday minute returns on the index's over the same minutes."""
-    by_time = Window.partitionBy("symbol", day_of("ts")).orderBy("ts")
+    by_time = "OVER (PARTITION BY symbol, date(ts) ORDER BY ts)"
     returns = attach_index(minute_close(trades), index_minute_close(ticks)).select(
         "symbol",
-        log_return("price", F.lag("price").over(by_time)).alias("own"),
-        log_return("index_value", F.lag("index_value").over(by_time)).alias("market"),
+        log_return("price", f"lag(price) {by_time}").alias("own"),
+        log_return("index_value", f"lag(index_value) {by_time}").alias("market"),
     )
     covariance = F.covar_pop("own", "market")
     own_spread, market_spread = (

@@ -45,8 +45,5 @@ def merge_recent(recent: str = "recent") -> Column:
 
 def pairwise_average(latest_first: str) -> Column:
     """The pairwise average of a summary's values, such as ``recent.price``."""
-    return F.aggregate(
-        F.reverse(latest_first),
-        F.lit(None).cast("double"),
-        lambda current, value: F.coalesce((current + value) / 2, value),
-    )
+    step = "(so_far, value) -> coalesce((so_far + value) / 2, value)"
+    return F.expr(f"aggregate(reverse({latest_first}), double(NULL), {step})")

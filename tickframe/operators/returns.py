@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import DAY, MINUTE, day_of, period_number
-from tickframe.functions.columns import log_return, whole_div
+from tickframe.functions.columns import whole_div
 
 MINUTES_PER_DAY = DAY // MINUTE
 
@@ -15,12 +15,10 @@ def minute_returns(series: DataFrame) -> DataFrame:
     ``minute`` and ``day`` are running period numbers. Each day is worked on by itself, with a copy
     of the bar just before its midnight.
     """
-    days = F.sequence(
-        whole_div("minute", MINUTES_PER_DAY), whole_div(F.col("minute") + 1, MINUTES_PER_DAY)
-    )
+    days = F.sequence(whole_div("minute", MINUTES_PER_DAY), whole_div("minute + 1", MINUTES_PER_DAY))
     along = Window.partitionBy("symbol", "day").orderBy("minute")
     follows = F.lag("minute").over(along) == F.col("minute") - 1
-    change = F.when(follows, log_return("price", F.lag("price").over(along)))
+    change = F.when(follows, F.log(F.col("price") / F.lag("price").over(along)))
     return (
         series.withColumn("minute", period_number("ts", MINUTE))
         .withColumn("day", F.explode(days))
@@ -33,7 +31,7 @@ def daily_volatility(closes: DataFrame) -> DataFrame:
     """From minute closes, each day's realized volatility and deepest fall from a peak."""
     along = Window.partitionBy("symbol", "trade_date").orderBy("ts")
     moves = {
-        "change": log_return("price", F.lag("price").over(along)),
+        "change": F.log(F.col("price") / F.lag("price").over(along)),
         "drawdown": 1 - F.col("price") / F.max("price").over(along),
     }
     return (

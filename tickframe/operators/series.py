@@ -8,11 +8,12 @@ that overlap their neighbours, and everything that looks along a series works on
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.cluster import shuffle_width
 from tickframe.functions.clock import day_of
-from tickframe.functions.columns import items_between, whole_div
+from tickframe.functions.fragments import items_between
 from tickframe.operators.bars import latest_per_key
 
 SERIES_KEY = ("symbol",)
@@ -36,18 +37,18 @@ def memory_length(decay: float) -> int:
 def _placed_days(series: DataFrame, keys: Sequence[str], starts: DataFrame | None) -> DataFrame:
     """One row per key and day: its ordered ``points``, and the position ``day_idx`` of the first."""
     # The join below implies these filters on one side; with them on both, the input is read once.
-    for column in (*keys, "ts"):
-        series = series.where(F.isnotnull(column))
-    days = series.groupBy(*keys, day_of("ts").alias("day")).agg(
-        F.collect_list(F.struct("ts", "price")).alias("points")
-    )
-    by_day = Window.partitionBy(*keys).orderBy("day")
-    places = days.select(*keys, "day", F.size("points").alias("n")).select(
-        *keys, "day", (F.sum("n").over(by_day) - F.col("n")).alias("day_idx")
+    is_placed = " AND ".join(f"{column} IS NOT NULL" for column in (*keys, "ts"))
+    days = (
+        series.where(is_placed)
+        .groupBy(*keys, F.expr("date(ts) AS day"))
+        .agg(F.expr("collect_list(struct(ts, price)) AS points"))
     )
+    day_idx = F.sum("n").over(Window.partitionBy(*keys).orderBy("day")) - F.col("n")
+    places = days.selectExpr(*keys, "day", "size(points) AS n").withColumn("day_idx", day_idx)
     if starts is not None:
-        shifted = F.col("day_idx") + F.coalesce("start_idx", F.lit(0))
-        places = places.join(starts, list(keys), "left").select(*keys, "day", shifted.alias("day_idx"))
+        places = places.join(starts, list(keys), "left").selectExpr(
+            *keys, "day", "day_idx + coalesce(start_idx, 0) AS day_idx"
+        )
     return days.join(places, [*keys, "day"], "left").withColumn("points", F.sort_array("points"))
 
 
@@ -68,55 +69,44 @@ def segments(
     that sees a whole key adds up one count per day. To continue series whose beginning is not
     given, pass ``starts`` with the position ``start_idx`` of each key's first given bar.
     """
-    day_idx = F.col("day_idx")
-
-    def piece(segment: Column) -> Column:
-        low, high = segment * length - before, (segment + 1) * length + after
-        return F.struct(
-            segment.alias("segment"),
-            F.greatest(low, day_idx).alias("piece_idx"),
-            items_between("points", low - day_idx, high - day_idx).alias("piece"),
-        )
-
-    def joined(field: str) -> Column:
-        pieces = F.collect_list(F.struct("piece_idx", F.col("piece")[field].alias("items")))
-        return F.flatten(F.sort_array(pieces)["items"])
-
-    reached = F.sequence(
-        whole_div(F.greatest(day_idx - after, F.lit(0)), length),
-        whole_div(day_idx + F.size("points") - 1 + before, length),
-    )
-    own_offset = F.col("segment") * length - F.col("first_idx")
+    first = f"greatest(day_idx - {after}, 0) div {length}"
+    last = f"(day_idx + size(points) - 1 + {before}) div {length}"
+    low, high = f"s * {length} - {before}", f"(s + 1) * {length} + {after}"
+    piece = f"""struct(
+        s AS segment,
+        greatest({low}, day_idx) AS piece_idx,
+        {items_between("points", f"{low} - day_idx", f"{high} - day_idx")} AS piece)"""
+    joined = "flatten(sort_array(collect_list(struct(piece_idx, piece.{} AS items))).items) AS {}"
     return (
         _placed_days(series, keys, starts)
-        .select(*keys, F.inline(F.transform(reached, piece)))
+        .selectExpr(*keys, f"inline(transform(sequence({first}, {last}), s -> {piece}))")
+        .repartition(shuffle_width(series), *keys, "segment")
         .groupBy(*keys, "segment")
         .agg(
-            F.min("piece_idx").alias("first_idx"),
-            joined("ts").alias("times"),
-            joined("price").alias("prices"),
+            F.expr("min(piece_idx) AS first_idx"),
+            F.expr(joined.format("ts", "times")),
+            F.expr(joined.format("price", "prices")),
         )
-        .withColumns(
-            {
-                "own_start": F.greatest(own_offset, F.lit(0)),
-                "own_stop": F.least(own_offset + length, F.size("prices")),
-            }
+        .selectExpr(
+            "*",
+            f"greatest(segment * {length} - first_idx, 0) AS own_start",
+            f"least((segment + 1) * {length} - first_idx, size(prices)) AS own_stop",
         )
-        .where(F.col("own_start") < F.col("own_stop"))
+        .where("own_start < own_stop")
     )
 
 
 def segment_rows(packed: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Unpack segments into rows for window functions; those of the overlap are not ``owned``."""
-    points = F.arrays_zip(F.col("times").alias("ts"), F.col("prices").alias("price"))
-    offset = F.col("offset")
-    return packed.select("*", F.posexplode(points).alias("offset", "point")).select(
+    """Unpack segments into rows, at offsets ``pos``. Those of the overlap are not ``owned``."""
+    rows = packed.selectExpr("*", "posexplode(arrays_zip(times, prices)) AS (pos, point)")
+    return rows.selectExpr(
         *keys,
         "segment",
-        "offset",
-        (F.col("first_idx") + offset).alias("idx"),
-        "point.*",
-        ((offset >= F.col("own_start")) & (offset < F.col("own_stop"))).alias("owned"),
+        "pos",
+        "first_idx + pos AS idx",
+        "point.times AS ts",
+        "point.prices AS price",
+        "own_start <= pos AND pos < own_stop AS owned",
     )
 
 
@@ -135,19 +125,21 @@ def lag_embed(
 
     Rows begin at the first position that has all ``lags``, or at ``start`` with nulls for the rest.
     """
-    low = F.greatest("own_start", (lags if start is None else start) - F.col("first_idx"))
-    high = F.col("own_stop")
-    padded = F.concat(F.array_repeat(F.lit(None).cast("double"), lags), "prices")
+    names = ["y", *[f"x{lag}" for lag in range(1, lags + 1)]]
     shifted = [
-        items_between("padded", low + (lags - lag), high + (lags - lag)).alias(f"x{lag}" if lag else "y")
-        for lag in range(lags + 1)
+        f"{items_between('padded', f'low + {lags - lag}', f'own_stop + {lags - lag}')} AS {name}"
+        for lag, name in enumerate(names)
     ]
-    rows = F.arrays_zip(items_between("times", low, high).alias("ts"), *shifted)
     return (
         segments(series, before=lags, keys=keys)
-        .withColumns({"padded": padded, "row_idx": F.col("first_idx") + low})
-        .select(*keys, "row_idx", F.posexplode(rows).alias("offset", "row"))
-        .select(*keys, (F.col("row_idx") + F.col("offset")).alias("idx"), "row.*")
+        .selectExpr(
+            "*",
+            f"greatest(own_start, {lags if start is None else start} - first_idx) AS low",
+            f"concat(array_repeat(double(NULL), {lags}), prices) AS padded",
+        )
+        .selectExpr("*", f"{items_between('times', 'low', 'own_stop')} AS ts", *shifted)
+        .selectExpr("*", f"posexplode(arrays_zip(ts, {', '.join(names)})) AS (pos, lagged)")
+        .selectExpr(*keys, "first_idx + low + pos AS idx", "lagged.*")
     )
 
 

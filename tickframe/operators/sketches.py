@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import day_of, month_of, period_number
-from tickframe.functions.columns import ColumnLike, as_column
 
 # A quantile's rank is off by about 1 / QUANTILE_ACCURACY of the rows at most.
 QUANTILE_ACCURACY = 2000
@@ -16,10 +15,10 @@ QUANTILE_ACCURACY = 2000
 SKETCH_BITS = 14
 
 
-def percentiles(value: ColumnLike, percents: Sequence[int]) -> list[Column]:
+def percentiles(value: Column | str, percents: Sequence[int]) -> list[Column]:
     """Aggregates ``p<percent>`` that share one quantile sketch. Each is a value that occurs."""
     fractions = [percent / 100 for percent in percents]
-    sketch = F.percentile_approx(as_column(value), fractions, QUANTILE_ACCURACY)
+    sketch = F.percentile_approx(value, fractions, QUANTILE_ACCURACY)
     return [sketch[i].alias(f"p{percent}") for i, percent in enumerate(percents)]
 
 

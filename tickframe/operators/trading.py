@@ -31,9 +31,10 @@ def volume_profile(trades: DataFrame) -> DataFrame:
         .agg(F.sum("volume").alias("volume"))
         .groupBy("symbol", (F.col("minute") % (DAY // MINUTE)).alias("slot"))
         .agg(F.sum("volume").alias("volume"), F.count("*").alias("n_days"))
+        .withColumn("time", period_start("slot", MINUTE))
         .select(
             "symbol",
-            clock_text(period_start("slot", MINUTE)).alias("minute_of_day"),
+            clock_text("time").alias("minute_of_day"),
             "volume",
             "n_days",
             (F.col("volume") / total).alias("volume_share"),
@@ -64,7 +65,7 @@ def price_spikes(trades: DataFrame, lookback: int = 21, tolerance: float = 0.03)
     columns = ["symbol", *TRADE_ORDER]
     numbered = number_rows(trades.select(*columns).distinct(), columns, "row_no")
     own = whole_div("row_no", SEGMENT_LENGTH)
-    needed_by = F.sequence(own, whole_div(F.col("row_no") + lookback, SEGMENT_LENGTH))
+    needed_by = F.sequence(own, whole_div(f"row_no + {lookback}", SEGMENT_LENGTH))
     along = Window.partitionBy("stretch", "symbol", day_of("ts")).orderBy("row_no")
     earlier = {f"x{lag}": F.lag("price", lag).over(along) for lag in range(1, lookback + 1)}
 
@@ -113,7 +114,7 @@ def spells_within_days(pieces: DataFrame, pause: int = SPELL_PAUSE) -> DataFrame
 
 def spells_across_days(daily_spells: DataFrame, pause: int = SPELL_PAUSE) -> DataFrame:
     """Join spells over midnight. Only the two a day that may reach it meet those of other days."""
-    margin = duration(pause)
-    clear_of_midnight = day_of(F.col("start_ts") - margin) == day_of(F.col("end_ts") + margin)
+    margin = f"INTERVAL {pause} SECONDS"
+    clear_of_midnight = day_of(f"start_ts - {margin}") == day_of(f"end_ts + {margin}")
     marked = daily_spells.withColumn("inside_day", F.when(clear_of_midnight, F.col("trade_date")))
     return _join_pieces(marked, ["symbol", "inside_day"], pause).drop("inside_day")

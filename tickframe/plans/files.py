@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickframe.forecasting.windows import Windows
 from tickframe.functions.clock import month_of
 from tickframe.functions.columns import whole_div
-from tickframe.functions.fields import date_in_name, parent_folder
+from tickframe.functions.fields import parent_folder
 from tickframe.jobs import auditing, forecasts, loading, preparation
 from tickframe.operators import bars
 from tickframe.operators.universe import count_spellings
@@ -21,11 +21,8 @@ def tag_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, output = Tables(spark, data_dir), new_output(spark)
     files = unpack_files(spark, manifest=tables.manifest("trades"), trades=tables.lines("trade_lines"))
     preparation.tag_daily_files(spark, f"{files}/manifest", f"{files}/trades", output)
-    return (
-        readers.read_lines(spark, output)
-        .withColumn("file_path", parent_folder("file_path"))
-        .select("file_path", date_in_name("file_path").alias("trade_date"), F.col("line_text").alias("tagged_line"))
-    )
+    lines = readers.read_lines(spark, output).withColumn("file_path", F.expr(parent_folder("file_path")))
+    return layouts.tag_trade_date(lines).selectExpr("file_path", "trade_date", "line_text AS tagged_line")
 
 
 def universe_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +69,7 @@ def walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     files = unpack_files(spark, bars=Tables(spark, data_dir).lines("bar_lines"))
     windows, output = Windows(), new_output(spark)
     forecasts.walk_forward_forecast(spark, f"{files}/bars", output, windows.size, windows.slide)
-    window_id = whole_div(F.col("idx") - windows.size, windows.slide).alias("window_id")
+    window_id = whole_div(f"idx - {windows.size}", windows.slide).alias("window_id")
     return readers.read_forecasts(spark, output).select(
         "symbol", "idx", window_id, "actual", "forecast", "adjusted", "implied_error"
     )

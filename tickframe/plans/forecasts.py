@@ -64,7 +64,7 @@ def monthly_forecast_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the forecasts of all days but the latest, then extend them, twice, by that day."""
     bars, table = bars_in(spark, data_dir), GrowingForecasts(spark, new_output(spark))
-    is_latest = day_of("ts") == F.lit(bars.agg(day_of(F.max("ts"))).first()[0])
+    is_latest = day_of("ts") == F.lit(bars.agg(day_of("max(ts)")).first()[0])
     table.extend(bars.where(~is_latest), run_no=1)
     table.extend(bars.where(is_latest), run_no=2)
     table.extend(bars.where(is_latest), run_no=2)

@@ -147,3 +147,8 @@ SELECT * EXCLUDE (lowest),
            AS is_best
 FROM (SELECT *, min(mae) OVER (PARTITION BY symbol) AS lowest FROM scores)
 """
+
+# The exact values behind the run that estimates their quantiles.
+ERRORS_BY_STEP = f"""{WITH_FORECASTS}
+SELECT step_no, list(abs(forecast - actual) / actual) AS errors FROM forecasts GROUP BY step_no
+"""

@@ -244,3 +244,18 @@ SELECT symbol, price, (sum(count(*)) OVER (PARTITION BY symbol))::BIGINT AS n_tr
        count(*) AS est_trades
 FROM usable_trades GROUP BY symbol, price QUALIFY est_trades * 100 >= n_trades
 """
+
+# The exact values behind the two runs that estimate.
+TRADE_SIZES = f"""
+WITH {USABLE_TRADES}
+SELECT symbol, list(volume) AS volumes FROM usable_trades GROUP BY symbol
+"""
+
+ACTIVE_SECONDS = f"""
+WITH {USABLE_TRADES}
+SELECT CASE WHEN grouping(symbol) = 1 THEN 'market' ELSE 'symbol' END AS scope,
+       coalesce(symbol, '') AS symbol, trade_month, count(*) AS n_trades,
+       count(DISTINCT second_ts) AS active_seconds
+FROM (SELECT *, strftime(ts, '%Y-%m') AS trade_month FROM usable_trades)
+GROUP BY GROUPING SETS ((trade_month, symbol), (trade_month))
+"""

@@ -7,12 +7,12 @@ adds the typed fields and a ``reason``: null for a good line, otherwise what is
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions import fields
 from tickframe.functions.clock import at_time
-from tickframe.functions.columns import evaluated_once
+from tickframe.functions.fragments import evaluated_once
 
 
 class Field(NamedTuple):
@@ -20,7 +20,13 @@ class Field(NamedTuple):
 
     name: str
     column: str
-    decode: Callable[[Column], Column]
+    decode: Callable[[str], str]
+
+    def is_invalid(self) -> str:
+        """The SQL condition under which the decoded column is not acceptable."""
+        if self.decode is fields.decode_number:
+            return f"{self.column} IS NULL OR abs({self.column}) = double('Infinity')"
+        return f"{self.column} IS NULL"
 
 
 _ID = Field("id", "trade_id", fields.decode_id)
@@ -50,16 +56,14 @@ def parse_lines(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
 
     ``reason`` is ``short`` if fields are missing, else the name of the first invalid one.
     """
-    split = lines.withColumn("line_fields", F.split("line_text", r"\|", len(layout) + 1))
-    decoded = {
-        field.column: field.decode(F.get("line_fields", position))
-        for position, field in enumerate(layout)
-    }
-    reason = F.when(F.size("line_fields") < len(layout), "short")
-    for field in layout:
-        reason = reason.when(F.col(field.column).isNull(), field.name)
-    parsed = split.select("*", evaluated_once(**decoded))
-    return parsed.withColumn("reason", reason).drop("line_fields")
+    decoded = {field.column: field.decode(f"get(parts, {i})") for i, field in enumerate(layout)}
+    faults = " ".join(f"WHEN {field.is_invalid()} THEN '{field.name}'" for field in layout)
+    reason = f"CASE WHEN size(parts) < {len(layout)} THEN 'short' {faults} END"
+    return (
+        lines.withColumn("parts", F.split("line_text", r"\|", len(layout) + 1))
+        .selectExpr("*", evaluated_once(**decoded))
+        .selectExpr("* EXCEPT (parts)", f"{reason} AS reason")
+    )
 
 
 def _with_timestamp(parsed: DataFrame) -> DataFrame:
@@ -68,7 +72,8 @@ def _with_timestamp(parsed: DataFrame) -> DataFrame:
 
 def tag_trade_date(lines: DataFrame, path_column: str = "file_path") -> DataFrame:
     """Add the ``trade_date`` in the file's name, null if it has none, without parsing lines."""
-    return lines.select("*", evaluated_once(trade_date=fields.date_in_name(path_column)))
+    named = lines.selectExpr("*", f"{fields.name_stem(path_column)} AS stem")
+    return named.selectExpr("* EXCEPT (stem)", evaluated_once(trade_date=fields.decode_date("stem")))
 
 
 def _parse_daily_lines(lines: DataFrame, layout: Sequence[Field], path_column: str) -> DataFrame:
@@ -108,7 +113,7 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
     symbol = F.regexp_extract("line_text", DUMP_PATTERN, 1)
     return lines.withColumns(
         {
-            "source_path": fields.parent_folder("file_path"),
+            "source_path": F.expr(fields.parent_folder("file_path")),
             "symbol": symbol,
             "records": F.regexp_extract("line_text", DUMP_PATTERN, 2),
             "reason": F.when(symbol == "", "shape"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import compact_date
-from tickframe.functions.fields import date_in_name
+from tickframe.sources.layouts import tag_trade_date
 
 # An entry names the path that follows the last occurrence of this folder name.
 DEFAULT_MARKER = "RAW"
@@ -17,7 +17,7 @@ def _index_file(day: str) -> Column:
 def parse_manifest(entries: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
     """Add to each ``entry`` the ``file_path`` it names and that path's ``trade_date``, or nulls."""
     path = F.when(F.col("entry").contains(marker), F.substring_index("entry", marker, -1))
-    return entries.select("entry", path.alias("file_path"), date_in_name(path).alias("trade_date"))
+    return tag_trade_date(entries.select("entry", path.alias("file_path")))
 
 
 def read_manifest(spark: SparkSession, path: str, marker: str = DEFAULT_MARKER) -> DataFrame:
@@ -53,11 +53,10 @@ def audit_deliveries(
     """One row per trade file that is named or delivered, with the first thing wrong with it."""
     listed = manifest.where(F.col("file_path").isNotNull()).groupBy("file_path")
     delivered = trade_lines.groupBy("file_path")
-    files = (
+    files = tag_trade_date(
         listed.agg(F.count("*").alias("times_listed"))
         .join(delivered.agg(F.count("*").alias("n_lines")), "file_path", "full")
         .fillna(0)
-        .withColumn("trade_date", date_in_name("file_path"))
     )
     status = (
         F.when(F.col("n_lines") == 0, "missing")

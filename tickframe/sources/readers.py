@@ -27,9 +27,16 @@ def _literal_path(path: str) -> str:
 
 def _path_below(spark: SparkSession, root: str) -> Column:
     """The scanned file's path below ``root``, with a leading slash."""
-    scheme_and_root = rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{filesystem.depth(spark, root)}}}"
-    encoded = F.regexp_replace("_metadata.file_path", scheme_and_root, "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_path")
+    uri = "_metadata.file_path"
+    slashes = f"{filesystem.depth(spark, root)} + IF(contains({uri}, '://'), 3, 1)"
+    encoded = f"substr({uri}, length(substring_index({uri}, '/', {slashes})) + 1)"
+    decoded = f"url_decode(replace({encoded}, '+', '%2B'))"
+    return F.expr(f"IF(contains({uri}, '%'), {decoded}, {encoded}) AS file_path")
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -137,16 +144,22 @@ def read_symbols(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(_literal_path(path)).select(F.col("value").alias("symbol"))
 
 
+def _read_text_folders(spark: SparkSession, root: str, *folders: str) -> DataFrame:
+    schema = ", ".join(f"{name} string" for name in ("value", *folders))
+    if filesystem.exists(spark, root) and not filesystem.child_names(spark, root):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).text(_literal_path(root))
+
+
 def read_company_records(spark: SparkSession, root: str) -> DataFrame:
     """Text folders per source and company: ``source_path``, ``symbol`` and ``record``."""
-    reader = spark.read.schema("value string, source_path string, symbol string")
-    records = reader.text(_literal_path(root))
+    records = _read_text_folders(spark, root, "source_path", "symbol")
     return records.select("source_path", "symbol", F.col("value").alias("record"))
 
 
 def read_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Text folders per symbol of ``(idx,(actual,(forecast,adjusted,implied_error)))``."""
-    text = spark.read.schema("value string, symbol string").text(_literal_path(root))
+    text = _read_text_folders(spark, root, "symbol")
     items = F.split(F.translate("value", "()", ""), ",")
     numbers = ("actual", "forecast", "adjusted", "implied_error")
     return text.select(

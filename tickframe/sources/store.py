@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.cluster import cached
 from tickframe.sources import filesystem
+from tickframe.sources.readers import no_rows
 from tickframe.sources.writers import balanced
 
 # The one partition of a table that has no partition column.
@@ -56,7 +57,7 @@ class Snapshot:
         paths = [f"{base}/{folder}" for key in sorted(wanted) for folder in stored.get(key, [])]
         spark, schema = self._store.spark, self._store.tables[name].schema
         if not paths:
-            return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+            return no_rows(spark, schema)
         return spark.read.schema(schema).option("basePath", base).parquet(*paths).drop("write")
 
     def append(self, name: str, rows: DataFrame) -> None:

@@ -6,9 +6,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.cluster import shuffle_width
+from tickframe.cluster import cached, shuffle_width
 from tickframe.functions.clock import clock_text, compact_date, day_of, month_of
-from tickframe.functions.columns import ColumnLike, as_column
 from tickframe.sources import filesystem
 
 Format = Literal["parquet", "text"]
@@ -17,11 +16,12 @@ Format = Literal["parquet", "text"]
 BAR_SERIES = "EQ"
 
 
-def _text(value: ColumnLike, missing: str = "") -> Column:
-    return F.coalesce(as_column(value).cast("string"), F.lit(missing))
+def _text(value: Column | str, missing: str = "") -> Column:
+    column = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(column.cast("string"), F.lit(missing))
 
 
-def _delimited(*values: ColumnLike) -> Column:
+def _delimited(*values: Column | str) -> Column:
     return F.concat_ws("|", *[_text(value) for value in values])
 
 
@@ -109,7 +109,9 @@ def write_forecasts(forecasts: DataFrame, path: str, fmt: Format = "parquet") ->
     """
     values = ("idx", "actual", "forecast", "adjusted", "implied_error")
     line = F.format_string("(%s,(%s,(%s,%s,%s)))", *[_text(name, "null") for name in values])
-    _save(_in_order(forecasts, "symbol", "idx"), path, ["symbol"], fmt, line)
+    # Sorting samples its input first; the cache spares fitting every window twice.
+    with cached(forecasts):
+        _save(_in_order(forecasts, "symbol", "idx"), path, ["symbol"], fmt, line)
 
 
 def write_company_trades(trades: DataFrame, path: str) -> DataFrame:

@@ -60,9 +60,10 @@ class StoredStream(ABC):
         )
         return [writer.trigger(**trigger).start()]
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process everything that has arrived, then stop."""
-        queries = self.start(*streams, availableNow=True)
+    def run(self, *streams: DataFrame, every: str | None = None) -> None:
+        """Process what has arrived and stop; or, with ``every`` such as "1 minute", keep going."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        queries = self.start(*streams, **trigger)
         try:
             for query in queries:
                 query.awaitTermination()

@@ -54,5 +54,5 @@ def replay(job: StoredStream, *feeds: Feed) -> DataFrame:
         for feed, folder in zip(feeds, folders):
             if filesystem.exists(spark, folder):
                 filesystem.move(spark, folder, f"{feed.inbox}/delivery-{number}")
-        job.catch_up(*(feed.stream for feed in feeds))
+        job.run(*(feed.stream for feed in feeds))
     return job.result()

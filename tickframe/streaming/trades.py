@@ -157,7 +157,7 @@ class SlidingVwapStream(StoredStream):
             .withWatermark("due", f"{self.window_minutes + self.patience_minutes + 1} minutes")
             .groupBy("symbol", "window_no", "due_no", "due")
             .agg(*named(activity()), F.sum(F.col("price") * F.col("volume")).alias("turnover"))
-            .withColumn("trade_date", day_of(period_start("window_no", MINUTE)))
+            .withColumn("trade_date", period_start("window_no", MINUTE).cast("date"))
             .drop("due")
         )
 
