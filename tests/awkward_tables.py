@@ -44,7 +44,9 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
     """Write all tables, empty unless ``rows`` has theirs, and return the folder."""
     for name, columns in COLUMNS.items():
         records = [dict(zip(columns, row, strict=True)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -55,7 +57,9 @@ def _walk(random: Random, length: int) -> list[float]:
     return prices
 
 
-def _spoiled(random: Random, rows: list[tuple], numbers: tuple[int, ...], others: range) -> list[tuple]:
+def _spoiled(
+    random: Random, rows: list[tuple], numbers: tuple[int, ...], others: range
+) -> list[tuple]:
     """``rows``, and copies of some with a null or an impossible number in one place."""
     copies = []
     for row in random.sample(rows, 80):
@@ -74,10 +78,16 @@ def _trades(random: Random) -> list[tuple]:
                 ts += timedelta(seconds=random.choice([0, 0, 0.25, 1, 7, 40, 90, 300, 300.5]))
                 delay = timedelta(seconds=random.choice([0] * 12 + [60, 60.5, 600, 601, 2e5, -9e4]))
                 price = 50.0 if symbol == "007" else price * random.choice([1] * 30 + [1.1])
-                series, volume = random.choice(["EQ", "EQ", "BE", "", None]), random.randrange(1, 3000)
-                rows.append((random.randrange(-5, 400), symbol, series, ts, price, volume, ts + delay))
+                series, volume = random.choice(
+                    ["EQ", "EQ", "BE", "", None]
+                ), random.randrange(1, 3000)
+                rows.append(
+                    (random.randrange(-5, 400), symbol, series, ts, price, volume, ts + delay)
+                )
     burst = STARTS[2] + timedelta(minutes=15)
-    rows += [(2**40 + i, "AAA", "EQ", burst, p, 30.0, burst) for i, p in enumerate(_walk(random, 1500))]
+    rows += [
+        (2**40 + i, "AAA", "EQ", burst, p, 30.0, burst) for i, p in enumerate(_walk(random, 1500))
+    ]
     rows += [rows[5]] * 1200
     return _spoiled(random, rows, (4, 5), range(4))
 
@@ -104,11 +114,15 @@ def _bar_history(random: Random) -> list[tuple]:
         for i, price in enumerate(prices):
             if i > 60 and random.random() < 0.1:
                 continue
-            ts = STARTS[min(i // 150, 3)] + timedelta(minutes=i, seconds=random.choice([0, 0, 30.5]))
+            ts = STARTS[min(i // 150, 3)] + timedelta(
+                minutes=i, seconds=random.choice([0, 0, 30.5])
+            )
             for _ in range(random.choice([1] * 9 + [3])):
                 loaded = ts.date() + timedelta(days=random.choice([0] * 20 + [1, 70]))
                 rows.append((i, symbol, ts, price, random.choice([5.0, 9.0, None]), loaded))
-    rows += [(row[0] - k % 2, *row[1:3], row[3] + 1, *row[4:]) for k, row in enumerate(rows[300:340])]
+    rows += [
+        (row[0] - k % 2, *row[1:3], row[3] + 1, *row[4:]) for k, row in enumerate(rows[300:340])
+    ]
     return _spoiled(random, rows, (3, 4), range(3))
 
 
@@ -143,13 +157,16 @@ def _bar_lines(random: Random, day: str) -> list[str]:
     for symbol, scale in zip(SYMBOLS, [1, 1, 1, -1, 0, 1, 1, 1], strict=True):
         for i, price in enumerate(_walk(random, 90)):
             price = 7 if symbol == "aaa" else price * scale
-            lines.append(f"{random.randrange(8, 12)}|{symbol}|{day}||EQ|0{2 + i // 60}:{i % 60:02d}|{price}|1.0E7")
+            minute = f"0{2 + i // 60}:{i % 60:02d}"
+            lines.append(f"{random.randrange(8, 12)}|{symbol}|{day}||EQ|{minute}|{price}|1.0E7")
     return _corrupted(random, lines)
 
 
 def _dump_lines(random: Random) -> list[str]:
     records = _trade_lines(random)
-    lines = [f"({symbol},Buffer({', '.join(random.sample(records, 40))}))" for symbol in SYMBOLS * 2]
+    lines = [
+        f"({symbol},Buffer({', '.join(random.sample(records, 40))}))" for symbol in SYMBOLS * 2
+    ]
     odd = ["", "(,B(x))", "(AAA,B(x)", "(AAA,())", "(B&B,B(,,))", "(aaa,B,C(,x (y),, ,z,,))"]
     return lines + odd
 
@@ -161,7 +178,9 @@ def _archived(files: dict[str, list[str]]) -> list[tuple]:
 
 def write_awkward_tables(folder: Path) -> str:
     random = Random(7)
-    listed = ["/Mar/20240310.trd", "/Mar [v1.2] 5%+/20240310.a.trd", "/Mar/20240311", "/Feb/20240230.trd"]
+    listed = [
+        "/Mar/20240310.trd", "/Mar [v1.2] 5%+/20240310.a.trd", "/Mar/20240311", "/Feb/20240230.trd"
+    ]
     dumps = ["/Mar/20240310.trd", "/Mar {a}/20240311.trd", "/Mar/notes"]
     strays = ["", "/raw/Mar/20240312.trd", "/RAW", "/RAW/Mar", "/RAW/../x", "/RAW/Mar/20240313.trd"]
     return write_tables(
@@ -169,18 +188,28 @@ def write_awkward_tables(folder: Path) -> str:
         trades=_trades(random),
         index_ticks=_index_ticks(random),
         bar_history=_bar_history(random),
-        trade_lines=_archived({path: _trade_lines(random) for path in [*listed, "/Mar/20240312.trd"]}),
+        trade_lines=_archived(
+            {path: _trade_lines(random) for path in [*listed, "/Mar/20240312.trd"]}
+        ),
         index_lines=_archived(
-            {path: _index_lines(random) for path in ("/20240310.nft", "/old/20240310.nft", "/x.nft")}
+            {
+                path: _index_lines(random)
+                for path in ("/20240310.nft", "/old/20240310.nft", "/x.nft")
+            }
         ),
         tagged_lines=_archived(
             {
-                f"/M/{day}.trd/part-0": _corrupted(random, [f"{day}|{x}" for x in _trade_lines(random)])
+                f"/M/{day}.trd/part-0": _corrupted(
+                    random, [f"{day}|{x}" for x in _trade_lines(random)]
+                )
                 for day in ("20231231", "20240310")
             }
         ),
         bar_lines=_archived(
-            {f"/M/part-{i}": _bar_lines(random, day) for i, day in enumerate(["20240229", *["20240310"] * 2])}
+            {
+                f"/M/part-{i}": _bar_lines(random, day)
+                for i, day in enumerate(["20240229", *["20240310"] * 2])
+            }
         ),
         dump_lines=_archived(
             {f"{path}/part-0": _dump_lines(random) for path in [*dumps, f"{dumps[0]}/20240312"]}
@@ -188,7 +217,9 @@ def write_awkward_tables(folder: Path) -> str:
         symbol_lists=[
             (name, entry)
             for name in ("core", "wide", "company", "_odd/list")
-            for entry in [*SYMBOLS[:2], *SYMBOLS[3:], "AAA", "\tB&B ", "", "TWO WORDS", "IDLE\u00a0"]
+            for entry in [
+                *SYMBOLS[:2], *SYMBOLS[3:], "AAA", "\tB&B ", "", "TWO WORDS", "IDLE\u00a0"
+            ]
         ],
         file_manifest=[
             *[("trades", f"/data/RAW/RAW{path}") for path in listed * 2],

@@ -50,7 +50,9 @@ def bar_rows(prices: Mapping[str, Sequence[float]], per_day: int = 120) -> list[
     ]
 
 
-def series_of(spark: SparkSession, prices: Mapping[str, Sequence[float]], per_day: int = 120) -> DataFrame:
+def series_of(
+    spark: SparkSession, prices: Mapping[str, Sequence[float]], per_day: int = 120
+) -> DataFrame:
     return table(spark, "bar_history", bar_rows(prices, per_day)).select("symbol", "ts", "price")
 
 

@@ -19,7 +19,9 @@ def _in_canonical_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table, rtol: float = 1e-9, atol: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: pa.Table, expected: pa.Table, rtol: float = 1e-9, atol: float = 1e-9
+) -> None:
     """Same columns, types and rows in any order, with a tolerance for doubles only."""
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)

@@ -6,13 +6,17 @@ import numpy as np
 import pytest
 
 from tests.builders import OPEN, at, frame, random_walk, sorted_pandas, table, trade, tuples
-from tickframe.cluster import broadcast_if_small
 from tickframe.operators import bars, market_index, ordering, pairwise, universe
+from tickframe.runtime import broadcast_if_small
 
 
 @pytest.fixture
 def three_trades(spark):
-    rows = [trade(10, at(seconds=1), 108.0, 30), trade(8, OPEN, 100.0, 10), trade(9, at(seconds=1), 102.0, 20)]
+    rows = [
+        trade(10, at(seconds=1), 108.0, 30),
+        trade(8, OPEN, 100.0, 10),
+        trade(9, at(seconds=1), 102.0, 20),
+    ]
     return table(spark, "trades", rows)
 
 
@@ -21,7 +25,9 @@ def test_minute_bars_average_in_id_order(three_trades, method, price):
     assert tuples(bars.minute_bars(three_trades, method)) == [("AAA", OPEN, 10, price, 60.0, 3)]
 
 
-@pytest.mark.parametrize(("id_order", "winner"), [("numeric", (10, 108.0)), ("lexical", (9, 102.0))])
+@pytest.mark.parametrize(
+    ("id_order", "winner"), [("numeric", (10, 108.0)), ("lexical", (9, 102.0))]
+)
 def test_second_bars_compare_ids_as_numbers_or_as_text(three_trades, id_order, winner):
     shared = bars.second_bars(three_trades, id_order).where("n_trades = 2")
     assert tuples(shared, "trade_id", "price", "volume") == [(*winner, 50.0)]
@@ -54,13 +60,17 @@ def test_unknown_options_are_refused(three_trades):
 def test_cleaning_symbols_trims_then_drops_and_is_idempotent(spark):
     entries = ["AAA", " AAA ", "B&B\t", "\x00c\r", "", "TWO WORDS", "3CC", "D\u00a0"]
     cleaned = universe.clean_symbols(frame(spark, symbol=entries))
-    assert tuples(universe.distinct_symbols(cleaned)) == [("AAA", 2), ("B&B", 1), ("D\u00a0", 1), ("c", 1)]
+    assert tuples(universe.distinct_symbols(cleaned)) == [
+        ("AAA", 2), ("B&B", 1), ("D\u00a0", 1), ("c", 1)
+    ]
     assert tuples(universe.clean_symbols(cleaned)) == tuples(cleaned)
 
 
 def test_lists_match_exactly_and_multiply_nothing(spark):
     rows = frame(spark, symbol=["AAA", "aaa", "AAA ", None])
-    assert tuples(universe.restrict_to_universe(rows, frame(spark, symbol=["AAA"] * 2))) == [("AAA",)]
+    assert tuples(
+        universe.restrict_to_universe(rows, frame(spark, symbol=["AAA"] * 2))
+    ) == [("AAA",)]
     assert tuples(universe.select_symbols(rows, ["aaa", "aaa"])) == [("aaa",)]
 
 
@@ -74,7 +84,9 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
 
 @pytest.mark.usefixtures("many_partitions")
 def test_running_totals_cross_partitions_and_split_a_mass_of_copies(spark):
-    rows = frame(spark, key=["hot"] * 900 + ["cold"] * 3, value=[2] * 800 + [*range(3, 103), 1, 2, 3])
+    rows = frame(
+        spark, key=["hot"] * 900 + ["cold"] * 3, value=[2] * 800 + [*range(3, 103), 1, 2, 3]
+    )
     running = ordering.total_before(rows, ["key"], ["value"], "value", "before")
     result = sorted_pandas(running, "key", "value", "before")
     assert list(result.before) == list(result.groupby("key").value.cumsum() - result.value)

@@ -16,7 +16,9 @@ def test_options_come_from_the_jobs_parameters():
 
 
 def test_one_jobs_output_is_the_next_ones_input(tmp_path):
-    write_lines(tmp_path / "raw/Jan/20240102.trd", "1|A|EQ|09:15:00|1|1", "2|A|EQ|09:15:09|2|1", "bad")
+    write_lines(
+        tmp_path / "raw/Jan/20240102.trd", "1|A|EQ|09:15:00|1|1", "2|A|EQ|09:15:09|2|1", "bad"
+    )
     manifest = write_lines(tmp_path / "manifest", "/feed/FEED/Jan/20240102.trd")
     symbols = write_lines(tmp_path / "symbols", "A")
     main(["tag-daily-files", manifest, f"{tmp_path}/raw", f"{tmp_path}/tagged", "--marker", "FEED"])

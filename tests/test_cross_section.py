@@ -6,7 +6,15 @@ import numpy as np
 import pytest
 
 from tests.awkward_tables import write_tables
-from tests.builders import bar_rows, frame, from_returns, random_walk, series_of, sorted_pandas, tuples
+from tests.builders import (
+    bar_rows,
+    frame,
+    from_returns,
+    random_walk,
+    series_of,
+    sorted_pandas,
+    tuples,
+)
 from tests.comparison import assert_same_rows, run_sql
 from tickframe.forecasting.analogues import nearest_blocks
 from tickframe.operators.clustering import SLOTS, cluster_profiles
@@ -43,24 +51,34 @@ def test_many_tiles_and_shards_give_the_exact_answer(spark, linked_market, opera
 def test_a_long_shuffled_chain_is_one_component(spark):
     chain = [f"N{i:03d}" for i in np.random.default_rng(1).permutation(60)]
     edges = frame(spark, symbol=[*chain[1:], "Z"], other=[*chain[:-1], "Y"])
-    assert dict(tuples(connected_components(edges))) == dict.fromkeys(chain, "N000") | {"Y": "Y", "Z": "Y"}
+    assert dict(tuples(connected_components(edges))) == dict.fromkeys(chain, "N000") | {
+        "Y": "Y", "Z": "Y"
+    }
 
 
 @pytest.mark.parametrize("slack", [1.0, 1.2])
 def test_analogues_stay_within_their_slack_of_a_full_search(spark, slack):
     prices = {f"S{i}": random_walk(i, 510 + 25 * i) for i in range(12)}
-    prices |= {"LOOP": np.tile(random_walk(20, 25), 180), "FLAT": np.ones(60), "SHORT": random_walk(21, 24)}
+    prices |= {
+        "LOOP": np.tile(random_walk(20, 25), 180), "FLAT": np.ones(60), "SHORT": random_walk(21, 24)
+    }
     shapes = {
         (symbol, j): (block - block.mean()) / block.std()
         for symbol, values in prices.items()
         for j, block in enumerate(values[: len(values) // 25 * 25].reshape(-1, 25))
         if np.ptp(block)
     }
-    result = sorted_pandas(nearest_blocks(series_of(spark, prices), slack=slack, task_blocks=10), "rank_no")
+    result = sorted_pandas(
+        nearest_blocks(series_of(spark, prices), slack=slack, task_blocks=10), "rank_no"
+    )
     assert set(result.symbol) == set(prices) - {"FLAT", "SHORT"}
     for symbol, found in result.groupby("symbol"):
         query = max(key for key in shapes if key[0] == symbol)
-        exact = {key: np.linalg.norm(shape - shapes[query]) for key, shape in shapes.items() if key != query}
+        exact = {
+            key: np.linalg.norm(shape - shapes[query])
+            for key, shape in shapes.items()
+            if key != query
+        }
         matches = list(zip(found.match_symbol, found.match_block))
         assert len(set(matches)) == 5 and set(found.query_block) == {query[1]}
         np.testing.assert_allclose(found.distance, [exact[match] for match in matches], atol=1e-9)
@@ -71,13 +89,19 @@ def test_factors_equal_the_eigenvectors_of_the_covariance(spark):
     random = np.random.default_rng(2)
     returns = random.normal(0, 0.001, (300, 5)) @ random.normal(size=(5, 5))
     returns[150:, 4] = 0
-    prices = {name: from_returns(returns[:, i]) for i, name in enumerate(["A", "B.b", "C", "D", "a"])}
+    prices = {
+        name: from_returns(returns[:, i]) for i, name in enumerate(["A", "B.b", "C", "D", "a"])
+    }
     prices |= {"a": prices["a"][:151], "SHORT": random_walk(3, 100)}
-    factors = sorted_pandas(principal_factors(series_of(spark, prices, per_day=400)), "factor_no", "symbol")
+    factors = sorted_pandas(
+        principal_factors(series_of(spark, prices, per_day=400)), "factor_no", "symbol"
+    )
     variances, vectors = np.linalg.eigh(np.cov(returns.T))
     for factor_no in (1, 2, 3):
         factor, vector = factors[factors.factor_no == factor_no], vectors[:, -factor_no]
-        np.testing.assert_allclose(factor.loading, vector * np.sign(max(vector, key=abs)), atol=1e-8)
+        np.testing.assert_allclose(
+            factor.loading, vector * np.sign(max(vector, key=abs)), atol=1e-8
+        )
         np.testing.assert_allclose(factor.variance_share, variances[-factor_no] / variances.sum())
 
 
@@ -104,7 +128,9 @@ def test_clusters_are_as_tight_as_the_best_of_all_assignments(spark):
 
 def test_clusters_settle_on_all_profiles_even_from_a_poor_sample(spark):
     random = np.random.default_rng(5)
-    points = np.repeat(random.dirichlet(np.ones(SLOTS), 4), 10, axis=0) + random.normal(0, 0.01, (40, SLOTS))
+    points = np.repeat(random.dirichlet(np.ones(SLOTS), 4), 10, axis=0) + random.normal(
+        0, 0.01, (40, SLOTS)
+    )
     result = cluster(spark, points, seed_sample=2)
     means = np.array([points[result.cluster_id == k].mean(axis=0) for k in range(4)])
     distances = np.linalg.norm(points[:, None] - means, axis=2)

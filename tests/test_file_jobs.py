@@ -61,12 +61,16 @@ def test_minute_bars_use_the_list_uncleaned(spark, delivery):
         "12|AAA|20240102||EQ|09:16|104.0|40.0",
         "13|3CC|20240102||EQ|09:16|7.0|1.0",
     ]
-    assert tuples(read_report(spark, delivery.out, "rejects"), "line_text") == [("20240102|cut off",)]
+    assert tuples(read_report(spark, delivery.out, "rejects"), "line_text") == [
+        ("20240102|cut off",)
+    ]
 
 
 def test_strict_mode_stops_before_anything_is_written(spark, delivery):
     with pytest.raises(MalformedLineError, match="cut off"):
-        preparation.universe_minute_bars(spark, delivery.tagged, delivery.symbols, delivery.out, strict=True)
+        preparation.universe_minute_bars(
+            spark, delivery.tagged, delivery.symbols, delivery.out, strict=True
+        )
     with pytest.raises(MalformedLineError, match="cut off"):
         loading.load_trade_files(spark, delivery.raw, delivery.out, strict=True)
     assert not Path(delivery.out).exists()
@@ -81,14 +85,20 @@ def test_enriched_bars_use_the_cleaned_list_and_report_missing_index_days(spark,
         "12|AAA|EQ|20240102|09:16:00|104.0|40.0|8020.0",
         "9|AAA|EQ|20240102|09:15:01|102.0|50.0|8007.0",
     ]
-    assert tuples(read_report(spark, delivery.out, "missing_index"), "file_path") == [("/20240103.nft",)]
+    assert tuples(read_report(spark, delivery.out, "missing_index"), "file_path") == [
+        ("/20240103.nft",)
+    ]
     assert tuples(read_report(spark, delivery.out, "index_rejects"), "reason") == [("value",)]
 
 
 def test_dumps_split_into_folders_of_records_in_order(spark, tmp_path, delivery):
-    dump = ("(AAA,CompactBuffer(r1, r2,, r3,,))", "(ZZZ,CompactBuffer(r4))", "(3CC,List())", "(AAA,cut")
+    dump = (
+        "(AAA,CompactBuffer(r1, r2,, r3,,))", "(ZZZ,CompactBuffer(r4))", "(3CC,List())", "(AAA,cut"
+    )
     write_lines(tmp_path / "dumps/Jan/20240102.trd/part-0", *dump)
-    preparation.split_by_company(spark, delivery.manifest, f"{tmp_path}/dumps", delivery.symbols, delivery.out)
+    preparation.split_by_company(
+        spark, delivery.manifest, f"{tmp_path}/dumps", delivery.symbols, delivery.out
+    )
     (folder,) = Path(delivery.out).glob("source_path=*/*")
     assert folder.name == "symbol=AAA"
     assert lines_in(folder) == ["r1", " r2", "", " r3"]
@@ -118,11 +128,15 @@ def test_loaded_trades_and_rejects_add_up(spark, delivery):
     write_lines(Path(delivery.raw) / "notes.txt", TRADES[0])
     assert loading.load_trade_files(spark, delivery.raw, delivery.out).count() == 9
     assert (Path(delivery.out) / "trade_month=2024-01" / "trade_date=2024-01-04").is_dir()
-    assert tuples(read_report(spark, delivery.out, "rejects"), "reason") == [("short",), ("undated",)]
+    assert tuples(read_report(spark, delivery.out, "rejects"), "reason") == [
+        ("short",), ("undated",)
+    ]
 
 
 def test_the_audit_gives_each_file_its_first_problem(spark, delivery):
-    audit = auditing.audit_manifest(spark, delivery.manifest, delivery.raw, delivery.index, delivery.out)
+    audit = auditing.audit_manifest(
+        spark, delivery.manifest, delivery.raw, delivery.index, delivery.out
+    )
     assert tuples(audit, "file_path", "times_listed", "n_lines", "status") == [
         ("/Jan/20240102.trd", 2, 8, "ok"),
         ("/Jan/20240103.trd", 1, 1, "no_index"),
@@ -141,15 +155,25 @@ def test_forecast_lines_are_nested_tuples_in_position_order(spark, tmp_path):
     ]
     write_lines(tmp_path / "bars/part-0", *bars)
     forecasts.walk_forward_forecast(
-        spark, f"{tmp_path}/bars", f"{tmp_path}/out", size=6, slide=3, months=["2024-02"], symbols=["AAA"]
+        spark,
+        f"{tmp_path}/bars",
+        f"{tmp_path}/out",
+        size=6,
+        slide=3,
+        months=["2024-02"],
+        symbols=["AAA"],
     )
     (folder,) = (tmp_path / "out").glob("symbol=*")
     assert lines_in(folder) == [f"({idx},(100.0,(100.0,null,null)))" for idx in range(6, 40)]
 
 
-def test_a_broken_stage_is_redone_and_finished_ones_are_skipped(spark, tmp_path, delivery, monkeypatch):
+def test_a_broken_stage_is_redone_and_finished_ones_are_skipped(
+    spark, tmp_path, delivery, monkeypatch
+):
     prices = enumerate(random_walk(1, 60))
-    write_lines(tmp_path / "raw/Jan/20240105.trd", *[f"{i}|AAA|EQ|10:{i:02d}:00|{p}|1" for i, p in prices])
+    write_lines(
+        tmp_path / "raw/Jan/20240105.trd", *[f"{i}|AAA|EQ|10:{i:02d}:00|{p}|1" for i, p in prices]
+    )
     arguments = (spark, delivery.manifest, delivery.raw, delivery.symbols, delivery.out)
 
     def break_halfway(_spark, _source, _symbols, target):

@@ -35,8 +35,12 @@ WORKED = {
 @pytest.mark.parametrize(("before", "after", "per_day"), [(0, 0, 3), (2, 1, 40), (17, 9, 1)])
 def test_segments_own_every_position_once_and_overlap_as_asked(spark, before, after, per_day):
     series = series_of(spark, {"AAA": range(45)}, per_day)
-    packed = sorted(segments(series, before, after, length=7).collect(), key=lambda row: row.segment)
-    assert [p for row in packed for p in row.prices[row.own_start : row.own_stop]] == list(range(45))
+    packed = sorted(
+        segments(series, before, after, length=7).collect(), key=lambda row: row.segment
+    )
+    assert [
+        p for row in packed for p in row.prices[row.own_start : row.own_stop]
+    ] == list(range(45))
     for row in packed:
         assert row.first_idx == max(0, 7 * row.segment - before)
         assert row.prices == list(range(row.first_idx, min(45, 7 * row.segment + 7 + after)))
@@ -61,18 +65,24 @@ def test_series_lengths_decide_the_forecast_positions(spark):
 
 @pytest.mark.parametrize(("estimator", "forecast"), [("formula", 100.0), ("ols", None)])
 def test_flat_prices_leave_undefined_values_null(spark, estimator, forecast):
-    forecasts = walk_forward(series_of(spark, {"AAA": [100] * 51}), estimator=estimator, adjust=True)
+    forecasts = walk_forward(
+        series_of(spark, {"AAA": [100] * 51}), estimator=estimator, adjust=True
+    )
     assert tuples(forecasts, "forecast", "adjusted", "implied_error") == [(forecast, None, None)]
 
 
 @pytest.mark.parametrize(("size", "slide"), [(30, 7), (8, 1), (10, 40)])
 def test_least_squares_agrees_with_numpy_for_any_window_shape(spark, size, slide):
     prices = random_walk(3, 4300)
-    forecasts = walk_forward(series_of(spark, {"AAA": prices}), Windows(size, slide), "ols", "causal")
+    forecasts = walk_forward(
+        series_of(spark, {"AAA": prices}), Windows(size, slide), "ols", "causal"
+    )
     expected = []
     for start in range(size, len(prices), slide):
         rows = np.arange(max(2, start - size), start)
-        phi = np.linalg.lstsq(np.column_stack([prices[rows - 1], prices[rows - 2]]), prices[rows])[0]
+        phi = np.linalg.lstsq(
+            np.column_stack([prices[rows - 1], prices[rows - 2]]), prices[rows]
+        )[0]
         path = list(prices[start - 2 : start])
         for _ in prices[start : start + slide]:
             path.append(phi[0] * path[-1] + phi[1] * path[-2])

@@ -15,7 +15,7 @@ SINGLE_SCAN = [
     history.flat_price_runs,
     history.gap_filled_minutes,
     history.lagged_price_series,
-    history.rolling_price_stats,
+    history.unit_root_test,
     market.frequent_price_levels,
     market.multi_interval_bars,
 ]

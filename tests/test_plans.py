@@ -7,19 +7,32 @@ import pytest
 
 from tests.awkward_tables import write_tables
 from tests.comparison import assert_same_rows, run_sql
-from tickframe.plans import files_sql, forecasts_sql, history_sql, market_sql, streams_sql
+from tickframe.plans import (
+    files_sql,
+    forecasts_sql,
+    history_sql,
+    market_sql,
+    steps_sql,
+    streams_sql,
+)
 from tickframe.plans.catalog import all_plans
 
 PLANS = all_plans()
 STATEMENTS = {
     name: getattr(module, name.upper())
-    for module in (files_sql, forecasts_sql, history_sql, market_sql, streams_sql)
+    for module in (files_sql, forecasts_sql, history_sql, market_sql, steps_sql, streams_sql)
     for name in PLANS
     if hasattr(module, name.upper())
 }
 
-# The statements solve least squares from raw sums, or divide by a slope near zero, and lose digits.
-TOLERANCES = {"causal_ols_forecast": 1e-6, "estimator_comparison": 1e-6, "walk_forward_forecast": 1e-6}
+# These statements solve least squares from raw sums, or divide by a slope near 0, and lose digits.
+ILL_CONDITIONED = {
+    "adjust_forecast",
+    "causal_ols_forecast",
+    "estimator_comparison",
+    "fit_ar2",
+    "walk_forward_forecast",
+}
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +51,9 @@ def results(spark, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
     def run(name: str, data: str):
         return PLANS[name](spark, folders[data]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     with ThreadPoolExecutor(6) as pool:
         yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
@@ -49,7 +64,8 @@ def results(spark, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
 def test_run_matches_its_statement(results, folders, name, data):
     expected = run_sql(folders[data], STATEMENTS[name])
     assert expected.num_rows > 0 or data == "sample"
-    assert_same_rows(results[name, data].result(), expected, rtol=TOLERANCES.get(name, 1e-9))
+    tolerance = 1e-6 if name in ILL_CONDITIONED else 1e-9
+    assert_same_rows(results[name, data].result(), expected, rtol=tolerance)
 
 
 @pytest.mark.parametrize("name", PLANS)

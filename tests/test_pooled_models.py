@@ -21,7 +21,9 @@ def test_the_return_model_is_least_squares_on_the_earlier_days(spark, tmp_path):
     train, test = np.vstack([rows["AAA"][:234], rows["BBB"]]), rows["AAA"][234:]
     fit = np.linalg.lstsq(np.insert(train[:, :5], 0, 1, axis=1), train[:, 5])[0]
     result = sorted_pandas(predictions, "ts")
-    np.testing.assert_allclose(result.forecast, prices["AAA"][239:-1] * np.exp(fit[0] + test[:, :5] @ fit[1:]), rtol=1e-10)
+    np.testing.assert_allclose(
+        result.forecast, prices["AAA"][239:-1] * np.exp(fit[0] + test[:, :5] @ fit[1:]), rtol=1e-10
+    )
     assert set(result.n_train) == {len(train)}
     assert LinearModel.load(spark, f"{tmp_path}/out/model.json").intercept == pytest.approx(fit[0])
 
@@ -37,20 +39,28 @@ def test_flat_training_days_give_no_forecast_and_a_proper_probability(spark, tmp
     series = series_of(spark, {"AAA": [5] * 120 + [6, 5]})
     prices = train_and_test(pooled.NEXT_RETURN, series, f"{tmp_path}/prices")
     assert [row.forecast for row in prices.collect()] == [None, None]
-    directions = sorted_pandas(train_and_test(pooled.NEXT_DIRECTION, series, f"{tmp_path}/up"), "ts")
+    directions = sorted_pandas(
+        train_and_test(pooled.NEXT_DIRECTION, series, f"{tmp_path}/up"), "ts"
+    )
     assert list(directions.went_up) == [True, False]
     assert directions.prob_up.between(0, 0.1, inclusive="neither").all()
 
 
 def test_features_ignore_the_bar_itself_and_all_later_ones(spark):
-    values = {"AAA": random_walk(4, 4200), "BBB": random_walk(4, 4200) * np.repeat([1, 3], [4150, 50])}
-    rows = [trade(i, bar_time(i), volume=v, symbol=s) for s in values for i, v in enumerate(values[s])]
+    values = {
+        "AAA": random_walk(4, 4200), "BBB": random_walk(4, 4200) * np.repeat([1, 3], [4150, 50])
+    }
+    rows = [
+        trade(i, bar_time(i), volume=v, symbol=s) for s in values for i, v in enumerate(values[s])
+    ]
     for examples in (
         pooled.direction_examples(series_of(spark, values)),
         pooled.volume_examples(table(spark, "trades", rows)),
     ):
         result = sorted_pandas(examples, "symbol", "ts")
-        first, second = np.split(result[result.ts <= bar_time(4150)].filter(regex="^f_").to_numpy(), 2)
+        first, second = np.split(
+            result[result.ts <= bar_time(4150)].filter(regex="^f_").to_numpy(), 2
+        )
         assert np.isfinite(first).all()
         np.testing.assert_array_equal(first, second)
 
@@ -65,10 +75,19 @@ def test_the_classifier_beats_the_share_of_rises_on_the_held_out_day(spark, samp
     assert scores.log_loss < scores.baseline_log_loss
 
 
-def test_the_volume_model_beats_the_previous_minute_on_the_held_out_day(spark, sample_root, tmp_path):
+def test_the_volume_model_beats_the_previous_minute_on_the_held_out_day(
+    spark, sample_root, tmp_path
+):
     trades = trades_in(spark, str(sample_root / "sf0.01"))
     result = sorted_pandas(train_and_test(pooled.NEXT_VOLUME, trades, f"{tmp_path}/out"), "ts")
     scores = read_report(spark, f"{tmp_path}/out", "scores").first()
     errors = np.log(result.predicted_volume / result.volume)
     assert scores.rms_log_error == pytest.approx(np.sqrt((errors**2).mean()))
     assert scores.rms_log_error < 0.8 * scores.baseline_rms_log_error
+
+
+def test_volumes_stay_positive_and_finite_at_hours_unseen_in_training(spark, awkward_dir, tmp_path):
+    trades = trades_in(spark, str(awkward_dir))
+    result = sorted_pandas(train_and_test(pooled.NEXT_VOLUME, trades, f"{tmp_path}/out"), "ts")
+    assert len(result) > 0
+    assert result.predicted_volume.between(0, np.inf, inclusive="neither").all()

@@ -34,7 +34,9 @@ def test_trades_are_dated_by_file_name_even_in_a_daylight_saving_gap(spark, tmp_
 
 def test_a_malformed_line_fails_is_dropped_or_is_kept(spark, tmp_path):
     write_lines(tmp_path / "20240102.trd", GOOD, "9|AAA")
-    with pytest.raises(PySparkException, match=r"malformed line \(short\) in /20240102.trd: 9\|AAA"):
+    with pytest.raises(
+        PySparkException, match=r"malformed line \(short\) in /20240102.trd: 9\|AAA"
+    ):
         readers.read_trades(spark, str(tmp_path)).count()
     assert readers.read_trades(spark, str(tmp_path), on_error="drop").count() == 1
     kept = readers.read_trades(spark, str(tmp_path), on_error="keep")
@@ -74,7 +76,9 @@ def test_symbol_lists_are_read_as_written(spark, tmp_path):
 
 
 def test_archived_lines_are_restored_in_order(spark):
-    lines = frame(spark, line_id=[9, 2, 5], file_path=["/a b/c.txt"] * 3, line_text=["é", "first", ""])
+    lines = frame(
+        spark, line_id=[9, 2, 5], file_path=["/a b/c.txt"] * 3, line_text=["é", "first", ""]
+    )
     root = unpack_files(spark, files=lines)
     restored = spark.read.text(f"{root}/files/a b/c.txt", wholetext=True)
     assert restored.first().value == "first\n\né\n"

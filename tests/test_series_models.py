@@ -67,7 +67,9 @@ def test_arma_fit_is_optimal_although_series_span_segments(spark):
     for fit in fits:
         d = returns[fit.symbol] - returns[fit.symbol].mean()
         assert abs(fit.theta) <= 0.95
-        assert fit.mse == pytest.approx(np.mean(arma_errors(d, fit.phi1, fit.phi2, fit.theta) ** 2), rel=1e-8)
+        assert fit.mse == pytest.approx(
+            np.mean(arma_errors(d, fit.phi1, fit.phi2, fit.theta) ** 2), rel=1e-8
+        )
         assert fit.mse <= 1.0002 * lowest_squared_errors(d) / len(d)
 
 
@@ -84,7 +86,9 @@ def test_every_rolling_arma_window_is_optimal_and_projected_by_its_equation(spar
         assert (errors**2).sum() <= 1.002 * lowest_squared_errors(d)
         for step in range(len(window)):
             d.append(phi1 * d[-1] + phi2 * d[-2] + theta * errors[-1] * (step == 0))
-        np.testing.assert_allclose(window.forecast, prices[start - 1] + np.cumsum(d[-len(window) :]))
+        np.testing.assert_allclose(
+            window.forecast, prices[start - 1] + np.cumsum(d[-len(window) :])
+        )
 
 
 def test_garch_fit_is_optimal_although_series_span_segments(spark):
@@ -102,7 +106,9 @@ def test_garch_fit_is_optimal_although_series_span_segments(spark):
     for fit in fits:
         weights = (fit.shock_weight, fit.memory_weight)
         assert min(weights) >= 0 and sum(weights) <= 0.99
-        assert (fit.loss, fit.next_volatility) == pytest.approx(garch_loss(returns[fit.symbol], *weights))
+        assert (fit.loss, fit.next_volatility) == pytest.approx(
+            garch_loss(returns[fit.symbol], *weights)
+        )
         assert fit.loss <= garch_loss(returns[fit.symbol], a, b)[0].min() + 0.0005
 
 
@@ -122,12 +128,16 @@ def arima(spark):
 
 def test_a_backtest_equals_a_direct_fit_on_the_earlier_part(arima):
     prices, _, candidates = arima
-    (tested,) = candidates.where("(symbol, ar_order, differences, ma_order) = ('MOMENTUM', 1, 1, 0)").collect()
+    (tested,) = candidates.where(
+        "(symbol, ar_order, differences, ma_order) = ('MOMENTUM', 1, 1, 0)"
+    ).collect()
     d = np.append(0, np.diff(np.log(prices["MOMENTUM"])))
     phi = d[1:1800] @ d[:1799] / (d[:1799] @ d[:1799])
     assert candidates.count() == 36 * len(prices)
     assert tested.n_test == 600
-    assert tested.backtest_rmse == pytest.approx(np.sqrt(np.mean((d[1800:] - phi * d[1799:-1]) ** 2)))
+    assert tested.backtest_rmse == pytest.approx(
+        np.sqrt(np.mean((d[1800:] - phi * d[1799:-1]) ** 2))
+    )
     assert tested.phi == pytest.approx([d[1:] @ d[:-1] / (d[:-1] @ d[:-1])])
 
 

@@ -31,7 +31,9 @@ def test_trade_size_quantiles(spark, data_dir):
 
 
 def test_error_quantiles(spark, data_dir):
-    errors = {row["step_no"]: row["errors"] for row in run_sql(data_dir, ERRORS_BY_STEP).to_pylist()}
+    errors = {
+        row["step_no"]: row["errors"] for row in run_sql(data_dir, ERRORS_BY_STEP).to_pylist()
+    }
     rows = forecasts.approx_error_quantiles(spark, data_dir).collect()
     assert {row.step_no: row.n_forecasts for row in rows} == {s: len(e) for s, e in errors.items()}
     for row in rows:
@@ -43,4 +45,6 @@ def test_active_seconds(spark, data_dir):
     exact = sorted(tuple(row.values()) for row in run_sql(data_dir, ACTIVE_SECONDS).to_pylist())
     estimated = sorted(market.approx_active_seconds(spark, data_dir).collect())
     assert [row[:4] for row in estimated] == [row[:4] for row in exact]
-    assert [row[4] for row in estimated] == pytest.approx([row[4] for row in exact], rel=0.03, abs=1)
+    assert [row[4] for row in estimated] == pytest.approx(
+        [row[4] for row in exact], rel=0.03, abs=1
+    )

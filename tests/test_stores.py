@@ -1,11 +1,23 @@
 """Stored tables and the batch jobs that update or export them."""
 
 from datetime import date
+from itertools import chain
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import at, bar_rows, files_in, frame, lines_in, random_walk, series_of, table, trade, tuples
+from tests.builders import (
+    at,
+    bar_rows,
+    files_in,
+    frame,
+    lines_in,
+    random_walk,
+    series_of,
+    table,
+    trade,
+    tuples,
+)
 from tickframe.forecasting.two_lag import walk_forward
 from tickframe.forecasting.windows import Windows
 from tickframe.jobs import exports
@@ -19,7 +31,9 @@ MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
 @pytest.fixture
 def store(spark, tmp_path):
-    store = Store(spark, str(tmp_path), days=Table("n bigint, day date", "day"), log=Table("n bigint"))
+    store = Store(
+        spark, str(tmp_path), days=Table("n bigint, day date", "day"), log=Table("n bigint")
+    )
     with store.change("first/load") as tables:
         tables.append("days", frame(spark, day=[MONDAY, TUESDAY], n=[1, 2]))
     return store
@@ -45,7 +59,9 @@ def test_an_upsert_rewrites_only_its_partitions_and_earlier_readers_go_on(spark,
 
 
 def test_a_second_writer_is_noticed(store):
-    with pytest.raises(RuntimeError, match="another job"), store.change("slow"), store.change("fast"):
+    with pytest.raises(
+        RuntimeError, match="another job"
+    ), store.change("slow"), store.change("fast"):
         pass
 
 
@@ -63,7 +79,9 @@ def test_a_late_trade_is_folded_in_at_the_place_of_its_id_and_only_once(spark, t
 def test_a_load_sent_again_under_another_name_changes_no_bar(spark, tmp_path):
     bars = LoadedBars(spark, str(tmp_path))
     first = table(spark, "bar_history", [(5, "A", at(), 1.0, -1.0, MONDAY)])
-    second = table(spark, "bar_history", [(4, "A", at(), 9.0, 1.0, TUESDAY), (9, "A", at(), 0.0, 1.0, TUESDAY)])
+    second = table(
+        spark, "bar_history", [(4, "A", at(), 9.0, 1.0, TUESDAY), (9, "A", at(), 0.0, 1.0, TUESDAY)]
+    )
     for name, load in (("first", first), ("second", second), ("again", first)):
         bars.upsert(load, name)
     assert tuples(bars.result()) == [("A", at(), 5, 1.0, None, MONDAY)]
@@ -75,10 +93,15 @@ def test_growing_forecasts_equal_one_run_and_rewrite_nothing(spark, tmp_path):
     forecasts = GrowingForecasts(spark, str(tmp_path), windows)
     for run_no, (start, stop) in enumerate([(0, 5), (3, 21), (21, 40)]):
         before = files_in(tmp_path)
-        forecasts.extend(table(spark, "bar_history", [r for r in bar_rows(prices) if start <= r[0] < stop]), run_no)
+        forecasts.extend(
+            table(spark, "bar_history", [r for r in bar_rows(prices) if start <= r[0] < stop]),
+            run_no,
+        )
         assert before.items() < files_in(tmp_path).items()
     columns = ("symbol", "idx", "ts", "forecast")
-    assert tuples(forecasts.result(), *columns) == tuples(walk_forward(series_of(spark, prices), windows), *columns)
+    assert tuples(forecasts.result(), *columns) == tuples(
+        walk_forward(series_of(spark, prices), windows), *columns
+    )
 
 
 def test_redoing_a_month_replaces_only_its_batch_even_by_nothing(spark, tmp_path):
@@ -91,23 +114,26 @@ def test_redoing_a_month_replaces_only_its_batch_even_by_nothing(spark, tmp_path
     assert forecasts.store.snapshot().folders["forecasts"] == {"2024-01": before["2024-01"]}
 
 
-def column_in_files(folder, name):
-    return [v for part in sorted(folder.glob("part-*")) for v in pq.read_table(part)[name].to_pylist()]
+def column_per_file(folder, name):
+    return [pq.read_table(part)[name].to_pylist() for part in sorted(folder.glob("part-*"))]
 
 
 @pytest.mark.usefixtures("many_partitions")
 def test_exported_bar_files_follow_each_other(spark, tmp_path):
     rows = bar_rows({"b": random_walk(4, 300), "Z": random_walk(5, 200)})
     exports.export_sorted_bars(table(spark, "bar_history", rows), f"{tmp_path}/out")
-    assert len(list(tmp_path.glob("out/part-*"))) == 8
-    assert column_in_files(tmp_path / "out", "row_no") == list(range(500))
+    files = column_per_file(tmp_path / "out", "row_no")
+    assert len(files) == 8 and list(chain(*files)) == list(range(500))
 
 
-def test_a_busy_company_is_written_by_several_tasks_in_time_order(spark, tmp_path):
+def test_a_busy_company_is_written_by_several_tasks_each_in_time_order(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [trade(i, at(seconds=i * 37 % 500)) for i in range(500)] + [trade(None)]
     exports.export_company_trades(table(spark, "trades", rows), f"{tmp_path}/out")
-    assert len(list(tmp_path.glob("out/company=AAA/part-*"))) > 1
-    assert column_in_files(tmp_path / "out/company=AAA", "ts") == [at(seconds=i) for i in range(500)]
+    files = column_per_file(tmp_path / "out/company=AAA", "ts")
+    assert len(files) > 1 and all(times == sorted(times) for times in files)
+    assert sorted(chain(*files)) == [at(seconds=i) for i in range(500)]
     assert read_report(spark, f"{tmp_path}/out", "unusable").count() == 1
 
 

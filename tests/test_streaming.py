@@ -46,7 +46,9 @@ def crash_after(job, step, stream, monkeypatch):
 
 
 @pytest.mark.parametrize("step", ["apply", "commit"])
-def test_a_crash_before_or_after_the_commit_loses_and_doubles_nothing(spark, tmp_path, trades, monkeypatch, step):
+def test_a_crash_before_or_after_the_commit_loses_and_doubles_nothing(
+    spark, tmp_path, trades, monkeypatch, step
+):
     job = PriceBoardStream(spark, f"{tmp_path}/store")
     crash_after(job, step, trades.deliver(trade(1, volume=5.0)), monkeypatch)
     job.run(trades.deliver(trade(2, volume=7.0), trade(3, at(days=-1))))
@@ -54,12 +56,16 @@ def test_a_crash_before_or_after_the_commit_loses_and_doubles_nothing(spark, tmp
     assert tuples(job.result(), "trade_id", "day_volume") == [(2, 12.0)]
 
 
-def test_sliding_windows_survive_a_crash_set_late_trades_aside_and_retire_state(spark, tmp_path, trades, monkeypatch):
+def test_sliding_windows_survive_a_crash_set_late_trades_aside_and_retire_state(
+    spark, tmp_path, trades, monkeypatch
+):
     job = SlidingVwapStream(spark, f"{tmp_path}/store")
     from_the_future = trade(2, at(days=1), received_at=at())
     crash_after(job, "commit", trades.deliver(trade(1), from_the_future), monkeypatch)
     job.run(trades.stream)
-    job.run(trades.deliver(trade(3, received_at=at(seconds=600)), trade(4, received_at=at(seconds=601))))
+    job.run(
+        trades.deliver(trade(3, received_at=at(seconds=600)), trade(4, received_at=at(seconds=601)))
+    )
     queries = job.start(trades.deliver(trade(5, at(hours=2))), availableNow=True)
     for query in queries:
         query.awaitTermination()
@@ -78,7 +84,9 @@ def test_a_late_trade_unites_two_spells(spark, tmp_path, trades):
 
 
 def test_either_the_trade_or_the_tick_may_come_first(spark, tmp_path, trades):
-    job, ticks = EnrichedBarStream(spark, f"{tmp_path}/store"), Inbox(spark, tmp_path, "index_ticks")
+    job, ticks = EnrichedBarStream(spark, f"{tmp_path}/store"), Inbox(
+        spark, tmp_path, "index_ticks"
+    )
     job.run(trades.deliver(trade(1)), ticks.deliver((1, at(days=1), 20.0)))
     assert job.result().count() == 0
     job.run(trades.deliver(trade(2, at(days=1))), ticks.deliver((2, at(), 10.0)))
@@ -87,7 +95,9 @@ def test_either_the_trade_or_the_tick_may_come_first(spark, tmp_path, trades):
 
 def test_a_late_bar_redoes_only_the_days_from_its_context_on(spark, tmp_path):
     prices, windows = {"AAA": random_walk(1, 100)}, Windows(6, 4)
-    job, bars = ForecastStream(spark, f"{tmp_path}/store", windows), Inbox(spark, tmp_path, "bar_history")
+    job, bars = ForecastStream(spark, f"{tmp_path}/store", windows), Inbox(
+        spark, tmp_path, "bar_history"
+    )
     rows = bar_rows(prices, per_day=10)
     job.run(bars.deliver(*rows[:70], *rows[71:]))
     before = job.store.snapshot().folders["forecasts"]
@@ -95,4 +105,6 @@ def test_a_late_bar_redoes_only_the_days_from_its_context_on(spark, tmp_path):
     after = job.store.snapshot().folders["forecasts"]
     assert min(day for day in after if after[day] != before[day]) >= str(date(2024, 1, 7))
     columns = ("symbol", "idx", "ts", "forecast")
-    assert tuples(job.result(), *columns) == tuples(walk_forward(series_of(spark, prices, per_day=10), windows), *columns)
+    assert tuples(job.result(), *columns) == tuples(
+        walk_forward(series_of(spark, prices, per_day=10), windows), *columns
+    )

@@ -117,9 +117,13 @@ def stream_enriched_bars(
     return _follow(EnrichedBarStream(spark, store), every, trades, ticks)
 
 
-def stream_forecast(spark: SparkSession, inbox: str, store: str, every: str | None = None) -> DataFrame:
+def stream_forecast(
+    spark: SparkSession, inbox: str, store: str, every: str | None = None
+) -> DataFrame:
     """Keep forecasts up to date from arriving Parquet minute bars."""
-    return _follow(ForecastStream(spark, store), every, stream_table(spark, inbox, schemas.BAR_HISTORY))
+    return _follow(
+        ForecastStream(spark, store), every, stream_table(spark, inbox, schemas.BAR_HISTORY)
+    )
 
 
 COMMANDS: tuple[Callable[..., Any], ...] = (
@@ -160,7 +164,9 @@ def _argument_settings(kind: Any) -> dict[str, Any]:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one sub-command per entry of ``COMMANDS``, and ``plans``."""
-    parser = argparse.ArgumentParser(prog="tickframe", description="Trade files to forecasts, on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="tickframe", description="Trade files to forecasts, on Spark."
+    )
     parser.add_argument("--master", help="Spark master; by default left to spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("plans", help="List the ready-made plans.").set_defaults(command=None)
@@ -176,14 +182,16 @@ def build_parser() -> argparse.ArgumentParser:
                 options.add_argument(parameter.name, **settings)
             else:
                 flag = f"--{parameter.name.replace('_', '-')}"
-                options.add_argument(flag, default=parameter.default, help="default: %(default)s", **settings)
+                options.add_argument(
+                    flag, default=parameter.default, help="default: %(default)s", **settings
+                )
         if signature.return_annotation is DataFrame:
             options.add_argument("--result", help="write the result to this new Parquet folder")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. A resulting table is written to ``--result``, or its first rows are shown."""
+    """Run one command. A resulting table goes to ``--result``, or its first rows are shown."""
     options = vars(build_parser().parse_args(arguments))
     command, master, target = (options.pop(name, None) for name in ("command", "master", "result"))
     if command is None:

@@ -13,9 +13,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.cluster import checkpoint
 from tickframe.operators.bars import latest_per_key
 from tickframe.operators.series import SEGMENT_LENGTH, segments
+from tickframe.runtime import checkpoint
 
 # Pivots travel with every task, so their number is bounded; crowded cells are split instead.
 MAX_PIVOTS = 2048
@@ -28,10 +28,10 @@ _MATCHES = "symbol string, query_block long, match_symbol string, match_block lo
 def price_blocks(series: DataFrame, length: int = 25) -> DataFrame:
     """Each series cut into complete blocks of ``length`` ``prices``, without the constant ones."""
     offsets = f"sequence(0, size(prices) - 1, {length})"
-    block = f"struct((first_idx + i) div {length} AS block, slice(prices, i + 1, {length}) AS prices)"
+    block = f"(first_idx + i) div {length} AS block, slice(prices, i + 1, {length}) AS prices"
     return (
         segments(series, length=math.ceil(SEGMENT_LENGTH / length) * length)
-        .selectExpr("symbol", f"inline(transform({offsets}, i -> {block}))")
+        .selectExpr("symbol", f"inline(transform({offsets}, i -> struct({block})))")
         .where(f"size(prices) = {length} AND array_min(prices) < array_max(prices)")
     )
 
@@ -89,13 +89,19 @@ def _search(probes: DataFrame, filed: DataFrame, count: int, task_blocks: int) -
         queries.groupBy("cell", "shard", "lane")
         .cogroup(blocks.groupBy("match_cell", "match_shard", "match_lane"))
         .applyInPandas(lambda left, right: _nearest(left, right, count), _MATCHES)
-        .where((F.col("symbol") != F.col("match_symbol")) | (F.col("query_block") != F.col("match_block")))
+        .where(
+            (F.col("symbol") != F.col("match_symbol")) | (
+                F.col("query_block") != F.col("match_block")
+            )
+        )
     )
 
 
 def _ranked(matches: DataFrame, count: int) -> DataFrame:
     nearest_first = Window.partitionBy("symbol").orderBy("distance", "match_symbol", "match_block")
-    return matches.withColumn("rank_no", F.row_number().over(nearest_first)).where(F.col("rank_no") <= count)
+    return matches.withColumn("rank_no", F.row_number().over(nearest_first)).where(
+        F.col("rank_no") <= count
+    )
 
 
 def _pivots(blocks: DataFrame, length: int) -> np.ndarray:

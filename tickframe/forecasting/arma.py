@@ -85,7 +85,9 @@ def _score_thetas(segment: Any) -> dict[str, Any]:
 def _solve(sums: pd.Series) -> pd.DataFrame:
     matrices = np.stack(sums.to_list()).reshape(-1, LAGS + 1, LAGS + 1)
     phi = regress(matrices)
-    return pd.DataFrame({"phi1": phi[:, 0], "phi2": phi[:, 1], "error": squared_error(matrices, phi)})
+    return pd.DataFrame(
+        {"phi1": phi[:, 0], "phi2": phi[:, 1], "error": squared_error(matrices, phi)}
+    )
 
 
 def fit_arma(
@@ -97,9 +99,13 @@ def fit_arma(
     solve = F.pandas_udf(_solve, "phi1 double, phi2 double, error double")
     mse = (F.col("fit.error") / F.col("n_returns")).alias("mse")
     return (
-        score_segments(packed, symbols, _score_thetas, "theta double, n_returns long, sums array<double>")
+        score_segments(
+            packed, symbols, _score_thetas, "theta double, n_returns long, sums array<double>"
+        )
         .groupBy("symbol", "theta")
-        .agg(F.sum("n_returns").alias("n_returns"), vector_sum("sums", (LAGS + 1) ** 2).alias("sums"))
+        .agg(
+            F.sum("n_returns").alias("n_returns"), vector_sum("sums", (LAGS + 1) ** 2).alias("sums")
+        )
         .withColumn("fit", solve("sums"))
         .groupBy("symbol", "n_returns")
         .agg(F.min(F.struct(mse, "theta", "fit.phi1", "fit.phi2")).alias("best"))
@@ -123,7 +129,9 @@ def _forecast_windows(histories: Sequence[np.ndarray], windows: Windows) -> pd.D
     changes = np.diff(prices, axis=0)
     coarse = theta_grid(41)
     theta, _, _ = _best_of(changes, np.tile(coarse, (len(histories), 1)))
-    nearby = theta[:, None] + np.linspace(-1, 1, 13) * np.diff(coarse).max() * np.sqrt(1 - theta**2)[:, None]
+    nearby = theta[:, None] + np.linspace(-1, 1, 13) * np.diff(coarse).max() * np.sqrt(
+        1 - theta**2
+    )[:, None]
     theta, phi, last_error = _best_of(changes, np.clip(nearby, -MAX_THETA, MAX_THETA))
     path = [changes[-2], changes[-1]]
     for step in range(windows.slide):
@@ -141,9 +149,13 @@ def walk_forward_arma(series: DataFrame, windows: Windows = Windows()) -> DataFr
     def forecast_batch(histories: pd.Series) -> pd.DataFrame:
         starts = range(0, len(histories), _WINDOWS_AT_ONCE)
         parts = (histories.iloc[start : start + _WINDOWS_AT_ONCE] for start in starts)
-        return pd.concat([_forecast_windows(part.to_list(), windows) for part in parts], ignore_index=True)
+        return pd.concat(
+            [_forecast_windows(part.to_list(), windows) for part in parts], ignore_index=True
+        )
 
-    model = F.pandas_udf(forecast_batch, "phi1 double, phi2 double, theta double, forecast array<double>")
+    model = F.pandas_udf(
+        forecast_batch, "phi1 double, phi2 double, theta double, forecast array<double>"
+    )
     frames = horizon_windows(window_frames(series, windows)).withColumn("model", model("history"))
     frames = frames.select("*", "model.*").withColumn("forecast", F.slice("forecast", 1, "steps"))
     return attach_actuals(frames).select(

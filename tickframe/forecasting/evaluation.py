@@ -84,7 +84,9 @@ def error_bands(forecasts: DataFrame, width: float = 1.96, min_errors: int = 5)
     """
     square = _squared_error("forecast")
     earlier = (Window.unboundedPreceding, -1)
-    earlier_segments = Window.partitionBy("symbol", "step_no").orderBy("segment").rowsBetween(*earlier)
+    earlier_segments = Window.partitionBy(
+        "symbol", "step_no"
+    ).orderBy("segment").rowsBetween(*earlier)
     earlier_windows = (
         Window.partitionBy("symbol", "segment", "step_no").orderBy("idx").rowsBetween(*earlier)
     )
@@ -99,8 +101,13 @@ def error_bands(forecasts: DataFrame, width: float = 1.96, min_errors: int = 5)
     margin = F.col("margin")
     return (
         forecasts.join(carried, keys, "left")
-        .withColumn("margin", F.when(n_errors >= min_errors, width * F.sqrt(F.try_divide(squares, n_errors))))
-        .withColumns({"band_low": F.col("forecast") - margin, "band_high": F.col("forecast") + margin})
+        .withColumn(
+            "margin",
+            F.when(n_errors >= min_errors, width * F.sqrt(F.try_divide(squares, n_errors))),
+        )
+        .withColumns(
+            {"band_low": F.col("forecast") - margin, "band_high": F.col("forecast") + margin}
+        )
         .drop("carried", "margin")
     )
 

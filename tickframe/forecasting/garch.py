@@ -11,7 +11,6 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.cluster import checkpoint
 from tickframe.forecasting.arma import undo_moving_average
 from tickframe.forecasting.whole_series import (
     FIT_SEGMENT_LENGTH,
@@ -19,6 +18,7 @@ from tickframe.forecasting.whole_series import (
     return_statistics,
     score_segments,
 )
+from tickframe.runtime import checkpoint
 
 MAX_PERSISTENCE = 0.99
 

@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +60,9 @@ def fit_least_squares(examples: DataFrame, target: str, features: Sequence[str])
     )
     intercept, *weights = (scaled / norms).tolist()
     n_train, mean = int(sums[0, 0]), float(sums[0, -1] / sums[0, 0])
-    return LinearModel(intercept, dict(zip(features, weights)), n_train, mean, bool(rank == len(norms)))
+    return LinearModel(
+        intercept, dict(zip(features, weights)), n_train, mean, bool(rank == len(norms))
+    )
 
 
 def fit_logistic(examples: DataFrame, target: str, features: Sequence[str]) -> LinearModel:
@@ -69,8 +71,10 @@ def fit_logistic(examples: DataFrame, target: str, features: Sequence[str]) -> L
     share = n_true / n_train if n_train else None
     if n_true in (0, n_train):
         return LinearModel(math.log((n_true + 1) / (n_train - n_true + 1)), {}, n_train, share)
-    labelled = examples.withColumn("label", F.col(target).cast("double"))
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
+    vectors = examples.select(
+        F.col(target).cast("double").alias("label"),
+        array_to_vector(F.array(*features)).alias("features"),
+    )
     fitted = LogisticRegression(regParam=0.003, tol=1e-5).fit(vectors)
     weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
     return LinearModel(fitted.intercept, weights, n_train, share, unique=True)

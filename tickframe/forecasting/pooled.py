@@ -69,16 +69,25 @@ def _log_pause() -> Column:
 def return_examples(series: DataFrame) -> DataFrame:
     """Each bar's log return as ``target``, with the five before it."""
     returns = {f"f_return{lag}": log_return(f"x{lag}", f"x{lag + 1}") for lag in RETURN_LAGS}
-    lagged = lag_embed(series, len(RETURN_LAGS) + 1).withColumns({"target": log_return("y", "x1"), **returns})
+    lagged = lag_embed(series, len(RETURN_LAGS) + 1).withColumns(
+        {"target": log_return("y", "x1"), **returns}
+    )
     return lagged.select(
-        "symbol", "ts", F.col("y").alias("actual"), F.col("x1").alias("previous"), "target", *returns
+        "symbol",
+        "ts",
+        F.col("y").alias("actual"),
+        F.col("x1").alias("previous"),
+        "target",
+        *returns,
     )
 
 
 def predict_prices(examples: DataFrame, model: LinearModel) -> DataFrame:
     """Add the ``forecast`` price, null unless the model was the only best fit, and ``n_train``."""
     forecast = F.when(F.lit(model.unique), F.col("previous") * F.exp(model.score()))
-    return examples.withColumns({"forecast": forecast, "n_train": F.lit(model.n_train).cast("long")})
+    return examples.withColumns(
+        {"forecast": forecast, "n_train": F.lit(model.n_train).cast("long")}
+    )
 
 
 def direction_examples(series: DataFrame) -> DataFrame:
@@ -106,7 +115,9 @@ def direction_examples(series: DataFrame) -> DataFrame:
 
 def predict_directions(examples: DataFrame, model: LinearModel) -> DataFrame:
     """Add ``prob_up``, the probability that the price rises."""
-    return examples.withColumn("prob_up", _clip(1 / (1 + F.exp(-model.score())), _DOUBT, 1 - _DOUBT))
+    return examples.withColumn(
+        "prob_up", _clip(1 / (1 + F.exp(-model.score())), _DOUBT, 1 - _DOUBT)
+    )
 
 
 def score_directions(predictions: DataFrame, model: LinearModel) -> DataFrame:
@@ -125,8 +136,12 @@ def score_directions(predictions: DataFrame, model: LinearModel) -> DataFrame:
 
 def volume_examples(trades: DataFrame) -> DataFrame:
     """Each traded minute's ``volume``; the ``target`` is its logarithm less the symbol's usual."""
-    minutes = trades.groupBy(floor_time("ts", MINUTE).alias("ts"), "symbol").agg(F.sum("volume").alias("volume"))
-    rows = segment_rows(segments(minutes.withColumnRenamed("volume", "price"), before=max(VOLUME_SPANS)))
+    minutes = trades.groupBy(floor_time("ts", MINUTE).alias("ts"), "symbol").agg(
+        F.sum("volume").alias("volume")
+    )
+    rows = segment_rows(
+        segments(minutes.withColumnRenamed("volume", "price"), before=max(VOLUME_SPANS))
+    )
     usual = _mean_before("sizes", max(VOLUME_SPANS))
     previous = F.lag("volume").over(_along())
     since_open = F.abs(second_of_day("ts") - SESSION_OPEN) / MINUTE
@@ -153,14 +168,20 @@ def volume_examples(trades: DataFrame) -> DataFrame:
 
 
 def predict_volumes(examples: DataFrame, model: LinearModel) -> DataFrame:
-    """Add the ``predicted_volume``."""
-    return examples.withColumn("predicted_volume", F.exp(F.col("usual") + model.score()))
+    """Add the ``predicted_volume``, within a factor of about 150 of the symbol's usual one.
+
+    The limit holds the model in check at times of day that it has seen nothing like.
+    """
+    log_volume = F.col("usual") + _clip(model.score(), -5, 5)
+    return examples.withColumn("predicted_volume", F.exp(log_volume))
 
 
 def _score_ratios(predictions: DataFrame, predicted: str, actual: str) -> DataFrame:
     """The root mean square log error, beside that of repeating the previous value."""
     errors = {"rms_log_error": predicted, "baseline_rms_log_error": "previous"}
-    scores = [F.sqrt(F.avg(log_return(guess, actual) ** 2)).alias(name) for name, guess in errors.items()]
+    scores = [
+        F.sqrt(F.avg(log_return(guess, actual) ** 2)).alias(name) for name, guess in errors.items()
+    ]
     return predictions.agg(F.count("*").alias("n_examples"), *scores)
 
 

@@ -39,7 +39,10 @@ _SUMS = (
     "first_price double, differences int, ma_order int, theta1 double, theta2 double, "
     "n_test long, train array<double>, test array<double>"
 )
-_FITS = "train_error array<double>, test_error array<double>, error array<double>, weights array<double>"
+_FITS = (
+    "train_error array<double>, test_error array<double>, "
+    "error array<double>, weights array<double>"
+)
 
 
 def _filters() -> np.ndarray:
@@ -47,13 +50,15 @@ def _filters() -> np.ndarray:
     first_order = [(1, theta, 0.0) for theta in theta_grid(40)]
     second_order = [
         (2, MAX_THETA * first * (1 + second), MAX_THETA**2 * second)
-        for first, second in product(np.linspace(-0.9, 0.9, 13), (-0.5, -0.25, -0.1, 0.1, 0.25, 0.5))
+        for first, second in product(
+            np.linspace(-0.9, 0.9, 13), (-0.5, -0.25, -0.1, 0.1, 0.25, 0.5)
+        )
     ]
     return np.array([(0, 0.0, 0.0), *first_order, *second_order])
 
 
 def _differenced(level: np.ndarray, differences: int) -> np.ndarray:
-    return np.diff(level, differences, prepend=np.repeat(level[0], differences))
+    return np.diff(level, differences, axis=0, prepend=level[[0] * differences])
 
 
 def _score_filters(segment: Any) -> dict[str, Any]:
@@ -61,12 +66,13 @@ def _score_filters(segment: Any) -> dict[str, Any]:
     level = np.log(segment.prices / segment.first_price)
     split = np.clip(segment.test_idx - segment.first_idx, segment.own_start, len(level))
     orders = range(MAX_DIFFERENCES + 1)
-    inputs = np.column_stack([*(_differenced(level, d) for d in orders), np.ones_like(level)])
+    inputs = np.column_stack([level, np.ones_like(level)])
     filtered = undo_moving_average(inputs[:, :, None], thetas)
     train, test = [], []
     for d in orders:
+        lagged = with_lags(_differenced(filtered[:, 0], d), MAX_AR_ORDER)
         # Only an undifferenced price has a level to return to; the other models have no drift.
-        columns = [*with_lags(filtered[:, d], MAX_AR_ORDER), filtered[:, -1] * (d == 0)]
+        columns = [*lagged, filtered[:, 1] * (d == 0)]
         for sums, rows in ((train, slice(segment.own_start, split)), (test, slice(split, None))):
             sums.extend(cross_products([column[rows] for column in columns])[:, *_UPPER])
     return {
@@ -113,8 +119,12 @@ def backtest_candidates(
     order = F.col("ar_order")
     weights = F.slice("fit.weights", order * (_COLUMNS - 1) + 1, _COLUMNS - 1)
     thetas = F.slice(F.array("theta1", "theta2"), 1, F.col("ma_order"))
-    tested = F.min(F.struct(F.get("fit.train_error", order), F.get("fit.test_error", order).alias("error")))
-    refitted = F.min(F.struct(F.get("fit.error", order), thetas.alias("theta"), weights.alias("weights")))
+    tested = F.min(
+        F.struct(F.get("fit.train_error", order), F.get("fit.test_error", order).alias("error"))
+    )
+    refitted = F.min(
+        F.struct(F.get("fit.error", order), thetas.alias("theta"), weights.alias("weights"))
+    )
     return (
         score_segments(packed, symbols, _score_filters, _SUMS)
         .groupBy("symbol", "first_price", *_FILTER_KEY)
@@ -147,7 +157,9 @@ def choose_models(candidates: DataFrame) -> DataFrame:
     return (
         candidates.groupBy("symbol")
         .agg(
-            F.min_by(model, F.struct(charged, n_coefficients, "differences", "ar_order")).alias("model"),
+            F.min_by(
+                model, F.struct(charged, n_coefficients, "differences", "ar_order")
+            ).alias("model"),
             F.max(F.when(is_naive, F.col("backtest_rmse"))).alias("naive_rmse"),
         )
         .select("symbol", "model.*", "naive_rmse")
@@ -175,7 +187,14 @@ def apply_models(models: DataFrame, series: DataFrame, steps: int = 25) -> DataF
     def project_all(batch: pd.DataFrame) -> pd.Series:
         return pd.Series([_project(model, steps) for model in batch.itertuples()])
 
-    inputs = F.struct(F.col("bars.price").alias("prices"), "first_price", "differences", "phi", "theta", "constant")
+    inputs = F.struct(
+        F.col("bars.price").alias("prices"),
+        "first_price",
+        "differences",
+        "phi",
+        "theta",
+        "constant",
+    )
     tails = last_bars(series, memory_length(MAX_THETA) + MAX_AR_ORDER + MAX_DIFFERENCES)
     return (
         models.join(tails, "symbol")

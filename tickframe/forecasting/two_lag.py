@@ -25,7 +25,7 @@ from tickframe.operators.series import SERIES_KEY
 
 Estimator = Literal["formula", "ols"]
 
-# Least squares is undefined when the lags are this close to collinear (one less the squared cosine).
+# Least squares is undefined when the squared sine of the angle between the lags is this small.
 COLLINEAR = 1e-9
 # Residuals that spread less than this share of the price are rounding noise.
 NO_SPREAD = 1e-9
@@ -34,7 +34,7 @@ NO_SLOPE = 1e-6
 
 
 def lag_moments(frames: DataFrame) -> DataFrame:
-    """Add five sums of products of the price ``y`` and its lags ``a`` and ``b``, such as ``sya``."""
+    """Add the sums of products, such as ``sya``, of the price y and its lags a and b."""
     sums = evaluated_once(
         sya=dot("y", "x1"),
         syb=dot("y", "x2"),
@@ -55,7 +55,9 @@ def _fit_least_squares(frames: DataFrame) -> DataFrame:
     # The two lags are nearly equal, so their normal equations cancel badly. Regressing the change
     # u = y - a on the level a and the previous change v = a - b is the same fit, well conditioned.
     changes = ("zip_with(y, x1, (p, q) -> p - q) AS u", "zip_with(x1, x2, (p, q) -> p - q) AS v")
-    sums = {"sua": dot("u", "x1"), "suv": dot("u", "v"), "sav": dot("x1", "v"), "svv": dot("v", "v")}
+    sums = {
+        "sua": dot("u", "x1"), "suv": dot("u", "v"), "sav": dot("x1", "v"), "svv": dot("v", "v")
+    }
     determinant = "saa * svv - sav * sav"
     divisor = f"IF({determinant} > {COLLINEAR} * saa * sbb, {determinant}, NULL)"
     phi2 = f"try_divide(sua * sav - suv * saa, {divisor})"
@@ -70,9 +72,11 @@ def _fit_least_squares(frames: DataFrame) -> DataFrame:
 def fit_ar2(frames: DataFrame, estimator: Estimator = "formula") -> DataFrame:
     """Add the coefficients ``phi1`` and ``phi2``, null where they are undefined.
 
-    ``formula`` is ``phi2 = (syb*saa - sya*sab) / (sab**2 + sbb)``, ``phi1 = (sya + phi2*sab) / saa``.
-    It is not least squares: on slowly moving prices it projects a steady drift. ``ols`` is true
-    least squares without an intercept.
+    ``ols`` is true least squares without an intercept. ``formula`` is not; on slowly moving prices
+    it projects a steady drift::
+
+        phi2 = (syb * saa - sya * sab) / (sab**2 + sbb)
+        phi1 = (sya + phi2 * sab) / saa
     """
     if estimator == "formula":
         return _fit_formula(frames)
@@ -94,7 +98,9 @@ def ar2_residuals(frames: DataFrame) -> DataFrame:
 
 def residual_moments(frames: DataFrame) -> DataFrame:
     """Add the means of price and residual, and the sums ``sye`` and ``see`` about those means."""
-    means = evaluated_once(mean_y=f"{total('y')} / n_train", mean_e=f"{total('residual')} / n_train")
+    means = evaluated_once(
+        mean_y=f"{total('y')} / n_train", mean_e=f"{total('residual')} / n_train"
+    )
     sums = evaluated_once(
         sye=total("zip_with(y, residual, (actual, e) -> (actual - mean_y) * (e - mean_e))"),
         see=total("transform(residual, e -> (e - mean_e) * (e - mean_e))"),
@@ -123,7 +129,8 @@ def fit_correction(fitted: DataFrame) -> DataFrame:
 def project_ar2(frames: DataFrame, path: str = "forecast") -> DataFrame:
     """Add the array ``path``: ``steps`` forecasts from the seeds on, each feeding the next."""
     step = "(latest, unused) -> array_prepend(latest, phi1 * latest[0] + phi2 * latest[1])"
-    latest_first = f"aggregate(array_repeat(0, steps), CAST(array(q1, q0) AS array<double>), {step})"
+    seeds = "CAST(array(q1, q0) AS array<double>)"
+    latest_first = f"aggregate(array_repeat(0, steps), {seeds}, {step})"
     return frames.selectExpr("*", f"reverse(slice({latest_first}, 1, steps)) AS {path}")
 
 
@@ -182,7 +189,9 @@ def forecast_ahead(
     steps = project_ar2(window_seeds(fitted, "causal"), "path").selectExpr(
         "symbol", "last_ts", "alpha", "beta", "posexplode_outer(path) AS (pos, forecast)"
     )
-    return adjust_forecast(steps).selectExpr("symbol", "pos + 1 AS step_no", "last_ts", "forecast", "adjusted")
+    return adjust_forecast(steps).selectExpr(
+        "symbol", "pos + 1 AS step_no", "last_ts", "forecast", "adjusted"
+    )
 
 
 def residual_rows(fitted: DataFrame) -> DataFrame:

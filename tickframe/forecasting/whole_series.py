@@ -12,10 +12,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.cluster import checkpoint, shuffle_width
 from tickframe.functions.columns import log_return
 from tickframe.functions.fragments import items_between
 from tickframe.operators.series import memory_length, segments
+from tickframe.runtime import checkpoint, shuffle_width
 
 FIT_SEGMENT_LENGTH = 16_384
 

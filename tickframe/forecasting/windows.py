@@ -54,7 +54,7 @@ def window_frames(
     keys: Sequence[str] = SERIES_KEY,
     starts: DataFrame | None = None,
 ) -> DataFrame:
-    """One frame per key and window whose training bars all exist; the horizon may be short or empty.
+    """One frame per window whose training bars all exist; its horizon may be short or empty.
 
     Window ``w`` trains on positions ``[max(2, w * slide), w * slide + size)``. For ``starts`` see
     :func:`tickframe.operators.series.segments`.

@@ -32,7 +32,9 @@ def audit_manifest(
 ) -> DataFrame:
     """Compare a manifest with the trade and index files that were delivered."""
     entries = read_manifest(spark, manifest, marker)
-    return write_audit(entries, read_lines(spark, trade_root), list_files(spark, index_root), output_root)
+    return write_audit(
+        entries, read_lines(spark, trade_root), list_files(spark, index_root), output_root
+    )
 
 
 def quarantine_lines(
@@ -51,6 +53,8 @@ def quarantine_lines(
     )
     bad_lines = reduce(DataFrame.unionByName, checked).where(F.isnotnull("reason"))
     quarantine = write_table(bad_lines, output_root, "table_name")
-    counts = quarantine.groupBy("table_name", "file_path", "reason").agg(F.count("*").alias("n_lines"))
+    counts = quarantine.groupBy("table_name", "file_path", "reason").agg(
+        F.count("*").alias("n_lines")
+    )
     write_report(counts, output_root, "counts")
     return quarantine

@@ -1,4 +1,4 @@
-"""Stored minute bars that later deliveries revise. Only the days a delivery touches are rewritten."""
+"""Stored minute bars that later deliveries revise, rewriting only the days they touch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ def merge_trades(tables: Snapshot, trades: DataFrame) -> None:
 class TradeBars:
     """Minute bars built from trades, equal to those made from all deliveries at once.
 
-    Bars are stored as mergeable summaries, so a late trade never needs the archive to be read again.
+    Bars are stored as mergeable summaries, so a late trade needs no second look at the archive.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:

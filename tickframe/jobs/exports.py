@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from tickframe.cluster import checkpoint
 from tickframe.jobs.screening import write_report
 from tickframe.operators.bars import latest_per_key, sort_bars
 from tickframe.operators.cleaning import (
@@ -13,6 +12,7 @@ from tickframe.operators.cleaning import (
 )
 from tickframe.operators.sketches import daily_second_sketches
 from tickframe.operators.universe import most_traded_per_month
+from tickframe.runtime import checkpoint
 from tickframe.sources.filesystem import require_absent
 from tickframe.sources.writers import write_company_trades, write_symbol_lists, write_table
 
@@ -22,6 +22,7 @@ def export_company_trades(trades: DataFrame, output_root: str) -> DataFrame:
 
     Rows that cannot be used are reported as ``unusable``.
     """
+    require_absent(trades.sparkSession, output_root)
     written = write_company_trades(latest_deliveries(usable_trades(trades)), output_root)
     write_report(unusable_trades(trades), output_root, "unusable")
     return written

@@ -5,19 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.cluster import checkpoint
+from tickframe import schemas
 from tickframe.forecasting.two_lag import walk_forward
 from tickframe.forecasting.windows import Windows
 from tickframe.functions.clock import day_of, month_of
 from tickframe.operators.cleaning import usable_bars
 from tickframe.operators.series import last_bars, price_series
+from tickframe.runtime import checkpoint
 from tickframe.sources.store import Store, Table
 
-DAILY_FORECASTS = Table(
-    "symbol string, idx bigint, ts timestamp_ntz, actual double, forecast double, trade_date date",
-    "trade_date",
-)
-
 
 class GrowingForecasts:
     """Forecasts that each run extends by newer bars, equal to those of one run over everything.
@@ -31,7 +27,7 @@ class GrowingForecasts:
         self.store = Store(
             spark,
             root,
-            forecasts=Table(f"{DAILY_FORECASTS.schema}, run_no int", "trade_date"),
+            forecasts=Table(f"{schemas.FORECASTS}, run_no int, bar_month string", "bar_month"),
             carry=Table(
                 "symbol string, n_bars bigint, last_ts timestamp_ntz, "
                 "bars array<struct<ts: timestamp_ntz, price: double>>"
@@ -47,21 +43,30 @@ class GrowingForecasts:
             carry = tables.read("carry")
             starts = carry.select("symbol", (F.col("n_bars") - F.size("bars")).alias("start_idx"))
             ends = carry.select(F.col("symbol").alias("known_symbol"), "last_ts")
-            is_known = (F.col("symbol") == F.col("known_symbol")) & (F.col("ts") <= F.col("last_ts"))
+            is_known = (F.col("symbol") == F.col("known_symbol")) & (
+                F.col("ts") <= F.col("last_ts")
+            )
             newer = price_series(usable_bars(bars).join(ends, is_known, "left_anti"))
             series = checkpoint(newer.unionByName(carry.select("symbol", F.inline("bars"))))
-            forecasts = walk_forward(series, self.windows, starts=starts).join(ends, is_known, "left_anti")
-            tables.append("forecasts", forecasts.withColumns({"run_no": F.lit(run_no), "trade_date": day_of("ts")}))
+            forecasts = walk_forward(series, self.windows, starts=starts).join(
+                ends, is_known, "left_anti"
+            )
+            tables.append(
+                "forecasts",
+                forecasts.withColumns({"run_no": F.lit(run_no), "bar_month": month_of("ts")}),
+            )
             tables.replace("carry", self._carry(series, starts))
 
     def _carry(self, series: DataFrame, starts: DataFrame) -> DataFrame:
         lengths = series.groupBy("symbol").count().join(starts, "symbol", "left")
         n_bars = F.col("count") + F.zeroifnull("start_idx")
-        return last_bars(series, self.windows.context).join(lengths.withColumn("n_bars", n_bars), "symbol")
+        return last_bars(series, self.windows.context).join(
+            lengths.withColumn("n_bars", n_bars), "symbol"
+        )
 
     def result(self) -> DataFrame:
         """The stored forecasts, each with the number of the run that made it."""
-        return self.store.read("forecasts").drop("trade_date")
+        return self.store.read("forecasts").drop("bar_month")
 
 
 class MonthlyForecasts:
@@ -73,14 +78,16 @@ class MonthlyForecasts:
         self.store = Store(spark, root, forecasts=Table(batches, "bar_month"))
 
     def run(self, bars: DataFrame, months: Sequence[str] | None = None) -> None:
-        """Forecast ``months`` (yyyy-MM), or all that ``bars`` has, and replace only those batches."""
+        """Forecast ``months`` (yyyy-MM), or all in ``bars``, and replace only those batches."""
         bars = usable_bars(bars)
         if months is not None:
             bars = bars.where(month_of("ts").isin(list(months)))
         series = price_series(bars).withColumn("month", F.trunc(day_of("ts"), "month"))
         forecasts = walk_forward(series, self.windows, keys=["symbol", "month"])
         with self.store.change("months") as tables:
-            tables.replace("forecasts", forecasts.withColumn("bar_month", month_of("month")), months or ())
+            tables.replace(
+                "forecasts", forecasts.withColumn("bar_month", month_of("month")), months or ()
+            )
 
     def months(self) -> list[str]:
         """The months that have a batch, in order."""

@@ -7,7 +7,6 @@ from typing import Literal
 
 from pyspark.sql import SparkSession
 
-from tickframe.cluster import checkpoint
 from tickframe.forecasting.two_lag import Estimator, walk_forward
 from tickframe.forecasting.windows import Seed, Windows
 from tickframe.functions.clock import month_of
@@ -15,6 +14,7 @@ from tickframe.jobs.preparation import tag_daily_files, universe_minute_bars
 from tickframe.jobs.screening import good_lines
 from tickframe.operators.series import price_series
 from tickframe.operators.universe import select_symbols
+from tickframe.runtime import checkpoint
 from tickframe.sources import filesystem
 from tickframe.sources.manifest import DEFAULT_MARKER
 from tickframe.sources.readers import read_minute_bars
@@ -45,7 +45,9 @@ def walk_forward_forecast(
     ``symbols`` and ``max_windows`` narrow the run; by default it covers everything.
     """
     filesystem.require_absent(spark, output_root)
-    with good_lines(read_minute_bars(spark, input_root, on_error="keep"), output_root, strict) as bars:
+    with good_lines(
+        read_minute_bars(spark, input_root, on_error="keep"), output_root, strict
+    ) as bars:
         if months is not None:
             bars = bars.where(month_of("trade_date").isin(list(months)))
         if symbols is not None:
@@ -85,7 +87,9 @@ def raw_files_to_forecast(
     stages: dict[Stage, Callable[[str, str], None]] = {
         "tagged": lambda source, target: tag_daily_files(spark, manifest, source, target, marker),
         "bars": lambda source, target: universe_minute_bars(spark, source, symbol_list, target),
-        "forecasts": lambda source, target: walk_forward_forecast(spark, source, target, fmt="parquet"),
+        "forecasts": lambda source, target: walk_forward_forecast(
+            spark, source, target, fmt="parquet"
+        ),
     }
     output = input_root
     for stage, run in stages.items():

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import schemas
-from tickframe.cluster import cached
 from tickframe.functions.clock import month_of
 from tickframe.jobs.screening import checked_files, good_lines, paths_of, read_report, write_report
 from tickframe.operators.bars import BAR_KEY, ID_ORDER, latest_per_key
 from tickframe.operators.dumps import account_for_records, parse_records
+from tickframe.runtime import cached
 from tickframe.sources import readers
 from tickframe.sources.filesystem import require_absent
 from tickframe.sources.manifest import DEFAULT_MARKER
@@ -121,7 +121,9 @@ class TradeLoad:
         """Per loaded file: its trades in the table, and the number of its rejected lines."""
         tables = self.store.snapshot()
         loaded = tables.read("trades").groupBy("file_path").agg(
-            F.count("*").alias("n_trades"), F.sum("volume").alias("volume"), F.max("ts").alias("last_ts")
+            F.count("*").alias("n_trades"),
+            F.sum("volume").alias("volume"),
+            F.max("ts").alias("last_ts"),
         )
         return (
             tables.read("files")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.cluster import checkpoint
 from tickframe.forecasting.linear import LinearModel
 from tickframe.forecasting.pooled import PooledTask
 from tickframe.forecasting.selection import backtest_candidates, choose_models
@@ -11,6 +10,7 @@ from tickframe.forecasting.two_lag import Estimator, fit_correction, fit_frames
 from tickframe.forecasting.windows import Windows, window_frames
 from tickframe.functions.clock import day_of
 from tickframe.jobs.screening import write_report
+from tickframe.runtime import checkpoint
 from tickframe.sources.filesystem import require_absent
 from tickframe.sources.writers import write_table
 

@@ -10,8 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.cluster import cached
 from tickframe.functions.fields import parent_folder
+from tickframe.runtime import cached
 from tickframe.sources.manifest import check_manifest, read_manifest
 from tickframe.sources.readers import list_files, malformed, well_formed
 from tickframe.sources.writers import write_table
@@ -32,7 +32,9 @@ def read_report(spark: SparkSession, output_root: str, name: str) -> DataFrame:
 
 
 @contextmanager
-def good_lines(parsed: DataFrame, output_root: str, strict: bool, report: str = "rejects") -> Iterator[DataFrame]:
+def good_lines(
+    parsed: DataFrame, output_root: str, strict: bool, report: str = "rejects"
+) -> Iterator[DataFrame]:
     """Give the block the well-formed lines, parsed once, then report the others.
 
     With ``strict``, a malformed line stops the job before anything is written.
@@ -56,7 +58,9 @@ def checked_folders(spark: SparkSession, manifest: str, root: str, marker: str)
 
 
 @contextmanager
-def usable_entries(checked: DataFrame, output_root: str, report: str = "manifest") -> Iterator[DataFrame]:
+def usable_entries(
+    checked: DataFrame, output_root: str, report: str = "manifest"
+) -> Iterator[DataFrame]:
     """Give the block the entries that have no ``problem``, then report the others."""
     with cached(checked):
         yield checked.where(F.isnull("problem"))

@@ -41,7 +41,10 @@ def _cut_to(trades: DataFrame, period: int) -> DataFrame:
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str] = BAR_KEY, order: Sequence[str] = ID_ORDER, **totals: Column
+    rows: DataFrame,
+    keys: Sequence[str] = BAR_KEY,
+    order: Sequence[str] = ID_ORDER,
+    **totals: Column,
 ) -> DataFrame:
     """Per key, the ``order`` columns of the row that sorts last, and ``totals`` over all rows.
 
@@ -118,39 +121,39 @@ def compare_minute_prices(trades: DataFrame) -> DataFrame:
 
 def _candle() -> dict[str, Column]:
     trade = F.struct(*TRADE_ORDER)
-    extremes = {"high_price": F.max("price"), "low_price": F.min("price")}
-    return {"first": F.min(trade), "last": F.max(trade), **extremes, **activity()}
-
-
-def _candle_columns() -> list[Column | str]:
-    return [
-        F.col("first.price").alias("open_price"),
-        "high_price",
-        "low_price",
-        F.col("last.price").alias("close_price"),
-        "volume",
-        "n_trades",
-    ]
+    return {
+        "open_price": F.min(trade)["price"],
+        "high_price": F.max("price"),
+        "low_price": F.min("price"),
+        "close_price": F.max(trade)["price"],
+        **activity(),
+    }
 
 
 def interval_bars(trades: DataFrame, lengths: Sequence[int] = (1, 5, 15, 60)) -> DataFrame:
     """Open, high, low, close and volume bars of several ``lengths`` in minutes.
 
-    Trades are read and shuffled once, into minutes; every length is then made from the minutes.
+    Trades are read and shuffled once, into minutes; all lengths are then made from a day's minutes.
     """
     if any(length < 1 or DAY % (length * MINUTE) for length in lengths):
         raise ValueError("bar lengths must divide a day into whole intervals")
-    minutes = trades.groupBy(floor_time("ts", MINUTE).alias("minute"), "symbol").agg(*named(_candle()))
     start = floor_time("minute", f"bar_minutes * {MINUTE}")
     return (
-        minutes.withColumn("bar_minutes", F.explode(F.lit(sorted(set(lengths)))))
-        .groupBy(start.alias("ts"), "symbol", "bar_minutes")
+        trades.groupBy(floor_time("ts", MINUTE).alias("minute"), "symbol")
+        .agg(*named(_candle()))
+        .withColumn("day", day_of("minute"))
+        .repartition("symbol", "day")
+        .withColumn("bar_minutes", F.explode(F.lit(sorted(set(lengths)))))
+        .groupBy("day", "bar_minutes", "symbol", start.alias("ts"))
         .agg(
-            *[F.min(name).alias(name) for name in ("first", "low_price")],
-            *[F.max(name).alias(name) for name in ("last", "high_price")],
-            *[F.sum(name).alias(name) for name in ("volume", "n_trades")],
+            F.min_by("open_price", "minute").alias("open_price"),
+            F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"),
+            F.max_by("close_price", "minute").alias("close_price"),
+            F.sum("volume").alias("volume"),
+            F.sum("n_trades").alias("n_trades"),
         )
-        .select("bar_minutes", "symbol", "ts", *_candle_columns())
+        .drop("day")
     )
 
 
@@ -160,7 +163,6 @@ def daily_bars(trades: DataFrame) -> DataFrame:
     return (
         trades.groupBy("symbol", day_of("ts").alias("trade_date"))
         .agg(*named(_candle()), vwap().alias("vwap"))
-        .select("symbol", "trade_date", *_candle_columns(), "vwap")
         .withColumn("prev_close", F.lag("close_price").over(by_day))
         .withColumn("day_return", F.try_divide("close_price", "prev_close") - 1)
     )

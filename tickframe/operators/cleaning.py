@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.clock import MINUTE, day_of, duration, floor_time
 from tickframe.functions.columns import is_positive, named
+from tickframe.operators.bars import latest_per_key
 
 
 def _is_identifiable() -> Column:
@@ -58,15 +59,16 @@ def latest_deliveries(trades: DataFrame) -> DataFrame:
 
     ``n_deliveries`` counts the rows behind it, and ``conflicting`` tells whether they disagree.
     """
-    content = F.struct("ts", "price", "volume")
-    return (
-        trades.groupBy("trade_id", "symbol", day_of("ts").alias("trade_date"))
-        .agg(
-            F.max(F.struct("received_at", content.alias("content"))).alias("latest"),
-            F.count("*").alias("n_deliveries"),
-            (F.min(content) != F.max(content)).alias("conflicting"),
-        )
-        .select("symbol", "trade_date", "trade_id", "latest.content.*", "n_deliveries", "conflicting")
+    content = ("ts", "price", "volume")
+    deliveries = latest_per_key(
+        trades.withColumn("trade_date", day_of("ts")),
+        ["trade_id", "symbol", "trade_date"],
+        ["received_at", *content],
+        n_deliveries=F.count("*"),
+        conflicting=F.expr(" OR ".join(f"min({name}) != max({name})" for name in content)),
+    )
+    return deliveries.select(
+        "symbol", "trade_date", "trade_id", *content, "n_deliveries", "conflicting"
     )
 
 
@@ -82,7 +84,7 @@ def quality_report(trades: DataFrame, late_after_seconds: int = 60) -> DataFrame
         "n_rows": F.lit(True),
         "n_missing": ~identifiable | F.isnull("price") | F.isnull("volume"),
         "n_bad_number": ~is_positive("price") | ~is_positive("volume"),
-        "n_odd_symbol": F.col("symbol").rlike("[^A-Z0-9&-]"),
+        "n_odd_symbol": ~F.col("symbol").rlike(r"\A[A-Z0-9&-]*\z"),
         "n_late": F.col("received_at") > F.col("ts") + duration(late_after_seconds),
         "n_identifiable": identifiable,
     }

@@ -4,9 +4,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.cluster import checkpoint
 from tickframe.functions.clock import MINUTE, SESSION_CLOSE, SESSION_OPEN, second_of_day
 from tickframe.functions.columns import vector_sum
+from tickframe.runtime import checkpoint
 
 SLOT_SECONDS = 25 * MINUTE
 SLOTS = (SESSION_CLOSE - SESSION_OPEN) // SLOT_SECONDS
@@ -64,7 +64,9 @@ def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     return profiles.withColumn("nearest", nearest).select(*profiles.columns, "nearest.*")
 
 
-def cluster_profiles(profiles: DataFrame, count: int = 4, seed_sample: int = SEED_SAMPLE) -> DataFrame:
+def cluster_profiles(
+    profiles: DataFrame, count: int = 4, seed_sample: int = SEED_SAMPLE
+) -> DataFrame:
     """K-means: give each profile a ``cluster_id`` and its ``distance`` to that cluster's mean.
 
     The sample only picks the start. Spark then reassigns all profiles until no mean moves, and

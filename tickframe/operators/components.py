@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.cluster import checkpoint
+from tickframe.runtime import checkpoint
 
 
 def _least_labels(offers: DataFrame) -> DataFrame:

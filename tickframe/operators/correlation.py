@@ -16,10 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.cluster import checkpoint
 from tickframe.functions.columns import whole_div
 from tickframe.operators.components import connected_components
 from tickframe.operators.returns import MINUTES_PER_DAY, minute_returns
+from tickframe.runtime import checkpoint
 
 TILE_SYMBOLS = 512
 SHARD_DAYS = 16
@@ -27,6 +27,10 @@ SHARD_DAYS = 16
 # A side whose variance is below this share of its mean square is constant but for rounding.
 _CONSTANT = 1e-12
 
+_SHARD_SUMS = (
+    "left_tile int, right_tile int, left array<string>, right array<string>, matrices binary"
+)
+
 
 class _Sums(NamedTuple):
     """For two sorted lists of symbols, six matrices over shared minutes: n, x, y, xx, yy, xy."""
@@ -127,10 +131,7 @@ def _summarise_tiles(
             }
         )
         .groupBy("left_tile", "right_tile", "shard")
-        .applyInPandas(
-            _multiply_shard,
-            "left_tile int, right_tile int, left array<string>, right array<string>, matrices binary",
-        )
+        .applyInPandas(_multiply_shard, _SHARD_SUMS)
         .groupBy("left_tile", "right_tile")
         .applyInPandas(finish_pair, schema)
     )
@@ -197,7 +198,11 @@ def linked_groups(
         rows = np.flatnonzero(n_links)
         reached = _least_reachable_column(linked | (tile.symbols[:, None] == tile.others))
         return pd.DataFrame(
-            {"symbol": tile.symbols[rows], "other": tile.others[reached[rows]], "n_links": n_links[rows]}
+            {
+                "symbol": tile.symbols[rows],
+                "other": tile.others[reached[rows]],
+                "n_links": n_links[rows],
+            }
         )
 
     schema = "symbol string, other string, n_links bigint"
@@ -210,5 +215,7 @@ def linked_groups(
         .distinct()
         .join(labels.join(sizes, "label").join(links, "symbol"), "symbol", "left")
         .fillna({"group_size": 1, "n_links": 0})
-        .select("symbol", F.coalesce("label", "symbol").alias("group_symbol"), "group_size", "n_links")
+        .select(
+            "symbol", F.coalesce("label", "symbol").alias("group_symbol"), "group_size", "n_links"
+        )
     )

@@ -1,5 +1,7 @@
 """Descriptions of price series that show whether, and how, they can be modelled."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,38 +14,39 @@ from tickframe.functions.clock import (
     second_of_day,
 )
 from tickframe.functions.fragments import dot
-from tickframe.operators.series import lag_embed, memory_length, segment_rows, segments
+from tickframe.operators.series import lag_embed, memory_length, segments
 
 # The 5% critical value of the Dickey-Fuller test with a constant, for long series.
 DICKEY_FULLER_CRITICAL = -2.86
 
 
 def rolling_stats(series: DataFrame, span: int = 50) -> DataFrame:
-    """Each bar's mean, low and high over ``span`` bars, and its exponentially smoothed price."""
+    """Each bar's mean, low and high over ``span`` bars, and its exponentially smoothed price.
+
+    Spark has no recursive window function, and works out a sliding frame afresh for every row, so
+    each segment is handed to pandas instead.
+    """
     if span < 2:
         raise ValueError("span must be at least 2")
-    weight = 2 / (span + 1)
-    overlap = memory_length(1 - weight)
-    length = 7 * overlap
-    along = Window.partitionBy("symbol", "segment").orderBy("pos")
-    recent = along.rowsBetween(1 - span, Window.currentRow)
-    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Scaling each price by its inverse decay turns the recursion into a running sum. Measured from
-    # the middle of a segment of this length, the scale stays between 2**-256 and 2**256.
-    scale = F.pow(F.lit(1 - weight), 4 * overlap - F.col("pos"))
-    share = F.when(F.col("pos") == 0, 1.0).otherwise(weight)
-    stats = {
-        "moving_mean": F.avg("price").over(recent),
-        "moving_low": F.min("price").over(recent),
-        "moving_high": F.max("price").over(recent),
-        "smoothed": F.sum(share * F.col("price") * F.col("scale")).over(so_far) / F.col("scale"),
-    }
+    names = ("moving_mean", "moving_low", "moving_high", "smoothed")
+
+    def describe(prices: pd.Series) -> list[np.ndarray]:
+        recent = prices.rolling(span, min_periods=1)
+        smoothed = prices.ewm(span=span, adjust=False).mean()
+        mean = np.convolve(prices, np.ones(span))[: len(prices)] / recent.count()
+        return [stat.to_numpy() for stat in (mean, recent.min(), recent.max(), smoothed)]
+
+    @F.pandas_udf(", ".join(f"{name} array<double>" for name in names))
+    def describe_all(batch: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([describe(pd.Series(prices)) for prices in batch], columns=names)
+
     return (
-        segment_rows(segments(series, before=overlap, length=length))
-        .withColumn("scale", scale)
-        .withColumns(stats)
-        .where("owned")
-        .select("symbol", "idx", "ts", *stats)
+        segments(series, before=memory_length((span - 1) / (span + 1)))
+        .withColumn("stats", describe_all("prices"))
+        .selectExpr("symbol", "first_idx", "own_start", "times AS ts", "stats.*")
+        .selectExpr("*", f"posexplode(arrays_zip(ts, {', '.join(names)})) AS (pos, bar)")
+        .where("pos >= own_start")
+        .selectExpr("symbol", "first_idx + pos AS idx", "bar.*")
     )
 
 
@@ -65,9 +68,8 @@ def flat_runs(series: DataFrame, min_bars: int = 10) -> DataFrame:
             times[stop - 1] AS end_ts,
             prices[start] AS price))"""
     along = Window.partitionBy("symbol", "inside_segment").orderBy("start_idx")
-    continues = (F.lag(F.col("start_idx") + F.col("n_bars")).over(along) == F.col("start_idx")) & (
-        F.lag("price").over(along) == F.col("price")
-    )
+    adjoins = F.lag(F.col("start_idx") + F.col("n_bars")).over(along) == F.col("start_idx")
+    continues = adjoins & (F.lag("price").over(along) == F.col("price"))
     return (
         segments(series)
         .withColumn("cuts", F.expr(cuts))
@@ -94,7 +96,8 @@ def fill_session_minutes(series: DataFrame) -> DataFrame:
     the last bar of an earlier day, which is found among one row per symbol and day.
     """
     bars = series.select("symbol", day_of("ts").alias("day"), F.struct("ts", "price").alias("bar"))
-    next_start = F.lead("start", default=SESSION_CLOSE).over(Window.partitionBy("symbol", "day").orderBy("start"))
+    through_day = Window.partitionBy("symbol", "day").orderBy("start")
+    next_start = F.lead("start", default=SESSION_CLOSE).over(through_day)
     from_bars = bars.withColumn("start", second_of_day("bar.ts")).withColumn("stop", next_start)
     from_earlier_days = bars.groupBy("symbol", "day").agg(
         F.lag(F.max("bar")).over(Window.partitionBy("symbol").orderBy("day")).alias("bar"),
@@ -103,10 +106,11 @@ def fill_session_minutes(series: DataFrame) -> DataFrame:
     )
     first = F.greatest("start", F.lit(SESSION_OPEN))
     last = F.least("stop", F.lit(SESSION_CLOSE)) - MINUTE
+    covered = F.when(first <= last, F.sequence(first, last, F.lit(MINUTE)))
     ts = at_time("day", "second")
     return (
         from_bars.unionByName(from_earlier_days)
-        .withColumn("second", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(MINUTE)))))
+        .withColumn("second", F.explode(covered))
         .select(
             "symbol",
             ts.alias("ts"),

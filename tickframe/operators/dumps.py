@@ -7,10 +7,10 @@ from tickframe.sources.layouts import parse_trade_lines
 
 
 def ungroup_records(dump: DataFrame) -> DataFrame:
-    """One row per comma-separated ``record``, unparsed. Only trailing empty items are dropped."""
+    """One row per comma-separated ``record`` and its ``item_no``; trailing empty items go."""
     payload = F.rtrim("records", F.lit(","))
     items = F.when(payload != "", F.split(payload, ","))
-    return dump.withColumn("record", F.explode(items)).drop("records")
+    return dump.select("*", F.posexplode(items).alias("item_no", "record")).drop("records")
 
 
 def parse_records(dump: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.cluster import cached
 from tickframe.operators.returns import minute_returns
+from tickframe.runtime import cached
 
 # A principal component analysis holds a square matrix of this many variables in memory (128 MB).
 MAX_VARIABLES = 4096

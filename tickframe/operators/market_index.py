@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.cluster import broadcast_if_small, checkpoint
 from tickframe.functions.clock import (
     DAY,
     MINUTE,
@@ -16,6 +15,7 @@ from tickframe.functions.clock import (
 from tickframe.functions.columns import log_return, named, whole_div
 from tickframe.operators import pairwise
 from tickframe.operators.bars import TRADE_ORDER, Average, activity, minute_close
+from tickframe.runtime import broadcast_if_small, checkpoint
 
 
 def tick_summaries(ticks: DataFrame, **totals: Column) -> DataFrame:
@@ -62,7 +62,9 @@ def attach_index(bars: DataFrame, levels: DataFrame) -> DataFrame:
 
 def _in_cells(spans: DataFrame, cell_seconds: int) -> DataFrame:
     """Repeat each span of ``first_second`` to ``last_second`` for every cell of time it meets."""
-    cells = F.sequence(whole_div("first_second", cell_seconds), whole_div("last_second", cell_seconds))
+    cells = F.sequence(
+        whole_div("first_second", cell_seconds), whole_div("last_second", cell_seconds)
+    )
     return spans.withColumn("cell", F.explode(cells))
 
 

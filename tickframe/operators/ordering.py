@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.cluster import checkpoint
+from tickframe.runtime import checkpoint
 
 
 def sorted_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:

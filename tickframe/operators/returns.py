@@ -15,7 +15,9 @@ def minute_returns(series: DataFrame) -> DataFrame:
     ``minute`` and ``day`` are running period numbers. Each day is worked on by itself, with a copy
     of the bar just before its midnight.
     """
-    days = F.sequence(whole_div("minute", MINUTES_PER_DAY), whole_div("minute + 1", MINUTES_PER_DAY))
+    days = F.sequence(
+        whole_div("minute", MINUTES_PER_DAY), whole_div("minute + 1", MINUTES_PER_DAY)
+    )
     along = Window.partitionBy("symbol", "day").orderBy("minute")
     follows = F.lag("minute").over(along) == F.col("minute") - 1
     change = F.when(follows, F.log(F.col("price") / F.lag("price").over(along)))

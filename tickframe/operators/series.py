@@ -11,13 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.cluster import shuffle_width
 from tickframe.functions.clock import day_of
 from tickframe.functions.fragments import items_between
 from tickframe.operators.bars import latest_per_key
+from tickframe.runtime import shuffle_width
 
 SERIES_KEY = ("symbol",)
-SEGMENT_LENGTH = 4096
+
+# With its overlap, a segment stays under the 4096 rows that a window function buffers in an array.
+SEGMENT_LENGTH = 3500
 
 
 def price_series(bars: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def memory_length(decay: float) -> int:
 
 
 def _placed_days(series: DataFrame, keys: Sequence[str], starts: DataFrame | None) -> DataFrame:
-    """One row per key and day: its ordered ``points``, and the position ``day_idx`` of the first."""
+    """One row per key and day: its ordered ``points``, which begin at position ``day_idx``."""
     # The join below implies these filters on one side; with them on both, the input is read once.
     is_placed = " AND ".join(f"{column} IS NOT NULL" for column in (*keys, "ts"))
     days = (

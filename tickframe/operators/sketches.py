@@ -24,7 +24,9 @@ def percentiles(value: Column | str, percents: Sequence[int]) -> list[Column]:
 
 def trade_size_quantiles(trades: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per symbol, the number of trades and estimated percentiles of their size."""
-    return trades.groupBy("symbol").agg(F.count("*").alias("n_trades"), *percentiles("volume", percents))
+    return trades.groupBy("symbol").agg(
+        F.count("*").alias("n_trades"), *percentiles("volume", percents)
+    )
 
 
 def daily_second_sketches(trades: DataFrame) -> DataFrame:

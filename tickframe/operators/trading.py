@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import (
@@ -14,16 +14,16 @@ from tickframe.functions.clock import (
     period_number,
     period_start,
 )
-from tickframe.functions.columns import named, whole_div
+from tickframe.functions.columns import named
+from tickframe.functions.fragments import items_between
 from tickframe.operators.bars import TRADE_ORDER, activity, vwap
 from tickframe.operators.ordering import number_rows
-from tickframe.operators.series import SEGMENT_LENGTH
 
 SPELL_PAUSE = 5 * MINUTE
 
 
 def volume_profile(trades: DataFrame) -> DataFrame:
-    """Per symbol and minute of the day, over all days: the volume and its plain and running share."""
+    """Per symbol and minute of the day: the volume of all days, its share and running share."""
     whole_day = Window.partitionBy("symbol")
     total = F.sum("volume").over(whole_day)
     return (
@@ -43,7 +43,7 @@ def volume_profile(trades: DataFrame) -> DataFrame:
     )
 
 
-def segment_shares(trades: DataFrame) -> DataFrame:
+def market_segment_shares(trades: DataFrame) -> DataFrame:
     """Per symbol, day and market segment (``series``): its trading and its share of the volume."""
     series = F.when(F.col("series") != "", F.col("series")).otherwise("unknown")
     day_volume = F.sum("volume").over(Window.partitionBy("symbol", "trade_date"))
@@ -64,29 +64,34 @@ def price_spikes(trades: DataFrame, lookback: int = 21, tolerance: float = 0.03)
         raise ValueError("lookback must be an odd number from 3, so that there is a middle price")
     columns = ["symbol", *TRADE_ORDER]
     numbered = number_rows(trades.select(*columns).distinct(), columns, "row_no")
-    own = whole_div("row_no", SEGMENT_LENGTH)
-    needed_by = F.sequence(own, whole_div(f"row_no + {lookback}", SEGMENT_LENGTH))
-    along = Window.partitionBy("stretch", "symbol", day_of("ts")).orderBy("row_no")
-    earlier = {f"x{lag}": F.lag("price", lag).over(along) for lag in range(1, lookback + 1)}
+    length = 16 * lookback
+    stretches = f"sequence(row_no div {length}, (row_no + {lookback}) div {length})"
+    earlier = items_between("prices", f"pos - {lookback}", "pos")
 
-    def is_far_from(level: Column) -> Column:
-        return F.abs(F.col("price") - level) > tolerance * level
+    def is_far_from(level: str) -> str:
+        return f"abs(price - {level}) > {tolerance}D * {level}"
 
     # A price that is close to both extremes is close to the median, which spares nearly all sorts.
     return (
-        numbered.withColumn("stretch", F.explode(needed_by))
-        .withColumns(earlier)
-        .where((F.col("stretch") == own) & F.isnotnull(f"x{lookback}"))
-        .where(is_far_from(F.least(*earlier)) | is_far_from(F.greatest(*earlier)))
-        .select(*columns, F.sort_array(F.array(*earlier))[lookback // 2].alias("median_price"))
-        .where(is_far_from(F.col("median_price")))
-        .withColumn("deviation", F.col("price") / F.col("median_price") - 1)
+        numbered.selectExpr("*", f"explode({stretches}) AS stretch")
+        .groupBy("stretch", "symbol", day_of("ts"))
+        .agg(F.sort_array(F.collect_list(F.struct(*TRADE_ORDER))).alias("trades"))
+        .withColumn("prices", F.col("trades.price"))
+        .selectExpr("symbol", "prices", "posexplode_outer(trades) AS (pos, trade)")
+        .where(f"pos >= {lookback}")
+        .selectExpr("symbol", "trade.*", f"{earlier} AS earlier")
+        .where(f"{is_far_from('array_min(earlier)')} OR {is_far_from('array_max(earlier)')}")
+        .selectExpr(*columns, f"sort_array(earlier)[{lookback // 2}] AS median_price")
+        .where(is_far_from("median_price"))
+        .selectExpr("*", "price / median_price - 1 AS deviation")
     )
 
 
 def spell_pieces(trades: DataFrame, pause: int = SPELL_PAUSE) -> DataFrame:
     """Trades summed up per symbol and slot of ``pause`` seconds, within which no spell can end."""
-    slots = trades.groupBy("symbol", day_of("ts").alias("trade_date"), period_number("ts", pause).alias("slot"))
+    slots = trades.groupBy(
+        "symbol", day_of("ts").alias("trade_date"), period_number("ts", pause).alias("slot")
+    )
     return slots.agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), *named(activity())
     ).drop("slot")
@@ -95,8 +100,9 @@ def spell_pieces(trades: DataFrame, pause: int = SPELL_PAUSE) -> DataFrame:
 def _join_pieces(pieces: DataFrame, keys: Sequence[str], pause: int) -> DataFrame:
     along = Window.partitionBy(*keys).orderBy("start_ts", "end_ts")
     reach = F.max("end_ts").over(along.rowsBetween(Window.unboundedPreceding, -1)) + duration(pause)
+    opens_at = F.when(F.col("start_ts") <= reach, None).otherwise(F.col("start_ts"))
     return (
-        pieces.withColumn("opens_at", F.when(F.col("start_ts") <= reach, None).otherwise(F.col("start_ts")))
+        pieces.withColumn("opens_at", opens_at)
         .withColumn("start_ts", F.max("opens_at").over(along))
         .groupBy(*keys, "start_ts")
         .agg(

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.plans import files, forecasts, history, market, models, streams
+from tickframe.plans import files, forecasts, history, market, models, steps, streams
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def all_plans() -> dict[str, Plan]:
     """The public functions of the plan modules."""
     return {
         name: plan
-        for module in (files, market, history, forecasts, models, streams)
+        for module in (files, market, history, forecasts, models, steps, streams)
         for name, plan in vars(module).items()
         if inspect.isfunction(plan) and plan.__module__ == module.__name__ and name[0] != "_"
     }

@@ -19,10 +19,16 @@ from tickframe.sources.tables import Tables, unpack_files
 def tag_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp every line of each listed daily trade file with the date in its name."""
     tables, output = Tables(spark, data_dir), new_output(spark)
-    files = unpack_files(spark, manifest=tables.manifest("trades"), trades=tables.lines("trade_lines"))
+    files = unpack_files(
+        spark, manifest=tables.manifest("trades"), trades=tables.lines("trade_lines")
+    )
     preparation.tag_daily_files(spark, f"{files}/manifest", f"{files}/trades", output)
-    lines = readers.read_lines(spark, output).withColumn("file_path", F.expr(parent_folder("file_path")))
-    return layouts.tag_trade_date(lines).selectExpr("file_path", "trade_date", "line_text AS tagged_line")
+    lines = readers.read_lines(spark, output).withColumn(
+        "file_path", F.expr(parent_folder("file_path"))
+    )
+    return layouts.tag_trade_date(lines).selectExpr(
+        "file_path", "trade_date", "line_text AS tagged_line"
+    )
 
 
 def universe_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +66,9 @@ def split_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
         dumps=tables.lines("dump_lines"),
         companies=tables.symbols("company"),
     )
-    preparation.split_by_company(spark, f"{files}/manifest", f"{files}/dumps", f"{files}/companies", output)
+    preparation.split_by_company(
+        spark, f"{files}/manifest", f"{files}/dumps", f"{files}/companies", output
+    )
     return readers.read_company_records(spark, output)
 
 
@@ -87,14 +95,18 @@ def raw_files_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = (f"{files}/manifest", f"{files}/trades", f"{files}/symbols", new_output(spark))
     forecasts.raw_files_to_forecast(spark, *paths, stop_after="tagged")
     output = forecasts.raw_files_to_forecast(spark, *paths)
-    reader = spark.read.schema("symbol string, idx long, ts timestamp_ntz, actual double, forecast double")
+    reader = spark.read.schema(
+        "symbol string, idx long, ts timestamp_ntz, actual double, forecast double"
+    )
     return reader.parquet(output).select("symbol", "idx", "ts", "actual", "forecast")
 
 
 def resume_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the listed daily files exactly once, over a stopped, a resumed and an idle run."""
     tables = Tables(spark, data_dir)
-    files = unpack_files(spark, manifest=tables.manifest("trades"), trades=tables.lines("trade_lines"))
+    files = unpack_files(
+        spark, manifest=tables.manifest("trades"), trades=tables.lines("trade_lines")
+    )
     table = loading.TradeLoad(spark, new_output(spark))
     for stop_after_files in (1, None, None):
         table.load(f"{files}/manifest", f"{files}/trades", stop_after_files=stop_after_files)

@@ -14,7 +14,8 @@ def _date(text: str) -> str:
         THEN try_strptime({text}, '%Y%m%d')::DATE END"""
 
 
-def _date_of(path: str) -> str:
+def date_of(path: str) -> str:
+    """The date in the name of a file or folder."""
     return _date(f"split_part(split_part({path}, '/', -1), '.', 1)")
 
 
@@ -25,7 +26,8 @@ def _number(text: str) -> str:
 
 def _decoded(kind: str, text: str) -> str:
     def checked(pattern: str, target: str) -> str:
-        return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {target}) END"
+        matches = f"regexp_full_match({text}, '{pattern}')"
+        return f"CASE WHEN {matches} THEN TRY_CAST({text} AS {target}) END"
 
     return {
         "date": _date(text),
@@ -40,8 +42,12 @@ def _decoded(kind: str, text: str) -> str:
 def _parsed(table: str, layout: str) -> str:
     """The lines of a table with a column ``f_<field>`` per field, and the ``reason`` if bad."""
     kinds = layout.split()
-    values = ", ".join(f"{_decoded(kind, f'f[{i}]')} AS f_{kind}" for i, kind in enumerate(kinds, 1))
-    faults = " ".join(f"WHEN f_{kind} IS NULL THEN '{kind.replace('minute', 'time')}'" for kind in kinds)
+    values = ", ".join(
+        f"{_decoded(kind, f'f[{i}]')} AS f_{kind}" for i, kind in enumerate(kinds, 1)
+    )
+    faults = " ".join(
+        f"WHEN f_{kind} IS NULL THEN '{kind.replace('minute', 'time')}'" for kind in kinds
+    )
     return f"""(
         SELECT *, CASE WHEN len(f) < {len(kinds)} THEN 'short' {faults} END AS reason
         FROM (SELECT *, {values} FROM (SELECT *, string_split(line_text, '|') AS f FROM {table}))
@@ -66,7 +72,7 @@ DAILY_LINES = f"""{NAMED_PATHS},
 daily AS (
     SELECT * FROM (
         SELECT file_path, line_text, reason, f[1] AS id_text, {_TRADE_COLUMNS}, f_series AS series,
-               {_date_of("file_path")} AS trade_date, trade_date + f_time AS ts
+               {date_of("file_path")} AS trade_date, trade_date + f_time AS ts
         FROM {_TRADE_LINES}
     ) WHERE trade_date IS NOT NULL
 ),
@@ -85,7 +91,7 @@ FILED_TICKS = f"""
 ticks AS (
     SELECT file_path, line_no, ts, index_value FROM (
         SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY line_id) AS line_no,
-               {_date_of("file_path")} + f_time AS ts, f_value AS index_value
+               {date_of("file_path")} + f_time AS ts, f_value AS index_value
         FROM {_INDEX_LINES}
     ) WHERE reason IS NULL AND ts IS NOT NULL
 )"""
@@ -170,7 +176,7 @@ FROM listed GROUP BY file_path, trade_date
 AUDIT_MANIFEST = f"""
 WITH {NAMED_PATHS},
 files AS (
-    SELECT file_path, {_date_of("file_path")} AS trade_date,
+    SELECT file_path, {date_of("file_path")} AS trade_date,
            count(*) FILTER (is_entry) AS times_listed, count(*) FILTER (NOT is_entry) AS n_lines
     FROM (
         SELECT file_path, true AS is_entry FROM named WHERE list_name = 'trades'
@@ -205,7 +211,7 @@ RECOVER_TRADES_FROM_DUMPS = f"""
 WITH {DUMPS},
 items AS (SELECT source_path, symbol, unnest(string_split(payload, ',')) AS item FROM dumps),
 records AS (
-    SELECT *, {_date_of("source_path")} AS trade_date, ltrim(item, ' ') AS line_text FROM items
+    SELECT *, {date_of("source_path")} AS trade_date, ltrim(item, ' ') AS line_text FROM items
 )
 SELECT source_path, symbol, trade_date, count(*) - count(reason) AS n_trades,
        count(reason) AS n_rejected, coalesce(sum(f_volume) FILTER (reason IS NULL), 0) AS volume,

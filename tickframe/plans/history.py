@@ -45,7 +45,9 @@ def series_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut positions 50 to 574, the first 21 horizons, out of the index members' series."""
-    members = restrict_to_universe(series_in(spark, data_dir), Tables(spark, data_dir).symbols("core"))
+    members = restrict_to_universe(
+        series_in(spark, data_dir), Tables(spark, data_dir).symbols("core")
+    )
     return series.slice_series(series.index_series(members), 50, 575)
 
 

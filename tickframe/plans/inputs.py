@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.cluster import scratch_folder
 from tickframe.operators.cleaning import usable_bars, usable_ticks, usable_trades
 from tickframe.operators.series import price_series
+from tickframe.runtime import scratch_folder
 from tickframe.sources.tables import Tables
 
 

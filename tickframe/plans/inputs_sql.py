@@ -43,7 +43,7 @@ bars AS (
     FROM usable_bars GROUP BY symbol, ts
 )"""
 
-# From bars (symbol, ts, price): each position's price y, the one before, a, and the one before that.
+# From bars (symbol, ts, price): each position's price y and the two before it, a and b.
 POSITIONS = """
 positions AS (
     SELECT symbol, ts, price, row_number() OVER w - 1 AS idx,

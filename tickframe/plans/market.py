@@ -107,7 +107,7 @@ def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each symbol's daily volume by market segment, which bars merge unseen."""
-    return trading.segment_shares(trades_in(spark, data_dir))
+    return trading.market_segment_shares(trades_in(spark, data_dir))
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,9 @@ def pooled_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one model of whether a bar's price rises, and score the held-out last day."""
-    predictions = train_and_test(pooled.NEXT_DIRECTION, series_in(spark, data_dir), new_output(spark))
+    predictions = train_and_test(
+        pooled.NEXT_DIRECTION, series_in(spark, data_dir), new_output(spark)
+    )
     return predictions.select("symbol", "ts", "went_up", "prob_up")
 
 

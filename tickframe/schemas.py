@@ -17,6 +17,8 @@ LOADED_TRADES = (
     "ts timestamp_ntz, price double, volume double"
 )
 
+FORECASTS = "symbol string, idx bigint, ts timestamp_ntz, actual double, forecast double"
+
 REJECTED_LINES = "file_path string, reason string, line_text string"
 
 # Text files archived as one row per line.

@@ -24,10 +24,11 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"refusing to overwrite {path}")
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """The number of names in the absolute form of ``path``."""
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The full, percent-encoded form of ``path``, as Spark reports the files that it scans."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).depth()
+    _, canonical = _resolve(spark, system.makeQualified(location).toString())
+    return canonical.toUri().toString()
 
 
 def below(root: str, relative_path: str) -> str:

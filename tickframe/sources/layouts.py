@@ -73,7 +73,9 @@ def _with_timestamp(parsed: DataFrame) -> DataFrame:
 def tag_trade_date(lines: DataFrame, path_column: str = "file_path") -> DataFrame:
     """Add the ``trade_date`` in the file's name, null if it has none, without parsing lines."""
     named = lines.selectExpr("*", f"{fields.name_stem(path_column)} AS stem")
-    return named.selectExpr("* EXCEPT (stem)", evaluated_once(trade_date=fields.decode_date("stem")))
+    return named.selectExpr(
+        "* EXCEPT (stem)", evaluated_once(trade_date=fields.decode_date("stem"))
+    )
 
 
 def _parse_daily_lines(lines: DataFrame, layout: Sequence[Field], path_column: str) -> DataFrame:

@@ -13,13 +13,15 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.cluster import checkpoint
 from tickframe.operators.ordering import consecutive_numbers
+from tickframe.runtime import checkpoint
 from tickframe.sources import filesystem, layouts
 
 OnError = Literal["fail", "drop", "keep"]
 Paths = Sequence[str] | None
 
+LINE_ORDER = ("file_path", "chunk", "place")
+
 
 def _literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -27,11 +29,9 @@ def _literal_path(path: str) -> str:
 
 def _path_below(spark: SparkSession, root: str) -> Column:
     """The scanned file's path below ``root``, with a leading slash."""
-    uri = "_metadata.file_path"
-    slashes = f"{filesystem.depth(spark, root)} + IF(contains({uri}, '://'), 3, 1)"
-    encoded = f"substr({uri}, length(substring_index({uri}, '/', {slashes})) + 1)"
-    decoded = f"url_decode(replace({encoded}, '+', '%2B'))"
-    return F.expr(f"IF(contains({uri}, '%'), {decoded}, {encoded}) AS file_path")
+    encoded = F.replace("_metadata.file_path", F.lit(filesystem.uri_of(spark, root).rstrip("/")))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_path")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -87,7 +87,9 @@ def _apply_policy(parsed: DataFrame, on_error: OnError) -> DataFrame:
     if on_error == "drop":
         return well_formed(parsed)
     if on_error == "fail":
-        message = F.format_string("malformed line (%s) in %s: %s", "reason", "file_path", "line_text")
+        message = F.format_string(
+            "malformed line (%s) in %s: %s", "reason", "file_path", "line_text"
+        )
         return parsed.where(F.assert_true(~is_bad, message).isNull()).drop("reason", "line_text")
     raise ValueError(f"on_error must be 'fail', 'drop' or 'keep', not {on_error!r}")
 
@@ -123,8 +125,9 @@ def read_enriched_bars(
 def read_grouped_dump(
     spark: SparkSession, root: str, paths: Paths = None, on_error: OnError = "fail"
 ) -> DataFrame:
-    """Folders of ``(symbol,Wrapper(record, record, ...))``."""
-    return _apply_policy(layouts.parse_dump_lines(read_lines(spark, root, paths)), on_error)
+    """Folders of ``(symbol,Wrapper(record, record, ...))``, with the order of their lines."""
+    lines = read_lines(spark, root, paths, with_order=True)
+    return _apply_policy(layouts.parse_dump_lines(lines), on_error)
 
 
 def read_index_ticks(

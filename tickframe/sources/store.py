@@ -15,7 +15,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.cluster import cached
+from tickframe.runtime import cached
 from tickframe.sources import filesystem
 from tickframe.sources.readers import no_rows
 from tickframe.sources.writers import balanced

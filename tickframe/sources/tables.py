@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import schemas
-from tickframe.cluster import scratch_folder, shuffle_width
+from tickframe.runtime import scratch_folder, shuffle_width
 from tickframe.sources import filesystem
 
 

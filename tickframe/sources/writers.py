@@ -6,9 +6,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.cluster import cached, shuffle_width
 from tickframe.functions.clock import clock_text, compact_date, day_of, month_of
+from tickframe.runtime import cached, shuffle_width
 from tickframe.sources import filesystem
+from tickframe.sources.readers import LINE_ORDER
 
 Format = Literal["parquet", "text"]
 
@@ -43,6 +44,13 @@ def _in_order(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(shuffle_width(rows), *order).sortWithinPartitions(*order)
 
 
+def _with_company(rows: DataFrame) -> DataFrame:
+    """Add the ``company`` folder: the symbol, or its digest if it would make an unsafe name."""
+    is_plain = F.col("symbol").rlike(r"\A[A-Z0-9&-]{1,64}\z")
+    digest = F.concat(F.lit("~"), F.md5("symbol"))
+    return rows.withColumn("company", F.when(is_plain, F.col("symbol")).otherwise(digest))
+
+
 def write_table(rows: DataFrame, path: str, *folders: str) -> DataFrame:
     """Write a Parquet table laid out by ``folders``, and return the written table."""
     balanced(rows, *folders).write.partitionBy(*folders).parquet(path)
@@ -54,7 +62,7 @@ def write_tagged_trades(lines: DataFrame, path: str, fmt: Format = "parquet") ->
 
     As text, a line is ``yyyyMMdd|`` and the raw line, and the folder has the file's own path.
     """
-    ordered = lines.sortWithinPartitions("file_path", "chunk", "place").drop("chunk", "place")
+    ordered = lines.sortWithinPartitions(*LINE_ORDER).drop("chunk", "place")
     _save(ordered, path, ["file_path"], fmt, _delimited(compact_date("trade_date"), "line_text"))
     if fmt == "text":
         spark = lines.sparkSession
@@ -95,34 +103,29 @@ def write_enriched_bars(bars: DataFrame, path: str, fmt: Format = "parquet") ->
 
 
 def write_by_company(records: DataFrame, path: str, fmt: Format = "parquet") -> None:
-    """Write a folder per source and company, in one pass; as text, one record per line."""
-    folders = ["source_path", "symbol"]
-    placed = records.withColumn("place", F.monotonically_increasing_id())
-    _save(_in_order(placed, *folders, "place").drop("place"), path, folders, fmt, F.col("record"))
+    """Write unpacked records in their order, a folder per source and company, in one pass."""
+    folders, order = ["source_path", "symbol"], [*LINE_ORDER, "item_no"]
+    _save(_in_order(records, *folders, *order).drop(*order), path, folders, fmt, F.col("record"))
 
 
 def write_forecasts(forecasts: DataFrame, path: str, fmt: Format = "parquet") -> None:
     """Write a folder per symbol, in position order.
 
     As text, a line is ``(idx,(actual,(forecast,adjusted,implied_error)))``, with ``null`` for a
-    value that is undefined.
+    value that is undefined, and only the folder's name holds the symbol.
     """
     values = ("idx", "actual", "forecast", "adjusted", "implied_error")
     line = F.format_string("(%s,(%s,(%s,%s,%s)))", *[_text(name, "null") for name in values])
+    rows, folder = (forecasts, "symbol") if fmt == "text" else (_with_company(forecasts), "company")
     # Sorting samples its input first; the cache spares fitting every window twice.
-    with cached(forecasts):
-        _save(_in_order(forecasts, "symbol", "idx"), path, ["symbol"], fmt, line)
+    with cached(rows):
+        _save(_in_order(rows, folder, "idx"), path, [folder], fmt, line)
 
 
 def write_company_trades(trades: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet folder per symbol, in time order, and return the written table.
-
-    A symbol that would not make a safe, distinct folder name is replaced there by its digest;
-    the files hold the symbol itself.
-    """
-    is_plain = F.col("symbol").rlike(r"\A[A-Z0-9&-]{1,64}\z")
-    company = F.when(is_plain, F.col("symbol")).otherwise(F.concat(F.lit("~"), F.md5("symbol")))
-    ordered = _in_order(trades.withColumn("company", company), "company", "ts", "trade_id")
+    """Write a Parquet folder per symbol, each file in time order, and return the written table."""
+    gathered = balanced(_with_company(trades), "company")
+    ordered = gathered.sortWithinPartitions("company", "ts", "trade_id")
     ordered.write.partitionBy("company").parquet(path)
     return trades.sparkSession.read.schema(ordered.schema).parquet(path).drop("company")
 

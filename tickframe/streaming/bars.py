@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.cluster import cached
 from tickframe.functions.clock import day_of
 from tickframe.jobs.bar_stores import BAR_SUMMARIES, merge_trades
 from tickframe.operators import pairwise
@@ -11,6 +10,7 @@ from tickframe.operators.bars import BAR_COLUMNS, finish_minute_bars, second_bar
 from tickframe.operators.cleaning import usable_ticks, usable_trades
 from tickframe.operators.market_index import finish_index_levels, tick_summaries
 from tickframe.operators.universe import restrict_to_universe
+from tickframe.runtime import cached
 from tickframe.sources.store import Snapshot, Table
 from tickframe.streaming.base import StoredStream
 
@@ -71,7 +71,9 @@ class EnrichedBarStream(StoredStream):
             stored = tables.read("bars", days).select(*BAR_COLUMNS)
             bars = second_bars(stored.unionByName(batch.where(is_trade).select(*BAR_COLUMNS)))
             levels = finish_index_levels(tables.read("levels", days))
-            tables.replace("bars", bars.join(levels, "ts", "left").withColumn("trade_date", day_of("ts")))
+            tables.replace(
+                "bars", bars.join(levels, "ts", "left").withColumn("trade_date", day_of("ts"))
+            )
 
     def result(self) -> DataFrame:
         matched = self.store.read("bars").where(F.isnotnull("index_value"))

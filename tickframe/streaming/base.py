@@ -1,7 +1,7 @@
 """The frame that all streaming jobs share.
 
 Most of these jobs accept rows however late they come. No watermark could then bound Spark's state
-store, so their state is the stored table itself: a batch reads and rewrites only the days it touches.
+store, so their state is the stored table itself: a batch rewrites only the days that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -20,7 +20,7 @@ def stream_table(spark: SparkSession, inbox: str, schema: StructType | str) -> D
 
 
 class StoredStream(ABC):
-    """A stream that keeps the ``tables`` of a store up to date, applying each batch exactly once."""
+    """A stream that keeps a store's ``tables`` up to date, applying each batch exactly once."""
 
     tables: ClassVar[dict[str, Table]]
     output_mode: ClassVar[str] = "append"

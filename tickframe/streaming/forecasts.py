@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.cluster import checkpoint
+from tickframe import schemas
 from tickframe.forecasting.two_lag import walk_forward
 from tickframe.forecasting.windows import Windows
-from tickframe.functions.clock import day_of
-from tickframe.jobs.forecast_stores import DAILY_FORECASTS
+from tickframe.functions.clock import day_of, month_of
 from tickframe.operators.bars import BAR_KEY, ID_ORDER, latest_per_key
 from tickframe.operators.cleaning import usable_bars
+from tickframe.runtime import checkpoint
 from tickframe.sources.store import Snapshot, Table
 from tickframe.streaming.base import StoredStream
 
@@ -32,8 +32,8 @@ class ForecastStream(StoredStream):
             "symbol string, ts timestamp_ntz, trade_id bigint, price double, trade_date date",
             "trade_date",
         ),
-        "days": Table("symbol string, n_bars bigint, trade_date date", "trade_date"),
-        "forecasts": DAILY_FORECASTS,
+        "days": Table("symbol string, trade_date date, n_bars bigint, month string", "month"),
+        "forecasts": Table(f"{schemas.FORECASTS}, trade_date date", "trade_date"),
     }
 
     def __init__(self, spark: SparkSession, root: str, windows: Windows = Windows()) -> None:
@@ -47,7 +47,9 @@ class ForecastStream(StoredStream):
         """The days from each symbol's first touched one on, and those it needs for context."""
         touched = batch.groupBy("symbol").agg(F.min("trade_date").alias("first_touched"))
         of_symbol = Window.partitionBy("symbol")
-        untouched = F.when(F.col("trade_date") < F.col("first_touched"), F.col("n_bars")).otherwise(0)
+        untouched = F.when(
+            F.col("trade_date") < F.col("first_touched"), F.col("n_bars")
+        ).otherwise(0)
         positions = {
             "stop_idx": F.sum("n_bars").over(of_symbol.orderBy("trade_date")),
             "needed_idx": F.sum(untouched).over(of_symbol) - self.windows.context,
@@ -61,13 +63,18 @@ class ForecastStream(StoredStream):
 
     def apply(self, batch: DataFrame, tables: Snapshot) -> None:
         touched = tables.read("bars", tables.merge("bars", batch, _current_bars))
-        tables.replace("days", touched.groupBy(*_SYMBOL_DAY).agg(F.count("*").alias("n_bars")))
+        counts = touched.groupBy(*_SYMBOL_DAY).agg(F.count("*").alias("n_bars"))
+        tables.upsert("days", counts.withColumn("month", month_of("trade_date")), _SYMBOL_DAY)
 
         redo = checkpoint(self._days_to_redo(tables.read("days"), batch))
         bars = tables.read("bars", tables.partitions_in("bars", redo))
         starts = redo.groupBy("symbol").agg(F.min("day_idx").alias("start_idx"))
-        forecasts = walk_forward(bars.join(redo, _SYMBOL_DAY, "left_semi"), self.windows, starts=starts)
-        forecasts = forecasts.select("symbol", "idx", "ts", "actual", "forecast", day_of("ts").alias("trade_date"))
+        forecasts = walk_forward(
+            bars.join(redo, _SYMBOL_DAY, "left_semi"), self.windows, starts=starts
+        )
+        forecasts = forecasts.select(
+            "symbol", "idx", "ts", "actual", "forecast", day_of("ts").alias("trade_date")
+        )
         # Bars are never withdrawn, so whatever had a forecast gets a new one under the same key.
         tables.upsert("forecasts", forecasts, list(BAR_KEY))
 

@@ -1,11 +1,11 @@
-"""Replaying archived data through a streaming job, to back-fill it or to compare it with a batch."""
+"""Replaying archived data through a streaming job, to back-fill or to check it."""
 
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.cluster import scratch_folder
+from tickframe.runtime import scratch_folder
 from tickframe.sources import filesystem
 from tickframe.sources.readers import stream_lines
 from tickframe.sources.tables import unpack_files
@@ -23,7 +23,7 @@ class Feed(NamedTuple):
 
 
 def batch_number(rows: DataFrame, arrival: Column, batches: int = BATCHES) -> Column:
-    """Numbers from 0 that cut ``rows`` into similar batches, in order of the numeric ``arrival``."""
+    """Numbers from 0 that cut ``rows`` into similar batches by their numeric ``arrival``."""
     shares = [number / batches for number in range(1, batches + 1)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     return sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))

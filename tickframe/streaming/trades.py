@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe import schemas
-from tickframe.cluster import cached
 from tickframe.functions.clock import MINUTE, day_of, duration, period_number, period_start
 from tickframe.functions.columns import named
 from tickframe.operators.bars import TRADE_ORDER, activity, latest_per_key
 from tickframe.operators.cleaning import usable_trades
 from tickframe.operators.trading import spell_pieces, spells_across_days, spells_within_days
+from tickframe.runtime import cached
 from tickframe.sources.layouts import parse_trade_lines
 from tickframe.sources.readers import malformed, well_formed
 from tickframe.sources.store import Snapshot, Table
@@ -91,7 +91,9 @@ class PriceBoardStream(StoredStream):
     }
 
     def prepare(self, trades: DataFrame) -> DataFrame:
-        figures = {"day_high": F.col("price"), "day_low": F.col("price"), "day_volume": F.col("volume")}
+        figures = {
+            "day_high": F.col("price"), "day_low": F.col("price"), "day_volume": F.col("volume")
+        }
         return usable_trades(trades).select("symbol", *TRADE_ORDER, *named(figures))
 
     def apply(self, batch: DataFrame, tables: Snapshot) -> None:
@@ -116,7 +118,9 @@ class TradingSpellStream(StoredStream):
         return usable_trades(trades).select("symbol", "ts", "volume")
 
     def apply(self, batch: DataFrame, tables: Snapshot) -> None:
-        tables.merge("spells", spell_pieces(batch), lambda old, new: spells_within_days(old.unionByName(new)))
+        tables.merge(
+            "spells", spell_pieces(batch), lambda old, new: spells_within_days(old.unionByName(new))
+        )
 
     def result(self) -> DataFrame:
         return spells_across_days(self.store.read("spells"))
@@ -152,7 +156,9 @@ class SlidingVwapStream(StoredStream):
             usable_trades(trades)
             .where(~self._is_too_late())
             .withColumn("arrival_no", period_number("received_at", MINUTE))
-            .withColumn("window_no", F.explode(F.sequence(minute - (self.window_minutes - 1), minute)))
+            .withColumn(
+                "window_no", F.explode(F.sequence(minute - (self.window_minutes - 1), minute))
+            )
             .withColumns({"due_no": due_no, "due": F.timestamp_seconds(due_no * MINUTE)})
             .withWatermark("due", f"{self.window_minutes + self.patience_minutes + 1} minutes")
             .groupBy("symbol", "window_no", "due_no", "due")
@@ -174,8 +180,9 @@ class SlidingVwapStream(StoredStream):
         return [*super().start(trades, **trigger), late.start(f"{self.store.root}/late", "parquet")]
 
     def result(self) -> DataFrame:
-        windows = self.store.read("windows")
-        return windows.groupBy("symbol", period_start("window_no", MINUTE).alias("window_start")).agg(
+        window_start = period_start("window_no", MINUTE).alias("window_start")
+        windows = self.store.read("windows").groupBy("symbol", window_start)
+        return windows.agg(
             F.sum("n_trades").alias("n_trades"),
             F.sum("volume").alias("volume"),
             (F.sum("turnover") / F.sum("volume")).alias("vwap"),
