@@ -33,6 +33,12 @@ def test_a_stream_catches_up_and_writes_its_result(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/result"), "trade_id") == [(1,)]
 
 
+def test_table_arguments_are_read_from_their_paths(spark, awkward_dir, tmp_path):
+    bars = f"{awkward_dir}/bar_history.parquet"
+    main(["store-window-models", bars, f"{tmp_path}/models", "--size", "100"])
+    assert set(tuples(spark.read.parquet(f"{tmp_path}/models"), "n_train")) == {(98,), (100,)}
+
+
 def test_plans_are_listed_and_run_by_name(awkward_dir, capsys):
     main(["plans"])
     assert "series_lengths" in capsys.readouterr().out

@@ -25,14 +25,8 @@ STATEMENTS = {
     if hasattr(module, name.upper())
 }
 
-# These statements solve least squares from raw sums, or divide by a slope near 0, and lose digits.
-ILL_CONDITIONED = {
-    "adjust_forecast",
-    "causal_ols_forecast",
-    "estimator_comparison",
-    "fit_ar2",
-    "walk_forward_forecast",
-}
+# These divide by a slope that may be as small as 1e-6, which magnifies its last digits.
+ILL_CONDITIONED = {"adjust_forecast", "walk_forward_forecast"}
 
 
 @pytest.fixture(scope="module")

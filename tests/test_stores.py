@@ -58,6 +58,27 @@ def test_an_upsert_rewrites_only_its_partitions_and_earlier_readers_go_on(spark,
     assert tuples(reader) == [(1, MONDAY), (2, TUESDAY)]
 
 
+def test_a_label_whose_commit_was_never_written_does_not_count(store, monkeypatch):
+    def fail(*_):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError), store.change("lost"):
+        patch.setattr("tickframe.sources.filesystem.publish_text", fail)
+    assert not store.has_applied("lost")
+    with store.change("next"):
+        pass
+    assert store.has_applied("next") and not store.has_applied("lost")
+
+
+def test_many_appends_are_compacted_without_changing_the_rows(spark, store, monkeypatch):
+    monkeypatch.setattr("tickframe.sources.store.MAX_FOLDERS", 3)
+    for n in range(3, 7):
+        with store.change(f"load-{n}") as tables:
+            tables.append("days", frame(spark, day=[MONDAY], n=[n]))
+    assert len(store.snapshot().folders["days"]["2024-01-01"]) == 2
+    assert tuples(store.read("days"), "n") == [(n,) for n in range(1, 7)]
+
+
 def test_a_second_writer_is_noticed(store):
     with pytest.raises(
         RuntimeError, match="another job"

@@ -1,4 +1,8 @@
-"""The command line. Each command is a function, and its options are that function's parameters."""
+"""The command line. Each command is a function, and its options are that function's parameters.
+
+A DataFrame parameter takes the path of a Parquet table: trades for ``trades``, and minute bars for
+``bars`` and ``series``.
+"""
 
 import argparse
 import inspect
@@ -9,9 +13,12 @@ from typing import Any, Literal, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe import schemas
-from tickframe.jobs import auditing, forecasts, loading, preparation
+from tickframe.forecasting import pooled
+from tickframe.jobs import auditing, exports, forecasts, loading, models, preparation
 from tickframe.jobs.bar_stores import LoadedBars, TradeBars
 from tickframe.jobs.forecast_stores import GrowingForecasts, MonthlyForecasts
+from tickframe.operators.cleaning import usable_bars, usable_trades
+from tickframe.operators.series import price_series
 from tickframe.plans.catalog import all_plans
 from tickframe.session import build_session
 from tickframe.sources.manifest import DEFAULT_MARKER
@@ -46,36 +53,49 @@ def load_listed_files(
     return table.result()
 
 
-def merge_trades(spark: SparkSession, trades: str, store: str, delivery: str) -> DataFrame:
+def merge_trades(spark: SparkSession, trades: DataFrame, store: str, delivery: str) -> DataFrame:
     """Merge a named delivery of Parquet trades into stored minute bars, once."""
     table = TradeBars(spark, store)
-    table.merge(spark.read.schema(schemas.TRADES).parquet(trades), delivery)
+    table.merge(trades, delivery)
     return table.result()
 
 
-def upsert_bars(spark: SparkSession, bars: str, store: str, load: str) -> DataFrame:
+def upsert_bars(spark: SparkSession, bars: DataFrame, store: str, load: str) -> DataFrame:
     """Apply a named load of Parquet minute bars to a stored table of current bars, once."""
     table = LoadedBars(spark, store)
-    table.upsert(spark.read.schema(schemas.BAR_HISTORY).parquet(bars), load)
+    table.upsert(bars, load)
     return table.result()
 
 
-def extend_forecasts(spark: SparkSession, bars: str, store: str, run_no: int) -> DataFrame:
+def extend_forecasts(spark: SparkSession, bars: DataFrame, store: str, run_no: int) -> DataFrame:
     """Extend stored forecasts by newer Parquet minute bars."""
     table = GrowingForecasts(spark, store)
-    table.extend(spark.read.schema(schemas.BAR_HISTORY).parquet(bars), run_no)
+    table.extend(bars, run_no)
     return table.result()
 
 
 def forecast_months(
-    spark: SparkSession, bars: str, store: str, months: Sequence[str] | None = None
+    spark: SparkSession, bars: DataFrame, store: str, months: Sequence[str] | None = None
 ) -> DataFrame:
     """Forecast months of Parquet minute bars, each on its own, and replace their stored batches."""
     table = MonthlyForecasts(spark, store)
-    table.run(spark.read.schema(schemas.BAR_HISTORY).parquet(bars), months)
+    table.run(bars, months)
     return table.result()
 
 
+def train_price_model(
+    target: Literal["return", "direction"], series: DataFrame, output_root: str
+) -> DataFrame:
+    """Train and save one model of all symbols' next bar, and predict the held-out last day."""
+    task = pooled.NEXT_RETURN if target == "return" else pooled.NEXT_DIRECTION
+    return models.train_and_test(task, series, output_root)
+
+
+def train_volume_model(trades: DataFrame, output_root: str) -> DataFrame:
+    """Train and save one model of the next minute's volume, and predict the held-out last day."""
+    return models.train_and_test(pooled.NEXT_VOLUME, usable_trades(trades), output_root)
+
+
 def _follow(job: StoredStream, every: str | None, *streams: DataFrame) -> DataFrame:
     job.run(*streams, every=every)
     return job.result()
@@ -143,6 +163,14 @@ COMMANDS: tuple[Callable[..., Any], ...] = (
     upsert_bars,
     extend_forecasts,
     forecast_months,
+    exports.export_company_trades,
+    exports.export_sorted_bars,
+    exports.export_liquid_lists,
+    exports.export_second_sketches,
+    models.store_window_models,
+    models.store_best_models,
+    train_price_model,
+    train_volume_model,
     stream_trade_files,
     stream_trades,
     stream_minute_bars,
@@ -159,7 +187,34 @@ def _argument_settings(kind: Any) -> dict[str, Any]:
         return {"choices": get_args(kind)}
     if get_origin(kind) is Sequence:
         return {"nargs": "+"}
-    return {"action": "store_true"} if kind is bool else {"type": kind}
+    if kind is bool:
+        return {"action": "store_true"}
+    return {"type": str if kind is DataFrame else kind}
+
+
+def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    settings = _argument_settings(parameter.annotation)
+    if parameter.default is parameter.empty:
+        parser.add_argument(parameter.name, **settings)
+    else:
+        flag = f"--{parameter.name.replace('_', '-')}"
+        parser.add_argument(
+            flag, default=parameter.default, help="default: %(default)s", **settings
+        )
+
+
+def _value_of(
+    spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace
+) -> Any:
+    if parameter.annotation is SparkSession:
+        return spark
+    value = getattr(options, parameter.name)
+    if parameter.annotation is not DataFrame:
+        return value
+    if parameter.name == "trades":
+        return spark.read.schema(schemas.TRADES).parquet(value)
+    bars = spark.read.schema(schemas.BAR_HISTORY).parquet(value)
+    return price_series(usable_bars(bars)) if parameter.name == "series" else bars
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -176,15 +231,9 @@ def build_parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=about.splitlines()[0], description=about)
         options.set_defaults(command=command)
         signature = inspect.signature(command)
-        for parameter in list(signature.parameters.values())[1:]:
-            settings = _argument_settings(parameter.annotation)
-            if parameter.default is parameter.empty:
-                options.add_argument(parameter.name, **settings)
-            else:
-                flag = f"--{parameter.name.replace('_', '-')}"
-                options.add_argument(
-                    flag, default=parameter.default, help="default: %(default)s", **settings
-                )
+        for parameter in signature.parameters.values():
+            if parameter.annotation is not SparkSession:
+                _add_parameter(options, parameter)
         if signature.return_annotation is DataFrame:
             options.add_argument("--result", help="write the result to this new Parquet folder")
     return parser
@@ -192,15 +241,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A resulting table goes to ``--result``, or its first rows are shown."""
-    options = vars(build_parser().parse_args(arguments))
-    command, master, target = (options.pop(name, None) for name in ("command", "master", "result"))
-    if command is None:
+    options = build_parser().parse_args(arguments)
+    if options.command is None:
         for name, plan in all_plans().items():
             print(f"{name:30}{inspect.getdoc(plan).splitlines()[0]}")
         return
-    result = command(build_session(master), **options)
-    if target:
-        result.write.parquet(target)
+    spark = build_session(options.master)
+    parameters = inspect.signature(options.command).parameters.values()
+    result = options.command(*[_value_of(spark, parameter, options) for parameter in parameters])
+    if getattr(options, "result", None):
+        result.write.parquet(options.result)
     elif isinstance(result, DataFrame):
         result.show()
     elif result is not None:

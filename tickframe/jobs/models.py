@@ -20,11 +20,12 @@ _WINDOW_MODEL = ("n_train", "sya", "syb", "sab", "saa", "sbb", "phi1", "phi2", "
 def store_window_models(
     series: DataFrame,
     output_root: str,
-    windows: Windows = Windows(),
+    size: int = 50,
+    slide: int = 25,
     estimator: Estimator = "formula",
 ) -> DataFrame:
     """Write and return the two-lag model of every training window, with the sums it rests on."""
-    models = fit_correction(fit_frames(window_frames(series, windows), estimator))
+    models = fit_correction(fit_frames(window_frames(series, Windows(size, slide)), estimator))
     return write_table(models.select("symbol", "window_id", *_WINDOW_MODEL), output_root)
 
 

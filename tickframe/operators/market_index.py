@@ -13,6 +13,7 @@ from tickframe.functions.clock import (
     period_start,
 )
 from tickframe.functions.columns import log_return, named, whole_div
+from tickframe.functions.fragments import evaluated_once
 from tickframe.operators import pairwise
 from tickframe.operators.bars import TRADE_ORDER, Average, activity, minute_close
 from tickframe.runtime import broadcast_if_small, checkpoint
@@ -48,6 +49,11 @@ def index_per_second(ticks: DataFrame, method: Average = "pairwise") -> DataFram
     raise ValueError(f"method must be 'pairwise' or 'mean', not {method!r}")
 
 
+def index_as_series(levels: DataFrame) -> DataFrame:
+    """The index levels as the price series of one symbol, ``INDEX``."""
+    return levels.selectExpr(evaluated_once(symbol="'INDEX'"), "ts", "index_value AS price")
+
+
 def index_minute_close(ticks: DataFrame) -> DataFrame:
     """Per minute, the ``index_value`` of the last tick by time, then arrival."""
     last = F.max(F.struct("ts", "seq", "index_value"))

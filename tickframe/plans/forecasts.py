@@ -10,7 +10,7 @@ from tickframe.functions.clock import day_of
 from tickframe.jobs.forecast_stores import GrowingForecasts, MonthlyForecasts
 from tickframe.jobs.models import store_window_models
 from tickframe.operators.bars import minute_close
-from tickframe.operators.market_index import index_per_second
+from tickframe.operators.market_index import index_as_series, index_per_second
 from tickframe.plans.inputs import bars_in, new_output, series_in, ticks_in, trades_in
 
 _FORECAST = ("idx", "window_id", "ts", "actual", "forecast")
@@ -44,8 +44,8 @@ def minute_close_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the index itself: one very long series with a level per second."""
-    levels = index_per_second(ticks_in(spark, data_dir)).withColumnRenamed("index_value", "price")
-    return walk_forward(levels, keys=()).select(*_FORECAST)
+    levels = index_per_second(ticks_in(spark, data_dir))
+    return walk_forward(index_as_series(levels)).select(*_FORECAST)
 
 
 def next_bars_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

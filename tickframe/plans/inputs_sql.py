@@ -62,18 +62,21 @@ training AS (
     WHERE e.idx >= 49 AND e.idx % 25 = 24
 )"""
 
+# Least squares is solved from the changes u = y - a and v = a - b, which keeps its digits.
 MODELS = """
 sums AS (
     SELECT symbol, size, k, (k - size) // 25 AS window_id, count(*) AS n_train,
            sum(y * a) AS sya, sum(y * b) AS syb, sum(a * b) AS sab,
-           sum(a * a) AS saa, sum(b * b) AS sbb
+           sum(a * a) AS saa, sum(b * b) AS sbb,
+           sum((y - a) * a) AS sua, sum((y - a) * (a - b)) AS suv,
+           sum(a * (a - b)) AS sav, sum((a - b) * (a - b)) AS svv
     FROM training GROUP BY symbol, size, k
 ),
 coefficients AS (
     SELECT *, (syb * saa - sya * sab) / nullif(sab * sab + sbb, 0) AS phi2,
            (sya + phi2 * sab) / nullif(saa, 0) AS phi1,
            CASE WHEN saa * sbb - sab * sab > 1e-9 * saa * sbb
-                THEN (syb * saa - sya * sab) / (saa * sbb - sab * sab) END AS ols2,
+                THEN (sua * sav - suv * saa) / (saa * svv - sav * sav) END AS ols2,
            (sya - ols2 * sab) / saa AS ols1
     FROM sums
 ),

@@ -8,6 +8,7 @@ One job writes to a store at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -23,6 +24,9 @@ from tickframe.sources.writers import balanced
 # The one partition of a table that has no partition column.
 _WHOLE = "all"
 
+# A partition that appends have split into more folders than this is rewritten as one.
+MAX_FOLDERS = 64
+
 
 class Table(NamedTuple):
     """A stored table's schema and the calendar column (day or month) that it is laid out by."""
@@ -64,6 +68,9 @@ class Snapshot:
         """Add ``rows`` to a table."""
         for key, folder in self._write(name, rows).items():
             self.folders[name].setdefault(key, []).append(folder)
+        crowded = [key for key, folders in self.folders[name].items() if len(folders) > MAX_FOLDERS]
+        if crowded:
+            self.replace(name, self.read(name, crowded))
 
     def replace(self, name: str, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Put ``rows`` in place of the partitions they fall into, and of ``partitions``."""
@@ -103,25 +110,40 @@ class Snapshot:
 
 
 class Store:
-    """A folder of named tables that change together."""
+    """A folder of named tables that change together.
+
+    Commits are numbered files. None of the lookups lists them, so a stream that commits every
+    minute does not slow down with age.
+    """
 
     def __init__(self, spark: SparkSession, root: str, **tables: Table) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = tables
 
-    def _commits(self) -> list[str]:
-        return filesystem.child_names(self.spark, f"{self.root}/commits")
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/commits/{number:010d}.json"
+
+    def _label_folder(self, label: str) -> str:
+        return f"{self.root}/labels/label={quote(label, safe='')}"
+
+    def _is_free(self, number: int) -> bool:
+        return not filesystem.exists(self.spark, self._commit_path(number))
+
+    def _count_commits(self) -> int:
+        bound = 1
+        while not self._is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, key=self._is_free)
 
-    def _snapshot_after(self, commits: list[str]) -> Snapshot:
-        if not commits:
-            return Snapshot(self, {})
-        text = filesystem.read_text(self.spark, f"{self.root}/commits/{commits[-1]}")
-        return Snapshot(self, json.loads(text))
+    def _read_commit(self, number: int) -> dict:
+        if number < 0 or self._is_free(number):
+            return {"label": None, "folders": {}}
+        return json.loads(filesystem.read_text(self.spark, self._commit_path(number)))
 
     def snapshot(self) -> Snapshot:
         """The tables as last committed."""
-        return self._snapshot_after(self._commits())
+        return Snapshot(self, self._read_commit(self._count_commits() - 1)["folders"])
 
     def read(self, name: str) -> DataFrame:
         """One table as last committed."""
@@ -129,16 +151,18 @@ class Store:
 
     def has_applied(self, label: str) -> bool:
         """Whether a change with this label was committed; this is what makes replays harmless."""
-        wanted = f"{quote(label, safe='')}.json"
-        return any(commit.partition("-")[2] == wanted for commit in self._commits())
+        attempts = filesystem.child_names(self.spark, self._label_folder(label))
+        return any(self._read_commit(int(number))["label"] == label for number in attempts)
 
     @contextmanager
     def change(self, label: str) -> Iterator[Snapshot]:
         """Commit the writes of the block under ``label``, unless the block fails."""
-        commits = self._commits()
-        snapshot = self._snapshot_after(commits)
+        number = self._count_commits()
+        snapshot = Snapshot(self, self._read_commit(number - 1)["folders"])
         yield snapshot
-        if self._commits() != commits:
+        if not self._is_free(number):
             raise RuntimeError(f"another job changed {self.root} in the meantime")
-        path = f"{self.root}/commits/{len(commits):010d}-{quote(label, safe='')}.json"
-        filesystem.publish_text(self.spark, path, json.dumps(snapshot.folders))
+        # The label only points at a commit; it counts once that commit exists and names it.
+        filesystem.make_folder(self.spark, f"{self._label_folder(label)}/{number}")
+        commit = json.dumps({"label": label, "folders": snapshot.folders})
+        filesystem.publish_text(self.spark, self._commit_path(number), commit)

@@ -65,8 +65,10 @@ class StoredStream(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         queries = self.start(*streams, **trigger)
         try:
-            for query in queries:
-                query.awaitTermination()
+            # Waiting in turns lets the failure of any query surface.
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()
