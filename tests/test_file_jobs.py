@@ -6,8 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from tests.builders import files_in, lines_in, random_walk, tuples, write_lines
+from tests.comparison import assert_same_rows, run_sql
 from tickframe.jobs import auditing, forecasts, loading, preparation
 from tickframe.jobs.screening import MalformedLineError, read_report
+from tickframe.plans import files, files_sql
 
 TRADES = (
     "8|AAA|EQ|09:15:00|100.0|10",
@@ -202,3 +204,15 @@ def test_a_resumed_load_takes_only_unfinished_files(spark, delivery):
     assert table.load(delivery.manifest, delivery.raw) == []
     assert files_in(Path(delivery.out)) == finished
     assert tuples(table.result(), "n_trades", "n_rejected") == [(1, 0), (7, 1)]
+
+
+@pytest.mark.parametrize(
+    "name", ["tag_daily_files", "enriched_second_bars", "split_by_company", "load_index_files"]
+)
+def test_files_that_come_in_pieces_give_the_same_results(
+    spark, awkward_dir, monkeypatch, configure, name
+):
+    monkeypatch.setattr("tickframe.sources.tables.LINES_PER_TASK", 1)
+    configure("spark.sql.shuffle.partitions", "40")
+    result = getattr(files, name)(spark, str(awkward_dir))
+    assert_same_rows(result.toArrow(), run_sql(awkward_dir, getattr(files_sql, name.upper())))

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from tests.builders import frame, tuples, write_lines
 from tickframe.sources import layouts, readers
-from tickframe.sources.filesystem import below
+from tickframe.sources.filesystem import below, child_names
 from tickframe.sources.manifest import read_manifest
 from tickframe.sources.tables import unpack_files
 
@@ -84,6 +84,18 @@ def test_archived_lines_are_restored_in_order(spark):
     assert restored.first().value == "first\n\né\n"
 
 
+def test_a_large_file_is_restored_in_pieces_and_read_as_one(spark, monkeypatch, configure):
+    monkeypatch.setattr("tickframe.sources.tables.LINES_PER_TASK", 10)
+    configure("spark.sql.shuffle.partitions", "12")
+    numbers = range(300, 0, -1)
+    texts = [f"IDX|09:15:00|{number}" for number in numbers]
+    lines = frame(spark, line_id=numbers, file_path=["/20240102.nft"] * 300, line_text=texts)
+    root = f"{unpack_files(spark, index=lines)}/index"
+    assert len(child_names(spark, f"{root}/20240102.nft")) == 12
+    ticks = tuples(readers.read_index_ticks(spark, root), "file_path", "seq", "index_value")
+    assert set(ticks) == {("/20240102.nft", number, number) for number in numbers}
+
+
 def test_a_path_from_data_cannot_leave_its_root():
     assert below("/data/", "/Jan//x.trd") == "/data/Jan/x.trd"
     with pytest.raises(ValueError, match="outside"):

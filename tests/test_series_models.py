@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from tests.builders import from_returns, random_walk, series_of, sorted_pandas
-from tickframe.forecasting.arma import fit_arma, walk_forward_arma
+from tickframe.forecasting.arma import fit_arma
 from tickframe.forecasting.garch import fit_garch
+from tickframe.forecasting.rolling_arma import walk_forward_arma
 from tickframe.forecasting.selection import apply_models, backtest_candidates, choose_models
 
 

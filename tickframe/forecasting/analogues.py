@@ -10,10 +10,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.operators.bars import latest_per_key
+from tickframe.operators.ordering import top_per_key
 from tickframe.operators.series import SEGMENT_LENGTH, segments
 from tickframe.runtime import checkpoint
 
@@ -89,19 +90,12 @@ def _search(probes: DataFrame, filed: DataFrame, count: int, task_blocks: int) -
         queries.groupBy("cell", "shard", "lane")
         .cogroup(blocks.groupBy("match_cell", "match_shard", "match_lane"))
         .applyInPandas(lambda left, right: _nearest(left, right, count), _MATCHES)
-        .where(
-            (F.col("symbol") != F.col("match_symbol")) | (
-                F.col("query_block") != F.col("match_block")
-            )
-        )
+        .where("symbol != match_symbol OR query_block != match_block")
     )
 
 
 def _ranked(matches: DataFrame, count: int) -> DataFrame:
-    nearest_first = Window.partitionBy("symbol").orderBy("distance", "match_symbol", "match_block")
-    return matches.withColumn("rank_no", F.row_number().over(nearest_first)).where(
-        F.col("rank_no") <= count
-    )
+    return top_per_key(matches, ["symbol"], ["distance", "match_symbol", "match_block"], count)
 
 
 def _pivots(blocks: DataFrame, length: int) -> np.ndarray:

@@ -5,8 +5,6 @@ With ``e[t] = d[t] - phi1*d[t-1] - phi2*d[t-2] - theta*e[t-1]`` and zeros before
 ``theta`` the best ``phi`` is plain least squares, which leaves a search along one axis.
 """
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
 from typing import Any
 
 import numpy as np
@@ -14,20 +12,25 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.forecasting.two_lag import attach_actuals
+from tickframe.forecasting.kernels import (
+    cross_products,
+    recursive_filter,
+    regress,
+    squared_error,
+    with_lags,
+)
 from tickframe.forecasting.whole_series import (
     FIT_SEGMENT_LENGTH,
     fit_segments,
     return_statistics,
     score_segments,
 )
-from tickframe.forecasting.windows import LAGS, Windows, horizon_windows, window_frames
+from tickframe.forecasting.windows import LAGS
 from tickframe.functions.columns import vector_sum
 
 MAX_THETA = 0.95
 
-# Windows are fitted this many at a time, which keeps the working arrays within the CPU's cache.
-_WINDOWS_AT_ONCE = 128
+_SCORES = "theta double, n long, sums array<double>"
 
 
 def theta_grid(points: int) -> np.ndarray:
@@ -36,50 +39,14 @@ def theta_grid(points: int) -> np.ndarray:
     return np.clip(np.sin(angles), -MAX_THETA, MAX_THETA)
 
 
-def undo_moving_average(values: np.ndarray, thetas: Sequence[np.ndarray]) -> np.ndarray:
-    """``u[t] = values[t] - thetas[0]*u[t-1] - ...`` along the first axis; others broadcast."""
-    filtered = values + np.zeros_like(thetas[0])
-    for t in range(1, len(filtered)):
-        for lag, theta in enumerate(thetas[:t], start=1):
-            filtered[t] -= theta * filtered[t - lag]
-    return filtered
-
-
-def with_lags(values: np.ndarray, lags: int) -> list[np.ndarray]:
-    """``values`` and its first ``lags`` lags along the first axis, which are 0 before the start."""
-    padded = np.concatenate([np.zeros((lags, *values.shape[1:])), values])
-    return [padded[lags - lag : len(padded) - lag] for lag in range(lags + 1)]
-
-
-def cross_products(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """Matrices of the sums over the first axis of every column times every column."""
-    sums = np.empty((*columns[0].shape[1:], len(columns), len(columns)))
-    for i, j in combinations_with_replacement(range(len(columns)), 2):
-        sums[..., i, j] = sums[..., j, i] = np.einsum("t...,t...->...", columns[i], columns[j])
-    return sums
-
-
-def regress(sums: np.ndarray) -> np.ndarray:
-    """From cross products, the coefficients of the first column on the others; 0 for empty ones."""
-    normal = sums[..., 1:, 1:]
-    diagonal = np.diagonal(normal, axis1=-2, axis2=-1)
-    ridge = np.where(diagonal > 0, 1e-13 * diagonal, 1.0)[..., None] * np.eye(diagonal.shape[-1])
-    return np.linalg.solve(normal + ridge, sums[..., 1:, :1])[..., 0]
-
-
-def squared_error(sums: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    """From cross products, the sum of squared errors that ``coefficients`` leave."""
-    weights = np.insert(-coefficients, 0, 1.0, axis=-1)
-    return np.einsum("...i,...ij,...j->...", weights, sums, weights)
-
-
 def _score_thetas(segment: Any) -> dict[str, Any]:
+    """For each theta, the cross products of ``u`` and its lags over the segment's own returns."""
     thetas = theta_grid(201)
     centred = np.log(segment.prices[1:] / segment.prices[:-1]) - segment.mean_return
-    columns = with_lags(undo_moving_average(centred[:, None], [thetas]), LAGS)
+    columns = with_lags(recursive_filter(centred[:, None], [thetas]), LAGS)
     own = [column[max(segment.own_start - 1, 0) :] for column in columns]
     sums = cross_products(own).reshape(len(thetas), -1)
-    return {"theta": thetas, "n_returns": len(own[0]), "sums": list(sums)}
+    return {"theta": thetas, "n": len(own[0]), "sums": list(sums)}
 
 
 def _solve(sums: pd.Series) -> pd.DataFrame:
@@ -99,65 +66,11 @@ def fit_arma(
     solve = F.pandas_udf(_solve, "phi1 double, phi2 double, error double")
     mse = (F.col("fit.error") / F.col("n_returns")).alias("mse")
     return (
-        score_segments(
-            packed, symbols, _score_thetas, "theta double, n_returns long, sums array<double>"
-        )
+        score_segments(packed, symbols, _score_thetas, _SCORES)
         .groupBy("symbol", "theta")
-        .agg(
-            F.sum("n_returns").alias("n_returns"), vector_sum("sums", (LAGS + 1) ** 2).alias("sums")
-        )
+        .agg(F.sum("n").alias("n_returns"), vector_sum("sums", (LAGS + 1) ** 2).alias("sums"))
         .withColumn("fit", solve("sums"))
         .groupBy("symbol", "n_returns")
         .agg(F.min(F.struct(mse, "theta", "fit.phi1", "fit.phi2")).alias("best"))
         .select("symbol", "n_returns", "best.phi1", "best.phi2", "best.theta", "best.mse")
     )
-
-
-def _best_of(changes: np.ndarray, thetas: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per window (a column of ``changes``): its best theta, that one's phi, and the last error."""
-    columns = with_lags(undo_moving_average(changes[:, :, None], [thetas]), LAGS)
-    sums = cross_products(columns)
-    phi = regress(sums)
-    best = (np.arange(len(thetas)), squared_error(sums, phi).argmin(axis=1))
-    now, *earlier = (column[-1][best] for column in columns)
-    return thetas[best], phi[best], now - (phi[best] * np.column_stack(earlier)).sum(axis=1)
-
-
-def _forecast_windows(histories: Sequence[np.ndarray], windows: Windows) -> pd.DataFrame:
-    # Repeating the first price of a series gives its first window the zero change that it lacks.
-    prices = np.column_stack([np.append(h[0], h)[-windows.size - 1 :] for h in histories])
-    changes = np.diff(prices, axis=0)
-    coarse = theta_grid(41)
-    theta, _, _ = _best_of(changes, np.tile(coarse, (len(histories), 1)))
-    nearby = theta[:, None] + np.linspace(-1, 1, 13) * np.diff(coarse).max() * np.sqrt(
-        1 - theta**2
-    )[:, None]
-    theta, phi, last_error = _best_of(changes, np.clip(nearby, -MAX_THETA, MAX_THETA))
-    path = [changes[-2], changes[-1]]
-    for step in range(windows.slide):
-        shock = theta * last_error if step == 0 else 0.0
-        path.append(phi[:, 0] * path[-1] + phi[:, 1] * path[-2] + shock)
-    forecast = prices[-1] + np.cumsum(path[LAGS:], axis=0)
-    return pd.DataFrame(
-        {"phi1": phi[:, 0], "phi2": phi[:, 1], "theta": theta, "forecast": list(forecast.T)}
-    )
-
-
-def walk_forward_arma(series: DataFrame, windows: Windows = Windows()) -> DataFrame:
-    """The rolling forecast with an ARMA(2, 1) model of each window's price changes."""
-
-    def forecast_batch(histories: pd.Series) -> pd.DataFrame:
-        starts = range(0, len(histories), _WINDOWS_AT_ONCE)
-        parts = (histories.iloc[start : start + _WINDOWS_AT_ONCE] for start in starts)
-        return pd.concat(
-            [_forecast_windows(part.to_list(), windows) for part in parts], ignore_index=True
-        )
-
-    model = F.pandas_udf(
-        forecast_batch, "phi1 double, phi2 double, theta double, forecast array<double>"
-    )
-    frames = horizon_windows(window_frames(series, windows)).withColumn("model", model("history"))
-    frames = frames.select("*", "model.*").withColumn("forecast", F.slice("forecast", 1, "steps"))
-    return attach_actuals(frames).select(
-        "symbol", "idx", "actual", "phi1", "phi2", "theta", "forecast"
-    )

@@ -83,31 +83,21 @@ def error_bands(forecasts: DataFrame, width: float = 1.96, min_errors: int = 5)
     one total per step.
     """
     square = _squared_error("forecast")
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_segments = Window.partitionBy(
-        "symbol", "step_no"
-    ).orderBy("segment").rowsBetween(*earlier)
-    earlier_windows = (
-        Window.partitionBy("symbol", "segment", "step_no").orderBy("idx").rowsBetween(*earlier)
-    )
+    step, earlier = ["symbol", "step_no"], (Window.unboundedPreceding, -1)
+    earlier_segments = Window.partitionBy(*step).orderBy("segment").rowsBetween(*earlier)
+    earlier_windows = Window.partitionBy(*step, "segment").orderBy("idx").rowsBetween(*earlier)
     totals = F.struct(
         F.sum(F.sum(square)).over(earlier_segments).alias("squares"),
         F.sum(F.count(square)).over(earlier_segments).alias("n"),
     )
-    keys = ["symbol", "segment", "step_no"]
-    carried = forecasts.groupBy(*keys).agg(totals.alias("carried"))
+    carried = forecasts.groupBy(*step, "segment").agg(totals.alias("carried"))
     squares = F.zeroifnull("carried.squares") + F.zeroifnull(F.sum(square).over(earlier_windows))
     n_errors = F.zeroifnull("carried.n") + F.count(square).over(earlier_windows)
-    margin = F.col("margin")
+    margin = F.when(n_errors >= min_errors, width * F.sqrt(F.try_divide(squares, n_errors)))
     return (
-        forecasts.join(carried, keys, "left")
-        .withColumn(
-            "margin",
-            F.when(n_errors >= min_errors, width * F.sqrt(F.try_divide(squares, n_errors))),
-        )
-        .withColumns(
-            {"band_low": F.col("forecast") - margin, "band_high": F.col("forecast") + margin}
-        )
+        forecasts.join(carried, [*step, "segment"], "left")
+        .withColumn("margin", margin)
+        .selectExpr("*", "forecast - margin AS band_low", "forecast + margin AS band_high")
         .drop("carried", "margin")
     )
 

@@ -8,16 +8,17 @@ are searched on a lattice in two passes: all of it coarsely, then finely around
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.forecasting.arma import undo_moving_average
+from tickframe.forecasting.kernels import recursive_filter
 from tickframe.forecasting.whole_series import (
     FIT_SEGMENT_LENGTH,
     fit_segments,
     return_statistics,
     score_segments,
 )
+from tickframe.operators.ordering import top_per_key
 from tickframe.runtime import checkpoint
 
 MAX_PERSISTENCE = 0.99
@@ -58,7 +59,7 @@ def _score_weights(segment: Any) -> dict[str, Any]:
     squares = (np.log(segment.prices[1:] / segment.prices[:-1]) / segment.rms_return) ** 2
     # h = 1 + a * excess, and the excess depends on b alone, so one recursion serves every a.
     memories, column = np.unique(memory, return_inverse=True)
-    excess = undo_moving_average(np.append(0.0, squares - 1)[:, None], [-memories]).T
+    excess = recursive_filter(np.append(0.0, squares - 1)[:, None], [-memories]).T
     first = max(segment.own_start - 1, 0)
     loss = np.empty(len(points))
     for i, own_excess in enumerate(excess[:, first:-1]):
@@ -75,17 +76,15 @@ def _score_weights(segment: Any) -> dict[str, Any]:
 
 
 def _best_points(packed: DataFrame, symbols: DataFrame, count: int) -> DataFrame:
-    lowest_first = Window.partitionBy("symbol").orderBy("loss", "point")
-    return (
+    totals = (
         score_segments(packed, symbols, _score_weights, _SCORES)
         .groupBy("symbol", "point", "shock_weight", "memory_weight")
         .agg(
             F.sum("loss").alias("loss"),
             F.max_by("next_volatility", "segment").alias("next_volatility"),
         )
-        .withColumn("rank_no", F.row_number().over(lowest_first))
-        .where(F.col("rank_no") <= count)
     )
+    return top_per_key(totals, ["symbol"], ["loss", "point"], count)
 
 
 def fit_garch(

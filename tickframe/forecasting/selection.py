@@ -14,13 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.forecasting.arma import (
-    MAX_THETA,
+from tickframe.forecasting.arma import MAX_THETA, theta_grid
+from tickframe.forecasting.kernels import (
     cross_products,
+    recursive_filter,
     regress,
     squared_error,
-    theta_grid,
-    undo_moving_average,
     with_lags,
 )
 from tickframe.forecasting.whole_series import fit_segments, return_statistics, score_segments
@@ -62,12 +61,13 @@ def _differenced(level: np.ndarray, differences: int) -> np.ndarray:
 
 
 def _score_filters(segment: Any) -> dict[str, Any]:
+    """Per differencing and filter, the segment's cross products before and after the split."""
     order, *thetas = _filters().T
     level = np.log(segment.prices / segment.first_price)
     split = np.clip(segment.test_idx - segment.first_idx, segment.own_start, len(level))
     orders = range(MAX_DIFFERENCES + 1)
     inputs = np.column_stack([level, np.ones_like(level)])
-    filtered = undo_moving_average(inputs[:, :, None], thetas)
+    filtered = recursive_filter(inputs[:, :, None], thetas)
     train, test = [], []
     for d in orders:
         lagged = with_lags(_differenced(filtered[:, 0], d), MAX_AR_ORDER)
@@ -95,6 +95,7 @@ def _symmetric(triangles: pd.Series) -> np.ndarray:
 
 def _fit_ar_orders(train: pd.Series, test: pd.Series) -> pd.DataFrame:
     """Per filter and AR order: the errors of the back-test, and the refit on the whole series."""
+    # One mask per AR order blanks the lags beyond it, whose coefficients then come out as 0.
     used = np.tri(MAX_AR_ORDER + 1, _COLUMNS)
     used[:, -1] = 1
     mask = used[:, :, None] * used[:, None, :]
@@ -119,6 +120,7 @@ def backtest_candidates(
     order = F.col("ar_order")
     weights = F.slice("fit.weights", order * (_COLUMNS - 1) + 1, _COLUMNS - 1)
     thetas = F.slice(F.array("theta1", "theta2"), 1, F.col("ma_order"))
+    # The back-test gets the filter that suits the earlier part, the refit the one that suits all.
     tested = F.min(
         F.struct(F.get("fit.train_error", order), F.get("fit.test_error", order).alias("error"))
     )
@@ -154,23 +156,20 @@ def choose_models(candidates: DataFrame) -> DataFrame:
     charged = F.col("backtest_rmse") * F.exp(n_coefficients / F.col("n_test"))
     is_naive = (n_coefficients == 0) & (F.col("differences") == 1)
     model = F.struct(*[name for name in candidates.columns if name != "symbol"])
-    return (
-        candidates.groupBy("symbol")
-        .agg(
-            F.min_by(
-                model, F.struct(charged, n_coefficients, "differences", "ar_order")
-            ).alias("model"),
-            F.max(F.when(is_naive, F.col("backtest_rmse"))).alias("naive_rmse"),
-        )
-        .select("symbol", "model.*", "naive_rmse")
+    merit = F.struct(charged, n_coefficients, "differences", "ar_order")
+    chosen = candidates.groupBy("symbol").agg(
+        F.min_by(model, merit).alias("model"),
+        F.max(F.when(is_naive, F.col("backtest_rmse"))).alias("naive_rmse"),
     )
+    return chosen.select("symbol", "model.*", "naive_rmse")
 
 
 def _project(model: Any, steps: int) -> np.ndarray:
+    """Recover the latest errors from the last prices, then run the model on without new ones."""
     level = np.log(model.prices / model.first_price)
     values = _differenced(level, model.differences)
     surprises = np.convolve(values, np.append(1.0, -model.phi))[: len(values)] - model.constant
-    errors = undo_moving_average(surprises, model.theta) if len(model.theta) else surprises
+    errors = recursive_filter(surprises, model.theta) if len(model.theta) else surprises
     for _ in range(steps):
         lagged = model.phi @ values[::-1][: len(model.phi)]
         shocks = model.theta @ errors[::-1][: len(model.theta)]

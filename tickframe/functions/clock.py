@@ -5,6 +5,9 @@ moves times that fall into a daylight-saving gap. Nothing here depends on the se
 A string argument is a column name or any Spark SQL expression.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,6 +71,15 @@ def month_of(ts: str) -> Column:
     return F.expr(f"left(string(date({ts})), 7)")
 
 
+def in_months(ts: str, months: Iterable[str]) -> Column:
+    """Whether ``ts`` is in one of ``months`` (yyyy-MM), as ranges that a scan can skip by."""
+    condition = F.lit(False)
+    for month in months:
+        start = F.lit(date.fromisoformat(f"{month}-01"))
+        condition |= (F.col(ts) >= start) & (F.col(ts) < F.add_months(start, 1))
+    return condition
+
+
 def compact_date(ts: str) -> Column:
     """``yyyyMMdd`` of a time or date."""
     return F.expr(f"replace(string(date({ts})), '-')")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickframe import schemas
 from tickframe.forecasting.two_lag import walk_forward
 from tickframe.forecasting.windows import Windows
-from tickframe.functions.clock import day_of, month_of
+from tickframe.functions.clock import day_of, in_months, month_of
 from tickframe.operators.cleaning import usable_bars
 from tickframe.operators.series import last_bars, price_series
 from tickframe.runtime import checkpoint
@@ -43,26 +43,21 @@ class GrowingForecasts:
             carry = tables.read("carry")
             starts = carry.select("symbol", (F.col("n_bars") - F.size("bars")).alias("start_idx"))
             ends = carry.select(F.col("symbol").alias("known_symbol"), "last_ts")
-            is_known = (F.col("symbol") == F.col("known_symbol")) & (
-                F.col("ts") <= F.col("last_ts")
-            )
+            is_known = F.expr("symbol = known_symbol AND ts <= last_ts")
             newer = price_series(usable_bars(bars).join(ends, is_known, "left_anti"))
             series = checkpoint(newer.unionByName(carry.select("symbol", F.inline("bars"))))
-            forecasts = walk_forward(series, self.windows, starts=starts).join(
-                ends, is_known, "left_anti"
-            )
-            tables.append(
-                "forecasts",
-                forecasts.withColumns({"run_no": F.lit(run_no), "bar_month": month_of("ts")}),
+            forecasts = (
+                walk_forward(series, self.windows, starts=starts)
+                .join(ends, is_known, "left_anti")
+                .withColumns({"run_no": F.lit(run_no), "bar_month": month_of("ts")})
             )
+            tables.append("forecasts", forecasts)
             tables.replace("carry", self._carry(series, starts))
 
     def _carry(self, series: DataFrame, starts: DataFrame) -> DataFrame:
         lengths = series.groupBy("symbol").count().join(starts, "symbol", "left")
-        n_bars = F.col("count") + F.zeroifnull("start_idx")
-        return last_bars(series, self.windows.context).join(
-            lengths.withColumn("n_bars", n_bars), "symbol"
-        )
+        lengths = lengths.withColumn("n_bars", F.col("count") + F.zeroifnull("start_idx"))
+        return last_bars(series, self.windows.context).join(lengths, "symbol")
 
     def result(self) -> DataFrame:
         """The stored forecasts, each with the number of the run that made it."""
@@ -79,15 +74,13 @@ class MonthlyForecasts:
 
     def run(self, bars: DataFrame, months: Sequence[str] | None = None) -> None:
         """Forecast ``months`` (yyyy-MM), or all in ``bars``, and replace only those batches."""
-        bars = usable_bars(bars)
         if months is not None:
-            bars = bars.where(month_of("ts").isin(list(months)))
-        series = price_series(bars).withColumn("month", F.trunc(day_of("ts"), "month"))
+            bars = bars.where(in_months("ts", months))
+        series = price_series(usable_bars(bars)).withColumn("month", F.trunc(day_of("ts"), "month"))
         forecasts = walk_forward(series, self.windows, keys=["symbol", "month"])
+        batches = forecasts.withColumn("bar_month", month_of("month"))
         with self.store.change("months") as tables:
-            tables.replace(
-                "forecasts", forecasts.withColumn("bar_month", month_of("month")), months or ()
-            )
+            tables.replace("forecasts", batches, months or ())
 
     def months(self) -> list[str]:
         """The months that have a batch, in order."""

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tickframe.forecasting.two_lag import Estimator, walk_forward
 from tickframe.forecasting.windows import Seed, Windows
-from tickframe.functions.clock import month_of
+from tickframe.functions.clock import in_months
 from tickframe.jobs.preparation import tag_daily_files, universe_minute_bars
 from tickframe.jobs.screening import good_lines
 from tickframe.operators.series import price_series
@@ -49,7 +49,7 @@ def walk_forward_forecast(
         read_minute_bars(spark, input_root, on_error="keep"), output_root, strict
     ) as bars:
         if months is not None:
-            bars = bars.where(month_of("trade_date").isin(list(months)))
+            bars = bars.where(in_months("trade_date", months))
         if symbols is not None:
             bars = select_symbols(bars, symbols)
         series, windows = checkpoint(price_series(bars)), Windows(size, slide, max_windows)
@@ -93,7 +93,7 @@ def raw_files_to_forecast(
     }
     output = input_root
     for stage, run in stages.items():
-        output = _run_once(spark, f"{work_root}/{stage}", partial(run, output))
+        output = _run_once(spark, filesystem.below(work_root, stage), partial(run, output))
         if stage == stop_after:
             break
     return output

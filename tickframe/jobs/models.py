@@ -8,8 +8,8 @@ from tickframe.forecasting.pooled import PooledTask
 from tickframe.forecasting.selection import backtest_candidates, choose_models
 from tickframe.forecasting.two_lag import Estimator, fit_correction, fit_frames
 from tickframe.forecasting.windows import Windows, window_frames
-from tickframe.functions.clock import day_of
 from tickframe.jobs.screening import write_report
+from tickframe.operators.series import latest_day
 from tickframe.runtime import checkpoint
 from tickframe.sources.filesystem import require_absent
 from tickframe.sources.writers import write_table
@@ -44,10 +44,10 @@ def train_and_test(task: PooledTask, rows: DataFrame, output_root: str) -> DataF
     """
     spark, model_path = rows.sparkSession, f"{output_root}/model.json"
     require_absent(spark, output_root)
-    latest_day = F.lit(rows.agg(day_of("max(ts)")).first()[0])
+    is_held_out = F.col("ts") >= F.lit(latest_day(rows))
     examples = checkpoint(task.examples(rows))
-    task.fit(examples.where(day_of("ts") < latest_day)).save(spark, model_path)
+    task.fit(examples.where(~is_held_out)).save(spark, model_path)
     model = LinearModel.load(spark, model_path)
-    predictions = task.predict(examples.where(day_of("ts") == latest_day), model)
+    predictions = task.predict(examples.where(is_held_out), model)
     write_report(task.score(predictions, model), output_root, "scores")
     return predictions

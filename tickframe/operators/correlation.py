@@ -13,11 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import whole_div
 from tickframe.operators.components import connected_components
+from tickframe.operators.ordering import top_per_key
 from tickframe.operators.returns import MINUTES_PER_DAY, minute_returns
 from tickframe.runtime import checkpoint
 
@@ -159,13 +160,9 @@ def closest_peers(
         return pd.DataFrame(peers).dropna()
 
     schema = "symbol string, peer string, n_minutes bigint, correlation double, score double"
-    closest_first = Window.partitionBy("symbol").orderBy(F.desc("score"), "peer")
-    return (
-        _summarise_tiles(series, min_minutes, tile_symbols, best_in_tile, schema)
-        .withColumn("rank_no", F.row_number().over(closest_first))
-        .where(F.col("rank_no") <= count)
-        .select("symbol", "rank_no", "peer", "n_minutes", "correlation")
-    )
+    contenders = _summarise_tiles(series, min_minutes, tile_symbols, best_in_tile, schema)
+    ranked = top_per_key(contenders, ["symbol"], [F.desc("score"), "peer"], count)
+    return ranked.select("symbol", "rank_no", "peer", "n_minutes", "correlation")
 
 
 def _least_reachable_column(linked: np.ndarray) -> np.ndarray:

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.functions.columns import whole_div
+from tickframe.runtime import shuffle_width
 from tickframe.sources.layouts import parse_trade_lines
+from tickframe.sources.readers import LINE_ORDER
+
+_RECORDS_TOGETHER = 1000
 
 
 def ungroup_records(dump: DataFrame) -> DataFrame:
@@ -14,8 +19,14 @@ def ungroup_records(dump: DataFrame) -> DataFrame:
 
 
 def parse_records(dump: DataFrame) -> DataFrame:
-    """Decode every record as a trade dated by its folder. The line's key becomes ``company``."""
-    records = ungroup_records(dump).select(
+    """Decode every record as a trade dated by its folder. The line's key becomes ``company``.
+
+    The busiest company's records may all be on one line, so they are spread over tasks first.
+    """
+    spread = ungroup_records(dump).repartition(
+        shuffle_width(dump), *LINE_ORDER, whole_div("item_no", _RECORDS_TOGETHER)
+    )
+    records = spread.select(
         "file_path",
         "source_path",
         F.col("symbol").alias("company"),

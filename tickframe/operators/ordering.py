@@ -1,4 +1,4 @@
-"""Numbering and running totals over groups of any size.
+"""Ranking, numbering and running totals over groups of any size.
 
 A window function sorts each group in one task. These operators instead cut the order into
 *chunks*, work on the chunks side by side, and pass only one total per chunk along.
@@ -7,12 +7,23 @@ A window function sorts each group in one task. These operators instead cut the
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.runtime import checkpoint
 
 
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first ``count`` rows of each key, numbered from 1 in ``rank_no``.
+
+    For counts up to 1000, Spark ranks within every task first and shuffles only the contenders.
+    """
+    rank_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank_no", rank_no).where(f"rank_no <= {count}")
+
+
 def sorted_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort ``rows`` into evenly filled partitions; add their ``chunk`` and each row's ``place``.
 

@@ -9,10 +9,11 @@ before the shuffle and merged afterwards, however large the group is.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import named
+from tickframe.operators.ordering import top_per_key
 
 # Also the largest rank limit that Spark, by default, applies ahead of the shuffle.
 MEMORY = 1000
@@ -26,10 +27,8 @@ def summarise(
     The summary, ``recent``, holds structs of the ``order`` columns, latest first. The value to be
     averaged must be one of these columns.
     """
-    latest_first = Window.partitionBy(*keys).orderBy(*[F.desc(column) for column in order])
     recent = (
-        rows.withColumn("age", F.row_number().over(latest_first))
-        .where(F.col("age") <= MEMORY)
+        top_per_key(rows, keys, [F.desc(column) for column in order], MEMORY)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order)), asc=False).alias("recent"))
     )

@@ -7,6 +7,7 @@ that overlap their neighbours, and everything that looks along a series works on
 
 import math
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.clock import day_of
 from tickframe.functions.fragments import items_between
 from tickframe.operators.bars import latest_per_key
+from tickframe.operators.ordering import top_per_key
 from tickframe.runtime import shuffle_width
 
 SERIES_KEY = ("symbol",)
@@ -27,6 +29,11 @@ def price_series(bars: DataFrame) -> DataFrame:
     return latest_per_key(bars).select("symbol", "ts", "price")
 
 
+def latest_day(rows: DataFrame) -> date | None:
+    """The day of the latest ``ts``, if there is a row."""
+    return rows.agg(day_of("max(ts)")).first()[0]
+
+
 def memory_length(decay: float) -> int:
     """The steps after which a recursion that keeps ``decay`` of its state has forgotten its start.
 
@@ -112,11 +119,9 @@ def segment_rows(packed: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFra
     )
 
 
-def index_series(
-    series: DataFrame, keys: Sequence[str] = SERIES_KEY, starts: DataFrame | None = None
-) -> DataFrame:
+def index_series(series: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Give every bar its position ``idx``."""
-    rows = segment_rows(segments(series, keys=keys, starts=starts), keys)
+    rows = segment_rows(segments(series, keys=keys), keys)
     return rows.select(*keys, "idx", "ts", "price")
 
 
@@ -152,15 +157,10 @@ def slice_series(indexed: DataFrame, start: int, stop: int | None = None) -> Dat
 
 
 def last_bars(series: DataFrame, length: int) -> DataFrame:
-    """One row per symbol with its last ``length`` ``bars``, as structs in order, and ``last_ts``.
-
-    Spark applies the rank limit in every task before the shuffle, for lengths up to 1000.
-    """
-    latest_first = Window.partitionBy("symbol").orderBy(F.desc("ts"))
+    """Per symbol, its last ``length`` ``bars`` as ordered structs, and its ``last_ts``."""
     bars = F.sort_array(F.collect_list(F.struct("ts", "price")))
     return (
-        series.withColumn("age", F.row_number().over(latest_first))
-        .where(F.col("age") <= length)
+        top_per_key(series, SERIES_KEY, [F.desc("ts")], length)
         .groupBy("symbol")
         .agg(bars.alias("bars"), F.max("ts").alias("last_ts"))
     )

@@ -3,10 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import day_of, month_of, period_number
+from tickframe.operators.ordering import top_per_key
 
 # A quantile's rank is off by about 1 / QUANTILE_ACCURACY of the rows at most.
 QUANTILE_ACCURACY = 2000
@@ -31,10 +32,11 @@ def trade_size_quantiles(trades: DataFrame, percents: Sequence[int] = (50, 90, 9
 
 def daily_second_sketches(trades: DataFrame) -> DataFrame:
     """Per symbol and day, the number of trades and a sketch of the seconds that have one."""
-    return trades.groupBy("symbol", day_of("ts").alias("trade_date")).agg(
+    days = trades.groupBy("symbol", day_of("ts").alias("trade_date")).agg(
         F.count("*").alias("n_trades"),
         F.hll_sketch_agg(period_number("ts"), SKETCH_BITS).alias("seconds"),
-    ).withColumn("trade_month", month_of("trade_date"))
+    )
+    return days.withColumn("trade_month", month_of("trade_date"))
 
 
 def monthly_active_seconds(sketches: DataFrame) -> DataFrame:
@@ -60,10 +62,8 @@ def frequent_prices(trades: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     levels = trades.groupBy("symbol", "price").agg(F.count("*").alias("est_trades"))
     totals = levels.groupBy("symbol").agg(F.sum("est_trades").alias("n_trades"))
-    busiest_first = Window.partitionBy("symbol").orderBy(F.desc("est_trades"), "price")
     return (
-        levels.withColumn("rank_no", F.row_number().over(busiest_first))
-        .where(F.col("rank_no") <= math.ceil(1 / min_share))
+        top_per_key(levels, ["symbol"], [F.desc("est_trades"), "price"], math.ceil(1 / min_share))
         .join(totals, "symbol")
         .where(F.col("est_trades") / F.col("n_trades") >= min_share)
         .select("symbol", "price", "n_trades", "est_trades")

@@ -15,7 +15,7 @@ from tickframe.functions.clock import (
     period_start,
 )
 from tickframe.functions.columns import named
-from tickframe.functions.fragments import items_between
+from tickframe.functions.fragments import evaluated_once, items_between
 from tickframe.operators.bars import TRADE_ORDER, activity, vwap
 from tickframe.operators.ordering import number_rows
 
@@ -66,6 +66,7 @@ def price_spikes(trades: DataFrame, lookback: int = 21, tolerance: float = 0.03)
     numbered = number_rows(trades.select(*columns).distinct(), columns, "row_no")
     length = 16 * lookback
     stretches = f"sequence(row_no div {length}, (row_no + {lookback}) div {length})"
+    ordered = F.sort_array(F.collect_list(F.struct(*TRADE_ORDER)))
     earlier = items_between("prices", f"pos - {lookback}", "pos")
 
     def is_far_from(level: str) -> str:
@@ -75,13 +76,12 @@ def price_spikes(trades: DataFrame, lookback: int = 21, tolerance: float = 0.03)
     return (
         numbered.selectExpr("*", f"explode({stretches}) AS stretch")
         .groupBy("stretch", "symbol", day_of("ts"))
-        .agg(F.sort_array(F.collect_list(F.struct(*TRADE_ORDER))).alias("trades"))
-        .withColumn("prices", F.col("trades.price"))
+        .agg(ordered.alias("trades"), ordered["price"].alias("prices"))
         .selectExpr("symbol", "prices", "posexplode_outer(trades) AS (pos, trade)")
         .where(f"pos >= {lookback}")
         .selectExpr("symbol", "trade.*", f"{earlier} AS earlier")
         .where(f"{is_far_from('array_min(earlier)')} OR {is_far_from('array_max(earlier)')}")
-        .selectExpr(*columns, f"sort_array(earlier)[{lookback // 2}] AS median_price")
+        .selectExpr(*columns, evaluated_once(median_price=f"sort_array(earlier)[{lookback // 2}]"))
         .where(is_far_from("median_price"))
         .selectExpr("*", "price / median_price - 1 AS deviation")
     )

@@ -3,10 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import day_of, month_of
+from tickframe.operators.ordering import top_per_key
 
 
 def clean_symbols(symbols: DataFrame) -> DataFrame:
@@ -72,10 +73,7 @@ def most_traded_per_month(trades: DataFrame, size: int = 50) -> DataFrame:
         .groupBy(F.trunc("day", "month").alias("month"), "symbol")
         .agg(F.sum("turnover").alias("turnover"), F.count("*").alias("n_days"))
     )
-    by_turnover = Window.partitionBy("month").orderBy(F.desc("turnover"), "symbol")
-    leaders = monthly.withColumn("rank_no", F.row_number().over(by_turnover)).where(
-        F.col("rank_no") <= size
-    )
+    leaders = top_per_key(monthly, ["month"], [F.desc("turnover"), "symbol"], size)
     market = monthly.groupBy(F.col("month").alias("market_month")).agg(
         F.sum("turnover").alias("market_turnover")
     )

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tickframe.forecasting import evaluation
 from tickframe.forecasting.two_lag import fit_frames, forecast_ahead, residual_rows, walk_forward
 from tickframe.forecasting.windows import describe_windows, window_frames
-from tickframe.functions.clock import day_of
 from tickframe.jobs.forecast_stores import GrowingForecasts, MonthlyForecasts
 from tickframe.jobs.models import store_window_models
 from tickframe.operators.bars import minute_close
 from tickframe.operators.market_index import index_as_series, index_per_second
+from tickframe.operators.series import latest_day
 from tickframe.plans.inputs import bars_in, new_output, series_in, ticks_in, trades_in
+from tickframe.sources.tables import Tables
 
 _FORECAST = ("idx", "window_id", "ts", "actual", "forecast")
 
@@ -55,7 +56,8 @@ def next_bars_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_forecast_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each month on its own, redo the latest, and combine the batches in one table."""
-    bars, table = bars_in(spark, data_dir), MonthlyForecasts(spark, new_output(spark))
+    bars = Tables(spark, data_dir).bar_history()
+    table = MonthlyForecasts(spark, new_output(spark))
     table.run(bars)
     table.run(bars, table.months()[-1:])
     return table.result()
@@ -63,8 +65,9 @@ def monthly_forecast_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extend_stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the forecasts of all days but the latest, then extend them, twice, by that day."""
-    bars, table = bars_in(spark, data_dir), GrowingForecasts(spark, new_output(spark))
-    is_latest = day_of("ts") == F.lit(bars.agg(day_of("max(ts)")).first()[0])
+    bars = Tables(spark, data_dir).bar_history()
+    is_latest = F.col("ts") >= F.lit(latest_day(bars_in(spark, data_dir)))
+    table = GrowingForecasts(spark, new_output(spark))
     table.extend(bars.where(~is_latest), run_no=1)
     table.extend(bars.where(is_latest), run_no=2)
     table.extend(bars.where(is_latest), run_no=2)

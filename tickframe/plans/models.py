@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.forecasting import pooled
 from tickframe.forecasting.analogues import nearest_blocks
-from tickframe.forecasting.arma import fit_arma, walk_forward_arma
+from tickframe.forecasting.arma import fit_arma
 from tickframe.forecasting.garch import fit_garch
+from tickframe.forecasting.rolling_arma import walk_forward_arma
 from tickframe.forecasting.selection import apply_models
 from tickframe.jobs.models import store_best_models, train_and_test
 from tickframe.operators.clustering import activity_profiles, cluster_profiles

@@ -4,6 +4,9 @@ Each reader takes a ``root`` folder and scans everything below it, or only the f
 in ``paths``, in a single Spark scan. Large files are read in splits. ``on_error`` decides what
 becomes of a malformed line: ``fail`` stops the job, ``drop`` leaves the line out, and ``keep``
 returns it with its ``reason`` and ``line_text``, so that it can be set aside.
+
+A file too large for one writer may be a folder of numbered pieces, as in ``20240102.trd/piece~0``.
+All readers treat the pieces as that one file.
 """
 
 import re
@@ -20,6 +23,7 @@ from tickframe.sources import filesystem, layouts
 OnError = Literal["fail", "drop", "keep"]
 Paths = Sequence[str] | None
 
+PIECE = "piece~"
 LINE_ORDER = ("file_path", "chunk", "place")
 
 
@@ -31,7 +35,15 @@ def _path_below(spark: SparkSession, root: str) -> Column:
     """The scanned file's path below ``root``, with a leading slash."""
     encoded = F.replace("_metadata.file_path", F.lit(filesystem.uri_of(spark, root).rstrip("/")))
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_path")
+    path = F.when(encoded.contains("%"), decoded).otherwise(encoded)
+    return F.substring_index(path, f"/{PIECE}", 1).alias("file_path")
+
+
+def _split_number() -> Column:
+    """A number that rises with a split's piece, and with its offset in that piece."""
+    name = "_metadata.file_name"
+    piece = f"IF(startswith({name}, '{PIECE}'), bigint(substr({name}, {len(PIECE) + 1})), 0)"
+    return F.expr(f"shiftleft({piece}, 44) + _metadata.file_block_start")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -50,16 +62,14 @@ def read_lines(
 ) -> DataFrame:
     """One row per line, with ``file_path`` and ``line_text``.
 
-    ``with_order`` adds ``chunk``, the offset of the split that holds the line, and ``place``,
+    ``with_order`` adds ``chunk``, which stands for the split that holds the line, and ``place``,
     which counts up by one within a split. Together they order the lines of a file.
     """
-    if paths is None:
-        text = spark.read.text(_literal_path(root), recursiveFileLookup=True)
-    else:
-        text = spark.read.text([_literal_path(filesystem.below(root, path)) for path in paths])
+    roots = [root] if paths is None else [filesystem.below(root, path) for path in paths]
+    text = spark.read.text([_literal_path(path) for path in roots], recursiveFileLookup=True)
     columns = [_path_below(spark, root), F.col("value").alias("line_text")]
     if with_order:
-        columns.append(F.col("_metadata.file_block_start").alias("chunk"))
+        columns.append(_split_number().alias("chunk"))
         columns.append(F.monotonically_increasing_id().alias("place"))
     return text.select(*columns)
 
@@ -125,9 +135,14 @@ def read_enriched_bars(
 def read_grouped_dump(
     spark: SparkSession, root: str, paths: Paths = None, on_error: OnError = "fail"
 ) -> DataFrame:
-    """Folders of ``(symbol,Wrapper(record, record, ...))``, with the order of their lines."""
-    lines = read_lines(spark, root, paths, with_order=True)
-    return _apply_policy(layouts.parse_dump_lines(lines), on_error)
+    """Folders of ``(symbol,Wrapper(record, record, ...))``, with the order of their lines.
+
+    Each of ``paths`` is one dump. A folder inside it is another dump, and is left out.
+    """
+    parsed = layouts.parse_dump_lines(read_lines(spark, root, paths, with_order=True))
+    if paths is not None:
+        parsed = parsed.where(F.col("source_path").isin(list(paths)))
+    return _apply_policy(parsed, on_error)
 
 
 def read_index_ticks(

@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import schemas
-from tickframe.runtime import scratch_folder, shuffle_width
+from tickframe.runtime import scratch_folder
 from tickframe.sources import filesystem
+from tickframe.sources.readers import PIECE
+from tickframe.sources.writers import in_order
+
+# Archives with more lines than this are restored by several tasks.
+LINES_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -68,21 +73,24 @@ def unpack_files(spark: SparkSession, **contents: DataFrame) -> str:
     """Restore archived text as real files in a new scratch folder, and return that folder.
 
     Archived lines become a tree of files in ``<folder>/<name>``; a one-column list becomes the
-    file ``<folder>/<name>``. Executors write all files in one job.
+    file ``<folder>/<name>``. Tasks get equal shares of the lines, however those are spread over
+    the files; a file that several tasks share becomes a folder of pieces.
     """
     staging, root = f"{scratch_folder(spark)}/parts", scratch_folder(spark)
     lines = reduce(DataFrame.unionByName, (_lines_under(*item) for item in contents.items()))
     (
-        lines.repartition(shuffle_width(lines), "file_path")
-        .sortWithinPartitions("file_path", "line_id")
+        in_order(lines, "file_path", "line_id", min_rows=LINES_PER_TASK)
         .drop("line_id")
         .write.option("maxRecordsPerFile", 0)
         .partitionBy("file_path")
         .text(staging)
     )
     for file_path, folder in filesystem.partition_folders(spark, staging).items():
-        (part,) = filesystem.child_names(spark, f"{staging}/{folder}")
-        filesystem.move(spark, f"{staging}/{folder}/{part}", filesystem.below(root, file_path))
+        parts = filesystem.child_names(spark, f"{staging}/{folder}")
+        target = filesystem.below(root, file_path)
+        for number, part in enumerate(parts):
+            piece = f"{target}/{PIECE}{number}" if len(parts) > 1 else target
+            filesystem.move(spark, f"{staging}/{folder}/{part}", piece)
     for name, content in contents.items():
         if _is_archive(content):
             filesystem.make_folder(spark, f"{root}/{name}")

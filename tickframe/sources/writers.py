@@ -16,6 +16,9 @@ Format = Literal["parquet", "text"]
 # Bars merge all market segments; their lines carry the name of the main one.
 BAR_SERIES = "EQ"
 
+# Opening many folders is slow in few tasks, but tasks smaller than this only shred the files.
+MIN_ROWS_PER_TASK = 4000
+
 
 def _text(value: Column | str, missing: str = "") -> Column:
     column = F.col(value) if isinstance(value, str) else value
@@ -39,9 +42,10 @@ def balanced(rows: DataFrame, *folders: str) -> DataFrame:
     return rows.hint("rebalance", *folders)
 
 
-def _in_order(rows: DataFrame, *order: str) -> DataFrame:
+def in_order(rows: DataFrame, *order: str, min_rows: int = MIN_ROWS_PER_TASK) -> DataFrame:
     """Sort ``rows`` so that a folder's files follow each other, and a large one gets many tasks."""
-    return rows.repartitionByRange(shuffle_width(rows), *order).sortWithinPartitions(*order)
+    tasks = min(shuffle_width(rows), rows.count() // min_rows + 1)
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
 
 def _with_company(rows: DataFrame) -> DataFrame:
@@ -105,7 +109,7 @@ def write_enriched_bars(bars: DataFrame, path: str, fmt: Format = "parquet") ->
 def write_by_company(records: DataFrame, path: str, fmt: Format = "parquet") -> None:
     """Write unpacked records in their order, a folder per source and company, in one pass."""
     folders, order = ["source_path", "symbol"], [*LINE_ORDER, "item_no"]
-    _save(_in_order(records, *folders, *order).drop(*order), path, folders, fmt, F.col("record"))
+    _save(in_order(records, *folders, *order).drop(*order), path, folders, fmt, F.col("record"))
 
 
 def write_forecasts(forecasts: DataFrame, path: str, fmt: Format = "parquet") -> None:
@@ -117,9 +121,9 @@ def write_forecasts(forecasts: DataFrame, path: str, fmt: Format = "parquet") ->
     values = ("idx", "actual", "forecast", "adjusted", "implied_error")
     line = F.format_string("(%s,(%s,(%s,%s,%s)))", *[_text(name, "null") for name in values])
     rows, folder = (forecasts, "symbol") if fmt == "text" else (_with_company(forecasts), "company")
-    # Sorting samples its input first; the cache spares fitting every window twice.
+    # Sorting counts and samples its input first; the cache spares fitting every window again.
     with cached(rows):
-        _save(_in_order(rows, folder, "idx"), path, [folder], fmt, line)
+        _save(in_order(rows, folder, "idx"), path, [folder], fmt, line)
 
 
 def write_company_trades(trades: DataFrame, path: str) -> DataFrame:

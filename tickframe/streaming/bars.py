@@ -10,7 +10,6 @@ from tickframe.operators.bars import BAR_COLUMNS, finish_minute_bars, second_bar
 from tickframe.operators.cleaning import usable_ticks, usable_trades
 from tickframe.operators.market_index import finish_index_levels, tick_summaries
 from tickframe.operators.universe import restrict_to_universe
-from tickframe.runtime import cached
 from tickframe.sources.store import Snapshot, Table
 from tickframe.streaming.base import StoredStream
 
@@ -60,20 +59,18 @@ class EnrichedBarStream(StoredStream):
 
     def apply(self, batch: DataFrame, tables: Snapshot) -> None:
         is_trade = F.isnotnull("trade_id")
-        with cached(batch):
-            days = tables.partitions_in("bars", batch)
-            seconds = tables.read("levels", days).drop("trade_date")
-            seconds = seconds.unionByName(tick_summaries(batch.where(~is_trade)))
-            merged = seconds.groupBy("ts").agg(pairwise.merge_recent().alias("recent"))
-            tables.replace("levels", merged.withColumn("trade_date", day_of("ts")))
-
-            # A stored bar combines with further trades just as one large trade would.
-            stored = tables.read("bars", days).select(*BAR_COLUMNS)
-            bars = second_bars(stored.unionByName(batch.where(is_trade).select(*BAR_COLUMNS)))
-            levels = finish_index_levels(tables.read("levels", days))
-            tables.replace(
-                "bars", bars.join(levels, "ts", "left").withColumn("trade_date", day_of("ts"))
-            )
+        days = tables.partitions_in("bars", batch)
+
+        seconds = tables.read("levels", days).drop("trade_date")
+        seconds = seconds.unionByName(tick_summaries(batch.where(~is_trade)))
+        merged = seconds.groupBy("ts").agg(pairwise.merge_recent().alias("recent"))
+        tables.replace("levels", merged.withColumn("trade_date", day_of("ts")))
+
+        # A stored bar combines with further trades just as one large trade would.
+        stored = tables.read("bars", days).select(*BAR_COLUMNS)
+        bars = second_bars(stored.unionByName(batch.where(is_trade).select(*BAR_COLUMNS)))
+        enriched = bars.join(finish_index_levels(tables.read("levels", days)), "ts", "left")
+        tables.replace("bars", enriched.withColumn("trade_date", day_of("ts")))
 
     def result(self) -> DataFrame:
         matched = self.store.read("bars").where(F.isnotnull("index_value"))

@@ -47,9 +47,7 @@ class ForecastStream(StoredStream):
         """The days from each symbol's first touched one on, and those it needs for context."""
         touched = batch.groupBy("symbol").agg(F.min("trade_date").alias("first_touched"))
         of_symbol = Window.partitionBy("symbol")
-        untouched = F.when(
-            F.col("trade_date") < F.col("first_touched"), F.col("n_bars")
-        ).otherwise(0)
+        untouched = F.expr("IF(trade_date < first_touched, n_bars, 0)")
         positions = {
             "stop_idx": F.sum("n_bars").over(of_symbol.orderBy("trade_date")),
             "needed_idx": F.sum(untouched).over(of_symbol) - self.windows.context,
@@ -69,10 +67,8 @@ class ForecastStream(StoredStream):
         redo = checkpoint(self._days_to_redo(tables.read("days"), batch))
         bars = tables.read("bars", tables.partitions_in("bars", redo))
         starts = redo.groupBy("symbol").agg(F.min("day_idx").alias("start_idx"))
-        forecasts = walk_forward(
-            bars.join(redo, _SYMBOL_DAY, "left_semi"), self.windows, starts=starts
-        )
-        forecasts = forecasts.select(
+        series = bars.join(redo, _SYMBOL_DAY, "left_semi")
+        forecasts = walk_forward(series, self.windows, starts=starts).select(
             "symbol", "idx", "ts", "actual", "forecast", day_of("ts").alias("trade_date")
         )
         # Bars are never withdrawn, so whatever had a forecast gets a new one under the same key.

@@ -13,6 +13,9 @@ from tickframe.streaming.base import StoredStream, stream_table
 
 BATCHES = 3
 
+# Small enough that every batch has files for many tasks to read.
+_ROWS_PER_FILE = 250_000
+
 
 class Feed(NamedTuple):
     """A ``stream`` that watches ``inbox``, and folders of files waiting to be delivered to it."""
@@ -34,7 +37,7 @@ def table_feed(rows: DataFrame, arrival: Column, batches: int = BATCHES) -> Feed
     spark = rows.sparkSession
     waiting, inbox = f"{scratch_folder(spark)}/waiting", scratch_folder(spark)
     numbered = rows.withColumn("batch", batch_number(rows, arrival, batches))
-    numbered.write.partitionBy("batch").parquet(waiting)
+    numbered.write.option("maxRecordsPerFile", _ROWS_PER_FILE).partitionBy("batch").parquet(waiting)
     folders = [f"{waiting}/batch={number}" for number in range(batches)]
     return Feed(stream_table(spark, inbox, rows.schema), inbox, folders)
 

@@ -130,7 +130,8 @@ class SlidingVwapStream(StoredStream):
     """Publish each symbol's volume-weighted price over five minutes, every minute.
 
     Trades that arrive over ten minutes late go to the Parquet table ``<root>/late`` instead. With
-    lateness bounded, the sums live in Spark's state store and a watermark retires them.
+    lateness bounded, the sums live in Spark's state store and a watermark retires them. That
+    relies on the feed delivering trades in order of ``received_at``.
     """
 
     window_minutes = 5
@@ -149,6 +150,7 @@ class SlidingVwapStream(StoredStream):
 
     def prepare(self, trades: DataFrame) -> DataFrame:
         minute = period_number("ts", MINUTE)
+        windows = F.sequence(minute - (self.window_minutes - 1), minute)
         # The watermark follows the window's start, but never past the time of arrival: otherwise
         # one trade stamped in the future would make Spark drop every trade that follows it.
         due_no = F.least("window_no", "arrival_no")
@@ -156,9 +158,7 @@ class SlidingVwapStream(StoredStream):
             usable_trades(trades)
             .where(~self._is_too_late())
             .withColumn("arrival_no", period_number("received_at", MINUTE))
-            .withColumn(
-                "window_no", F.explode(F.sequence(minute - (self.window_minutes - 1), minute))
-            )
+            .withColumn("window_no", F.explode(windows))
             .withColumns({"due_no": due_no, "due": F.timestamp_seconds(due_no * MINUTE)})
             .withWatermark("due", f"{self.window_minutes + self.patience_minutes + 1} minutes")
             .groupBy("symbol", "window_no", "due_no", "due")
