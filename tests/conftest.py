@@ -8,8 +8,6 @@ from pyspark.sql import SparkSession
 from tests.awkward_tables import write_awkward_tables
 from tickframe.session import build_session
 
-pytest.register_assert_rewrite("tests.comparison")
-
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:

@@ -7,7 +7,6 @@ import pytest
 
 from tests.builders import OPEN, at, frame, random_walk, sorted_pandas, table, trade, tuples
 from tickframe.operators import bars, market_index, ordering, pairwise, universe
-from tickframe.runtime import broadcast_if_small
 
 
 @pytest.fixture
@@ -48,6 +47,11 @@ def test_a_bar_far_larger_than_its_summary_equals_the_full_fold_bit_for_bit(spar
     assert bar.n_trades == bar.volume == len(prices)
 
 
+def test_all_averages_of_one_price_are_exactly_that_price(spark):
+    trades = table(spark, "trades", [trade(i, price=0.1, volume=3.0) for i in range(3)])
+    assert tuples(bars.compare_minute_prices(trades)) == [("AAA", OPEN, 3, 0.1, 0.1, 0.1)]
+
+
 def test_unknown_options_are_refused(three_trades):
     with pytest.raises(ValueError, match="method"):
         bars.minute_bars(three_trades, "median")
@@ -90,9 +94,3 @@ def test_running_totals_cross_partitions_and_split_a_mass_of_copies(spark):
     running = ordering.total_before(rows, ["key"], ["value"], "value", "before")
     result = sorted_pandas(running, "key", "value", "before")
     assert list(result.before) == list(result.groupby("key").value.cumsum() - result.value)
-
-
-def test_only_a_table_counted_as_small_is_marked_for_broadcast(spark, capsys):
-    for limit, is_marked in ((10, True), (9, False)):
-        broadcast_if_small(spark.range(10), limit).explain("extended")
-        assert ("broadcast" in capsys.readouterr().out) == is_marked

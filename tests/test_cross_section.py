@@ -7,17 +7,20 @@ import pytest
 
 from tests.awkward_tables import write_tables
 from tests.builders import (
+    at,
     bar_rows,
     frame,
     from_returns,
     random_walk,
     series_of,
     sorted_pandas,
+    table,
+    trade,
     tuples,
 )
 from tests.comparison import assert_same_rows, run_sql
 from tickframe.forecasting.analogues import nearest_blocks
-from tickframe.operators.clustering import SLOTS, cluster_profiles
+from tickframe.operators.clustering import SLOTS, activity_profiles, cluster_profiles
 from tickframe.operators.components import connected_components
 from tickframe.operators.correlation import closest_peers, linked_groups
 from tickframe.operators.factors import principal_factors
@@ -110,6 +113,13 @@ def test_a_market_without_variance_has_no_variance_share(spark):
     assert tuples(principal_factors(series)) == [(1, "FLAT", None, 1.0)]
 
 
+def test_profiles_count_only_the_sessions_trades(spark):
+    seconds = [-0.5, 0, 1499.5, 1500, 22_499.5, 22_500]
+    rows = [trade(1, at(seconds=second)) for second in seconds] + [trade(1, symbol="QUIET")]
+    profiles = activity_profiles(table(spark, "trades", rows), min_trades=4)
+    assert tuples(profiles) == [("AAA", 4, [0.5, 0.25, *[0.0] * 12, 0.25])]
+
+
 def cluster(spark, points, **options):
     names = [f"S{i:04d}" for i in range(len(points))]
     profiles = frame(spark, symbol=names, n_trades=[100] * len(points), profile=points.tolist())

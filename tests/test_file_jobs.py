@@ -2,14 +2,16 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
-from tests.builders import files_in, lines_in, random_walk, tuples, write_lines
+from tests.builders import files_in, frame, lines_in, random_walk, tuples, write_lines
 from tests.comparison import assert_same_rows, run_sql
-from tickframe.jobs import auditing, forecasts, loading, preparation
+from tickframe.jobs import auditing, forecasts, loading, preparation, screening
 from tickframe.jobs.screening import MalformedLineError, read_report
 from tickframe.plans import files, files_sql
+from tickframe.sources import layouts, readers
 
 TRADES = (
     "8|AAA|EQ|09:15:00|100.0|10",
@@ -135,6 +137,33 @@ def test_loaded_trades_and_rejects_add_up(spark, delivery):
     ]
 
 
+def test_bar_conversion_fails_if_lines_go_missing(spark, tmp_path, monkeypatch):
+    write_lines(tmp_path / "bars/part-0", *["1|AAA|20240102||EQ|10:00|1|1"] * 2, "bad")
+    converted = loading.convert_bar_files(spark, f"{tmp_path}/bars", f"{tmp_path}/good")
+    assert tuples(converted, "n_lines") == [(2,)]
+    monkeypatch.setattr(screening, "malformed", lambda parsed: readers.malformed(parsed).limit(0))
+    with pytest.raises(RuntimeError, match="2 stored and 0 rejected lines, but 3 read"):
+        loading.convert_bar_files(spark, f"{tmp_path}/bars", f"{tmp_path}/lossy")
+
+
+def test_recovery_sets_bad_lines_and_bad_records_aside(spark, tmp_path, delivery):
+    write_lines(tmp_path / "dumps/20240102.trd/part-0", f"(AAA,List({TRADES[0]}, junk))", "(cut")
+    loading.recover_trades_from_dumps(spark, f"{tmp_path}/dumps", delivery.out)
+    assert tuples(spark.read.parquet(delivery.out), "trade_id") == [(8,)]
+    assert tuples(read_report(spark, delivery.out, "rejects"), "line_text") == [("(cut",)]
+    assert tuples(read_report(spark, delivery.out, "rejected_records"), "line_text") == [("junk",)]
+
+
+def test_the_quarantine_is_counted_per_file_and_reason(spark, delivery):
+    texts = [*TICKS, "", ""]
+    lines = frame(spark, line_id=range(len(texts)), file_path=["/a"] * len(texts), line_text=texts)
+    auditing.quarantine_lines({"ticks": (lines, layouts.INDEX_LAYOUT)}, delivery.out)
+    assert tuples(read_report(spark, delivery.out, "counts")) == [
+        ("ticks", "/a", "short", 2),
+        ("ticks", "/a", "value", 1),
+    ]
+
+
 def test_the_audit_gives_each_file_its_first_problem(spark, delivery):
     audit = auditing.audit_manifest(
         spark, delivery.manifest, delivery.raw, delivery.index, delivery.out
@@ -196,6 +225,17 @@ def test_a_broken_stage_is_redone_and_finished_ones_are_skipped(
     assert files_in(tmp_path / "out") == finished
 
 
+def test_a_load_that_breaks_after_writing_trades_leaves_no_rows(spark, delivery, monkeypatch):
+    table = loading.TradeLoad(spark, delivery.out)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(readers, "malformed", Mock(side_effect=OSError))
+        table.load(delivery.manifest, delivery.raw)
+    assert list(Path(delivery.out).glob("trades/*/trade_date=*"))
+    assert table.store.read("trades").count() == 0
+    table.load(delivery.manifest, delivery.raw, files_per_commit=1)
+    assert table.store.read("trades").count() == 8
+
+
 def test_a_resumed_load_takes_only_unfinished_files(spark, delivery):
     table = loading.TradeLoad(spark, delivery.out)
     assert table.load(delivery.manifest, delivery.raw, stop_after_files=1) == ["/Jan/20240102.trd"]

@@ -10,6 +10,7 @@ SINGLE_SCAN = [
     forecasts.causal_ols_forecast,
     forecasts.forecast_accuracy,
     forecasts.forecast_bands,
+    forecasts.index_forecast,
     forecasts.minute_close_forecast,
     forecasts.window_size_search,
     history.flat_price_runs,

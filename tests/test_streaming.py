@@ -5,14 +5,20 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import at, bar_rows, random_walk, series_of, table, trade, tuples
+from tests.builders import at, bar_rows, random_walk, series_of, table, trade, tuples, write_lines
 from tickframe import schemas
 from tickframe.forecasting.two_lag import walk_forward
 from tickframe.forecasting.windows import Windows
+from tickframe.sources.readers import stream_lines
 from tickframe.streaming.bars import EnrichedBarStream
 from tickframe.streaming.base import stream_table
 from tickframe.streaming.forecasts import ForecastStream
-from tickframe.streaming.trades import PriceBoardStream, SlidingVwapStream, TradingSpellStream
+from tickframe.streaming.trades import (
+    PriceBoardStream,
+    SlidingVwapStream,
+    TradeFileStream,
+    TradingSpellStream,
+)
 
 
 class Inbox:
@@ -75,6 +81,18 @@ def test_sliding_windows_survive_a_crash_set_late_trades_aside_and_retire_state(
     assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 5
 
 
+def test_arriving_files_add_to_their_day_and_bad_lines_are_set_aside(spark, tmp_path):
+    # The lines are made up; the last one is deliberately cut off.
+    lines, inbox = ("1|AAA|EQ|09:15:00|1|2", "2|AA"), tmp_path / "inbox"
+    job = TradeFileStream(spark, f"{tmp_path}/store")
+    for paths in (["Jan/20240102.trd"], ["Jan.late/20240102.trd", "notes.txt"]):
+        for path in paths:
+            write_lines(inbox / path, *lines)
+        job.run(stream_lines(spark, str(inbox)))
+    assert tuples(job.result(), "trade_date", "n_trades") == [(date(2024, 1, 2), 2)]
+    assert tuples(job.store.read("rejects"), "reason") == [("short",)] * 2 + [("undated",)] * 2
+
+
 def test_a_late_trade_unites_two_spells(spark, tmp_path, trades):
     job = TradingSpellStream(spark, f"{tmp_path}/store")
     job.run(trades.deliver(trade(1), trade(3, at(minutes=10))))

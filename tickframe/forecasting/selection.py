@@ -2,7 +2,7 @@
 
 All candidates are fitted on the earlier part of a series and back-tested, one step ahead, on the
 rest. A one-step error of the differenced series is also one of the log price, so every ``d`` is
-judged on the same scale. A single pass collects the cross products of both parts for each
+scored on the same scale. A single pass collects the cross products of both parts for each
 moving-average filter; fitting, back-testing and refitting then need only those sums.
 """
 

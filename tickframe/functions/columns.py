@@ -24,6 +24,13 @@ def log_return(price: str, previous: str) -> Column:
     return F.expr(f"ln(({price}) / ({previous}))")
 
 
+def mean_of(values: str, weights: str = "1") -> Column:
+    """Aggregate: a weighted mean that rounding cannot push outside the range of its values."""
+    mean = f"try_divide(sum({values} * {weights}), sum({weights}))"
+    bounded = f"least(greatest({mean}, min({values})), max({values}))"
+    return F.expr(f"IF({mean} IS NULL, NULL, {bounded})")
+
+
 def vector_sum(vectors: str, length: int) -> Column:
     """Aggregate: the element-wise sum of short arrays of one known length."""
     return F.expr(f"array({', '.join(f'sum({vectors}[{i}])' for i in range(length))})")

@@ -1,7 +1,5 @@
 """From text files to typed Parquet tables. Every input line ends up in a table or a report."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,13 +49,11 @@ def convert_bar_files(
     with good_lines(parsed, output_root, strict) as lines:
         bars = latest_per_key(lines, BAR_KEY, [*ID_ORDER, "volume"], n_lines=F.count("*"))
         table = write_table(bars.withColumn("bar_month", month_of("ts")), output_root, "bar_month")
-    balance = [
-        readers.read_lines(spark, input_root).select(F.lit(1)),
-        table.select(-F.col("n_lines")),
-        read_report(spark, output_root, "rejects").select(F.lit(-1)),
-    ]
-    if unaccounted := reduce(DataFrame.union, balance).groupBy().sum().first()[0]:
-        raise RuntimeError(f"{unaccounted} lines of {input_root} are not accounted for")
+    n_stored = table.agg(F.sum("n_lines")).first()[0] or 0
+    n_rejected = read_report(spark, output_root, "rejects").count()
+    n_input = readers.read_lines(spark, input_root).count()
+    if n_stored + n_rejected != n_input:
+        raise RuntimeError(f"{n_stored} stored and {n_rejected} rejected lines, but {n_input} read")
     return table
 
 

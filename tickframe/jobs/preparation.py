@@ -112,9 +112,8 @@ def split_by_company(
 ) -> None:
     """Unpack the listed grouped dumps into one folder of records per dump and listed company."""
     require_absent(spark, output_root)
-    with usable_entries(
-        checked_folders(spark, manifest, dump_root, marker), output_root
-    ) as folders:
+    entries = checked_folders(spark, manifest, dump_root, marker)
+    with usable_entries(entries, output_root) as folders:
         parsed = readers.read_grouped_dump(spark, dump_root, paths_of(folders), "keep")
         with good_lines(parsed, output_root, strict) as dump:
             listed = restrict_to_universe(dump, readers.read_symbols(spark, company_list))

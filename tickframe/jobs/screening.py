@@ -61,12 +61,16 @@ def checked_folders(spark: SparkSession, manifest: str, root: str, marker: str)
 def usable_entries(
     checked: DataFrame, output_root: str, report: str = "manifest"
 ) -> Iterator[DataFrame]:
-    """Give the block the entries that have no ``problem``, then report the others."""
-    with cached(checked):
-        yield checked.where(F.isnull("problem"))
-        write_report(checked.where(F.isnotnull("problem")), output_root, report)
+    """Give the block the entries that have no ``problem``, then report the others.
+
+    The check is collected, so that the files are looked for once. That is one row per listed file,
+    no more than the scan of those files holds.
+    """
+    entries = checked.sparkSession.createDataFrame(checked.toArrow())
+    yield entries.where(F.isnull("problem"))
+    write_report(entries.where(F.isnotnull("problem")), output_root, report)
 
 
 def paths_of(entries: DataFrame) -> list[str]:
     """The distinct paths to hand to a scan, which keeps one entry per file in memory anyway."""
-    return sorted(path for (path,) in entries.select("file_path").distinct().collect())
+    return sorted({path for (path,) in entries.select("file_path").collect()})

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import DAY, MINUTE, SECOND, day_of, floor_time
-from tickframe.functions.columns import named
+from tickframe.functions.columns import mean_of, named
 from tickframe.operators import pairwise
 from tickframe.operators.ordering import number_rows, total_before
 
@@ -33,7 +33,7 @@ def activity() -> dict[str, Column]:
 
 def vwap() -> Column:
     """Aggregate: the volume-weighted mean price."""
-    return F.try_divide(F.sum(F.col("price") * F.col("volume")), F.sum("volume"))
+    return mean_of("price", "volume")
 
 
 def _cut_to(trades: DataFrame, period: int) -> DataFrame:
@@ -104,7 +104,7 @@ def minute_bars(trades: DataFrame, method: Average = "pairwise") -> DataFrame:
     if method == "pairwise":
         bars = finish_minute_bars(minute_summaries(trades))
     elif method == "mean":
-        columns = {"trade_id": F.max("trade_id"), "price": F.avg("price"), **activity()}
+        columns = {"trade_id": F.max("trade_id"), "price": mean_of("price"), **activity()}
         bars = _cut_to(trades, MINUTE).groupBy(*BAR_KEY).agg(*named(columns))
     else:
         raise ValueError(f"method must be 'pairwise' or 'mean', not {method!r}")
@@ -113,7 +113,7 @@ def minute_bars(trades: DataFrame, method: Average = "pairwise") -> DataFrame:
 
 def compare_minute_prices(trades: DataFrame) -> DataFrame:
     """Each minute bar's pairwise, plain and volume-weighted average price, side by side."""
-    bars = finish_minute_bars(minute_summaries(trades, mean_price=F.avg("price"), vwap=vwap()))
+    bars = finish_minute_bars(minute_summaries(trades, mean_price=mean_of("price"), vwap=vwap()))
     return bars.select(
         "symbol", "ts", "n_trades", F.col("price").alias("pairwise_price"), "mean_price", "vwap"
     )

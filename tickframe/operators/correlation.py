@@ -64,6 +64,7 @@ def _return_matrices(days: pd.DataFrame, minutes: np.ndarray) -> tuple[np.ndarra
 
 
 def _multiply_shard(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
+    """The sums of the two tiles in ``key`` over one shard, as a single row."""
     sides = [days[days["tile"] == tile] for tile in key[:2]]
     if any(side.empty for side in sides):
         return pd.DataFrame()
@@ -75,6 +76,7 @@ def _multiply_shard(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
 
 
 def _add(first: _Sums, second: _Sums) -> _Sums:
+    """Add the sums of two shards, which need not have seen the same symbols."""
     left, right = np.union1d(first.left, second.left), np.union1d(first.right, second.right)
     matrices = np.zeros((6, len(left), len(right)))
     for part in (first, second):
@@ -91,10 +93,14 @@ def _pearson(matrices: np.ndarray, min_minutes: int) -> np.ndarray:
     return np.clip((n * xy - x * y) / scale, -1, 1)
 
 
+def _count_tiles(symbols: DataFrame, tile_symbols: int) -> int:
+    return max(1, math.ceil(symbols.count() / tile_symbols))
+
+
 def _summarise_tiles(
     series: DataFrame,
     min_minutes: int,
-    tile_symbols: int,
+    n_tiles: int,
     summarise: Callable[[_Tile], pd.DataFrame],
     schema: str,
 ) -> DataFrame:
@@ -115,7 +121,6 @@ def _summarise_tiles(
             yield summarise(_Tile(right, left, n_minutes.T, correlation.T))
         yield summarise(_Tile(left, right, n_minutes, correlation))
 
-    n_tiles = max(1, math.ceil(series.select("symbol").distinct().count() / tile_symbols))
     minute_in_shard = (F.col("minute") % (SHARD_DAYS * MINUTES_PER_DAY)).cast("short")
     points = F.collect_list(F.struct(minute_in_shard.alias("minute"), "log_return"))
     return (
@@ -160,7 +165,8 @@ def closest_peers(
         return pd.DataFrame(peers).dropna()
 
     schema = "symbol string, peer string, n_minutes bigint, correlation double, score double"
-    contenders = _summarise_tiles(series, min_minutes, tile_symbols, best_in_tile, schema)
+    n_tiles = _count_tiles(series.select("symbol").distinct(), tile_symbols)
+    contenders = _summarise_tiles(series, min_minutes, n_tiles, best_in_tile, schema)
     ranked = top_per_key(contenders, ["symbol"], [F.desc("score"), "peer"], count)
     return ranked.select("symbol", "rank_no", "peer", "n_minutes", "correlation")
 
@@ -203,14 +209,14 @@ def linked_groups(
         )
 
     schema = "symbol string, other string, n_links bigint"
-    edges = checkpoint(_summarise_tiles(series, min_minutes, tile_symbols, edges_in_tile, schema))
+    symbols = checkpoint(series.select("symbol").distinct())
+    n_tiles = _count_tiles(symbols, tile_symbols)
+    edges = checkpoint(_summarise_tiles(series, min_minutes, n_tiles, edges_in_tile, schema))
     labels = connected_components(edges.select("symbol", "other"))
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     links = edges.groupBy("symbol").agg(F.sum("n_links").alias("n_links"))
     return (
-        series.select("symbol")
-        .distinct()
-        .join(labels.join(sizes, "label").join(links, "symbol"), "symbol", "left")
+        symbols.join(labels.join(sizes, "label").join(links, "symbol"), "symbol", "left")
         .fillna({"group_size": 1, "n_links": 0})
         .select(
             "symbol", F.coalesce("label", "symbol").alias("group_symbol"), "group_size", "n_links"

@@ -12,7 +12,7 @@ from tickframe.functions.clock import (
     period_number,
     period_start,
 )
-from tickframe.functions.columns import log_return, named, whole_div
+from tickframe.functions.columns import log_return, mean_of, named, whole_div
 from tickframe.functions.fragments import evaluated_once
 from tickframe.operators import pairwise
 from tickframe.operators.bars import TRADE_ORDER, Average, activity, minute_close
@@ -33,7 +33,7 @@ def finish_index_levels(summaries: DataFrame) -> DataFrame:
 
 def compare_index_levels(ticks: DataFrame) -> DataFrame:
     """Per second: the number of ticks, their pairwise average in ``seq`` order and their mean."""
-    seconds = tick_summaries(ticks, n_ticks=F.count("*"), mean_value=F.avg("index_value"))
+    seconds = tick_summaries(ticks, n_ticks=F.count("*"), mean_value=mean_of("index_value"))
     return finish_index_levels(seconds).select(
         "ts", "n_ticks", F.col("index_value").alias("pairwise_value"), "mean_value"
     )
@@ -45,7 +45,7 @@ def index_per_second(ticks: DataFrame, method: Average = "pairwise") -> DataFram
         return finish_index_levels(tick_summaries(ticks))
     if method == "mean":
         seconds = ticks.groupBy(floor_time("ts", SECOND).alias("ts"))
-        return seconds.agg(F.avg("index_value").alias("index_value"))
+        return seconds.agg(mean_of("index_value").alias("index_value"))
     raise ValueError(f"method must be 'pairwise' or 'mean', not {method!r}")
 
 

@@ -62,7 +62,7 @@ def flat_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the autocorrelation of returns up to lag 10, to judge whether two lags are enough."""
+    """Measure the autocorrelation of returns up to lag 10, to see whether two lags are enough."""
     return diagnostics.autocorrelation(series_in(spark, data_dir))
 
 
