@@ -111,17 +111,15 @@ def test_either_the_trade_or_the_tick_may_come_first(spark, tmp_path, trades):
     assert tuples(job.result(), "trade_id", "index_value") == [(1, 10.0), (2, 20.0)]
 
 
-def test_a_late_bar_redoes_only_the_days_from_its_context_on(spark, tmp_path):
-    prices, windows = {"AAA": random_walk(1, 100)}, Windows(6, 4)
-    job, bars = ForecastStream(spark, f"{tmp_path}/store", windows), Inbox(
-        spark, tmp_path, "bar_history"
-    )
-    rows = bar_rows(prices, per_day=10)
-    job.run(bars.deliver(*rows[:70], *rows[71:]))
+def test_a_late_bar_redoes_only_the_weeks_from_its_context_on(spark, tmp_path):
+    prices, windows = {"AAA": random_walk(1, 300)}, Windows(6, 4)
+    job = ForecastStream(spark, f"{tmp_path}/store", windows)
+    bars, rows = Inbox(spark, tmp_path, "bar_history"), bar_rows(prices, per_day=10)
+    job.run(bars.deliver(*rows[:170], *rows[171:]))
     before = job.store.snapshot().folders["forecasts"]
-    job.run(bars.deliver(rows[70]))
+    job.run(bars.deliver(rows[170]))
     after = job.store.snapshot().folders["forecasts"]
-    assert min(day for day in after if after[day] != before[day]) >= str(date(2024, 1, 7))
+    assert {week for week in after if after[week] == before[week]} == {"2024-01-01", "2024-01-08"}
     columns = ("symbol", "idx", "ts", "forecast")
     assert tuples(job.result(), *columns) == tuples(
         walk_forward(series_of(spark, prices, per_day=10), windows), *columns

@@ -1,6 +1,7 @@
 """Examples, predictions and scores for models that are shared by all symbols.
 
-An example's features come only from its own time and from strictly earlier bars of its symbol.
+An example's features, the columns named ``f_*``, come only from its own time and from strictly
+earlier bars of its symbol.
 """
 
 from collections.abc import Callable

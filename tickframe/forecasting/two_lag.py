@@ -56,7 +56,10 @@ def _fit_least_squares(frames: DataFrame) -> DataFrame:
     # u = y - a on the level a and the previous change v = a - b is the same fit, well conditioned.
     changes = ("zip_with(y, x1, (p, q) -> p - q) AS u", "zip_with(x1, x2, (p, q) -> p - q) AS v")
     sums = {
-        "sua": dot("u", "x1"), "suv": dot("u", "v"), "sav": dot("x1", "v"), "svv": dot("v", "v")
+        "sua": dot("u", "x1"),
+        "suv": dot("u", "v"),
+        "sav": dot("x1", "v"),
+        "svv": dot("v", "v"),
     }
     determinant = "saa * svv - sav * sav"
     divisor = f"IF({determinant} > {COLLINEAR} * saa * sbb, {determinant}, NULL)"

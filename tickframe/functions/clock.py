@@ -61,6 +61,11 @@ def day_of(ts: str) -> Column:
     return F.expr(f"date({ts})")
 
 
+def week_of(ts: str) -> Column:
+    """The Monday of the week of a time or date."""
+    return F.expr(f"trunc(date({ts}), 'week')")
+
+
 def at_time(day: str, seconds: str) -> Column:
     """The time ``seconds`` after the midnight that starts ``day``."""
     return F.expr(f"CAST({day} AS TIMESTAMP_NTZ) + {_duration(seconds)}")
@@ -72,7 +77,7 @@ def month_of(ts: str) -> Column:
 
 
 def in_months(ts: str, months: Iterable[str]) -> Column:
-    """Whether ``ts`` is in one of ``months`` (yyyy-MM), as ranges that a scan can skip by."""
+    """Whether ``ts`` is in one of ``months`` (yyyy-MM), without formatting any row."""
     condition = F.lit(False)
     for month in months:
         start = F.lit(date.fromisoformat(f"{month}-01"))

@@ -1,10 +1,10 @@
-"""Stored minute bars that later deliveries revise, rewriting only the days they touch."""
+"""Stored minute bars that later deliveries revise, rewriting only the folders they touch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import schemas
-from tickframe.functions.clock import day_of
+from tickframe.functions.clock import day_of, week_of
 from tickframe.functions.columns import is_positive
 from tickframe.operators.bars import (
     BAR_COLUMNS,
@@ -65,21 +65,22 @@ class TradeBars:
 def _winning_bars(stored: DataFrame, loaded: DataFrame) -> DataFrame:
     rivals = stored.unionByName(loaded).withColumn("seniority", -F.unix_date("load_date"))
     order = [*ID_ORDER, "seniority", "volume", "load_date"]
-    return latest_per_key(rivals, [*BAR_KEY, "trade_date"], order)
+    return latest_per_key(rivals, [*BAR_KEY, "week"], order)
 
 
 class LoadedBars:
     """One current bar per symbol and minute, out of loads that repeat and revise each other.
 
     The greatest id wins, then the greatest price, the earliest load and the greatest valid volume,
-    so the order of the loads does not matter.
+    so the order of the loads does not matter. A daily load usually revises the last few days, so
+    the table has a folder per week.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.store = Store(
             spark,
             root,
-            bars=Table(f"{schemas.BAR_HISTORY}, trade_date date", "trade_date"),
+            bars=Table(f"{schemas.BAR_HISTORY}, week date", "week"),
             unusable=Table(schemas.BAR_HISTORY),
         )
 
@@ -88,7 +89,7 @@ class LoadedBars:
         if self.store.has_applied(load):
             return
         loaded = usable_bars(bars).withColumns(
-            {"volume": F.when(is_positive("volume"), F.col("volume")), "trade_date": day_of("ts")}
+            {"volume": F.when(is_positive("volume"), F.col("volume")), "week": week_of("ts")}
         )
         with self.store.change(load) as tables:
             tables.merge("bars", loaded, _winning_bars)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe import schemas
 from tickframe.forecasting.windows import Windows
 from tickframe.functions.clock import month_of
 from tickframe.functions.columns import whole_div
@@ -95,10 +96,7 @@ def raw_files_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = (f"{files}/manifest", f"{files}/trades", f"{files}/symbols", new_output(spark))
     forecasts.raw_files_to_forecast(spark, *paths, stop_after="tagged")
     output = forecasts.raw_files_to_forecast(spark, *paths)
-    reader = spark.read.schema(
-        "symbol string, idx long, ts timestamp_ntz, actual double, forecast double"
-    )
-    return reader.parquet(output).select("symbol", "idx", "ts", "actual", "forecast")
+    return spark.read.schema(schemas.FORECASTS).parquet(output).drop("company")
 
 
 def resume_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:

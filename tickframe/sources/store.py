@@ -29,7 +29,7 @@ MAX_FOLDERS = 64
 
 
 class Table(NamedTuple):
-    """A stored table's schema and the calendar column (day or month) that it is laid out by."""
+    """A stored table's schema and the day, week or month column that it is laid out by."""
 
     schema: str
     partition: str | None = None

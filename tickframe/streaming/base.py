@@ -1,7 +1,8 @@
 """The frame that all streaming jobs share.
 
 Most of these jobs accept rows however late they come. No watermark could then bound Spark's state
-store, so their state is the stored table itself: a batch rewrites only the days that it touches.
+store, so their state is the stored table itself, of which a batch rewrites only the days or weeks
+that it touches.
 """
 
 from abc import ABC, abstractmethod

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickframe import schemas
 from tickframe.forecasting.two_lag import walk_forward
 from tickframe.forecasting.windows import Windows
-from tickframe.functions.clock import day_of, month_of
+from tickframe.functions.clock import day_of, month_of, week_of
 from tickframe.operators.bars import BAR_KEY, ID_ORDER, latest_per_key
 from tickframe.operators.cleaning import usable_bars
 from tickframe.runtime import checkpoint
@@ -17,7 +17,7 @@ _SYMBOL_DAY = ["symbol", "trade_date"]
 
 
 def _current_bars(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return latest_per_key(stored.unionByName(arrived), [*BAR_KEY, "trade_date"])
+    return latest_per_key(stored.unionByName(arrived), [*BAR_KEY, "trade_date", "week"])
 
 
 class ForecastStream(StoredStream):
@@ -29,11 +29,12 @@ class ForecastStream(StoredStream):
 
     tables = {
         "bars": Table(
-            "symbol string, ts timestamp_ntz, trade_id bigint, price double, trade_date date",
-            "trade_date",
+            "symbol string, ts timestamp_ntz, trade_id bigint, price double, "
+            "trade_date date, week date",
+            "week",
         ),
         "days": Table("symbol string, trade_date date, n_bars bigint, month string", "month"),
-        "forecasts": Table(f"{schemas.FORECASTS}, trade_date date", "trade_date"),
+        "forecasts": Table(f"{schemas.FORECASTS}, week date", "week"),
     }
 
     def __init__(self, spark: SparkSession, root: str, windows: Windows = Windows()) -> None:
@@ -41,7 +42,8 @@ class ForecastStream(StoredStream):
         self.windows = windows
 
     def prepare(self, bars: DataFrame) -> DataFrame:
-        return usable_bars(bars).select(*BAR_KEY, *ID_ORDER, day_of("ts").alias("trade_date"))
+        calendar = {"trade_date": day_of("ts"), "week": week_of("ts")}
+        return usable_bars(bars).select(*BAR_KEY, *ID_ORDER).withColumns(calendar)
 
     def _days_to_redo(self, days: DataFrame, batch: DataFrame) -> DataFrame:
         """The days from each symbol's first touched one on, and those it needs for context."""
@@ -57,6 +59,7 @@ class ForecastStream(StoredStream):
             .withColumns(positions)
             .where(F.col("stop_idx") > F.col("needed_idx"))
             .select(*_SYMBOL_DAY, (F.col("stop_idx") - F.col("n_bars")).alias("day_idx"))
+            .withColumn("week", week_of("trade_date"))
         )
 
     def apply(self, batch: DataFrame, tables: Snapshot) -> None:
@@ -69,10 +72,10 @@ class ForecastStream(StoredStream):
         starts = redo.groupBy("symbol").agg(F.min("day_idx").alias("start_idx"))
         series = bars.join(redo, _SYMBOL_DAY, "left_semi")
         forecasts = walk_forward(series, self.windows, starts=starts).select(
-            "symbol", "idx", "ts", "actual", "forecast", day_of("ts").alias("trade_date")
+            "symbol", "idx", "ts", "actual", "forecast", week_of("ts").alias("week")
         )
         # Bars are never withdrawn, so whatever had a forecast gets a new one under the same key.
         tables.upsert("forecasts", forecasts, list(BAR_KEY))
 
     def result(self) -> DataFrame:
-        return self.store.read("forecasts").drop("trade_date")
+        return self.store.read("forecasts").drop("week")

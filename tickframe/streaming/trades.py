@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickframe import schemas
 from tickframe.functions.clock import MINUTE, day_of, duration, period_number, period_start
 from tickframe.functions.columns import named
-from tickframe.operators.bars import TRADE_ORDER, activity, latest_per_key
+from tickframe.operators.bars import BAR_COLUMNS, TRADE_ORDER, activity, latest_per_key
 from tickframe.operators.cleaning import usable_trades
 from tickframe.operators.trading import spell_pieces, spells_across_days, spells_within_days
 from tickframe.runtime import cached
@@ -46,9 +46,11 @@ class TradeFileStream(StoredStream):
 
 
 class UniqueTradeStream(StoredStream):
-    """Store each trade once, however much later the feed sends it again."""
+    """Store each trade once, however much later the feed sends it again.
+
+    Rows are the same trade if they agree in symbol, time, id, price and volume.
+    """
 
-    identity = ["symbol", "ts", "trade_id", "price", "volume"]
     tables = {
         "trades": Table(
             "symbol string, ts timestamp_ntz, trade_id bigint, price double, volume double, "
@@ -58,14 +60,14 @@ class UniqueTradeStream(StoredStream):
     }
 
     def prepare(self, trades: DataFrame) -> DataFrame:
-        return usable_trades(trades).select(*self.identity, day_of("ts").alias("trade_date"))
+        return usable_trades(trades).select(*BAR_COLUMNS, day_of("ts").alias("trade_date"))
 
     def apply(self, batch: DataFrame, tables: Snapshot) -> None:
         known = tables.read("trades", tables.partitions_in("trades", batch))
         tables.append("trades", batch.distinct().join(known, batch.columns, "left_anti"))
 
     def result(self) -> DataFrame:
-        return self.store.read("trades").select(*self.identity)
+        return self.store.read("trades").select(*BAR_COLUMNS)
 
 
 def _latest_days(figures: DataFrame) -> DataFrame:
