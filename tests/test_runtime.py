@@ -12,7 +12,9 @@ def session(master, setting):
     spark = Mock()
     spark.conf.get.return_value = setting
     spark.sparkContext.master = master
-    spark.sparkContext.getCheckpointDir.return_value = None
+    folders = [None]
+    spark.sparkContext.setCheckpointDir.side_effect = folders.append
+    spark.sparkContext.getCheckpointDir.side_effect = lambda: folders[-1]
     return spark
 
 
@@ -23,7 +25,9 @@ def test_the_clusters_own_folder_is_used():
 
 
 def test_only_a_local_session_falls_back_to_a_temporary_folder():
-    assert Path(shared_folder(session("local[2]", None))).is_dir()
+    spark = session("local[2]", None)
+    folder = shared_folder(spark)
+    assert Path(folder).is_dir() and shared_folder(spark) == folder
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn", None))
 
