@@ -1,4 +1,4 @@
-"""Connected components of a graph of symbols."""
+"""Connected components of a graph."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,27 +7,28 @@ from tickframe.runtime import checkpoint
 
 
 def _least_labels(offers: DataFrame) -> DataFrame:
-    return offers.groupBy("symbol").agg(F.min("label").alias("label"))
+    return offers.groupBy("node").agg(F.min("label").alias("label"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label both ends, ``symbol`` and ``other``, of all edges with their component's least symbol.
+    """Give each ``node`` in the two columns of ``edges`` its component's least node as ``label``.
 
-    While an edge joins two labels, the greater label is attached to the lesser and every symbol
+    While an edge joins two labels, the greater label is attached to the lesser and every node
     jumps to its label's label. Jumping shortens chains geometrically, so long ones take few passes.
     """
+    edges = edges.toDF("node", "other")
     ends = edges.select(
-        F.explode(F.array("symbol", "other")).alias("symbol"),
-        F.least("symbol", "other").alias("label"),
+        F.explode(F.array("node", "other")).alias("node"),
+        F.least("node", "other").alias("label"),
     )
     labels = checkpoint(_least_labels(ends))
     while True:
         attachments = checkpoint(
-            edges.join(labels, "symbol")
+            edges.join(labels, "node")
             .join(labels.toDF("other", "other_label"), "other")
             .where(F.col("label") != F.col("other_label"))
             .select(
-                F.greatest("label", "other_label").alias("symbol"),
+                F.greatest("label", "other_label").alias("node"),
                 F.least("label", "other_label").alias("label"),
             )
         )
@@ -35,4 +36,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
         attached = _least_labels(labels.unionByName(attachments))
         jumped = attached.join(attached.toDF("label", "next_label"), "label")
-        labels = checkpoint(jumped.select("symbol", F.col("next_label").alias("label")))
+        labels = checkpoint(jumped.select("node", F.col("next_label").alias("label")))

@@ -212,7 +212,7 @@ def linked_groups(
     symbols = checkpoint(series.select("symbol").distinct())
     n_tiles = _count_tiles(symbols, tile_symbols)
     edges = checkpoint(_summarise_tiles(series, min_minutes, n_tiles, edges_in_tile, schema))
-    labels = connected_components(edges.select("symbol", "other"))
+    labels = connected_components(edges.select("symbol", "other")).toDF("symbol", "label")
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     links = edges.groupBy("symbol").agg(F.sum("n_links").alias("n_links"))
     return (

@@ -11,6 +11,15 @@ from tickframe.sources import filesystem
 
 BROADCAST_ROW_LIMIT = 1_000_000
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Small row groups, measured from the first row on, bound the memory that megabyte rows need.
+_SCRATCH_TABLE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -37,6 +46,58 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one session setting for the actions of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _write_scratch_table(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    with setting(spark, _FREE_SHUFFLE_FILES, "true"):
+        rows.write.options(**_SCRATCH_TABLE_OPTIONS).parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a table in the shared folder, which lasts until the application ends.
+
+    Unlike a checkpoint, the table is compressed, can be read by column and has a known size. The
+    shuffle files behind it are freed at once. Partitions and row order are not kept.
+    """
+    return _write_scratch_table(rows, scratch_folder(rows.sparkSession))
+
+
+class Workspace:
+    """Materialized steps of one job. They are removed when its ``with`` block ends, or sooner."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for a table that the job's result will not depend on."""
+        folder = scratch_folder(rows.sparkSession)
+        table = _write_scratch_table(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this workspace that nothing will read again."""
+        for table in tables:
+            filesystem.remove(table.sparkSession, self._folders.pop(table))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions of one block. Lost partitions are simply recomputed."""

@@ -68,6 +68,12 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""
     require_absent(spark, target)
