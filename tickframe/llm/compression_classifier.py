@@ -1,6 +1,6 @@
 """A quality classifier that asks which of two zstandard dictionaries compresses a text better."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,8 @@ from tickframe.operators.ordering import top_per_key
 
 _LEVEL = 3
 _N_FOLDS = 4
+# A long text would soon serve as its own dictionary, so each stretch of it is compressed afresh.
+_STRETCH_BYTES = 1024
 
 
 def _build_dictionary(texts: Sequence[bytes], size: int) -> bytes:
@@ -25,6 +27,11 @@ def _build_dictionary(texts: Sequence[bytes], size: int) -> bytes:
         return b"\n".join([b"", *texts])
 
 
+def _stretches(text: bytes) -> Iterator[memoryview]:
+    view, size, count = memoryview(text), len(text), len(text) // _STRETCH_BYTES + 1
+    return (view[size * i // count : size * (i + 1) // count] for i in range(count))
+
+
 def _compressed_sizes(dictionary: bytes, texts: Iterable[bytes]) -> np.ndarray:
     compressor = zstandard.ZstdCompressor(
         _LEVEL,
@@ -32,7 +39,8 @@ def _compressed_sizes(dictionary: bytes, texts: Iterable[bytes]) -> np.ndarray:
         write_content_size=False,
         write_dict_id=False,
     )
-    return np.array([len(compressor.compress(text)) for text in texts], float)
+    sizes = (sum(map(len, map(compressor.compress, _stretches(text)))) for text in texts)
+    return np.fromiter(sizes, float)
 
 
 def _margins(dictionaries: Sequence[bytes], texts: Sequence[bytes]) -> np.ndarray:
@@ -126,7 +134,7 @@ def fit_classifier(
     labels: DataFrame,
     max_texts: int = 1000,
     max_bytes: int = 16 << 20,
-    dictionary_bytes: int = 1 << 17,
+    dictionary_bytes: int = 1 << 16,
 ) -> CompressionClassifier:
     """Learn from the documents whose ``doc_id`` has the ``label`` 1 (good) or 0 (bad) in ``labels``.
 
