@@ -79,6 +79,7 @@ def _draw_for_crowds(
         low, high = np.where(overfull, middle, low), np.where(overfull, high, middle)
     mean = pull * -np.expm1(discount * low) / discount
     shortfall = customers / (1 + (1 - discount) * np.expm1(-low))
-    trials = np.ceil(mean / np.clip(shortfall / mean, mean / customers, 1))
-    extra = random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
-    return np.minimum(1 + extra, customers)
+    further = mean * (1 - 1 / customers)
+    trials = np.ceil(np.minimum(further / np.clip(shortfall / mean, 1e-6, 1), 1e18))
+    drawn = random.binomial(trials.astype(np.int64), np.minimum(further / trials, 1))
+    return np.minimum(1 + drawn, customers)
