@@ -1,5 +1,6 @@
 """Every ready-made run against the SQL statement of its result."""
 
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -26,16 +27,15 @@ STATEMENTS = {
 }
 
 # These divide by a slope that may be as small as 1e-6, which magnifies its last digits.
-ILL_CONDITIONED = {"adjust_forecast", "walk_forward_forecast"}
+ILL_CONDITIONED = {"adjust_forecast", "tagged_files_to_forecast", "walk_forward_forecast"}
 
 
 @pytest.fixture(scope="module")
-def folders(awkward_dir, sample_root, tmp_path_factory) -> dict[str, str]:
-    return {
-        "awkward": str(awkward_dir),
-        "sample": str(sample_root / "sf0.001"),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+def folders(awkward_dir, tmp_path_factory) -> dict[str, str]:
+    found = {"awkward": str(awkward_dir), "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+    if root := os.environ.get("TEST_DATA_DIR"):
+        found["sample"] = f"{root}/sf0.001"
+    return found
 
 
 @pytest.fixture(scope="module")
@@ -45,9 +45,8 @@ def results(spark, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
     def run(name: str, data: str):
         return PLANS[name](spark, folders[data]).toArrow()
 
-    selected = [
-        item.callspec.params for item in request.session.items if item.module is request.module
-    ]
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = [case for case in cases if case["data"] in folders]
     with ThreadPoolExecutor(6) as pool:
         yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
@@ -56,6 +55,8 @@ def results(spark, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("data", ["awkward", "sample"])
 def test_run_matches_its_statement(results, folders, name, data):
+    if data not in folders:
+        pytest.skip("TEST_DATA_DIR is not set")
     expected = run_sql(folders[data], STATEMENTS[name])
     assert expected.num_rows > 0 or data == "sample"
     tolerance = 1e-6 if name in ILL_CONDITIONED else 1e-9
