@@ -39,14 +39,33 @@ def test_index_ticks_average_in_arrival_order(spark, method, level):
     assert tuples(levels) == [(OPEN, level)]
 
 
-def test_a_bar_far_larger_than_its_summary_equals_the_full_fold_bit_for_bit(spark):
-    prices = [1e200, *random_walk(1, 5 * pairwise.MEMORY)]
+def folded(prices):
+    return reduce(lambda current, value: (current + value) / 2, prices)
+
+
+def test_a_bar_of_many_chunks_equals_the_full_fold_bit_for_bit(spark):
+    prices = [1e200, *random_walk(1, 5000)]
     trades = table(spark, "trades", [trade(i, price=price) for i, price in enumerate(prices)])
     (bar,) = bars.minute_bars(trades.repartition(3)).collect()
-    assert bar.price == reduce(lambda current, value: (current + value) / 2, prices)
+    assert bar.price == folded(prices)
     assert bar.n_trades == bar.volume == len(prices)
 
 
+def test_every_trade_counts_however_ids_and_copies_cut_a_bar_into_chunks(spark):
+    wide = pairwise.IDS_PER_RANGE
+    ordered = {
+        "ECHO": [(0, 1e305), *((i, 100.0) for i in range(1, 1001))],
+        "COPIES": [(0, 1e305), *[(wide, 100.0)] * 1000],
+        "ONE_ID": [(5, price) for price in sorted(random_walk(2, pairwise.CHUNK_RUNS + 3))],
+        "SPARSE": [((i - 20) * wide // 3, price) for i, price in enumerate(random_walk(3, 41))],
+    }
+    rows = [trade(i, price=p, symbol=symbol) for symbol, own in ordered.items() for i, p in own]
+    prices = dict(tuples(bars.minute_bars(table(spark, "trades", rows)), "symbol", "price"))
+    expected = {symbol: folded(price for _, price in own) for symbol, own in ordered.items()}
+    assert prices == pytest.approx(expected, rel=1e-14)
+    assert prices["ECHO"] == pytest.approx(9432.636)
+
+
 def test_all_averages_of_one_price_are_exactly_that_price(spark):
     trades = table(spark, "trades", [trade(i, price=0.1, volume=3.0) for i in range(3)])
     assert tuples(bars.compare_minute_prices(trades)) == [("AAA", OPEN, 3, 0.1, 0.1, 0.1)]

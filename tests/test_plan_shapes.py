@@ -18,6 +18,8 @@ SINGLE_SCAN = [
     history.lagged_price_series,
     history.unit_root_test,
     market.frequent_price_levels,
+    market.index_per_second,
+    market.minute_price_methods,
     market.multi_interval_bars,
 ]
 
@@ -41,9 +43,9 @@ def test_one_scan_in_the_jvm_and_no_single_partition(final_plan, plan):
     assert not re.search("EvalPython|InPandas|Cartesian|NestedLoop|SinglePartition", text)
 
 
-@pytest.mark.parametrize("plan", [market.minute_price_methods, forecasts.next_bars_forecast])
-def test_large_groups_are_reduced_before_the_shuffle(final_plan, plan):
-    assert re.search(r"WindowGroupLimit .*Partial", final_plan(plan))
+def test_large_groups_are_reduced_before_the_shuffle(final_plan):
+    assert re.search(r"WindowGroupLimit .*Partial", final_plan(forecasts.next_bars_forecast))
+    assert "partial_count" in final_plan(market.minute_price_methods).rpartition("Exchange")[2]
 
 
 @pytest.mark.parametrize("plan", [market.second_bars_asof_index, market.index_outages])

@@ -10,9 +10,9 @@ from statistics import median
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.builders import at, frame, series_of, table, trade, tuples
-from tickframe.functions.clock import day_of
 from tickframe.operators import bars, trading
 from tickframe.operators.diagnostics import flat_runs
 from tickframe.sources.layouts import INDEX_LAYOUT, parse_lines
@@ -49,11 +49,9 @@ def test_merged_deliveries_give_the_bars_of_all_trades(spark, rows, cut):
     for key, group in groups.items():
         ids, prices, volumes = zip(*sorted(group))
         expected.append((*key, ids[-1], reduce(lambda a, b: (a + b) / 2, prices), sum(volumes)))
-    deliveries = (
-        bars.minute_summaries(table(spark, "trades", part)).withColumn("trade_date", day_of("ts"))
-        for part in (rows[:cut], rows[cut:])
-    )
-    merged = bars.finish_minute_bars(bars.merge_minute_summaries(*deliveries))
+    first, second = (bars.minute_runs(table(spark, "trades", part)) for part in (rows[:cut], rows[cut:]))
+    runs = bars.PRICE_FOLD.merge_runs(first.union(second), "volume")
+    merged = bars.PRICE_FOLD.average(runs, {"volume": F.sum})
     assert tuples(merged, *bars.BAR_COLUMNS) == in_test_order(expected)
 
 

@@ -24,11 +24,15 @@ def log_return(price: str, previous: str) -> Column:
     return F.expr(f"ln(({price}) / ({previous}))")
 
 
+def within(value: str, low: str, high: str) -> Column:
+    """``value``, moved to the nearer bound if it lies outside them. Null stays null."""
+    return F.expr(f"IF({value} IS NULL, NULL, least(greatest({value}, {low}), {high}))")
+
+
 def mean_of(values: str, weights: str = "1") -> Column:
     """Aggregate: a weighted mean that rounding cannot push outside the range of its values."""
     mean = f"try_divide(sum({values} * {weights}), sum({weights}))"
-    bounded = f"least(greatest({mean}, min({values})), max({values}))"
-    return F.expr(f"IF({mean} IS NULL, NULL, {bounded})")
+    return within(mean, f"min({values})", f"max({values})")
 
 
 def vector_sum(vectors: str, length: int) -> Column:

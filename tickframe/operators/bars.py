@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import DAY, MINUTE, SECOND, day_of, floor_time
-from tickframe.functions.columns import mean_of, named
-from tickframe.operators import pairwise
+from tickframe.functions.columns import mean_of, named, within
 from tickframe.operators.ordering import number_rows, total_before
+from tickframe.operators.pairwise import Fold
 
 Average = Literal["pairwise", "mean"]
 IdOrder = Literal["numeric", "lexical"]
@@ -25,6 +25,8 @@ BAR_COLUMNS = ("symbol", "ts", "trade_id", "price", "volume")
 ID_ORDER = ("trade_id", "price")
 TRADE_ORDER = ("ts", *ID_ORDER)
 
+PRICE_FOLD = Fold(BAR_KEY, id="trade_id", value="price", count="n_trades")
+
 
 def activity() -> dict[str, Column]:
     """Aggregates for the ``volume`` and ``n_trades`` of a group of trades."""
@@ -73,27 +75,9 @@ def minute_close(trades: DataFrame) -> DataFrame:
     return latest_per_key(_cut_to(trades, MINUTE)).select("symbol", "ts", "trade_id", "price")
 
 
-def minute_summaries(trades: DataFrame, **totals: Column) -> DataFrame:
-    """Minute bars in a form that later trades can be merged into, with further ``totals``."""
-    return pairwise.summarise(_cut_to(trades, MINUTE), BAR_KEY, ID_ORDER, **activity(), **totals)
-
-
-def merge_minute_summaries(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Combine two sets of day-stamped summaries whose totals are all sums or counts."""
-    keys = [*BAR_KEY, "trade_date"]
-    totals = {name: F.sum(name) for name in first.columns if name not in (*keys, "recent")}
-    return first.unionByName(second).groupBy(*keys).agg(
-        pairwise.merge_recent().alias("recent"), *named(totals)
-    )
-
-
-def finish_minute_bars(summaries: DataFrame) -> DataFrame:
-    """Turn summaries into bars with the greatest ``trade_id`` and the pairwise ``price``."""
-    finished = {
-        "trade_id": F.col("recent")[0]["trade_id"],
-        "price": pairwise.pairwise_average("recent.price"),
-    }
-    return summaries.withColumns(finished).drop("recent")
+def minute_runs(trades: DataFrame, **sums: Column) -> DataFrame:
+    """Each minute's distinct ids and prices, with their ``n_trades``, ``volume`` and ``sums``."""
+    return PRICE_FOLD.runs(_cut_to(trades, MINUTE), volume=F.sum("volume"), **sums)
 
 
 def minute_bars(trades: DataFrame, method: Average = "pairwise") -> DataFrame:
@@ -102,7 +86,7 @@ def minute_bars(trades: DataFrame, method: Average = "pairwise") -> DataFrame:
     ``pairwise`` averages in id order, so 100, 102 and 108 give 104.5; ``mean`` gives 103.33.
     """
     if method == "pairwise":
-        bars = finish_minute_bars(minute_summaries(trades))
+        bars = PRICE_FOLD.average(minute_runs(trades), {"volume": F.sum})
     elif method == "mean":
         columns = {"trade_id": F.max("trade_id"), "price": mean_of("price"), **activity()}
         bars = _cut_to(trades, MINUTE).groupBy(*BAR_KEY).agg(*named(columns))
@@ -113,9 +97,16 @@ def minute_bars(trades: DataFrame, method: Average = "pairwise") -> DataFrame:
 
 def compare_minute_prices(trades: DataFrame) -> DataFrame:
     """Each minute bar's pairwise, plain and volume-weighted average price, side by side."""
-    bars = finish_minute_bars(minute_summaries(trades, mean_price=mean_of("price"), vwap=vwap()))
-    return bars.select(
-        "symbol", "ts", "n_trades", F.col("price").alias("pairwise_price"), "mean_price", "vwap"
+    price = F.col("price")
+    runs = minute_runs(trades, total=F.sum(price), turnover=F.sum(price * F.col("volume")))
+    totals = {"volume": F.sum, "total": F.sum, "turnover": F.sum, "low": F.min, "high": F.max}
+    return PRICE_FOLD.average(runs.withColumns({"low": price, "high": price}), totals).select(
+        "symbol",
+        "ts",
+        "n_trades",
+        price.alias("pairwise_price"),
+        within("total / n_trades", "low", "high").alias("mean_price"),
+        within("try_divide(turnover, volume)", "low", "high").alias("vwap"),
     )
 
 

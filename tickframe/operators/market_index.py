@@ -12,37 +12,36 @@ from tickframe.functions.clock import (
     period_number,
     period_start,
 )
-from tickframe.functions.columns import log_return, mean_of, named, whole_div
+from tickframe.functions.columns import log_return, mean_of, named, whole_div, within
 from tickframe.functions.fragments import evaluated_once
-from tickframe.operators import pairwise
 from tickframe.operators.bars import TRADE_ORDER, Average, activity, minute_close
+from tickframe.operators.pairwise import Fold
 from tickframe.runtime import broadcast_if_small, checkpoint
 
+LEVEL_FOLD = Fold(["ts"], id="seq", value="index_value", count="n_ticks")
 
-def tick_summaries(ticks: DataFrame, **totals: Column) -> DataFrame:
-    """The ticks of each second in a form that later ticks can be merged into, with ``totals``."""
-    seconds = ticks.withColumn("ts", floor_time("ts", SECOND))
-    return pairwise.summarise(seconds, ["ts"], ["seq", "index_value"], **totals)
 
-
-def finish_index_levels(summaries: DataFrame) -> DataFrame:
-    """Turn summaries into each second's pairwise ``index_value``."""
-    level = pairwise.pairwise_average("recent.index_value")
-    return summaries.withColumn("index_value", level).drop("recent")
+def tick_runs(ticks: DataFrame, **sums: Column) -> DataFrame:
+    """Each second's distinct ticks, with their ``n_ticks`` and ``sums``."""
+    return LEVEL_FOLD.runs(ticks.withColumn("ts", floor_time("ts", SECOND)), **sums)
 
 
 def compare_index_levels(ticks: DataFrame) -> DataFrame:
     """Per second: the number of ticks, their pairwise average in ``seq`` order and their mean."""
-    seconds = tick_summaries(ticks, n_ticks=F.count("*"), mean_value=mean_of("index_value"))
-    return finish_index_levels(seconds).select(
-        "ts", "n_ticks", F.col("index_value").alias("pairwise_value"), "mean_value"
+    level = F.col("index_value")
+    runs = tick_runs(ticks, total=F.sum(level)).withColumns({"low": level, "high": level})
+    return LEVEL_FOLD.average(runs, {"total": F.sum, "low": F.min, "high": F.max}).select(
+        "ts",
+        "n_ticks",
+        level.alias("pairwise_value"),
+        within("total / n_ticks", "low", "high").alias("mean_value"),
     )
 
 
 def index_per_second(ticks: DataFrame, method: Average = "pairwise") -> DataFrame:
     """One ``index_value`` per second that has a tick."""
     if method == "pairwise":
-        return finish_index_levels(tick_summaries(ticks))
+        return LEVEL_FOLD.average(tick_runs(ticks)).select("ts", "index_value")
     if method == "mean":
         seconds = ticks.groupBy(floor_time("ts", SECOND).alias("ts"))
         return seconds.agg(mean_of("index_value").alias("index_value"))
@@ -131,14 +130,22 @@ def feed_outages(ticks: DataFrame, trades: DataFrame, longer_than: int = 60) ->
     )
 
 
-def beta_to_index(trades: DataFrame, ticks: DataFrame, min_pairs: int = 10) -> DataFrame:
-    """Regress each symbol's intraday minute returns on the index's over the same minutes."""
-    by_time = "OVER (PARTITION BY symbol, date(ts) ORDER BY ts)"
-    returns = attach_index(minute_close(trades), index_minute_close(ticks)).select(
+def returns_beside_index(trades: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Each symbol's ``own`` and the ``market``'s return, between a day's minutes that both have."""
+    by_time = "OVER (PARTITION BY symbol, day ORDER BY ts)"
+    closes = attach_index(minute_close(trades), index_minute_close(ticks))
+    return closes.withColumn("day", day_of("ts")).select(
         "symbol",
+        "day",
+        "ts",
         log_return("price", f"lag(price) {by_time}").alias("own"),
         log_return("index_value", f"lag(index_value) {by_time}").alias("market"),
     )
+
+
+def beta_to_index(trades: DataFrame, ticks: DataFrame, min_pairs: int = 10) -> DataFrame:
+    """Regress each symbol's intraday minute returns on the index's over the same minutes."""
+    returns = returns_beside_index(trades, ticks)
     covariance = F.covar_pop("own", "market")
     own_spread, market_spread = (
         F.when(F.min(side) < F.max(side), F.stddev_pop(side)) for side in ("own", "market")

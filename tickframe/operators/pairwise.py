@@ -1,48 +1,91 @@
 """The pairwise average: start from the first value, then take ``(current + next) / 2``.
 
-It depends on the order of the values, so Spark cannot combine it map-side like a sum. But every
-step halves the weight of all that came before: a value with ``MEMORY`` later ones weighs less than
-1e-301, hundreds of digits below the last digit of a double. A group's latest ``MEMORY`` values
-therefore determine its average to full precision. They form a bounded summary that can be built
-before the shuffle and merged afterwards, however large the group is.
+It depends on the order of the values, so Spark cannot combine it map-side like a sum. But it is
+linear: if a chunk of ``n`` values that opens with ``v`` averages to ``f`` on its own, it turns an
+earlier average ``x`` into ``f + (x - v) / 2**n``. So copies are collapsed into *runs*, ordered
+chunks of runs are folded side by side, and only one row per chunk meets the rest of its group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.columns import named
-from tickframe.operators.ordering import top_per_key
+# A task is given a group's values by ranges of so many ids, and folds at most CHUNK_RUNS at once.
+IDS_PER_RANGE = 1 << 16
+CHUNK_RUNS = 1024
+_STEPPED_COPIES = 64
 
-# Also the largest rank limit that Spark, by default, applies ahead of the shuffle.
-MEMORY = 1000
 
+@dataclass(frozen=True)
+class Fold:
+    """The average of ``value`` per ``keys``, in order of the integer ``id`` and then the value.
 
-def summarise(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
-) -> DataFrame:
-    """One row per key with ``totals`` over all its rows, and the summary of its average.
-
-    The summary, ``recent``, holds structs of the ``order`` columns, latest first. The value to be
-    averaged must be one of these columns.
+    ``count`` is the name for the number of rows behind a run or a group.
     """
-    recent = (
-        top_per_key(rows, keys, [F.desc(column) for column in order], MEMORY)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order)), asc=False).alias("recent"))
-    )
-    if not totals:
-        return recent
-    return recent.join(rows.groupBy(*keys).agg(*named(totals)).hint("merge"), list(keys))
+
+    keys: Sequence[str]
+    id: str
+    value: str
+    count: str
+
+    def runs(self, rows: DataFrame, **sums: Column) -> DataFrame:
+        """One row per key, id and value, with ``count`` and the aggregates ``sums``.
+
+        Runs are all that must be stored for a late row to be folded in at its place.
+        """
+        totals = {self.count: F.count("*"), **sums}
+        grouped = rows.groupBy(*self.keys, self.id, self.value)
+        return grouped.agg(*(total.alias(name) for name, total in totals.items()))
+
+    def merge_runs(self, runs: DataFrame, *sums: str) -> DataFrame:
+        """Unite the runs that differ only in ``count`` and ``sums``."""
+        totals = (self.count, *sums)
+        grouped = runs.groupBy(*(name for name in runs.columns if name not in totals))
+        return grouped.agg(*(F.sum(name).alias(name) for name in totals))
+
+    def average(
+        self, runs: DataFrame, totals: Mapping[str, Callable[[str], Column]] | None = None
+    ) -> DataFrame:
+        """Per key: the pairwise ``value``, the greatest ``id``, the ``count`` and ``totals``.
+
+        ``totals`` maps columns of ``runs`` to ``F.sum``, ``F.min`` or ``F.max``.
+        """
+        merges = {self.id: F.max, self.count: F.sum, **(totals or {})}
+        merged = [merge(name).alias(name) for name, merge in merges.items()]
+        in_range = Window.partitionBy(*self.keys, "id_range").orderBy(self.id, self.value)
+        run = F.struct(self.id, F.col(self.value).alias("value"), F.col(self.count).alias("n"))
+        ordered = F.sort_array(F.collect_list(run))
+        chunks = (
+            runs.withColumn("id_range", F.expr(f"{self.id} DIV {IDS_PER_RANGE}"))
+            .withColumn("chunk", F.ceil(F.row_number().over(in_range) / CHUNK_RUNS))
+            .groupBy(*self.keys, "id_range", "chunk")
+            .agg(ordered.alias("runs"), *merged)
+            .withColumn("opening", F.col("runs")[0]["value"])
+            .withColumn("folded", F.aggregate("runs", F.col("opening"), _take_in))
+        )
+
+        along = Window.partitionBy(*self.keys).orderBy("id_range", "chunk")
+        size = F.col(self.count)
+        through = F.sum(size).over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        displaced = F.when(through == size, 0).otherwise(_halved(F.col("opening"), size))
+        share = _halved(F.col("folded") - displaced, F.sum(size).over(whole) - through)
+        shares = chunks.withColumn("share", share).groupBy(*self.keys)
+        return shares.agg(F.sum("share").alias(self.value), *merged)
 
 
-def merge_recent(recent: str = "recent") -> Column:
-    """Aggregate: the summary of a group, from a few summaries of its parts."""
-    return F.slice(F.sort_array(F.flatten(F.collect_list(recent)), asc=False), 1, MEMORY)
+def _halved(value: Column, times: Column) -> Column:
+    """In two steps, since the factor alone may be too small for a double when the result is not."""
+    half = F.shiftright(times, 1)
+    return value * F.pow(0.5, half) * F.pow(0.5, times - half)
 
 
-def pairwise_average(latest_first: str) -> Column:
-    """The pairwise average of a summary's values, such as ``recent.price``."""
-    step = "(so_far, value) -> coalesce((so_far + value) / 2, value)"
-    return F.expr(f"aggregate(reverse({latest_first}), double(NULL), {step})")
+def _take_in(average: Column, run: Column) -> Column:
+    """Fold in a run: its last copies one by one, so that they round alike, and the rest at once."""
+    value, n_stepped = run["value"], F.least(run["n"], F.lit(_STEPPED_COPIES)).cast("int")
+    leapt = F.when(run["n"] > n_stepped, value + _halved(average - value, run["n"] - n_stepped))
+    copies = F.array_repeat(value, n_stepped)
+    stepped = F.aggregate(copies, leapt.otherwise(average), lambda so_far, copy: (so_far + copy) / 2)
+    return F.when(run["n"] == 1, (average + value) / 2).otherwise(stepped)
