@@ -1,7 +1,7 @@
 """Stored tables and the batch jobs that update or export them."""
 
 from datetime import date
-from itertools import chain
+from itertools import chain, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -49,10 +49,10 @@ def test_a_change_that_stops_halfway_shows_in_no_table(spark, store):
     assert store.has_applied("first/load") and not store.has_applied("second")
 
 
-def test_an_upsert_rewrites_only_its_partitions_and_earlier_readers_go_on(spark, store):
+def test_a_replacement_rewrites_only_its_partitions_and_earlier_readers_go_on(spark, store):
     before, reader = store.snapshot().folders["days"], store.read("days")
     with store.change("second") as tables:
-        tables.upsert("days", frame(spark, day=[MONDAY], n=[5]), ["day"])
+        tables.replace("days", frame(spark, day=[MONDAY], n=[5]))
     assert tuples(store.read("days")) == [(2, TUESDAY), (5, MONDAY)]
     assert store.snapshot().folders["days"]["2024-01-02"] == before["2024-01-02"]
     assert tuples(reader) == [(1, MONDAY), (2, TUESDAY)]
@@ -70,15 +70,44 @@ def test_a_label_whose_commit_was_never_written_does_not_count(store, monkeypatc
     assert store.has_applied("next") and not store.has_applied("lost")
 
 
-def test_many_appends_are_compacted_without_changing_the_rows(spark, store, monkeypatch):
-    monkeypatch.setattr("tickframe.sources.store.MAX_FOLDERS", 3)
+def append_mondays(spark, store):
     for n in range(3, 7):
         with store.change(f"load-{n}") as tables:
             tables.append("days", frame(spark, day=[MONDAY], n=[n]))
-    assert len(store.snapshot().folders["days"]["2024-01-01"]) == 2
+
+
+def test_compaction_keeps_the_rows_frees_its_own_folders_and_then_rests(spark, store, tmp_path):
+    append_mondays(spark, store)
+    report = store.compact().first()
+    assert (report.files_before, report.files_after, report.superseded_folders) == (6, 2, [])
+    assert report.bytes_after < report.bytes_before
+    assert tuples(store.read("days"), "n") == [(n,) for n in range(1, 7)]
+    compacted = files_in(tmp_path)
+    store.compact()
+    assert files_in(tmp_path) == compacted
+
+
+def test_compaction_only_reports_the_superseded_folders_of_earlier_runs(spark, store, tmp_path):
+    append_mondays(spark, store)
+    before = files_in(tmp_path)
+    report = Store(spark, store.root, **store.tables).compact().first()
+    assert before.items() < files_in(tmp_path).items()
+    assert [folder.rpartition("/")[2] for folder in report.superseded_folders] == [f"day={MONDAY}"] * 5
+
+
+def test_a_compaction_that_would_lose_rows_commits_nothing(spark, store, monkeypatch):
+    append_mondays(spark, store)
+    monkeypatch.setattr("tickframe.sources.store.balanced", lambda rows, *_: rows.where("n > 3"))
+    with pytest.raises(RuntimeError, match="would change"):
+        store.compact()
     assert tuples(store.read("days"), "n") == [(n,) for n in range(1, 7)]
 
 
+def test_a_store_of_another_kind_is_refused(spark, store):
+    with pytest.raises(ValueError, match="another kind"):
+        LoadedBars(spark, store.root).store.compact()
+
+
 def test_a_second_writer_is_noticed(store):
     with pytest.raises(
         RuntimeError, match="another job"
@@ -97,6 +126,26 @@ def test_a_late_trade_is_folded_in_at_the_place_of_its_id_and_only_once(spark, t
     assert tuples(bars.result(), "price", "n_trades", "outcome") == [(104.5, 3, "updated")]
 
 
+def test_a_late_trade_counts_before_a_thousand_stored_ones(spark, tmp_path):
+    bars = TradeBars(spark, str(tmp_path))
+    bars.merge(table(spark, "trades", [trade(i) for i in range(1, 1001)]), "punctual")
+    bars.merge(table(spark, "trades", [trade(0, price=1e305, received_at=at(days=1))]), "late")
+    bars.store.compact()
+    assert tuples(bars.result(), "price", "n_trades") == [(pytest.approx(9432.636), 1001)]
+
+
+def test_what_a_delivery_writes_does_not_grow_over_the_day(spark, tmp_path):
+    bars, totals = TradeBars(spark, str(tmp_path)), [0]
+    for minute in range(20):
+        prices = enumerate(random_walk(minute, 100))
+        rows = [trade(i, at(minutes=minute), price, symbol=f"S{i}") for i, price in prices]
+        bars.merge(table(spark, "trades", rows).coalesce(1), f"minute-{minute}")
+        totals.append(sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")))
+    written = [after - before for before, after in pairwise(totals)]
+    assert max(written) < 1.1 * min(written)
+    assert bars.result().count() == 2000
+
+
 def test_a_load_sent_again_under_another_name_changes_no_bar(spark, tmp_path):
     bars = LoadedBars(spark, str(tmp_path))
     first = table(spark, "bar_history", [(5, "A", at(), 1.0, -1.0, MONDAY)])
@@ -123,6 +172,7 @@ def test_growing_forecasts_equal_one_run_and_rewrite_nothing(spark, tmp_path):
     assert tuples(forecasts.result(), *columns) == tuples(
         walk_forward(series_of(spark, prices), windows), *columns
     )
+    assert set(tuples(forecasts.store.read("skipped"), "trade_id", "run_no")) == {(3, 1), (4, 1)}
 
 
 def test_redoing_a_month_replaces_only_its_batch_even_by_nothing(spark, tmp_path):

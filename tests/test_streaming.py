@@ -5,12 +5,22 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import at, bar_rows, random_walk, series_of, table, trade, tuples, write_lines
+from tests.builders import (
+    at,
+    bar_rows,
+    frame,
+    random_walk,
+    series_of,
+    table,
+    trade,
+    tuples,
+    write_lines,
+)
 from tickframe import schemas
 from tickframe.forecasting.two_lag import walk_forward
 from tickframe.forecasting.windows import Windows
 from tickframe.sources.readers import stream_lines
-from tickframe.streaming.bars import EnrichedBarStream
+from tickframe.streaming.bars import EnrichedBarStream, MinuteBarStream
 from tickframe.streaming.base import stream_table
 from tickframe.streaming.forecasts import ForecastStream
 from tickframe.streaming.trades import (
@@ -62,7 +72,7 @@ def test_a_crash_before_or_after_the_commit_loses_and_doubles_nothing(
     assert tuples(job.result(), "trade_id", "day_volume") == [(2, 12.0)]
 
 
-def test_sliding_windows_survive_a_crash_set_late_trades_aside_and_retire_state(
+def test_sliding_windows_survive_a_crash_and_set_late_trades_aside(
     spark, tmp_path, trades, monkeypatch
 ):
     job = SlidingVwapStream(spark, f"{tmp_path}/store")
@@ -72,13 +82,24 @@ def test_sliding_windows_survive_a_crash_set_late_trades_aside_and_retire_state(
     job.run(
         trades.deliver(trade(3, received_at=at(seconds=600)), trade(4, received_at=at(seconds=601)))
     )
-    queries = job.start(trades.deliver(trade(5, at(hours=2))), availableNow=True)
-    for query in queries:
-        query.awaitTermination()
+    job.run(trades.deliver(trade(5, at(hours=2))))
     counts = dict(tuples(job.result(), "window_start", "n_trades"))
     assert len(counts) == 15 and [counts[at(minutes=-i)] for i in range(5)] == [2] * 5
-    assert tuples(spark.read.parquet(f"{tmp_path}/store/late"), "trade_id") == [(4,)]
-    assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 5
+    assert tuples(job.store.read("late"), "trade_id") == [(4,)]
+
+
+def test_sliding_windows_count_files_that_land_out_of_order(spark, tmp_path, trades):
+    job = SlidingVwapStream(spark, f"{tmp_path}/store")
+    for hours in (2, 1):
+        job.run(trades.deliver(trade(hours, at(hours=hours))))
+    assert job.result().count() == 10
+
+
+def test_a_streamed_bar_keeps_the_weight_of_its_first_trade(spark, tmp_path, trades):
+    job = MinuteBarStream(spark, f"{tmp_path}/store", frame(spark, symbol=["AAA"]))
+    job.run(trades.deliver(trade(0, price=1e305)))
+    job.run(trades.deliver(*map(trade, range(1, 1001))))
+    assert tuples(job.result(), "price") == [(pytest.approx(9432.636),)]
 
 
 def test_arriving_files_add_to_their_day_and_bad_lines_are_set_aside(spark, tmp_path):

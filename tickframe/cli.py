@@ -35,6 +35,19 @@ _TRADE_STREAMS = {
     "trading-spells": trade_streams.TradingSpellStream,
 }
 
+# What keeps each kind of store. That of `stream-minute-bars` is one of trade bars.
+_STORES = {
+    "loaded-trades": loading.TradeLoad,
+    "trade-bars": TradeBars,
+    "loaded-bars": LoadedBars,
+    "growing-forecasts": GrowingForecasts,
+    "monthly-forecasts": MonthlyForecasts,
+    "trade-files": trade_streams.TradeFileStream,
+    "enriched-bars": EnrichedBarStream,
+    "streamed-forecasts": ForecastStream,
+    **_TRADE_STREAMS,
+}
+
 
 def run(spark: SparkSession, plan: str, data_dir: str) -> DataFrame:
     """Run a ready-made plan on a folder of tables; the command `plans` lists them."""
@@ -67,6 +80,11 @@ def upsert_bars(spark: SparkSession, bars: DataFrame, store: str, load: str) ->
     return table.result()
 
 
+def compact_store(spark: SparkSession, kind: Literal[*_STORES], store: str) -> DataFrame:
+    """Merge a store's small files and revisions, and list the folders that are no longer needed."""
+    return _STORES[kind](spark, store).store.compact()
+
+
 def extend_forecasts(spark: SparkSession, bars: DataFrame, store: str, run_no: int) -> DataFrame:
     """Extend stored forecasts by newer Parquet minute bars."""
     table = GrowingForecasts(spark, store)
@@ -161,6 +179,7 @@ COMMANDS: tuple[Callable[..., Any], ...] = (
     load_listed_files,
     merge_trades,
     upsert_bars,
+    compact_store,
     extend_forecasts,
     forecast_months,
     exports.export_company_trades,

@@ -1,19 +1,18 @@
-"""Stored minute bars that later deliveries revise, rewriting only the folders they touch."""
+"""Stored minute bars that later deliveries revise. A delivery writes only the bars it touches."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import schemas
-from tickframe.functions.clock import day_of, week_of
+from tickframe.functions.clock import day_of
 from tickframe.functions.columns import is_positive
 from tickframe.operators.bars import (
     BAR_COLUMNS,
     BAR_KEY,
     ID_ORDER,
-    finish_minute_bars,
+    PRICE_FOLD,
     latest_per_key,
-    merge_minute_summaries,
-    minute_summaries,
+    minute_runs,
 )
 from tickframe.operators.cleaning import (
     arrived_after_its_day,
@@ -21,29 +20,48 @@ from tickframe.operators.cleaning import (
     usable_bars,
     usable_trades,
 )
-from tickframe.sources.store import Snapshot, Store, Table
+from tickframe.runtime import cached
+from tickframe.sources.store import SLOTTED, Snapshot, Store, Table, slotted
 
-BAR_SUMMARIES = Table(
-    "symbol string, ts timestamp_ntz, recent array<struct<trade_id: bigint, price: double>>, "
-    "volume double, n_trades bigint, n_late bigint, trade_date date",
-    "trade_date",
-)
+_DATED_BAR = (*BAR_KEY, "trade_date")
+
+
+def _fullest_bars(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, _DATED_BAR, ["n_trades", *ID_ORDER, "volume", "n_late"])
+
+
+# A late trade may belong anywhere in a bar's order, so each bar's ids and prices are kept as runs.
+TRADE_BAR_TABLES = {
+    "runs": Table(
+        f"{schemas.BARS}, n_trades bigint, n_late bigint, {SLOTTED}",
+        "trade_date",
+        lambda runs: PRICE_FOLD.merge_runs(runs, "volume", "n_late"),
+        sums=["volume"],
+    ),
+    "bars": Table(
+        f"{schemas.BARS}, n_trades bigint, n_late bigint, trade_date date",
+        "trade_date",
+        _fullest_bars,
+    ),
+}
 
 
 def merge_trades(tables: Snapshot, trades: DataFrame) -> None:
-    """Merge the usable ones of ``trades`` into the summaries in the table ``bars``."""
-    summaries = minute_summaries(usable_trades(trades), n_late=F.count_if(arrived_after_its_day()))
-    tables.merge("bars", summaries.withColumn("trade_date", day_of("ts")), merge_minute_summaries)
+    """Add the usable ones of ``trades`` to the ``runs``, and upsert the ``bars`` they fall into."""
+    runs = minute_runs(usable_trades(trades), n_late=F.count_if(arrived_after_its_day()))
+    with cached(slotted(runs)) as arrived:
+        tables.append("runs", arrived)
+        changed = arrived.select(*BAR_KEY).distinct()
+        touched = tables.read_near("runs", arrived).join(changed, list(BAR_KEY), "left_semi")
+        bars = PRICE_FOLD.average(touched, {"volume": F.sum, "n_late": F.sum})
+        tables.append("bars", bars.withColumn("trade_date", day_of("ts")))
 
 
 class TradeBars:
-    """Minute bars built from trades, equal to those made from all deliveries at once.
-
-    Bars are stored as mergeable summaries, so a late trade needs no second look at the archive.
-    """
+    """Minute bars built from trades, equal to those made from all deliveries at once."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.store = Store(spark, root, bars=BAR_SUMMARIES)
+        self.store = Store(spark, root, **TRADE_BAR_TABLES)
 
     def merge(self, trades: DataFrame, delivery: str) -> None:
         """Merge trades into their bars, unless a ``delivery`` of this name is already in."""
@@ -58,29 +76,26 @@ class TradeBars:
             .when(F.col("n_late") == F.col("n_trades"), "inserted")
             .otherwise("updated")
         )
-        bars = finish_minute_bars(self.store.read("bars"))
-        return bars.select(*BAR_COLUMNS, "n_trades", outcome.alias("outcome"))
+        return self.store.read("bars").select(*BAR_COLUMNS, "n_trades", outcome.alias("outcome"))
 
 
-def _winning_bars(stored: DataFrame, loaded: DataFrame) -> DataFrame:
-    rivals = stored.unionByName(loaded).withColumn("seniority", -F.unix_date("load_date"))
-    order = [*ID_ORDER, "seniority", "volume", "load_date"]
-    return latest_per_key(rivals, [*BAR_KEY, "week"], order)
+def _winning_bars(rivals: DataFrame) -> DataFrame:
+    ranked = rivals.withColumn("seniority", -F.unix_date("load_date"))
+    return latest_per_key(ranked, _DATED_BAR, [*ID_ORDER, "seniority", "volume", "load_date"])
 
 
 class LoadedBars:
     """One current bar per symbol and minute, out of loads that repeat and revise each other.
 
     The greatest id wins, then the greatest price, the earliest load and the greatest valid volume,
-    so the order of the loads does not matter. A daily load usually revises the last few days, so
-    the table has a folder per week.
+    so the order of the loads does not matter.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.store = Store(
             spark,
             root,
-            bars=Table(f"{schemas.BAR_HISTORY}, week date", "week"),
+            bars=Table(f"{schemas.BAR_HISTORY}, trade_date date", "trade_date", _winning_bars),
             unusable=Table(schemas.BAR_HISTORY),
         )
 
@@ -89,12 +104,25 @@ class LoadedBars:
         if self.store.has_applied(load):
             return
         loaded = usable_bars(bars).withColumns(
-            {"volume": F.when(is_positive("volume"), F.col("volume")), "week": week_of("ts")}
+            {"volume": F.when(is_positive("volume"), F.col("volume")), "trade_date": day_of("ts")}
         )
         with self.store.change(load) as tables:
-            tables.merge("bars", loaded, _winning_bars)
+            tables.append("bars", _winning_bars(loaded))
             tables.append("unusable", unusable_bars(bars))
 
     def result(self) -> DataFrame:
         """The current bars, each with the date of the load that it came in."""
         return self.store.read("bars").select(*BAR_COLUMNS, "load_date")
+
+    def on_disk(self) -> DataFrame:
+        """Per symbol and day, a summary of all rows in all data files, current or not."""
+        files = self.store.spark.read.schema(schemas.BAR_HISTORY).parquet(
+            f"{self.store.root}/bars", recursiveFileLookup=True
+        )
+        return files.groupBy("symbol", day_of("ts").alias("trade_date")).agg(
+            F.count("*").alias("n_bars"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.max("trade_id").alias("max_trade_id"),
+            F.sum("price").alias("price_sum"),
+        )

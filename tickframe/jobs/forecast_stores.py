@@ -32,10 +32,14 @@ class GrowingForecasts:
                 "symbol string, n_bars bigint, last_ts timestamp_ntz, "
                 "bars array<struct<ts: timestamp_ntz, price: double>>"
             ),
+            skipped=Table(f"{schemas.BAR_HISTORY}, run_no int", "run_no"),
         )
 
     def extend(self, bars: DataFrame, run_no: int) -> None:
-        """Append the forecasts for the bars that are newer than their symbol's stored ones."""
+        """Append the forecasts for the bars that are newer than their symbol's stored ones.
+
+        The other bars are late, revised or repeated. They go to the table ``skipped``.
+        """
         label = f"run-{run_no}"
         if self.store.has_applied(label):
             return
@@ -52,6 +56,8 @@ class GrowingForecasts:
                 .withColumns({"run_no": F.lit(run_no), "bar_month": month_of("ts")})
             )
             tables.append("forecasts", forecasts)
+            skipped = usable_bars(bars).join(ends, is_known, "left_semi")
+            tables.append("skipped", skipped.withColumn("run_no", F.lit(run_no)))
             tables.replace("carry", self._carry(series, starts))
 
     def _carry(self, series: DataFrame, starts: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """The history of minute bars as price series: keeping, exporting and describing it."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.forecasting.windows import count_windows
 from tickframe.jobs.bar_stores import LoadedBars
 from tickframe.jobs.exports import export_sorted_bars
+from tickframe.jobs.screening import write_report
 from tickframe.operators import correlation, diagnostics, series
 from tickframe.operators.universe import restrict_to_universe
 from tickframe.plans.inputs import bars_in, new_output, series_in
@@ -13,14 +16,26 @@ from tickframe.sources.tables import Tables
 from tickframe.streaming.replay import BATCHES, batch_number
 
 
-def upsert_bar_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the daily loads to a table of current bars in batches, then replay the first batch."""
+def _loaded_bars(spark: SparkSession, data_dir: str, batches: Iterable[int]) -> LoadedBars:
     bars = Tables(spark, data_dir).bar_history()
     batch = batch_number(bars, F.unix_date("load_date"))
     table = LoadedBars(spark, new_output(spark))
-    for number in (*range(BATCHES), 0):
+    for number in batches:
         table.upsert(bars.where(batch == number), f"load-{number}")
-    return table.result()
+    return table
+
+
+def upsert_bar_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the daily loads to a table of current bars in batches, then replay the first batch."""
+    return _loaded_bars(spark, data_dir, (*range(BATCHES), 0)).result()
+
+
+def compact_bar_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the bars in batches, compact the store twice, and sum up the rows left on disk."""
+    table = _loaded_bars(spark, data_dir, range(BATCHES))
+    for run in ("first_compaction", "second_compaction"):
+        write_report(table.store.compact(), table.store.root, run)
+    return table.on_disk()
 
 
 def sorted_bar_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,13 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+COMPACT_BAR_STORE = f"""
+WITH {BARS}
+SELECT symbol, ts::DATE AS trade_date, count(*) AS n_bars, min(ts) AS first_ts, max(ts) AS last_ts,
+       max(trade_id) AS max_trade_id, sum(price) AS price_sum
+FROM bars GROUP BY symbol, trade_date
+"""
+
 SORTED_BAR_EXPORT = f"""
 WITH {BARS}
 SELECT row_number() OVER (ORDER BY ts::DATE, symbol, ts) - 1 AS row_no, ts::DATE AS trade_date,

@@ -11,6 +11,8 @@ BAR_HISTORY = (
     "trade_id bigint, symbol string, ts timestamp_ntz, price double, volume double, load_date date"
 )
 
+BARS = "symbol string, ts timestamp_ntz, trade_id bigint, price double, volume double"
+
 # Trades loaded from daily files, which record no arrival time.
 LOADED_TRADES = (
     "file_path string, trade_id bigint, symbol string, series string, trade_date date, "

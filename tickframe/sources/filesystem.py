@@ -48,9 +48,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def partition_folders(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Map each value that ``write.partitionBy`` wrote below ``folder`` to its folder's name."""
-    return {unquote(name.partition("=")[2]): name for name in child_names(spark, folder)}
+def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
+    """Map each value that ``write.partitionBy(column)`` wrote below ``folder`` to its folder."""
+    names = (name for name in child_names(spark, folder) if name.startswith(f"{column}="))
+    return {unquote(name.partition("=")[2]): name for name in names}
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -2,21 +2,26 @@
 
 Overwriting a partition in place leaves it unreadable if the job stops halfway. Here every write
 goes to a new folder, and a small commit file then names the folders that are current. So a change
-shows completely or not at all, even across tables, and nothing is ever overwritten or deleted.
-One job writes to a store at a time.
+shows completely or not at all, even across tables. One job writes to a store at a time.
+
+A batch only appends, so what it writes follows its own size. Where a new row revises an old one,
+the table says how such rows combine. Readers apply that rule, and compaction makes it permanent.
 """
 
 import json
+import math
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from tickframe.runtime import cached
+from tickframe.functions.clock import MINUTE, day_of, period_number
 from tickframe.sources import filesystem
 from tickframe.sources.readers import no_rows
 from tickframe.sources.writers import balanced
@@ -24,22 +29,42 @@ from tickframe.sources.writers import balanced
 # The one partition of a table that has no partition column.
 _WHOLE = "all"
 
-# A partition that appends have split into more folders than this is rewritten as one.
-MAX_FOLDERS = 64
+SLOTTED = "slot bigint, trade_date date"
+_SLOT_SECONDS = 5 * MINUTE
+
+_COMPACTION_REPORT = pa.schema(
+    {
+        "table_name": pa.string(),
+        **dict.fromkeys(("files_before", "bytes_before", "files_after", "bytes_after"), pa.int64()),
+        "superseded_folders": pa.list_(pa.string()),
+    }
+)
 
 
 class Table(NamedTuple):
-    """A stored table's schema and the day, week or month column that it is laid out by."""
+    """A stored table's schema, and the day, week or month column that it is laid out by.
+
+    ``combine`` reduces rows of several batches to the current ones, within each partition.
+    ``sums`` are the columns of doubles that it adds up.
+    """
 
     schema: str
     partition: str | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    sums: Sequence[str] = ()
+
+
+def slotted(rows: DataFrame) -> DataFrame:
+    """Add the ``SLOTTED`` columns, by which ``Snapshot.read_near`` finds rows of similar ``ts``."""
+    return rows.withColumns({"slot": period_number("ts", _SLOT_SECONDS), "trade_date": day_of("ts")})
 
 
 class Snapshot:
-    """The tables of a store at one commit, plus whatever was written through this object."""
+    """The tables of a store before commit ``number``, plus what was written through this object."""
 
-    def __init__(self, store: "Store", folders: dict[str, dict[str, list[str]]]) -> None:
+    def __init__(self, store: "Store", number: int, folders: dict[str, dict[str, list[str]]]) -> None:
         self._store = store
+        self.number = number
         self.folders = {name: folders.get(name, {}) for name in store.tables}
 
     def partitions(self, name: str) -> list[str]:
@@ -53,8 +78,7 @@ class Snapshot:
             return [_WHOLE]
         return sorted(str(value) for (value,) in rows.select(column).distinct().collect())
 
-    def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
-        """A table, or only some of its partitions."""
+    def _stored(self, name: str, partitions: Iterable[str] | None) -> DataFrame:
         stored = self.folders[name]
         base = f"{self._store.root}/{name}"
         wanted = stored if partitions is None else set(partitions)
@@ -64,13 +88,25 @@ class Snapshot:
             return no_rows(spark, schema)
         return spark.read.schema(schema).option("basePath", base).parquet(*paths).drop("write")
 
+    def _current(self, name: str, stored: DataFrame) -> DataFrame:
+        combine = self._store.tables[name].combine
+        return combine(stored).select(*stored.columns) if combine else stored
+
+    def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of a table, or of only some of its partitions."""
+        return self._current(name, self._stored(name, partitions))
+
+    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
+        """The current rows in the slots of ``rows``. Parquet statistics skip the rest of a day."""
+        places = rows.select("trade_date", "slot").distinct().collect()
+        stored = self._stored(name, (str(place.trade_date) for place in places))
+        slots = ", ".join(str(place.slot) for place in places) or "NULL"
+        return self._current(name, stored.where(f"slot IN ({slots})"))
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table."""
         for key, folder in self._write(name, rows).items():
             self.folders[name].setdefault(key, []).append(folder)
-        crowded = [key for key, folders in self.folders[name].items() if len(folders) > MAX_FOLDERS]
-        if crowded:
-            self.replace(name, self.read(name, crowded))
 
     def replace(self, name: str, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Put ``rows`` in place of the partitions they fall into, and of ``partitions``."""
@@ -79,36 +115,31 @@ class Snapshot:
             self.folders[name].pop(key, None)
         self.folders[name].update({key: [folder] for key, folder in written.items()})
 
-    def merge(
-        self, name: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> list[str]:
-        """Rewrite the partitions that ``rows`` touch as ``combine(stored, rows)``; return them."""
-        if not self.folders[name]:
-            self.replace(name, combine(self.read(name), rows))
-            return self.partitions(name)
-        with cached(rows):
-            touched = self.partitions_in(name, rows)
-            if touched:
-                self.replace(name, combine(self.read(name, touched), rows), touched)
-        return touched
-
-    def upsert(self, name: str, rows: DataFrame, keys: list[str]) -> None:
-        """Store ``rows``, dropping the stored rows that have the same ``keys``."""
-        self.merge(name, rows, lambda old, new: old.join(new, keys, "left_anti").unionByName(new))
-
     def _write(self, name: str, rows: DataFrame) -> dict[str, str]:
         column = self._store.tables[name].partition
         layout = [column] if column else []
         folder = f"write=w{uuid.uuid4().hex}"
         path = f"{self._store.root}/{name}/{folder}"
-        declared = rows.select(*self.read(name, []).columns)
+        declared = rows.select(*self._stored(name, []).columns)
         balanced(declared, *layout).write.partitionBy(*layout).parquet(path)
+        self._store.own_writes.add(folder)
         if column is None:
             return {_WHOLE: folder}
-        written = filesystem.partition_folders(self._store.spark, path)
+        written = filesystem.partition_folders(self._store.spark, path, column)
         return {key: f"{folder}/{partition}" for key, partition in written.items()}
 
 
+def _same_rows(first: DataFrame, second: DataFrame, sums: Sequence[str]) -> bool:
+    """Compare by checksum; ``sums`` by their totals, as the order of adding decides a last digit."""
+
+    def fingerprint(rows: DataFrame) -> Row:
+        checksum = F.sum(F.xxhash64(*rows.drop(*sums).columns).cast("decimal(38)"))
+        return rows.agg(F.count("*"), checksum, *(F.zeroifnull(F.sum(name)) for name in sums)).first()
+
+    one, other = fingerprint(first), fingerprint(second)
+    return one[:2] == other[:2] and all(map(math.isclose, one[2:], other[2:]))
+
+
 class Store:
     """A folder of named tables that change together.
 
@@ -120,6 +151,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = tables
+        self.own_writes: set[str] = set()
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/commits/{number:010d}.json"
@@ -143,7 +175,11 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The tables as last committed."""
-        return Snapshot(self, self._read_commit(self._count_commits() - 1)["folders"])
+        number = self._count_commits()
+        folders = self._read_commit(number - 1)["folders"]
+        if folders and folders.keys() != self.tables.keys():
+            raise ValueError(f"{self.root} is another kind of store, with the tables {[*folders]}")
+        return Snapshot(self, number, folders)
 
     def read(self, name: str) -> DataFrame:
         """One table as last committed."""
@@ -157,12 +193,60 @@ class Store:
     @contextmanager
     def change(self, label: str) -> Iterator[Snapshot]:
         """Commit the writes of the block under ``label``, unless the block fails."""
-        number = self._count_commits()
-        snapshot = Snapshot(self, self._read_commit(number - 1)["folders"])
+        snapshot = self.snapshot()
         yield snapshot
-        if not self._is_free(number):
+        if not self._is_free(snapshot.number):
             raise RuntimeError(f"another job changed {self.root} in the meantime")
         # The label only points at a commit; it counts once that commit exists and names it.
-        filesystem.make_folder(self.spark, f"{self._label_folder(label)}/{number}")
+        filesystem.make_folder(self.spark, f"{self._label_folder(label)}/{snapshot.number}")
         commit = json.dumps({"label": label, "folders": snapshot.folders})
-        filesystem.publish_text(self.spark, self._commit_path(number), commit)
+        filesystem.publish_text(self.spark, self._commit_path(snapshot.number), commit)
+
+    def compact(self) -> DataFrame:
+        """Rewrite each partition that several batches wrote to as its current rows, and free space.
+
+        The new folders are committed only if they read back the same as the old ones. Superseded
+        folders that this object wrote are then removed. Those of earlier runs are only reported:
+        whoever looks after the store knows when no reader still uses them. Returns each table's
+        data files and bytes before and after, and these ``superseded_folders``.
+        """
+        before = {name: self._disk_use(name) for name in self.tables}
+        scattered = {
+            name: keys
+            for name, partitions in self.snapshot().folders.items()
+            if (keys := [key for key, folders in partitions.items() if len(folders) > 1])
+        }
+        if scattered:
+            with self.change("compaction") as tables:
+                for name, keys in scattered.items():
+                    current = tables.read(name, keys)
+                    tables.replace(name, current, keys)
+                    if not _same_rows(current, tables.read(name, keys), self.tables[name].sums):
+                        raise RuntimeError(f"compacting {self.root}/{name} would change its rows")
+        left = {name: self._free_space(name) for name in self.tables}
+        rows = [(name, *before[name], *self._disk_use(name), left[name]) for name in self.tables]
+        return self.spark.createDataFrame(pa.table(list(zip(*rows)), schema=_COMPACTION_REPORT))
+
+    def _disk_use(self, name: str) -> tuple[int, int]:
+        if not filesystem.exists(self.spark, f"{self.root}/{name}"):
+            return 0, 0
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(f"{self.root}/{name}")
+        return tuple(files.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first())
+
+    def _free_space(self, name: str) -> list[str]:
+        """Remove this object's own superseded folders of a table, and return the other ones."""
+        base, left = f"{self.root}/{name}", []
+        current = {folder for folders in self.snapshot().folders[name].values() for folder in folders}
+        current_writes = {folder.partition("/")[0] for folder in current}
+        for write in filesystem.child_names(self.spark, base):
+            folders = [write]
+            if write in current_writes and self.tables[name].partition:
+                children = filesystem.child_names(self.spark, f"{base}/{write}")
+                folders = [f"{write}/{child}" for child in children]
+            for path in (f"{base}/{folder}" for folder in folders if folder not in current):
+                if write in self.own_writes:
+                    filesystem.remove(self.spark, path)
+                else:
+                    left.append(path)
+        return left

@@ -85,7 +85,7 @@ def unpack_files(spark: SparkSession, **contents: DataFrame) -> str:
         .partitionBy("file_path")
         .text(staging)
     )
-    for file_path, folder in filesystem.partition_folders(spark, staging).items():
+    for file_path, folder in filesystem.partition_folders(spark, staging, "file_path").items():
         parts = filesystem.child_names(spark, f"{staging}/{folder}")
         target = filesystem.below(root, file_path)
         for number, part in enumerate(parts):

@@ -70,7 +70,7 @@ def write_tagged_trades(lines: DataFrame, path: str, fmt: Format = "parquet") ->
     _save(ordered, path, ["file_path"], fmt, _delimited(compact_date("trade_date"), "line_text"))
     if fmt == "text":
         spark = lines.sparkSession
-        for file_path, folder in filesystem.partition_folders(spark, path).items():
+        for file_path, folder in filesystem.partition_folders(spark, path, "file_path").items():
             filesystem.move(spark, f"{path}/{folder}", filesystem.below(path, file_path))
 
 

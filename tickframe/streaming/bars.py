@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.functions.clock import day_of
-from tickframe.jobs.bar_stores import BAR_SUMMARIES, merge_trades
-from tickframe.operators import pairwise
-from tickframe.operators.bars import BAR_COLUMNS, finish_minute_bars, second_bars
+from tickframe import schemas
+from tickframe.functions.clock import SECOND, floor_time
+from tickframe.jobs.bar_stores import TRADE_BAR_TABLES, merge_trades
+from tickframe.operators.bars import BAR_COLUMNS, BAR_KEY, ID_ORDER, latest_per_key, second_bars
 from tickframe.operators.cleaning import usable_ticks, usable_trades
-from tickframe.operators.market_index import finish_index_levels, tick_summaries
+from tickframe.operators.market_index import LEVEL_FOLD, tick_runs
 from tickframe.operators.universe import restrict_to_universe
-from tickframe.sources.store import Snapshot, Table
+from tickframe.runtime import cached
+from tickframe.sources.store import SLOTTED, Snapshot, Table, slotted
 from tickframe.streaming.base import StoredStream
 
 
 class MinuteBarStream(StoredStream):
     """Keep the minute bars of the symbols on a list."""
 
-    tables = {"bars": BAR_SUMMARIES}
+    tables = TRADE_BAR_TABLES
 
     def __init__(self, spark: SparkSession, root: str, symbols: DataFrame) -> None:
         super().__init__(spark, root)
@@ -30,47 +31,48 @@ class MinuteBarStream(StoredStream):
         merge_trades(tables, batch)
 
     def result(self) -> DataFrame:
-        return finish_minute_bars(self.store.read("bars")).select(*BAR_COLUMNS, "n_trades")
+        return self.store.read("bars").select(*BAR_COLUMNS, "n_trades")
+
+
+def _latest_revisions(bars: DataFrame) -> DataFrame:
+    order = ["revision", *ID_ORDER, "volume", "index_value"]
+    return latest_per_key(bars, [*BAR_KEY, "slot", "trade_date"], order)
 
 
 class EnrichedBarStream(StoredStream):
     """Match trades with index ticks into second bars that carry the index level.
 
     Either side may come first: a bar waits in the table, without a level, until a tick arrives.
+    A batch revises the bars of the seconds in which it has a trade or a tick.
     """
 
     tables = {
-        "levels": Table(
-            "ts timestamp_ntz, recent array<struct<seq: bigint, index_value: double>>, "
-            "trade_date date",
-            "trade_date",
+        "ticks": Table(
+            f"{schemas.INDEX_TICKS}, n_ticks bigint, {SLOTTED}", "trade_date", LEVEL_FOLD.merge_runs
         ),
         "bars": Table(
-            "symbol string, ts timestamp_ntz, trade_id bigint, price double, volume double, "
-            "index_value double, trade_date date",
+            f"{schemas.BARS}, index_value double, revision int, {SLOTTED}",
             "trade_date",
+            _latest_revisions,
         ),
     }
 
     def prepare(self, trades: DataFrame, ticks: DataFrame) -> DataFrame:
         trades = usable_trades(trades).select(*BAR_COLUMNS)
-        both = trades.unionByName(usable_ticks(ticks), allowMissingColumns=True)
-        return both.withColumn("trade_date", day_of("ts"))
+        return trades.unionByName(usable_ticks(ticks), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, tables: Snapshot) -> None:
         is_trade = F.isnotnull("trade_id")
-        days = tables.partitions_in("bars", batch)
-
-        seconds = tables.read("levels", days).drop("trade_date")
-        seconds = seconds.unionByName(tick_summaries(batch.where(~is_trade)))
-        merged = seconds.groupBy("ts").agg(pairwise.merge_recent().alias("recent"))
-        tables.replace("levels", merged.withColumn("trade_date", day_of("ts")))
-
-        # A stored bar combines with further trades just as one large trade would.
-        stored = tables.read("bars", days).select(*BAR_COLUMNS)
-        bars = second_bars(stored.unionByName(batch.where(is_trade).select(*BAR_COLUMNS)))
-        enriched = bars.join(finish_index_levels(tables.read("levels", days)), "ts", "left")
-        tables.replace("bars", enriched.withColumn("trade_date", day_of("ts")))
+        tables.append("ticks", slotted(tick_runs(batch.where(~is_trade))))
+        with cached(batch.select(floor_time("ts", SECOND).alias("ts")).distinct()) as seconds:
+            ticks, stored = (
+                tables.read_near(name, slotted(seconds)).join(seconds, "ts", "left_semi")
+                for name in ("ticks", "bars")
+            )
+            # A stored bar combines with further trades just as one large trade would.
+            trades = stored.select(*BAR_COLUMNS).union(batch.where(is_trade).select(*BAR_COLUMNS))
+            enriched = second_bars(trades).join(LEVEL_FOLD.average(ticks), "ts", "left")
+            tables.append("bars", slotted(enriched).withColumn("revision", F.lit(tables.number)))
 
     def result(self) -> DataFrame:
         matched = self.store.read("bars").where(F.isnotnull("index_value"))

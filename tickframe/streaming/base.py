@@ -1,8 +1,7 @@
 """The frame that all streaming jobs share.
 
-Most of these jobs accept rows however late they come. No watermark could then bound Spark's state
-store, so their state is the stored table itself, of which a batch rewrites only the days or weeks
-that it touches.
+These jobs accept files in any order and rows however late. No watermark could then bound Spark's
+state store, so their state is the stored table itself, to which a batch appends what it changes.
 """
 
 from abc import ABC, abstractmethod
@@ -24,7 +23,6 @@ class StoredStream(ABC):
     """A stream that keeps a store's ``tables`` up to date, applying each batch exactly once."""
 
     tables: ClassVar[dict[str, Table]]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.store = Store(spark, root, **self.tables)
@@ -44,32 +42,24 @@ class StoredStream(ABC):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch atomically, unless this is Spark's replay of it after a crash."""
         label = f"batch-{batch_id}"
-        if self.store.has_applied(label):
-            # A stateful query saves its state only if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with self.store.change(label) as tables:
-            self.apply(batch, tables)
-
-    def start(self, *streams: DataFrame, **trigger: Any) -> list[StreamingQuery]:
+        if not self.store.has_applied(label):
+            with self.store.change(label) as tables:
+                self.apply(batch, tables)
+
+    def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start, or go on where the last run stopped, with a trigger such as ``processingTime``."""
         writer = (
             self.prepare(*streams)
             .writeStream.foreachBatch(self.commit)
-            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/progress")
         )
-        return [writer.trigger(**trigger).start()]
+        return writer.trigger(**trigger).start()
 
     def run(self, *streams: DataFrame, every: str | None = None) -> None:
         """Process what has arrived and stop; or, with ``every`` such as "1 minute", keep going."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        queries = self.start(*streams, **trigger)
+        query = self.start(*streams, **trigger)
         try:
-            # Waiting in turns lets the failure of any query surface.
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()

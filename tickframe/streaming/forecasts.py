@@ -9,22 +9,39 @@ from tickframe.forecasting.windows import Windows
 from tickframe.functions.clock import day_of, month_of, week_of
 from tickframe.operators.bars import BAR_KEY, ID_ORDER, latest_per_key
 from tickframe.operators.cleaning import usable_bars
-from tickframe.runtime import checkpoint
+from tickframe.runtime import cached, checkpoint
 from tickframe.sources.store import Snapshot, Table
 from tickframe.streaming.base import StoredStream
 
 _SYMBOL_DAY = ["symbol", "trade_date"]
 
 
-def _current_bars(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return latest_per_key(stored.unionByName(arrived), [*BAR_KEY, "trade_date", "week"])
+def _current_bars(bars: DataFrame) -> DataFrame:
+    return latest_per_key(bars, [*BAR_KEY, "trade_date", "week"])
+
+
+def _current_days(days: DataFrame) -> DataFrame:
+    return days.groupBy(*_SYMBOL_DAY, "month").agg(F.max("n_bars").alias("n_bars"))
+
+
+def _current_forecasts(forecasts: DataFrame) -> DataFrame:
+    # Bars are never withdrawn, so whatever had a forecast gets its new one under the same key.
+    return latest_per_key(forecasts, [*BAR_KEY, "week"], ["revision", "idx", "actual", "forecast"])
+
+
+def _bars_of(tables: Snapshot, symbol_days: DataFrame) -> DataFrame:
+    """The current bars of these symbols and days. Parquet statistics skip a week's other days."""
+    days = symbol_days.select("trade_date", week_of("trade_date")).distinct().collect()
+    bars = tables.read("bars", (str(week) for _, week in days))
+    wanted = bars.where(F.col("trade_date").isin([day for day, _ in days]))
+    return wanted.join(symbol_days, _SYMBOL_DAY, "left_semi")
 
 
 class ForecastStream(StoredStream):
     """Keep forecasts current while late and revised bars shift the positions of a series.
 
     A bar affects only the forecasts from its own position on. So a batch redoes each symbol from
-    the first day it touches, and finds that day's position in a small table of bars per day.
+    the first bar it touches, and finds that bar's position in a small table of bars per day.
     """
 
     tables = {
@@ -32,9 +49,14 @@ class ForecastStream(StoredStream):
             "symbol string, ts timestamp_ntz, trade_id bigint, price double, "
             "trade_date date, week date",
             "week",
+            _current_bars,
+        ),
+        "days": Table(
+            "symbol string, trade_date date, n_bars bigint, month string", "month", _current_days
+        ),
+        "forecasts": Table(
+            f"{schemas.FORECASTS}, revision int, week date", "week", _current_forecasts
         ),
-        "days": Table("symbol string, trade_date date, n_bars bigint, month string", "month"),
-        "forecasts": Table(f"{schemas.FORECASTS}, week date", "week"),
     }
 
     def __init__(self, spark: SparkSession, root: str, windows: Windows = Windows()) -> None:
@@ -45,11 +67,10 @@ class ForecastStream(StoredStream):
         calendar = {"trade_date": day_of("ts"), "week": week_of("ts")}
         return usable_bars(bars).select(*BAR_KEY, *ID_ORDER).withColumns(calendar)
 
-    def _days_to_redo(self, days: DataFrame, batch: DataFrame) -> DataFrame:
+    def _days_to_redo(self, days: DataFrame, touched: DataFrame) -> DataFrame:
         """The days from each symbol's first touched one on, and those it needs for context."""
-        touched = batch.groupBy("symbol").agg(F.min("trade_date").alias("first_touched"))
         of_symbol = Window.partitionBy("symbol")
-        untouched = F.expr("IF(trade_date < first_touched, n_bars, 0)")
+        untouched = F.expr("IF(trade_date < date(first_touched), n_bars, 0)")
         positions = {
             "stop_idx": F.sum("n_bars").over(of_symbol.orderBy("trade_date")),
             "needed_idx": F.sum(untouched).over(of_symbol) - self.windows.context,
@@ -59,23 +80,25 @@ class ForecastStream(StoredStream):
             .withColumns(positions)
             .where(F.col("stop_idx") > F.col("needed_idx"))
             .select(*_SYMBOL_DAY, (F.col("stop_idx") - F.col("n_bars")).alias("day_idx"))
-            .withColumn("week", week_of("trade_date"))
         )
 
     def apply(self, batch: DataFrame, tables: Snapshot) -> None:
-        touched = tables.read("bars", tables.merge("bars", batch, _current_bars))
-        counts = touched.groupBy(*_SYMBOL_DAY).agg(F.count("*").alias("n_bars"))
-        tables.upsert("days", counts.withColumn("month", month_of("trade_date")), _SYMBOL_DAY)
-
-        redo = checkpoint(self._days_to_redo(tables.read("days"), batch))
-        bars = tables.read("bars", tables.partitions_in("bars", redo))
-        starts = redo.groupBy("symbol").agg(F.min("day_idx").alias("start_idx"))
-        series = bars.join(redo, _SYMBOL_DAY, "left_semi")
-        forecasts = walk_forward(series, self.windows, starts=starts).select(
-            "symbol", "idx", "ts", "actual", "forecast", week_of("ts").alias("week")
-        )
-        # Bars are never withdrawn, so whatever had a forecast gets a new one under the same key.
-        tables.upsert("forecasts", forecasts, list(BAR_KEY))
+        with cached(_current_bars(batch)) as arrived:
+            tables.append("bars", arrived)
+            touched_days = _bars_of(tables, arrived.select(*_SYMBOL_DAY).distinct())
+            counts = touched_days.groupBy(*_SYMBOL_DAY).agg(F.count("*").alias("n_bars"))
+            tables.append("days", counts.withColumn("month", month_of("trade_date")))
+
+            touched = arrived.groupBy("symbol").agg(F.min("ts").alias("first_touched"))
+            redo = checkpoint(self._days_to_redo(tables.read("days"), touched))
+            starts = redo.groupBy("symbol").agg(F.min("day_idx").alias("start_idx"))
+            forecasts = (
+                walk_forward(_bars_of(tables, redo), self.windows, starts=starts)
+                .join(touched, "symbol")
+                .where("ts >= first_touched")
+                .withColumns({"week": week_of("ts"), "revision": F.lit(tables.number)})
+            )
+            tables.append("forecasts", forecasts)
 
     def result(self) -> DataFrame:
-        return self.store.read("forecasts").drop("week")
+        return self.store.read("forecasts").drop("revision", "week")

@@ -1,10 +1,7 @@
 """Streams that store trades, or follow each symbol's trading."""
 
-from typing import Any
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickframe import schemas
 from tickframe.functions.clock import MINUTE, day_of, duration, period_number, period_start
@@ -15,7 +12,7 @@ from tickframe.operators.trading import spell_pieces, spells_across_days, spells
 from tickframe.runtime import cached
 from tickframe.sources.layouts import parse_trade_lines
 from tickframe.sources.readers import malformed, well_formed
-from tickframe.sources.store import Snapshot, Table
+from tickframe.sources.store import SLOTTED, Snapshot, Table, slotted
 from tickframe.streaming.base import StoredStream
 
 
@@ -51,19 +48,13 @@ class UniqueTradeStream(StoredStream):
     Rows are the same trade if they agree in symbol, time, id, price and volume.
     """
 
-    tables = {
-        "trades": Table(
-            "symbol string, ts timestamp_ntz, trade_id bigint, price double, volume double, "
-            "trade_date date",
-            "trade_date",
-        )
-    }
+    tables = {"trades": Table(f"{schemas.BARS}, {SLOTTED}", "trade_date")}
 
     def prepare(self, trades: DataFrame) -> DataFrame:
-        return usable_trades(trades).select(*BAR_COLUMNS, day_of("ts").alias("trade_date"))
+        return slotted(usable_trades(trades).select(*BAR_COLUMNS))
 
     def apply(self, batch: DataFrame, tables: Snapshot) -> None:
-        known = tables.read("trades", tables.partitions_in("trades", batch))
+        known = tables.read_near("trades", batch)
         tables.append("trades", batch.distinct().join(known, batch.columns, "left_anti"))
 
     def result(self) -> DataFrame:
@@ -113,6 +104,8 @@ class TradingSpellStream(StoredStream):
             "symbol string, trade_date date, start_ts timestamp_ntz, end_ts timestamp_ntz, "
             "n_trades bigint, volume double",
             "trade_date",
+            spells_within_days,
+            sums=["volume"],
         )
     }
 
@@ -120,72 +113,62 @@ class TradingSpellStream(StoredStream):
         return usable_trades(trades).select("symbol", "ts", "volume")
 
     def apply(self, batch: DataFrame, tables: Snapshot) -> None:
-        tables.merge(
-            "spells", spell_pieces(batch), lambda old, new: spells_within_days(old.unionByName(new))
-        )
+        tables.append("spells", spells_within_days(spell_pieces(batch)))
 
     def result(self) -> DataFrame:
         return spells_across_days(self.store.read("spells"))
 
 
+def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
+    sums = {name: F.sum(name) for name in ("n_trades", "volume", "turnover")}
+    return rows.groupBy(*keys).agg(*named(sums))
+
+
+def _minute_sums(rows: DataFrame) -> DataFrame:
+    return _add_up(rows, "minute_no", "symbol", "trade_date")
+
+
 class SlidingVwapStream(StoredStream):
     """Publish each symbol's volume-weighted price over five minutes, every minute.
 
-    Trades that arrive over ten minutes late go to the Parquet table ``<root>/late`` instead. With
-    lateness bounded, the sums live in Spark's state store and a watermark retires them. That
-    relies on the feed delivering trades in order of ``received_at``.
+    Trades that arrive over ten minutes late go to the table ``late`` instead. Only sums per minute
+    are stored, so files may land in any order; a window adds up its five minutes.
     """
 
     window_minutes = 5
     patience_minutes = 10
-    output_mode = "update"
     tables = {
-        "windows": Table(
-            "symbol string, window_no bigint, due_no bigint, n_trades bigint, volume double, "
-            "turnover double, trade_date date",
+        "minutes": Table(
+            "symbol string, minute_no bigint, n_trades bigint, volume double, turnover double, "
+            "trade_date date",
             "trade_date",
-        )
+            _minute_sums,
+            sums=["volume", "turnover"],
+        ),
+        "late": Table(f"{schemas.TRADES}, received_date date", "received_date"),
     }
 
-    def _is_too_late(self) -> Column:
-        return F.col("received_at") > F.col("ts") + duration(self.patience_minutes * MINUTE)
-
     def prepare(self, trades: DataFrame) -> DataFrame:
-        minute = period_number("ts", MINUTE)
-        windows = F.sequence(minute - (self.window_minutes - 1), minute)
-        # The watermark follows the window's start, but never past the time of arrival: otherwise
-        # one trade stamped in the future would make Spark drop every trade that follows it.
-        due_no = F.least("window_no", "arrival_no")
-        return (
-            usable_trades(trades)
-            .where(~self._is_too_late())
-            .withColumn("arrival_no", period_number("received_at", MINUTE))
-            .withColumn("window_no", F.explode(windows))
-            .withColumns({"due_no": due_no, "due": F.timestamp_seconds(due_no * MINUTE)})
-            .withWatermark("due", f"{self.window_minutes + self.patience_minutes + 1} minutes")
-            .groupBy("symbol", "window_no", "due_no", "due")
-            .agg(*named(activity()), F.sum(F.col("price") * F.col("volume")).alias("turnover"))
-            .withColumn("trade_date", period_start("window_no", MINUTE).cast("date"))
-            .drop("due")
-        )
+        return usable_trades(trades)
 
     def apply(self, batch: DataFrame, tables: Snapshot) -> None:
-        tables.upsert("windows", batch, ["symbol", "window_no", "due_no"])
-
-    def start(self, trades: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        late = (
-            usable_trades(trades)
-            .where(self._is_too_late())
-            .writeStream.option("checkpointLocation", f"{self.store.root}/late_progress")
-            .trigger(**trigger)
-        )
-        return [*super().start(trades, **trigger), late.start(f"{self.store.root}/late", "parquet")]
+        is_late = F.col("received_at") > F.col("ts") + duration(self.patience_minutes * MINUTE)
+        figures = {
+            "minute_no": period_number("ts", MINUTE),
+            "trade_date": day_of("ts"),
+            "n_trades": F.lit(1),
+            "turnover": F.col("price") * F.col("volume"),
+        }
+        tables.append("minutes", _minute_sums(batch.where(~is_late).withColumns(figures)))
+        tables.append("late", batch.where(is_late).withColumn("received_date", day_of("received_at")))
 
     def result(self) -> DataFrame:
-        window_start = period_start("window_no", MINUTE).alias("window_start")
-        windows = self.store.read("windows").groupBy("symbol", window_start)
-        return windows.agg(
-            F.sum("n_trades").alias("n_trades"),
-            F.sum("volume").alias("volume"),
-            (F.sum("turnover") / F.sum("volume")).alias("vwap"),
+        starts = F.sequence(F.col("minute_no") - (self.window_minutes - 1), "minute_no")
+        windows = self.store.read("minutes").withColumn("window_no", F.explode(starts))
+        return _add_up(windows, "window_no", "symbol").select(
+            "symbol",
+            period_start("window_no", MINUTE).alias("window_start"),
+            "n_trades",
+            "volume",
+            (F.col("turnover") / F.col("volume")).alias("vwap"),
         )
