@@ -32,8 +32,8 @@ ODD_TEXTS = (
     "",
     " \t\r\n\x0b\x0c",
     "x",
-    "It's  ÉCOLE time,\x1c we'll see\x85 \x00 1234567 <|endoftext|>  \n\n",
-    "日本語のテキスト 👩‍👩‍👧 é",
+    "It's  ÉCOLE\u00a0time,\x1c we'll\u2028see\x85 \x00 1234567 <|endoftext|>  \n\n",
+    "日本語のテキスト 👩\u200d👩\u200d👧 e\u0301",
     "a" * 3000,
     "ab " * 700,
 )

@@ -71,7 +71,7 @@ def test_malformed_text_is_mended_and_unknown_ids_decode_to_null(spark):
     plain = bpe.Vocabulary({token: rank for rank, token in enumerate(SINGLE_BYTES)})
     # The second byte is deliberately not UTF-8.
     broken = spark.range(1).select(F.unhex(F.lit("61FF")).cast("string").alias("text"))
-    assert bpe.encode(broken, plain).select("token_ids").first()[0] == list("a�".encode())
+    assert bpe.encode(broken, plain).select("token_ids").first()[0] == list("a\ufffd".encode())
     lists = [([104, 105],), ([],), (None,), ([1, None],), ([256],), ([-1],)]
     decoded = bpe.decode(spark.createDataFrame(lists, "token_ids array<int>").coalesce(1), plain)
     assert [row["decoded"] for row in records(decoded)] == [b"hi", b"", None, None, None, None]

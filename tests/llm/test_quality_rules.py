@@ -22,7 +22,7 @@ FAILING = {
     "one_word_dominates": " buy ".join(words(7, 40)),
     "bullet_list": "\n".join(f"• {prose(seed, 8)}" for seed in range(20, 30)),
     "cut_off_lines": "\n".join(f"{prose(seed, 8)}..." for seed in range(30, 40)),
-    "broken_encoding": prose(8, 60).replace("é", "�"),
+    "broken_encoding": prose(8, 60).replace("é", "\ufffd"),
 }
 
 
@@ -43,7 +43,7 @@ def base_measurements(text):
 
 def test_measurements_equal_plain_counting(spark):
     random = np.random.default_rng(0)
-    pieces = ["a", "a ", "b ", "é#", "\n", "\r\n", " ", " "]
+    pieces = ["a", "a ", "b ", "é#", "\n", "\r\n", " ", "\u00a0"]
     noise = ["".join(random.choice(pieces, random.integers(30))) for _ in range(400)]
     texts = [*ODD_TEXTS, *["a a"] * 3, *noise, *FAILING.values(), prose(9, 150_000)]
     docs = with_clutter(documents(spark, texts).coalesce(2), "n_words", "measured")

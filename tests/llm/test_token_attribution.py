@@ -48,7 +48,7 @@ def test_odd_sections_get_nothing_and_no_token_counts_twice(spark):
 
 
 def test_counts_agree_with_the_librarys_offsets(spark, tokenizer_dir):
-    text = f"{prose(1, 300)} 日本語 👩‍👧 {prose(2, 300)}"
+    text = f"{prose(1, 300)} 日本語 👩\u200d👧 {prose(2, 300)}"
     sections = [(str(start), start, start + 13) for start in range(0, len(text), 13)]
     library = Tokenizer.from_file(str(Path(tokenizer_dir, "byte_bpe_50k.json")))
     starts = [start for start, _ in library.encode(text, add_special_tokens=False).offsets]
