@@ -181,6 +181,8 @@ def write_awkward_tables(folder: Path) -> str:
     listed = [
         "/Mar/20240310.trd", "/Mar [v1.2] 5%+/20240310.a.trd", "/Mar/20240311", "/Feb/20240230.trd"
     ]
+    # Names that Spark would take for hidden or compressed files.
+    listed += ["/_late/20240310.trd", "/.old/20240311.trd.gz"]
     dumps = ["/Mar/20240310.trd", "/Mar {a}/20240311.trd", "/Mar/notes"]
     strays = ["", "/raw/Mar/20240312.trd", "/RAW", "/RAW/Mar", "/RAW/../x", "/RAW/Mar/20240313.trd"]
     return write_tables(
@@ -189,7 +191,10 @@ def write_awkward_tables(folder: Path) -> str:
         index_ticks=_index_ticks(random),
         bar_history=_bar_history(random),
         trade_lines=_archived(
-            {path: _trade_lines(random) for path in [*listed, "/Mar/20240312.trd"]}
+            {
+                path: [f"{mark}1|AAA|EQ|02:00:00|1|1" for mark in "\ufeff\x1b"] + _trade_lines(random)
+                for path in [*listed, "/Mar/20240312.trd"]
+            }
         ),
         index_lines=_archived(
             {
@@ -199,10 +204,10 @@ def write_awkward_tables(folder: Path) -> str:
         ),
         tagged_lines=_archived(
             {
-                f"/M/{day}.trd/part-0": _corrupted(
+                f"/M/{day}.trd/{name}": _corrupted(
                     random, [f"{day}|{x}" for x in _trade_lines(random)]
                 )
-                for day in ("20231231", "20240310")
+                for day, name in (("20231231", "part-0"), ("20240310", "_part-1"))
             }
         ),
         bar_lines=_archived(
@@ -210,6 +215,10 @@ def write_awkward_tables(folder: Path) -> str:
                 f"/M/part-{i}": _bar_lines(random, day)
                 for i, day in enumerate(["20240229", *["20240310"] * 2])
             }
+            | {
+                f"/{folder}/part-0": [x.replace("AAA", "ZIPENIQ") for x in _bar_lines(random, day)]
+                for folder, day in (("Feb", "20240301"), ("February", "20240228"))
+            }
         ),
         dump_lines=_archived(
             {f"{path}/part-0": _dump_lines(random) for path in [*dumps, f"{dumps[0]}/20240312"]}

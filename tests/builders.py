@@ -83,8 +83,8 @@ def write_lines(path: Path, *lines: str) -> str:
 
 
 def lines_in(folder: Path) -> list[str]:
-    """The lines of a folder's part files, in name order."""
-    parts = sorted(folder.glob("part-*"))
+    """The lines of the part files below a folder, in path order."""
+    parts = sorted(folder.rglob("part-*"))
     return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
 
 

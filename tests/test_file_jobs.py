@@ -11,7 +11,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tickframe.jobs import auditing, forecasts, loading, preparation, screening
 from tickframe.jobs.screening import MalformedLineError, read_report
 from tickframe.plans import files, files_sql
-from tickframe.sources import layouts, readers
+from tickframe.sources import layouts, readers, writers
 
 TRADES = (
     "8|AAA|EQ|09:15:00|100.0|10",
@@ -198,6 +198,46 @@ def test_forecast_lines_are_nested_tuples_in_position_order(spark, tmp_path):
     assert lines_in(folder) == [f"({idx},(100.0,(100.0,null,null)))" for idx in range(6, 40)]
 
 
+def test_a_month_limit_opens_no_folder_of_another_month(spark, tmp_path):
+    for folder in ("Feb", "bar_month=2024-02"):
+        bars = [f"1|AAA|20240201||EQ|10:{minute:02d}|100|1" for minute in range(10)]
+        write_lines(tmp_path / f"bars/{folder}/part-0", *bars, f"bad in {folder}")
+    for folder in ("Mar", "bar_month=2023-02"):
+        # Deliberately not gzip, so that opening it fails the job.
+        write_lines(tmp_path / f"bars/{folder}/part-0.gz", "unreadable")
+    output = f"{tmp_path}/out"
+    forecasts.walk_forward_forecast(spark, f"{tmp_path}/bars", output, 6, 3, months=["2024-02"])
+    assert readers.read_forecasts(spark, output).count() == 4
+    assert read_report(spark, output, "rejects").count() == 2
+    assert forecasts.symbol_prices(spark, f"{tmp_path}/bars", ["Jul"]).count() == 0
+
+
+@pytest.mark.parametrize("fmt", ["text", "parquet"])
+def test_symbols_that_cannot_name_a_folder_come_back_unchanged(spark, tmp_path, fmt):
+    symbols = frame(spark, symbol=["X" * 300, "__HIVE_DEFAULT_PARTITION__", "ABC", "abc", "~1", ""])
+    numbers = ("idx", "actual", "forecast", "adjusted", "implied_error", "chunk", "place", "item_no")
+    texts = ("source_path", "file_path", "record")
+    rows = symbols.selectExpr("*", *(f"1 AS {n}" for n in numbers), *(f"'/a' AS {n}" for n in texts))
+    for write, read in (
+        (writers.write_forecasts, readers.read_forecasts),
+        (writers.write_by_company, readers.read_company_records),
+    ):
+        path = tmp_path / write.__name__
+        write(rows, str(path), fmt)
+        written = read(spark, str(path)) if fmt == "text" else spark.read.parquet(str(path))
+        assert tuples(written, "symbol") == tuples(symbols)
+        folders = [*path.rglob("symbol=*"), *path.rglob("company=*")]
+        assert len({folder.name.lower() for folder in folders}) == 6
+
+
+def test_a_long_series_is_written_in_blocks_that_follow_each_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(writers, "ROWS_PER_BLOCK", 3)
+    names = ("idx", "actual", "forecast", "adjusted", "implied_error")
+    rows = spark.range(40).selectExpr("'AAA' AS symbol", *(f"39 - id AS {name}" for name in names))
+    writers.write_forecasts(rows, f"{tmp_path}/out", "text")
+    assert lines_in(tmp_path / "out/symbol=AAA") == [f"({i},({i},({i},{i},{i})))" for i in range(40)]
+
+
 def test_a_broken_stage_is_redone_and_finished_ones_are_skipped(
     spark, tmp_path, delivery, monkeypatch
 ):
@@ -249,10 +289,8 @@ def test_a_resumed_load_takes_only_unfinished_files(spark, delivery):
 @pytest.mark.parametrize(
     "name", ["tag_daily_files", "enriched_second_bars", "split_by_company", "load_index_files"]
 )
-def test_files_that_come_in_pieces_give_the_same_results(
-    spark, awkward_dir, monkeypatch, configure, name
-):
-    monkeypatch.setattr("tickframe.sources.tables.LINES_PER_TASK", 1)
+@pytest.mark.usefixtures("many_partitions")
+def test_files_that_come_in_pieces_give_the_same_results(spark, awkward_dir, configure, name):
     configure("spark.sql.shuffle.partitions", "40")
     result = getattr(files, name)(spark, str(awkward_dir))
     assert_same_rows(result.toArrow(), run_sql(awkward_dir, getattr(files_sql, name.upper())))

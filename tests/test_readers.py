@@ -79,19 +79,31 @@ def test_archived_lines_are_restored_in_order(spark):
     lines = frame(
         spark, line_id=[9, 2, 5], file_path=["/a b/c.txt"] * 3, line_text=["é", "first", ""]
     )
-    root = unpack_files(spark, files=lines)
-    restored = spark.read.text(f"{root}/files/a b/c.txt", wholetext=True)
-    assert restored.first().value == "first\n\né\n"
+    restored = readers.read_lines(spark, unpack_files(spark, files=lines)["files"], with_order=True)
+    rows = restored.orderBy(*readers.LINE_ORDER).select("file_path", "line_text").collect()
+    assert rows == [("/a b/c.txt", text) for text in ("first", "", "é")]
+
+
+def test_no_name_and_no_first_character_loses_or_changes_an_archived_line(spark):
+    paths = ["/_late/a", "/.old/a", "/M/_part-1", "/a.gz", "/a._COPYING_", "/x=1/%2F:~/part-1", ""]
+    texts = ["\ufeffmarked", "\x1b", "\ufeff", "plain", "", "\x1b\ufeff", "nameless"]
+    lines = frame(spark, line_id=range(len(paths)), file_path=paths, line_text=texts)
+    root = unpack_files(spark, files=lines)["files"]
+    assert tuples(readers.read_lines(spark, root)) == tuples(lines.drop("line_id"))
+    assert tuples(readers.read_lines(spark, root, ["/_late", "/a.gz"]), "line_text") == [
+        ("\ufeffmarked",), ("plain",)
+    ]
 
 
-def test_a_large_file_is_restored_in_pieces_and_read_as_one(spark, monkeypatch, configure):
-    monkeypatch.setattr("tickframe.sources.tables.LINES_PER_TASK", 10)
+@pytest.mark.usefixtures("many_partitions")
+def test_a_large_file_is_restored_in_pieces_and_read_as_one(spark, configure):
     configure("spark.sql.shuffle.partitions", "12")
     numbers = range(300, 0, -1)
     texts = [f"IDX|09:15:00|{number}" for number in numbers]
     lines = frame(spark, line_id=numbers, file_path=["/20240102.nft"] * 300, line_text=texts)
-    root = f"{unpack_files(spark, index=lines)}/index"
-    assert len(child_names(spark, f"{root}/20240102.nft")) == 12
+    root = unpack_files(spark, index=lines)["index"]
+    (folder,) = child_names(spark, root)
+    assert len(child_names(spark, f"{root}/{folder}")) == 12
     ticks = tuples(readers.read_index_ticks(spark, root), "file_path", "seq", "index_value")
     assert set(ticks) == {("/20240102.nft", number, number) for number in numbers}
 

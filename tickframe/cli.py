@@ -170,7 +170,9 @@ COMMANDS: tuple[Callable[..., Any], ...] = (
     preparation.enriched_second_bars,
     preparation.split_by_company,
     forecasts.walk_forward_forecast,
+    forecasts.tagged_files_to_forecast,
     forecasts.raw_files_to_forecast,
+    forecasts.symbol_prices,
     auditing.audit_manifest,
     loading.load_trade_files,
     loading.load_index_files,

@@ -1,23 +1,24 @@
-"""The rolling forecast from files: on stored minute bars, or all the way from raw trades."""
+"""The rolling forecast from files: on minute bars, on tagged trades, or from raw trades on."""
 
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import Literal
+from typing import Any, Literal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.forecasting.two_lag import Estimator, walk_forward
 from tickframe.forecasting.windows import Seed, Windows
-from tickframe.functions.clock import in_months
 from tickframe.jobs.preparation import tag_daily_files, universe_minute_bars
 from tickframe.jobs.screening import good_lines
+from tickframe.operators.bars import latest_per_key, minute_close
 from tickframe.operators.series import price_series
 from tickframe.operators.universe import select_symbols
 from tickframe.runtime import checkpoint
 from tickframe.sources import filesystem
 from tickframe.sources.manifest import DEFAULT_MARKER
-from tickframe.sources.readers import read_minute_bars
+from tickframe.sources.months import month_paths, of_months
+from tickframe.sources.readers import read_minute_bars, read_tagged_trades
 from tickframe.sources.writers import Format, write_forecasts
 
 Stage = Literal["tagged", "bars", "forecasts"]
@@ -25,6 +26,34 @@ Stage = Literal["tagged", "bars", "forecasts"]
 _WRITTEN = ("symbol", "idx", "window_id", "ts", "actual", "forecast", "adjusted", "implied_error")
 
 
+def _narrowed(
+    rows: DataFrame, months: Sequence[str] | None, symbols: Sequence[str] | None
+) -> DataFrame:
+    rows = rows if months is None else of_months(rows, months)
+    return rows if symbols is None else select_symbols(rows, symbols)
+
+
+def _write_forecasts_of(prices: DataFrame, output_root: str, fmt: Format, **options: Any) -> None:
+    # The series is far smaller than its text, and both the forecast and the writer read it.
+    series = checkpoint(prices)
+    forecasts = walk_forward(series, adjust=True, **options)
+    write_forecasts(forecasts.select(*_WRITTEN), output_root, fmt, symbols=series)
+
+
+def symbol_prices(
+    spark: SparkSession,
+    input_root: str,
+    months: Sequence[str] | None = None,
+    symbols: Sequence[str] | None = None,
+) -> DataFrame:
+    """Pull the minute prices of ``symbols`` out of bar files, opening only those of ``months``.
+
+    A month is a folder's name, such as Feb, or yyyy-MM. Of repeated bars, the greatest id counts.
+    """
+    bars = read_minute_bars(spark, input_root, month_paths(spark, input_root, months), "drop")
+    return latest_per_key(_narrowed(bars, months, symbols)).select("symbol", "ts", "trade_id", "price")
+
+
 def walk_forward_forecast(
     spark: SparkSession,
     input_root: str,
@@ -41,20 +70,38 @@ def walk_forward_forecast(
 ) -> None:
     """From minute bar files, fit on ``size`` bars, forecast the next ``slide``, and slide on.
 
-    Forecasts are written beside the actual prices, in a folder per symbol. ``months`` (yyyy-MM),
-    ``symbols`` and ``max_windows`` narrow the run; by default it covers everything.
+    Forecasts are written beside the actual prices, in a folder per symbol. ``months`` (yyyy-MM, or
+    a folder's name), ``symbols`` and ``max_windows`` narrow the run; by default it covers all. The
+    folders of other months are not opened.
+    """
+    filesystem.require_absent(spark, output_root)
+    parsed = read_minute_bars(spark, input_root, month_paths(spark, input_root, months), "keep")
+    windows = Windows(size, slide, max_windows)
+    with good_lines(parsed, output_root, strict) as bars:
+        prices = price_series(_narrowed(bars, months, symbols))
+        _write_forecasts_of(prices, output_root, fmt, windows=windows, estimator=estimator, seed=seed)
+
+
+def tagged_files_to_forecast(
+    spark: SparkSession,
+    input_root: str,
+    output_root: str,
+    size: int = 50,
+    slide: int = 25,
+    months: Sequence[str] | None = None,
+    symbols: Sequence[str] | None = None,
+    strict: bool = False,
+    fmt: Format = "text",
+) -> None:
+    """From tagged trade files, forecast each symbol's last price per minute, without stored bars.
+
+    Options and output are those of ``walk_forward_forecast``.
     """
     filesystem.require_absent(spark, output_root)
-    with good_lines(
-        read_minute_bars(spark, input_root, on_error="keep"), output_root, strict
-    ) as bars:
-        if months is not None:
-            bars = bars.where(in_months("trade_date", months))
-        if symbols is not None:
-            bars = select_symbols(bars, symbols)
-        series, windows = checkpoint(price_series(bars)), Windows(size, slide, max_windows)
-        forecasts = walk_forward(series, windows, estimator, seed, adjust=True)
-        write_forecasts(forecasts.select(*_WRITTEN), output_root, fmt)
+    parsed = read_tagged_trades(spark, input_root, month_paths(spark, input_root, months), "keep")
+    with good_lines(parsed, output_root, strict) as trades:
+        closes = minute_close(_narrowed(trades, months, symbols)).drop("trade_id")
+        _write_forecasts_of(closes, output_root, fmt, windows=Windows(size, slide))
 
 
 def _run_once(spark: SparkSession, folder: str, run: Callable[[str], None]) -> str:

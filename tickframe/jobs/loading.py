@@ -8,7 +8,6 @@ from tickframe.functions.clock import month_of
 from tickframe.jobs.screening import checked_files, good_lines, paths_of, read_report, write_report
 from tickframe.operators.bars import BAR_KEY, ID_ORDER, latest_per_key
 from tickframe.operators.dumps import account_for_records, parse_records
-from tickframe.runtime import cached
 from tickframe.sources import readers
 from tickframe.sources.filesystem import require_absent
 from tickframe.sources.manifest import DEFAULT_MARKER
@@ -66,7 +65,8 @@ def recover_trades_from_dumps(
     """
     require_absent(spark, output_root)
     parsed = readers.read_grouped_dump(spark, dump_root, on_error="keep")
-    with good_lines(parsed, output_root, strict) as dump, cached(parse_records(dump)) as records:
+    with good_lines(parsed, output_root, strict) as dump:
+        records = parse_records(dump)
         trades = write_table(readers.well_formed(records), output_root, "trade_date")
         bad_records = records.where(F.isnotnull("reason")).select(
             "source_path", "company", "trade_date", "reason", "line_text"
@@ -106,7 +106,7 @@ class TradeLoad:
         for start in range(0, len(pending), files_per_commit):
             paths = pending[start : start + files_per_commit]
             parsed = readers.read_trades(spark, input_root, paths, "keep").drop("id_text")
-            with self.store.change("load") as tables, cached(parsed):
+            with self.store.change("load") as tables:
                 files = parsed.groupBy("file_path", "trade_date")
                 tables.append("trades", readers.well_formed(parsed))
                 tables.append("rejects", readers.malformed(parsed))

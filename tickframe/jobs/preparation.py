@@ -116,5 +116,6 @@ def split_by_company(
     with usable_entries(entries, output_root) as folders:
         parsed = readers.read_grouped_dump(spark, dump_root, paths_of(folders), "keep")
         with good_lines(parsed, output_root, strict) as dump:
-            listed = restrict_to_universe(dump, readers.read_symbols(spark, company_list))
-            writers.write_by_company(ungroup_records(listed), output_root, fmt)
+            companies = readers.read_symbols(spark, company_list)
+            records = ungroup_records(restrict_to_universe(dump, companies))
+            writers.write_by_company(records, output_root, fmt, companies)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.fields import parent_folder
-from tickframe.runtime import cached
 from tickframe.sources.manifest import check_manifest, read_manifest
 from tickframe.sources.readers import list_files, malformed, well_formed
 from tickframe.sources.writers import write_table
@@ -35,15 +34,15 @@ def read_report(spark: SparkSession, output_root: str, name: str) -> DataFrame:
 def good_lines(
     parsed: DataFrame, output_root: str, strict: bool, report: str = "rejects"
 ) -> Iterator[DataFrame]:
-    """Give the block the well-formed lines, parsed once, then report the others.
+    """Give the block the well-formed lines, then report the others from a scan of their own.
 
-    With ``strict``, a malformed line stops the job before anything is written.
+    Nothing is cached, so the block's filters apply straight to its scan. With ``strict``, a
+    malformed line stops the job before anything is written.
     """
-    with cached(parsed):
-        if strict and (line := malformed(parsed).first()):
-            raise MalformedLineError(f"{line.reason} in {line.file_path}: {line.line_text!r}")
-        yield well_formed(parsed)
-        write_report(malformed(parsed), output_root, report)
+    if strict and (line := malformed(parsed).first()):
+        raise MalformedLineError(f"{line.reason} in {line.file_path}: {line.line_text!r}")
+    yield well_formed(parsed)
+    write_report(malformed(parsed), output_root, report)
 
 
 def checked_files(spark: SparkSession, manifest: str, root: str, marker: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Runs of the file jobs on archived deliveries. Each returns its output as read back."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from tickframe import schemas
 from tickframe.forecasting.windows import Windows
 from tickframe.functions.clock import month_of
 from tickframe.functions.columns import whole_div
-from tickframe.functions.fields import parent_folder
 from tickframe.jobs import auditing, forecasts, loading, preparation
 from tickframe.operators import bars
 from tickframe.operators.universe import count_spellings
@@ -16,6 +17,9 @@ from tickframe.sources import layouts, readers
 from tickframe.sources.manifest import parse_manifest
 from tickframe.sources.tables import Tables, unpack_files
 
+# The symbols that ``select_symbols`` asks for.
+WATCH_LIST = ("ZIPENIQ", "PAKOTAQ", "VERU&VUJ", "7MUMIFIJ", "BEKI-TIQ", "gozirej", "ZIPENIQ")
+
 
 def tag_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp every line of each listed daily trade file with the date in its name."""
@@ -23,20 +27,16 @@ def tag_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = unpack_files(
         spark, manifest=tables.manifest("trades"), trades=tables.lines("trade_lines")
     )
-    preparation.tag_daily_files(spark, f"{files}/manifest", f"{files}/trades", output)
-    lines = readers.read_lines(spark, output).withColumn(
-        "file_path", F.expr(parent_folder("file_path"))
-    )
-    return layouts.tag_trade_date(lines).selectExpr(
-        "file_path", "trade_date", "line_text AS tagged_line"
-    )
+    preparation.tag_daily_files(spark, files["manifest"], files["trades"], output)
+    lines = readers.read_tagged_lines(spark, output)
+    return lines.selectExpr("file_path", "trade_date", "line_text AS tagged_line")
 
 
 def universe_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn tagged trade files into monthly files of minute bars for the index members."""
     tables, output = Tables(spark, data_dir), new_output(spark)
     files = unpack_files(spark, tagged=tables.lines("tagged_lines"), symbols=tables.symbols("core"))
-    preparation.universe_minute_bars(spark, f"{files}/tagged", f"{files}/symbols", output)
+    preparation.universe_minute_bars(spark, files["tagged"], files["symbols"], output)
     return readers.read_minute_bars(spark, output).select(
         "symbol", "ts", month_of("trade_date").alias("bar_month"), "trade_id", "price", "volume"
     )
@@ -53,7 +53,7 @@ def enriched_second_bars(spark: SparkSession, data_dir: str) -> DataFrame:
         symbols=tables.symbols("wide"),
     )
     preparation.enriched_second_bars(
-        spark, f"{files}/manifest", f"{files}/trades", f"{files}/index", f"{files}/symbols", output
+        spark, files["manifest"], files["trades"], files["index"], files["symbols"], output
     )
     return readers.read_enriched_bars(spark, output).select(*bars.BAR_COLUMNS, "index_value")
 
@@ -68,22 +68,37 @@ def split_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
         companies=tables.symbols("company"),
     )
     preparation.split_by_company(
-        spark, f"{files}/manifest", f"{files}/dumps", f"{files}/companies", output
+        spark, files["manifest"], files["dumps"], files["companies"], output
     )
     return readers.read_company_records(spark, output)
 
 
-def walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From minute bar files, fit every symbol on 50 bars, forecast the next 25, and slide on."""
-    files = unpack_files(spark, bars=Tables(spark, data_dir).lines("bar_lines"))
+def _forecast_archive(spark: SparkSession, data_dir: str, archive: str, job: Callable) -> DataFrame:
+    files = unpack_files(spark, lines=Tables(spark, data_dir).lines(archive))
     windows, output = Windows(), new_output(spark)
-    forecasts.walk_forward_forecast(spark, f"{files}/bars", output, windows.size, windows.slide)
+    job(spark, files["lines"], output, windows.size, windows.slide)
     window_id = whole_div(f"idx - {windows.size}", windows.slide).alias("window_id")
     return readers.read_forecasts(spark, output).select(
         "symbol", "idx", window_id, "actual", "forecast", "adjusted", "implied_error"
     )
 
 
+def walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From minute bar files, fit every symbol on 50 bars, forecast the next 25, and slide on."""
+    return _forecast_archive(spark, data_dir, "bar_lines", forecasts.walk_forward_forecast)
+
+
+def tagged_files_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From tagged trade files, run the rolling forecast on each symbol's last price per minute."""
+    return _forecast_archive(spark, data_dir, "tagged_lines", forecasts.tagged_files_to_forecast)
+
+
+def select_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull the watch list's minute prices out of February's bar files, opening no other month."""
+    files = unpack_files(spark, bars=Tables(spark, data_dir).lines("bar_lines"))
+    return forecasts.symbol_prices(spark, files["bars"], ["Feb"], WATCH_LIST)
+
+
 def raw_files_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from listed raw files to the index members' forecasts, with a restart after tagging."""
     tables = Tables(spark, data_dir)
@@ -93,10 +108,10 @@ def raw_files_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         trades=tables.lines("trade_lines"),
         symbols=tables.symbols("core"),
     )
-    paths = (f"{files}/manifest", f"{files}/trades", f"{files}/symbols", new_output(spark))
+    paths = (files["manifest"], files["trades"], files["symbols"], new_output(spark))
     forecasts.raw_files_to_forecast(spark, *paths, stop_after="tagged")
     output = forecasts.raw_files_to_forecast(spark, *paths)
-    return spark.read.schema(schemas.FORECASTS).parquet(output).drop("company")
+    return spark.read.schema(schemas.FORECASTS).parquet(output).drop("company", "block")
 
 
 def resume_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +122,7 @@ def resume_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     table = loading.TradeLoad(spark, new_output(spark))
     for stop_after_files in (1, None, None):
-        table.load(f"{files}/manifest", f"{files}/trades", stop_after_files=stop_after_files)
+        table.load(files["manifest"], files["trades"], stop_after_files=stop_after_files)
     return table.result()
 
 
@@ -125,28 +140,28 @@ def audit_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all raw daily trade files into a typed table, dated by their names."""
     files = unpack_files(spark, trades=Tables(spark, data_dir).lines("trade_lines"))
-    trades = loading.load_trade_files(spark, f"{files}/trades", new_output(spark))
+    trades = loading.load_trade_files(spark, files["trades"], new_output(spark))
     return trades.select("trade_id", "symbol", "series", "trade_date", "ts", "price", "volume")
 
 
 def load_index_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the daily index files into a typed table that keeps each tick's line number."""
     files = unpack_files(spark, index=Tables(spark, data_dir).lines("index_lines"))
-    ticks = loading.load_index_files(spark, f"{files}/index", new_output(spark))
+    ticks = loading.load_index_files(spark, files["index"], new_output(spark))
     return ticks.select("file_path", "line_no", "ts", "index_value")
 
 
 def convert_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move text files of minute bars into a typed table with one bar per symbol and minute."""
     files = unpack_files(spark, bars=Tables(spark, data_dir).lines("bar_lines"))
-    table = loading.convert_bar_files(spark, f"{files}/bars", new_output(spark))
+    table = loading.convert_bar_files(spark, files["bars"], new_output(spark))
     return table.select("symbol", "ts", "bar_month", "trade_id", "price", "volume", "n_lines")
 
 
 def recover_trades_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover typed trades from the grouped dumps, and account for every record."""
     files = unpack_files(spark, dumps=Tables(spark, data_dir).lines("dump_lines"))
-    return loading.recover_trades_from_dumps(spark, f"{files}/dumps", new_output(spark))
+    return loading.recover_trades_from_dumps(spark, files["dumps"], new_output(spark))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +185,7 @@ def clean_symbol_lists(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(0).alias("line_id"),
         F.col("entry").alias("line_text"),
     )
-    lines = readers.read_lines(spark, f"{unpack_files(spark, lists=entries)}/lists")
+    lines = readers.read_lines(spark, unpack_files(spark, lists=entries)["lists"])
     list_name = F.url_decode(F.substring_index("file_path", prefix, -1))
     symbols = lines.select(list_name.alias("list_name"), F.col("line_text").alias("symbol"))
     return count_spellings(symbols, ["list_name"])

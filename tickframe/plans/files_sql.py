@@ -1,5 +1,6 @@
 """DuckDB statements of what the runs in :mod:`tickframe.plans.files` return."""
 
+from tickframe.plans.files import WATCH_LIST
 from tickframe.plans.inputs_sql import (
     CLEAN_LISTS,
     CORE_SYMBOLS,
@@ -98,7 +99,8 @@ ticks AS (
 
 FILED_BARS = f"""
 filed_bars AS (
-    SELECT {_TRADE_COLUMNS}, f_date + f_minute AS ts FROM {_BAR_LINES} WHERE reason IS NULL
+    SELECT file_path, {_TRADE_COLUMNS}, f_date + f_minute AS ts
+    FROM {_BAR_LINES} WHERE reason IS NULL
 )"""
 
 DUMPS = r"""
@@ -146,13 +148,27 @@ WHERE source_path IN (SELECT file_path FROM named WHERE list_name = 'dumps')
   AND rtrim(payload, ',') <> ''
 """
 
+_WRITTEN_FORECASTS = f"""{FORECASTS}
+SELECT symbol, idx, window_id, actual, forecast, 2 * forecast - alpha AS adjusted,
+       CASE WHEN abs(beta) >= 1e-6 THEN (forecast - alpha) / beta END AS implied_error
+FROM forecasts"""
+
 WALK_FORWARD_FORECAST = f"""
 WITH RECURSIVE {FILED_BARS},
 bars AS (SELECT symbol, ts, {LAST_PRICE} AS price FROM filed_bars GROUP BY symbol, ts),
-{FORECASTS}
-SELECT symbol, idx, window_id, actual, forecast, 2 * forecast - alpha AS adjusted,
-       CASE WHEN abs(beta) >= 1e-6 THEN (forecast - alpha) / beta END AS implied_error
-FROM forecasts
+{_WRITTEN_FORECASTS}
+"""
+
+TAGGED_FILES_TO_FORECAST = f"""
+WITH RECURSIVE {TAGGED_TRADES},
+bars AS (SELECT symbol, minute_ts AS ts, {LAST_PRICE} AS price FROM tagged GROUP BY 1, 2),
+{_WRITTEN_FORECASTS}
+"""
+
+SELECT_SYMBOLS = f"""
+WITH {FILED_BARS}
+SELECT symbol, ts, max(trade_id) AS trade_id, {LAST_PRICE} AS price
+FROM filed_bars WHERE starts_with(file_path, '/Feb/') AND symbol IN {WATCH_LIST} GROUP BY symbol, ts
 """
 
 RAW_FILES_TO_FORECAST = f"""

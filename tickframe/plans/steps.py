@@ -15,7 +15,7 @@ _WINDOW = ("symbol", "window_id")
 
 
 def _files(spark: SparkSession, data_dir: str, archive: str) -> str:
-    return f"{unpack_files(spark, files=Tables(spark, data_dir).lines(archive))}/files"
+    return unpack_files(spark, files=Tables(spark, data_dir).lines(archive))["files"]
 
 
 def _through_parquet(rows: DataFrame, write: Callable[[DataFrame, str], None]) -> DataFrame:

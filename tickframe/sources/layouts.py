@@ -47,8 +47,8 @@ INDEX_LAYOUT = (_INDEX_NAME, _TIME, _INDEX_VALUE)
 BAR_LAYOUT = (_ID, _SYMBOL, _DATE, _SPARE, _SERIES, _MINUTE, _PRICE, _VOLUME)
 ENRICHED_LAYOUT = (_ID, _SYMBOL, _SERIES, _DATE, _TIME, _PRICE, _VOLUME, _INDEX_VALUE)
 
-# A line of a grouped dump: (symbol,Wrapper(record, record, ...))
-DUMP_PATTERN = r"(?s)\A\(([^,]+),[^(]*\((.*)\)\)\z"
+# A line of a grouped dump, (symbol,Wrapper(record, record, ...)), up to its first record.
+DUMP_HEAD = r"\A\([^,]+,[^(]*\("
 
 
 def parse_lines(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
@@ -112,12 +112,12 @@ def parse_enriched_lines(lines: DataFrame) -> DataFrame:
 
 def parse_dump_lines(lines: DataFrame) -> DataFrame:
     """Decode grouped dumps into their folder (``source_path``), ``symbol`` and ``records``."""
-    symbol = F.regexp_extract("line_text", DUMP_PATTERN, 1)
-    return lines.withColumns(
+    head, text = F.col("head"), F.col("line_text")
+    return lines.withColumn("head", F.regexp_extract(text, DUMP_HEAD, 0)).withColumns(
         {
             "source_path": F.expr(fields.parent_folder("file_path")),
-            "symbol": symbol,
-            "records": F.regexp_extract("line_text", DUMP_PATTERN, 2),
-            "reason": F.when(symbol == "", "shape"),
+            "symbol": F.expr("substr(substring_index(head, ',', 1), 2)"),
+            "records": text.substr(F.length(head) + 1, F.length(text) - F.length(head) - 2),
+            "reason": F.when((head == "") | ~text.endswith("))"), "shape"),
         }
-    )
+    ).drop("head")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.clock import compact_date
 from tickframe.sources.layouts import tag_trade_date
+from tickframe.sources.readers import read_lines
 
 # An entry names the path that follows the last occurrence of this folder name.
 DEFAULT_MARKER = "RAW"
@@ -22,7 +23,7 @@ def parse_manifest(entries: DataFrame, marker: str = DEFAULT_MARKER) -> DataFram
 
 def read_manifest(spark: SparkSession, path: str, marker: str = DEFAULT_MARKER) -> DataFrame:
     """Read a listing with one full path per line; see :func:`parse_manifest`."""
-    return parse_manifest(spark.read.text(path).toDF("entry"), marker)
+    return parse_manifest(read_lines(spark, path).selectExpr("line_text AS entry"), marker)
 
 
 def check_manifest(manifest: DataFrame, delivered: DataFrame, dated: bool = True) -> DataFrame:

@@ -5,47 +5,34 @@ in ``paths``, in a single Spark scan. Large files are read in splits. ``on_error
 becomes of a malformed line: ``fail`` stops the job, ``drop`` leaves the line out, and ``keep``
 returns it with its ``reason`` and ``line_text``, so that it can be set aside.
 
-A file too large for one writer may be a folder of numbered pieces, as in ``20240102.trd/piece~0``.
-All readers treat the pieces as that one file.
+A file that was written in pieces (see :mod:`tickframe.sources.pieces`) is read as that one file.
 """
 
 import re
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.functions.fields import parent_folder
 from tickframe.operators.ordering import consecutive_numbers
 from tickframe.runtime import checkpoint
-from tickframe.sources import filesystem, layouts
+from tickframe.sources import filesystem, layouts, pieces
 
 OnError = Literal["fail", "drop", "keep"]
 Paths = Sequence[str] | None
 
-PIECE = "piece~"
 LINE_ORDER = ("file_path", "chunk", "place")
 
+# The table, beside a folder per symbol, of the symbols whose folders have stand-in names.
+RENAMED_SYMBOLS = "_symbols"
+
 
 def _literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _path_below(spark: SparkSession, root: str) -> Column:
-    """The scanned file's path below ``root``, with a leading slash."""
-    encoded = F.replace("_metadata.file_path", F.lit(filesystem.uri_of(spark, root).rstrip("/")))
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    path = F.when(encoded.contains("%"), decoded).otherwise(encoded)
-    return F.substring_index(path, f"/{PIECE}", 1).alias("file_path")
-
-
-def _split_number() -> Column:
-    """A number that rises with a split's piece, and with its offset in that piece."""
-    name = "_metadata.file_name"
-    piece = f"IF(startswith({name}, '{PIECE}'), bigint(substr({name}, {len(PIECE) + 1})), 0)"
-    return F.expr(f"shiftleft({piece}, 44) + _metadata.file_block_start")
-
-
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
@@ -54,7 +41,8 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The ``file_path`` of every file below ``root`` that is not empty. No content is read."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(_literal_path(root)).select(_path_below(spark, root))
+    path = pieces.ScannedFile(spark, root).path().alias("file_path")
+    return reader.load(_literal_path(root)).select(path)
 
 
 def read_lines(
@@ -65,11 +53,12 @@ def read_lines(
     ``with_order`` adds ``chunk``, which stands for the split that holds the line, and ``place``,
     which counts up by one within a split. Together they order the lines of a file.
     """
-    roots = [root] if paths is None else [filesystem.below(root, path) for path in paths]
+    roots = [root] if paths is None else pieces.locate(spark, root, paths)
     text = spark.read.text([_literal_path(path) for path in roots], recursiveFileLookup=True)
-    columns = [_path_below(spark, root), F.col("value").alias("line_text")]
+    scanned = pieces.ScannedFile(spark, root)
+    columns = [scanned.path().alias("file_path"), scanned.line().alias("line_text")]
     if with_order:
-        columns.append(_split_number().alias("chunk"))
+        columns.append(scanned.split_number().alias("chunk"))
         columns.append(F.monotonically_increasing_id().alias("place"))
     return text.select(*columns)
 
@@ -77,7 +66,14 @@ def read_lines(
 def stream_lines(spark: SparkSession, root: str) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files that land below ``root``."""
     text = spark.readStream.text(root, recursiveFileLookup=True)
-    return text.select(_path_below(spark, root), F.col("value").alias("line_text"))
+    scanned = pieces.ScannedFile(spark, root)
+    return text.select(scanned.path().alias("file_path"), scanned.line().alias("line_text"))
+
+
+def read_tagged_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Text folders per tagged file, unparsed: its ``file_path``, ``trade_date`` and ``line_text``."""
+    folder = pieces.percent_decoded(F.expr(parent_folder("file_path")))
+    return layouts.tag_trade_date(read_lines(spark, root).withColumn("file_path", folder))
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -159,25 +155,30 @@ def read_index_ticks(
 
 def read_symbols(spark: SparkSession, path: str) -> DataFrame:
     """A list with one ``symbol`` per line, exactly as written."""
-    return spark.read.text(_literal_path(path)).select(F.col("value").alias("symbol"))
+    return read_lines(spark, path).select(F.col("line_text").alias("symbol"))
 
 
-def _read_text_folders(spark: SparkSession, root: str, *folders: str) -> DataFrame:
-    schema = ", ".join(f"{name} string" for name in ("value", *folders))
+def _read_symbol_folders(spark: SparkSession, root: str, *outer: str) -> DataFrame:
+    """The ``value`` of each line, with its ``outer`` folders and its true ``symbol``."""
+    schema = ", ".join(f"{name} string" for name in ("value", *outer, "symbol"))
     if filesystem.exists(spark, root) and not filesystem.child_names(spark, root):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).text(_literal_path(root))
+    lines = spark.read.schema(schema).text(_literal_path(root)).withColumnRenamed("symbol", "folder")
+    renamed = spark.read.schema("folder string, symbol string").parquet(
+        f"{_literal_path(root)}/{RENAMED_SYMBOLS}"
+    )
+    return lines.join(renamed, "folder", "left").withColumn("symbol", F.coalesce("symbol", "folder"))
 
 
 def read_company_records(spark: SparkSession, root: str) -> DataFrame:
     """Text folders per source and company: ``source_path``, ``symbol`` and ``record``."""
-    records = _read_text_folders(spark, root, "source_path", "symbol")
+    records = _read_symbol_folders(spark, root, "source_path")
     return records.select("source_path", "symbol", F.col("value").alias("record"))
 
 
 def read_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Text folders per symbol of ``(idx,(actual,(forecast,adjusted,implied_error)))``."""
-    text = _read_text_folders(spark, root, "symbol")
+    text = _read_symbol_folders(spark, root)
     items = F.split(F.translate("value", "()", ""), ",")
     numbers = ("actual", "forecast", "adjusted", "implied_error")
     return text.select(

@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 from tickframe import schemas
 from tickframe.runtime import scratch_folder
 from tickframe.sources import filesystem
-from tickframe.sources.readers import PIECE
-from tickframe.sources.writers import in_order
-
-# Archives with more lines than this are restored by several tasks.
-LINES_PER_TASK = 200_000
+from tickframe.sources.pieces import write_pieces
 
 
 @dataclass(frozen=True)
@@ -57,43 +53,23 @@ class Tables:
         return entries.where(F.col("list_name") == list_name).select("entry")
 
 
-def _is_archive(content: DataFrame) -> bool:
-    return "file_path" in content.columns
-
-
-def _lines_under(name: str, content: DataFrame) -> DataFrame:
-    if _is_archive(content):
-        columns = [F.concat(F.lit(f"{name}/"), "file_path"), "line_id", "line_text"]
+def _lines_of(name: str, content: DataFrame) -> DataFrame:
+    if "file_path" in content.columns:
+        columns = ["file_path", "line_id", "line_text"]
     else:
-        columns = [F.lit(name), F.lit(0).cast("long"), content.columns[0]]
-    return content.select(*columns).toDF("file_path", "line_id", "line_text")
+        columns = [F.lit(f"/{name}"), F.lit(0).cast("long"), content.columns[0]]
+    return content.select(F.lit(name), *columns).toDF("content", "file_path", "line_id", "line_text")
 
 
-def unpack_files(spark: SparkSession, **contents: DataFrame) -> str:
-    """Restore archived text as real files in a new scratch folder, and return that folder.
+def unpack_files(spark: SparkSession, **contents: DataFrame) -> dict[str, str]:
+    """Restore archived lines, or one-column lists, as text files in the shared scratch space.
 
-    Archived lines become a tree of files in ``<folder>/<name>``; a one-column list becomes the
-    file ``<folder>/<name>``. Tasks get equal shares of the lines, however those are spread over
-    the files; a file that several tasks share becomes a folder of pieces.
+    Returns for each name the path to give to a reader, which then finds every line as it was.
     """
-    staging, root = f"{scratch_folder(spark)}/parts", scratch_folder(spark)
-    lines = reduce(DataFrame.unionByName, (_lines_under(*item) for item in contents.items()))
-    (
-        in_order(lines, "file_path", "line_id", min_rows=LINES_PER_TASK)
-        .drop("line_id")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("file_path")
-        .text(staging)
-    )
-    for file_path, folder in filesystem.partition_folders(spark, staging, "file_path").items():
-        parts = filesystem.child_names(spark, f"{staging}/{folder}")
-        target = filesystem.below(root, file_path)
-        for number, part in enumerate(parts):
-            piece = f"{target}/{PIECE}{number}" if len(parts) > 1 else target
-            filesystem.move(spark, f"{staging}/{folder}/{part}", piece)
-    for name, content in contents.items():
-        if _is_archive(content):
-            filesystem.make_folder(spark, f"{root}/{name}")
-        elif not filesystem.exists(spark, f"{root}/{name}"):
-            filesystem.publish_text(spark, f"{root}/{name}", "")
-    return root
+    root = f"{scratch_folder(spark)}/files"
+    lines = reduce(DataFrame.unionByName, (_lines_of(*item) for item in contents.items()))
+    write_pieces(lines, root, "content")
+    folders = {name: f"{root}/content={name}" for name in contents}
+    for folder in folders.values():
+        filesystem.make_folder(spark, folder)
+    return folders

@@ -1,23 +1,30 @@
 """Sinks. Each writes Parquet or the exchange's text layout, and none overwrites a path."""
 
+import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import clock_text, compact_date, day_of, month_of
-from tickframe.runtime import cached, shuffle_width
+from tickframe.functions.columns import whole_div
+from tickframe.runtime import shuffle_width
 from tickframe.sources import filesystem
-from tickframe.sources.readers import LINE_ORDER
+from tickframe.sources.readers import LINE_ORDER, RENAMED_SYMBOLS
 
 Format = Literal["parquet", "text"]
 
 # Bars merge all market segments; their lines carry the name of the main one.
 BAR_SERIES = "EQ"
 
-# Opening many folders is slow in few tasks, but tasks smaller than this only shred the files.
-MIN_ROWS_PER_TASK = 4000
+# A symbol's rows are written in blocks of so many, so that a dominant one gets many tasks.
+ROWS_PER_BLOCK = 250_000
+
+# What would hide a folder from Spark, leave the output, or be refused by a file system.
+_UNSAFE_IN_PATH = re.compile(r"[%:]|(?<=/)[_.]|_(?=/|\Z)")
+_PARALLEL_MOVES = 16
 
 
 def _text(value: Column | str, missing: str = "") -> Column:
@@ -42,17 +49,20 @@ def balanced(rows: DataFrame, *folders: str) -> DataFrame:
     return rows.hint("rebalance", *folders)
 
 
-def in_order(rows: DataFrame, *order: str, min_rows: int = MIN_ROWS_PER_TASK) -> DataFrame:
-    """Sort ``rows`` so that a folder's files follow each other, and a large one gets many tasks."""
-    tasks = min(shuffle_width(rows), rows.count() // min_rows + 1)
-    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+def _folder_name() -> Column:
+    """The symbol, or its digest if it is too long, reserved or ambiguous as a folder's name."""
+    is_plain = F.col("symbol").rlike(r"\A[A-Z0-9&-]{1,64}\z")
+    return F.when(is_plain, F.col("symbol")).otherwise(F.concat(F.lit("~"), F.md5("symbol")))
+
 
+def _symbol_folder(fmt: Format) -> str:
+    """Text lines leave their symbol to the folder. Parquet rows keep it, beside ``company``."""
+    return "symbol" if fmt == "text" else "company"
 
-def _with_company(rows: DataFrame) -> DataFrame:
-    """Add the ``company`` folder: the symbol, or its digest if it would make an unsafe name."""
-    is_plain = F.col("symbol").rlike(r"\A[A-Z0-9&-]{1,64}\z")
-    digest = F.concat(F.lit("~"), F.md5("symbol"))
-    return rows.withColumn("company", F.when(is_plain, F.col("symbol")).otherwise(digest))
+
+def _record_renamed(symbols: DataFrame, path: str) -> None:
+    folders = symbols.select(_folder_name().alias("folder"), "symbol")
+    folders.where("folder != symbol").distinct().write.parquet(f"{path}/{RENAMED_SYMBOLS}")
 
 
 def write_table(rows: DataFrame, path: str, *folders: str) -> DataFrame:
@@ -65,13 +75,22 @@ def write_tagged_trades(lines: DataFrame, path: str, fmt: Format = "parquet") ->
     """Write dated lines, one folder per input file, without a shuffle and in their order.
 
     As text, a line is ``yyyyMMdd|`` and the raw line, and the folder has the file's own path.
+    Characters that would hide it, such as a leading underscore, are percent-encoded.
     """
     ordered = lines.sortWithinPartitions(*LINE_ORDER).drop("chunk", "place")
     _save(ordered, path, ["file_path"], fmt, _delimited(compact_date("trade_date"), "line_text"))
     if fmt == "text":
-        spark = lines.sparkSession
-        for file_path, folder in filesystem.partition_folders(spark, path, "file_path").items():
-            filesystem.move(spark, f"{path}/{folder}", filesystem.below(path, file_path))
+        _move_to_own_paths(lines.sparkSession, path)
+
+
+def _move_to_own_paths(spark: SparkSession, root: str) -> None:
+    def move(file_path: str, folder: str) -> None:
+        safe = _UNSAFE_IN_PATH.sub(lambda found: f"%{ord(found[0]):02X}", file_path)
+        filesystem.move(spark, f"{root}/{folder}", filesystem.below(root, safe))
+
+    folders = filesystem.partition_folders(spark, root, "file_path")
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(move, folders, folders.values()))
 
 
 def write_minute_bars(bars: DataFrame, path: str, fmt: Format = "parquet") -> None:
@@ -106,29 +125,45 @@ def write_enriched_bars(bars: DataFrame, path: str, fmt: Format = "parquet") ->
     _save(daily, path, ["trade_date"], fmt, line)
 
 
-def write_by_company(records: DataFrame, path: str, fmt: Format = "parquet") -> None:
-    """Write unpacked records in their order, a folder per source and company, in one pass."""
-    folders, order = ["source_path", "symbol"], [*LINE_ORDER, "item_no"]
-    _save(in_order(records, *folders, *order).drop(*order), path, folders, fmt, F.col("record"))
+def write_by_company(
+    records: DataFrame, path: str, fmt: Format = "parquet", symbols: DataFrame | None = None
+) -> None:
+    """Write unpacked records in one pass: a folder per source and company, each file in order.
+
+    For ``symbols`` see :func:`write_forecasts`.
+    """
+    folders, order = ["source_path", _symbol_folder(fmt)], [*LINE_ORDER, "item_no"]
+    blocks = records.withColumns(
+        {folders[1]: _folder_name(), "block": whole_div("item_no", ROWS_PER_BLOCK)}
+    )
+    ordered = balanced(blocks, *folders, "block").sortWithinPartitions(*folders, *order)
+    _save(ordered.drop(*order, "block"), path, folders, fmt, F.col("record"))
+    if fmt == "text":
+        _record_renamed(symbols or records, path)
 
 
-def write_forecasts(forecasts: DataFrame, path: str, fmt: Format = "parquet") -> None:
-    """Write a folder per symbol, in position order.
+def write_forecasts(
+    forecasts: DataFrame, path: str, fmt: Format = "parquet", symbols: DataFrame | None = None
+) -> None:
+    """Write a folder per symbol, whose numbered blocks hold its forecasts in position order.
 
     As text, a line is ``(idx,(actual,(forecast,adjusted,implied_error)))``, with ``null`` for a
-    value that is undefined, and only the folder's name holds the symbol.
+    value that is undefined. A symbol that cannot be a folder's name gets a stand-in, listed in the
+    table ``_symbols``. That is made from ``symbols``, if a cheaper table has all of them.
     """
     values = ("idx", "actual", "forecast", "adjusted", "implied_error")
     line = F.format_string("(%s,(%s,(%s,%s,%s)))", *[_text(name, "null") for name in values])
-    rows, folder = (forecasts, "symbol") if fmt == "text" else (_with_company(forecasts), "company")
-    # Sorting counts and samples its input first; the cache spares fitting every window again.
-    with cached(rows):
-        _save(in_order(rows, folder, "idx"), path, [folder], fmt, line)
+    block = F.lpad(whole_div("idx", ROWS_PER_BLOCK).cast("string"), 8, "0")
+    folders = {_symbol_folder(fmt): _folder_name(), "block": block}
+    blocks = forecasts.withColumns(folders).repartition(shuffle_width(forecasts), *folders)
+    _save(blocks.sortWithinPartitions(*folders, "idx"), path, list(folders), fmt, line)
+    if fmt == "text":
+        _record_renamed(symbols or forecasts, path)
 
 
 def write_company_trades(trades: DataFrame, path: str) -> DataFrame:
     """Write a Parquet folder per symbol, each file in time order, and return the written table."""
-    gathered = balanced(_with_company(trades), "company")
+    gathered = balanced(trades.withColumn("company", _folder_name()), "company")
     ordered = gathered.sortWithinPartitions("company", "ts", "trade_id")
     ordered.write.partitionBy("company").parquet(path)
     return trades.sparkSession.read.schema(ordered.schema).parquet(path).drop("company")

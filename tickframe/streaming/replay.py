@@ -47,7 +47,7 @@ def file_feed(spark: SparkSession, lines: DataFrame, batches: int = BATCHES) ->
     number = F.pmod(F.hash("file_path"), batches)
     parts = {f"batch{i}": lines.where(number == i) for i in range(batches)}
     waiting, inbox = unpack_files(spark, **parts), scratch_folder(spark)
-    return Feed(stream_lines(spark, inbox), inbox, [f"{waiting}/{name}" for name in parts])
+    return Feed(stream_lines(spark, inbox), inbox, list(waiting.values()))
 
 
 def replay(job: StoredStream, *feeds: Feed) -> DataFrame:
