@@ -24,6 +24,17 @@ def top_per_key(
     return rows.withColumn("rank_no", rank_no).where(f"rank_no <= {count}")
 
 
+def sorted_for_writing(rows: DataFrame, folders: Sequence[str], *order: str) -> DataFrame:
+    """Sort each task's rows so that ``write.partitionBy(*folders)`` keeps them in ``order``.
+
+    If Catalyst can see that a folder column is constant, it drops that from the sort, and the
+    writer then sorts by the folders alone. A generator hides the constant.
+    """
+    for folder in folders:
+        rows = rows.withColumn(folder, F.explode(F.array(folder)))
+    return rows.sortWithinPartitions(*folders, *order)
+
+
 def sorted_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort ``rows`` into evenly filled partitions; add their ``chunk`` and each row's ``place``.
 

@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.operators.ordering import sorted_for_writing
 from tickframe.sources import filesystem
 
 _FOLDER_START, _FOLDER_END = "/file_path=", "~"
@@ -23,18 +24,16 @@ def write_pieces(lines: DataFrame, root: str, *folders: str) -> None:
 
     Tasks get equal shares of the lines, however those are spread over the files.
     """
-    order, text = [*folders, "file_path", "line_id"], F.col("line_text")
+    text = F.col("line_text")
     needs_escape = text.startswith(_ESCAPE) | text.startswith(_BYTE_ORDER_MARK)
-    (
-        lines.withColumn("file_path", F.concat("file_path", F.lit(_FOLDER_END)))
-        .withColumn("line_text", F.when(needs_escape, F.concat(F.lit(_ESCAPE), text)).otherwise(text))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .drop("line_id")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy(*folders, "file_path")
-        .text(root)
-    )
+    marked = {
+        "file_path": F.concat("file_path", F.lit(_FOLDER_END)),
+        "line_text": F.when(needs_escape, F.concat(F.lit(_ESCAPE), text)).otherwise(text),
+    }
+    layout = [*folders, "file_path"]
+    spread = lines.withColumns(marked).repartitionByRange(*layout, "line_id")
+    writer = sorted_for_writing(spread, layout, "line_id").drop("line_id").write
+    writer.option("maxRecordsPerFile", 0).partitionBy(*layout).text(root)
 
 
 def pieced_files(spark: SparkSession, root: str) -> dict[str, str]:

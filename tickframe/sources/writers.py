@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.clock import clock_text, compact_date, day_of, month_of
 from tickframe.functions.columns import whole_div
+from tickframe.operators.ordering import sorted_for_writing
 from tickframe.runtime import shuffle_width
 from tickframe.sources import filesystem
 from tickframe.sources.readers import LINE_ORDER, RENAMED_SYMBOLS
@@ -136,7 +137,7 @@ def write_by_company(
     blocks = records.withColumns(
         {folders[1]: _folder_name(), "block": whole_div("item_no", ROWS_PER_BLOCK)}
     )
-    ordered = balanced(blocks, *folders, "block").sortWithinPartitions(*folders, *order)
+    ordered = sorted_for_writing(balanced(blocks, *folders, "block"), folders, *order)
     _save(ordered.drop(*order, "block"), path, folders, fmt, F.col("record"))
     if fmt == "text":
         _record_renamed(symbols or records, path)
@@ -156,7 +157,7 @@ def write_forecasts(
     block = F.lpad(whole_div("idx", ROWS_PER_BLOCK).cast("string"), 8, "0")
     folders = {_symbol_folder(fmt): _folder_name(), "block": block}
     blocks = forecasts.withColumns(folders).repartition(shuffle_width(forecasts), *folders)
-    _save(blocks.sortWithinPartitions(*folders, "idx"), path, list(folders), fmt, line)
+    _save(sorted_for_writing(blocks, list(folders), "idx"), path, list(folders), fmt, line)
     if fmt == "text":
         _record_renamed(symbols or forecasts, path)
 
@@ -164,12 +165,12 @@ def write_forecasts(
 def write_company_trades(trades: DataFrame, path: str) -> DataFrame:
     """Write a Parquet folder per symbol, each file in time order, and return the written table."""
     gathered = balanced(trades.withColumn("company", _folder_name()), "company")
-    ordered = gathered.sortWithinPartitions("company", "ts", "trade_id")
+    ordered = sorted_for_writing(gathered, ["company"], "ts", "trade_id")
     ordered.write.partitionBy("company").parquet(path)
     return trades.sparkSession.read.schema(ordered.schema).parquet(path).drop("company")
 
 
 def write_symbol_lists(ranked: DataFrame, path: str, list_column: str) -> None:
     """Write one list file per value of ``list_column``, a symbol per line in ``rank_no`` order."""
-    lists = ranked.repartition(list_column).sortWithinPartitions(list_column, "rank_no")
+    lists = sorted_for_writing(ranked.repartition(list_column), [list_column], "rank_no")
     _save(lists, path, [list_column], "text", F.col("symbol"))
