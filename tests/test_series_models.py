@@ -1,13 +1,16 @@
 """ARMA, GARCH and ARIMA selection, against brute-force searches over whole series."""
 
+from itertools import accumulate
+
 import numpy as np
 import pytest
 
-from tests.builders import from_returns, random_walk, series_of, sorted_pandas
+from tests.builders import frame, from_returns, random_walk, series_of, sorted_pandas
 from tickframe.forecasting.arma import fit_arma
 from tickframe.forecasting.garch import fit_garch
 from tickframe.forecasting.rolling_arma import walk_forward_arma
 from tickframe.forecasting.selection import apply_models, backtest_candidates, choose_models
+from tickframe.operators.diagnostics import rolling_stats
 
 
 def simulate_arma(seed, length, phi=(), theta=()):
@@ -121,8 +124,10 @@ def arima(spark):
         "BOUNCE": from_returns(simulate_arma(3, 2399, theta=(-0.6,))),
         "ANCHORED": 100 * np.exp(simulate_arma(4, 2400, phi=(0.3,))),
         "FLAT": np.full(120, 5.0),
+        "SHORT": random_walk(5, 40),
+        "LONE": np.array([7.0]),
     }
-    series = series_of(spark, prices | {"SHORT": random_walk(5, 100)})
+    series = series_of(spark, prices)
     candidates = spark.createDataFrame(backtest_candidates(series, segment_length=1000).toArrow())
     return prices, series, candidates
 
@@ -133,12 +138,12 @@ def test_a_backtest_equals_a_direct_fit_on_the_earlier_part(arima):
         "(symbol, ar_order, differences, ma_order) = ('MOMENTUM', 1, 1, 0)"
     ).collect()
     d = np.append(0, np.diff(np.log(prices["MOMENTUM"])))
-    phi = d[1:1800] @ d[:1799] / (d[:1799] @ d[:1799])
     assert candidates.count() == 36 * len(prices)
-    assert tested.n_test == 600
-    assert tested.backtest_rmse == pytest.approx(
-        np.sqrt(np.mean((d[1800:] - phi * d[1799:-1]) ** 2))
-    )
+    assert (tested.n_train, tested.n_test, tested.n_holdout) == (1440, 480, 480)
+    for rmse, split in ((tested.backtest_rmse, 1440), (tested.holdout_rmse, 1920)):
+        phi = d[1:split] @ d[: split - 1] / (d[: split - 1] @ d[: split - 1])
+        errors = (d[split:] - phi * d[split - 1 : -1])[:480]
+        assert rmse == pytest.approx(np.sqrt(np.mean(errors**2)))
     assert tested.phi == pytest.approx([d[1:] @ d[:-1] / (d[:-1] @ d[:-1])])
 
 
@@ -147,10 +152,34 @@ def test_chosen_models_find_the_structure_and_forecast_with_it(arima):
     forecasts = sorted_pandas(apply_models(choose_models(candidates), series), "step_no")
     first, last = (forecasts[forecasts.step_no == step].set_index("symbol") for step in (1, 25))
     assert set(first.index) == set(prices)
-    gain = first.backtest_rmse / first.naive_rmse
+    gain = first.holdout_rmse / first.naive_rmse
     assert gain[["MOMENTUM", "BOUNCE", "ANCHORED"]].max() < 0.9 < gain["WALK"] <= 1
     assert first.differences["ANCHORED"] == 0
+    assert (first.status["SHORT"], first.n_candidates["SHORT"]) == ("selected", 7)
+    assert (first.status["LONE"], last.forecast["LONE"]) == ("too_short", 7)
     assert last.forecast["ANCHORED"] == pytest.approx(100, abs=0.02)
     assert last.forecast["FLAT"] == pytest.approx(5)
     before, latest = prices["MOMENTUM"][-2:]
     assert first.forecast["MOMENTUM"] == pytest.approx(latest * (latest / before) ** 0.7, rel=3e-4)
+
+
+def test_a_model_is_run_through_the_whole_series_across_segments(spark):
+    prices, phi, theta = random_walk(6, 2002), (0.3, -0.2, 0.1), (-0.5, -0.499)
+    model = frame(
+        spark, symbol=["A"], first_price=[100.0], differences=[1], phi=[phi], theta=[theta], constant=[0.0]
+    )
+    changes, errors = [0, 0, 0], [0, 0]
+    for change in np.diff(np.log(prices)):
+        errors.append(change - np.dot(phi, changes[:-4:-1]) - np.dot(theta, errors[:-3:-1]))
+        changes.append(change)
+    expected = prices[-1] * np.exp(np.dot(phi, changes[:-4:-1]) + np.dot(theta, errors[:-3:-1]))
+    forecasts = apply_models(model, series_of(spark, {"A": prices}), steps=1, segment_length=500)
+    assert forecasts.first().forecast == pytest.approx(expected, rel=1e-10)
+
+
+def test_smoothing_remembers_a_price_from_an_earlier_segment(spark):
+    prices = np.where(np.arange(7100) == 2385, 1e22, 100.0)
+    stats = sorted_pandas(rolling_stats(series_of(spark, {"A": prices})), "idx")
+    expected = list(accumulate(prices, lambda level, price: level + (price - level) * 2 / 51))
+    np.testing.assert_allclose(stats.smoothed, expected, rtol=1e-11)
+    assert stats.smoothed[3500] == pytest.approx(116.647, abs=1e-3)

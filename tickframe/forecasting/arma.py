@@ -12,16 +12,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.forecasting.kernels import (
-    cross_products,
-    recursive_filter,
-    regress,
-    squared_error,
-    with_lags,
-)
+from tickframe.forecasting.kernels import cross_products, regress, squared_error, with_lags
 from tickframe.forecasting.whole_series import (
     FIT_SEGMENT_LENGTH,
+    Recursion,
     fit_segments,
+    own_returns,
     return_statistics,
     score_segments,
 )
@@ -39,14 +35,17 @@ def theta_grid(points: int) -> np.ndarray:
     return np.clip(np.sin(angles), -MAX_THETA, MAX_THETA)
 
 
-def _score_thetas(segment: Any) -> dict[str, Any]:
+_THETAS = theta_grid(201)
+_FILTER = Recursion(
+    lambda segment: (own_returns(segment)[:, None] - segment.mean_return, [_THETAS]), 1, LAGS
+)
+
+
+def _score_thetas(_segment: Any, filtered: np.ndarray) -> dict[str, Any]:
     """For each theta, the cross products of ``u`` and its lags over the segment's own returns."""
-    thetas = theta_grid(201)
-    centred = np.log(segment.prices[1:] / segment.prices[:-1]) - segment.mean_return
-    columns = with_lags(recursive_filter(centred[:, None], [thetas]), LAGS)
-    own = [column[max(segment.own_start - 1, 0) :] for column in columns]
-    sums = cross_products(own).reshape(len(thetas), -1)
-    return {"theta": thetas, "n": len(own[0]), "sums": list(sums)}
+    own = [column[LAGS:] for column in with_lags(filtered, LAGS)]
+    sums = cross_products(own).reshape(len(_THETAS), -1)
+    return {"theta": _THETAS, "n": len(own[0]), "sums": list(sums)}
 
 
 def _solve(sums: pd.Series) -> pd.DataFrame:
@@ -61,12 +60,12 @@ def fit_arma(
     series: DataFrame, min_returns: int = 200, segment_length: int = FIT_SEGMENT_LENGTH
 ) -> DataFrame:
     """Per symbol, the ARMA(2, 1) coefficients and mean squared error of its centred log returns."""
-    packed = fit_segments(series, MAX_THETA, segment_length)
+    packed = fit_segments(series, segment_length)
     symbols = return_statistics(packed, min_returns).where("varies")
     solve = F.pandas_udf(_solve, "phi1 double, phi2 double, error double")
     mse = (F.col("fit.error") / F.col("n_returns")).alias("mse")
     return (
-        score_segments(packed, symbols, _score_thetas, _SCORES)
+        score_segments(packed, symbols, _FILTER, _score_thetas, _SCORES)
         .groupBy("symbol", "theta")
         .agg(F.sum("n").alias("n_returns"), vector_sum("sums", (LAGS + 1) ** 2).alias("sums"))
         .withColumn("fit", solve("sums"))

@@ -11,10 +11,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.forecasting.kernels import recursive_filter
 from tickframe.forecasting.whole_series import (
     FIT_SEGMENT_LENGTH,
+    Recursion,
     fit_segments,
+    own_returns,
     return_statistics,
     score_segments,
 )
@@ -53,18 +54,28 @@ def _points_to_score(centres: np.ndarray) -> np.ndarray:
     return np.flatnonzero(chosen)
 
 
-def _score_weights(segment: Any) -> dict[str, Any]:
+def _squares(segment: Any) -> np.ndarray:
+    return (own_returns(segment) / segment.rms_return) ** 2
+
+
+def _excess_inputs(segment: Any) -> tuple[np.ndarray, list[np.ndarray]]:
+    """``h = 1 + a * excess``, and the excess depends on b alone: one recursion serves every a."""
+    _, memory = _weights(_points_to_score(segment.centres))
+    return _squares(segment)[:, None] - 1, [-np.unique(memory)]
+
+
+_EXCESS = Recursion(_excess_inputs, order=1, depth=1)
+
+
+def _score_weights(segment: Any, filtered: np.ndarray) -> dict[str, Any]:
     points = _points_to_score(segment.centres)
     shock, memory = _weights(points)
-    squares = (np.log(segment.prices[1:] / segment.prices[:-1]) / segment.rms_return) ** 2
-    # h = 1 + a * excess, and the excess depends on b alone, so one recursion serves every a.
-    memories, column = np.unique(memory, return_inverse=True)
-    excess = recursive_filter(np.append(0.0, squares - 1)[:, None], [-memories]).T
-    first = max(segment.own_start - 1, 0)
+    squares, excess = _squares(segment), filtered.T
+    _, column = np.unique(memory, return_inverse=True)
     loss = np.empty(len(points))
-    for i, own_excess in enumerate(excess[:, first:-1]):
+    for i, own_excess in enumerate(excess[:, :-1]):
         variance = 1 + np.outer(shock[column == i], own_excess)
-        loss[column == i] = (np.log(2 * np.pi * variance) + squares[first:] / variance).sum(axis=1)
+        loss[column == i] = (np.log(2 * np.pi * variance) + squares / variance).sum(axis=1)
     return {
         "segment": segment.segment,
         "point": points,
@@ -77,7 +88,7 @@ def _score_weights(segment: Any) -> dict[str, Any]:
 
 def _best_points(packed: DataFrame, symbols: DataFrame, count: int) -> DataFrame:
     totals = (
-        score_segments(packed, symbols, _score_weights, _SCORES)
+        score_segments(packed, symbols, _EXCESS, _score_weights, _SCORES)
         .groupBy("symbol", "point", "shock_weight", "memory_weight")
         .agg(
             F.sum("loss").alias("loss"),
@@ -91,7 +102,7 @@ def fit_garch(
     series: DataFrame, min_returns: int = 200, segment_length: int = FIT_SEGMENT_LENGTH
 ) -> DataFrame:
     """Per symbol: the most likely weights, their mean loss and the next bar's volatility."""
-    packed = fit_segments(series, MAX_PERSISTENCE, segment_length)
+    packed = fit_segments(series, segment_length)
     symbols = checkpoint(return_statistics(packed, min_returns).where(F.col("rms_return") > 0))
     unsearched = symbols.withColumn("centres", F.array().cast("array<int>"))
     centres = (

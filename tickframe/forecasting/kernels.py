@@ -9,10 +9,13 @@ from itertools import combinations_with_replacement
 import numpy as np
 
 
-def recursive_filter(values: np.ndarray, thetas: Sequence[np.ndarray]) -> np.ndarray:
-    """``u[t] = values[t] - thetas[0]*u[t-1] - ...`` along the first axis; others broadcast."""
+def recursive_filter(values: np.ndarray, thetas: Sequence[np.ndarray], given: int = 1) -> np.ndarray:
+    """``u[t] = values[t] - thetas[0]*u[t-1] - ...`` along the first axis; others broadcast.
+
+    The first ``given`` values are taken as they are, so that a recursion can be continued.
+    """
     filtered = values + np.zeros_like(thetas[0])
-    for t in range(1, len(filtered)):
+    for t in range(given, len(filtered)):
         for lag, theta in enumerate(thetas[:t], start=1):
             filtered[t] -= theta * filtered[t - lag]
     return filtered

@@ -1,33 +1,34 @@
 """Choosing an ARIMA(p, d, q) model for each symbol's log price, and forecasting with it.
 
-All candidates are fitted on the earlier part of a series and back-tested, one step ahead, on the
-rest. A one-step error of the differenced series is also one of the log price, so every ``d`` is
-scored on the same scale. A single pass collects the cross products of both parts for each
-moving-average filter; fitting, back-testing and refitting then need only those sums.
+A series is cut into three parts. All candidates are fitted on the first and back-tested, one step
+ahead, on the second, which chooses the winner. The third part, which had no say in that, measures
+it. A one-step error of the differenced series is also one of the log price, so every ``d`` is
+scored on the same scale. A single pass collects the cross products of each part for each
+moving-average filter; fitting, testing and refitting then need only those sums.
 """
 
-from itertools import product
+from itertools import pairwise, product
 from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.forecasting.arma import MAX_THETA, theta_grid
-from tickframe.forecasting.kernels import (
-    cross_products,
-    recursive_filter,
-    regress,
-    squared_error,
-    with_lags,
-)
-from tickframe.forecasting.whole_series import fit_segments, return_statistics, score_segments
+from tickframe.forecasting.kernels import cross_products, regress, squared_error, with_lags
+from tickframe.forecasting.whole_series import Recursion, fit_segments, score_segments
 from tickframe.functions.columns import vector_sum
-from tickframe.operators.series import last_bars, memory_length
 
 MAX_AR_ORDER = 3
 MAX_DIFFERENCES = 2
+MAX_MA_ORDER = 2
+
+# A candidate other than the naive one needs so many training bars, and as many per coefficient.
+BARS_PER_COEFFICIENT = 10
+SEGMENT_LENGTH = 8192
+
+_PARTS = ("train", "test", "holdout")
 
 # Cross products cover the series, its lags and a constant; only the upper triangle is passed on.
 _COLUMNS = MAX_AR_ORDER + 2
@@ -36,11 +37,12 @@ _UPPER = np.triu_indices(_COLUMNS)
 _FILTER_KEY = ["differences", "ma_order", "theta1", "theta2"]
 _SUMS = (
     "first_price double, differences int, ma_order int, theta1 double, theta2 double, "
-    "n_test long, train array<double>, test array<double>"
+    "n_train long, n_test long, n_holdout long, "
+    "train array<double>, test array<double>, holdout array<double>"
 )
 _FITS = (
-    "train_error array<double>, test_error array<double>, "
-    "error array<double>, weights array<double>"
+    "train_error array<double>, test_error array<double>, known_error array<double>, "
+    "holdout_error array<double>, error array<double>, weights array<double>"
 )
 
 
@@ -60,30 +62,39 @@ def _differenced(level: np.ndarray, differences: int) -> np.ndarray:
     return np.diff(level, differences, axis=0, prepend=level[[0] * differences])
 
 
-def _score_filters(segment: Any) -> dict[str, Any]:
-    """Per differencing and filter, the segment's cross products before and after the split."""
+def _levels_and_ones(segment: Any) -> np.ndarray:
+    level = np.log(segment.prices[segment.own_start :] / segment.first_price)
+    return np.column_stack([level, np.ones_like(level)])
+
+
+# Filtering commutes with lags and differences, so only the log price and a constant are filtered.
+_DEPTH = MAX_AR_ORDER + MAX_DIFFERENCES + MAX_MA_ORDER
+_ALL_FILTERS = Recursion(
+    lambda segment: (_levels_and_ones(segment)[:, :, None], _filters().T[1:]), MAX_MA_ORDER, _DEPTH
+)
+
+
+def _score_filters(segment: Any, filtered: np.ndarray) -> dict[str, Any]:
+    """Per differencing and filter, the segment's cross products in each part of the series."""
     order, *thetas = _filters().T
-    level = np.log(segment.prices / segment.first_price)
-    split = np.clip(segment.test_idx - segment.first_idx, segment.own_start, len(level))
+    splits = np.array([segment.test_idx, segment.holdout_idx]) - segment.first_idx - segment.own_start
+    cuts = [_DEPTH, *np.clip(splits + _DEPTH, _DEPTH, len(filtered)), len(filtered)]
     orders = range(MAX_DIFFERENCES + 1)
-    inputs = np.column_stack([level, np.ones_like(level)])
-    filtered = recursive_filter(inputs[:, :, None], thetas)
-    train, test = [], []
+    sums = {part: [] for part in _PARTS}
     for d in orders:
         lagged = with_lags(_differenced(filtered[:, 0], d), MAX_AR_ORDER)
         # Only an undifferenced price has a level to return to; the other models have no drift.
         columns = [*lagged, filtered[:, 1] * (d == 0)]
-        for sums, rows in ((train, slice(segment.own_start, split)), (test, slice(split, None))):
-            sums.extend(cross_products([column[rows] for column in columns])[:, *_UPPER])
+        for part, (start, stop) in zip(_PARTS, pairwise(cuts)):
+            sums[part].extend(cross_products([column[start:stop] for column in columns])[:, *_UPPER])
     return {
         "first_price": segment.first_price,
         "differences": np.repeat(orders, len(order)),
         "ma_order": np.tile(order.astype(int), len(orders)),
         "theta1": np.tile(thetas[0], len(orders)),
         "theta2": np.tile(thetas[1], len(orders)),
-        "n_test": len(level) - split,
-        "train": train,
-        "test": test,
+        **{f"n_{part}": size for part, size in zip(_PARTS, np.diff(cuts))},
+        **sums,
     }
 
 
@@ -93,52 +104,74 @@ def _symmetric(triangles: pd.Series) -> np.ndarray:
     return matrices
 
 
-def _fit_ar_orders(train: pd.Series, test: pd.Series) -> pd.DataFrame:
-    """Per filter and AR order: the errors of the back-test, and the refit on the whole series."""
+def _fit_ar_orders(train: pd.Series, test: pd.Series, holdout: pd.Series) -> pd.DataFrame:
+    """Per filter and AR order: the errors of both tests, and the refit on the whole series."""
     # One mask per AR order blanks the lags beyond it, whose coefficients then come out as 0.
     used = np.tri(MAX_AR_ORDER + 1, _COLUMNS)
     used[:, -1] = 1
     mask = used[:, :, None] * used[:, None, :]
-    earlier, later = _symmetric(train) * mask, _symmetric(test) * mask
-    tested, refitted = regress(earlier), regress(earlier + later)
+    early, middle, late = (_symmetric(part) * mask for part in (train, test, holdout))
+    known, whole = early + middle, early + middle + late
+    tested, retested, refitted = regress(early), regress(known), regress(whole)
     fits = {
-        "train_error": squared_error(earlier, tested),
-        "test_error": np.maximum(squared_error(later, tested), 0),
-        "error": squared_error(earlier + later, refitted),
+        "train_error": squared_error(early, tested),
+        "test_error": np.maximum(squared_error(middle, tested), 0),
+        "known_error": squared_error(known, retested),
+        "holdout_error": np.maximum(squared_error(late, retested), 0),
+        "error": squared_error(whole, refitted),
         "weights": refitted.reshape(len(train), -1),
     }
     return pd.DataFrame({name: list(values) for name, values in fits.items()})
 
 
+def _extents(packed: DataFrame) -> DataFrame:
+    return packed.groupBy("symbol").agg(
+        F.max(F.col("first_idx") + F.size("prices")).alias("n_bars"),
+        F.min_by(F.get("prices", 0), "segment").alias("first_price"),
+        F.max("segment").alias("last_segment"),
+    )
+
+
 def backtest_candidates(
-    series: DataFrame, test_share: float = 0.25, min_returns: int = 100, segment_length: int = 8192
+    series: DataFrame, test_share: float = 0.2, segment_length: int = SEGMENT_LENGTH
 ) -> DataFrame:
-    """One row per symbol and order: its ``backtest_rmse``, and its coefficients after a refit."""
-    packed = fit_segments(series, MAX_THETA, segment_length)
-    test_idx = F.floor((F.col("n_returns") + 1) * (1 - test_share))
-    symbols = return_statistics(packed, min_returns).withColumn("test_idx", test_idx)
+    """One row per symbol and order, with its coefficients after a refit on the whole series.
+
+    ``backtest_rmse`` and ``holdout_rmse`` each cover ``test_share`` of the bars, and come from a fit
+    on all bars before those. They are null for a part without bars.
+    """
+    packed = fit_segments(series, segment_length)
+    n_tested = F.floor(F.col("n_bars") * test_share)
+    symbols = _extents(packed).withColumns(
+        {"test_idx": F.col("n_bars") - 2 * n_tested, "holdout_idx": F.col("n_bars") - n_tested}
+    )
     order = F.col("ar_order")
     weights = F.slice("fit.weights", order * (_COLUMNS - 1) + 1, _COLUMNS - 1)
     thetas = F.slice(F.array("theta1", "theta2"), 1, F.col("ma_order"))
-    # The back-test gets the filter that suits the earlier part, the refit the one that suits all.
-    tested = F.min(
-        F.struct(F.get("fit.train_error", order), F.get("fit.test_error", order).alias("error"))
-    )
     refitted = F.min(
         F.struct(F.get("fit.error", order), thetas.alias("theta"), weights.alias("weights"))
     )
+
+    def rmse(part: str, fitted_on: str) -> Column:
+        """A part is tested with the filter that suits the bars before it."""
+        error = F.get(f"fit.{part}_error", order).alias("error")
+        best = F.min(F.struct(F.get(f"fit.{fitted_on}_error", order), error))
+        return F.sqrt(F.try_divide(best["error"], f"n_{part}"))
+
+    sizes = [f"n_{part}" for part in _PARTS]
     return (
-        score_segments(packed, symbols, _score_filters, _SUMS)
+        score_segments(packed, symbols, _ALL_FILTERS, _score_filters, _SUMS)
         .groupBy("symbol", "first_price", *_FILTER_KEY)
         .agg(
-            F.sum("n_test").alias("n_test"),
-            *[vector_sum(part, len(_UPPER[0])).alias(part) for part in ("train", "test")],
+            *[F.sum(size).alias(size) for size in sizes],
+            *[vector_sum(part, len(_UPPER[0])).alias(part) for part in _PARTS],
         )
-        .withColumn("fit", F.pandas_udf(_fit_ar_orders, _FITS)("train", "test"))
+        .withColumn("fit", F.pandas_udf(_fit_ar_orders, _FITS)(*_PARTS))
         .withColumn("ar_order", F.explode(F.sequence(F.lit(0), F.lit(MAX_AR_ORDER))))
-        .groupBy("symbol", "first_price", "n_test", "ar_order", "differences", "ma_order")
+        .groupBy("symbol", "first_price", *sizes, "ar_order", "differences", "ma_order")
         .agg(
-            F.sqrt(F.try_divide(tested["error"], "n_test")).alias("backtest_rmse"),
+            rmse("test", fitted_on="train").alias("backtest_rmse"),
+            rmse("holdout", fitted_on="known").alias("holdout_rmse"),
             F.slice(refitted["weights"], 1, order).alias("phi"),
             refitted["theta"].alias("theta"),
             F.element_at(refitted["weights"], -1).alias("constant"),
@@ -147,29 +180,40 @@ def backtest_candidates(
 
 
 def choose_models(candidates: DataFrame) -> DataFrame:
-    """Each symbol's best candidate, beside the ``naive_rmse`` of holding the last price.
+    """Each symbol's best candidate, beside the held-out ``naive_rmse`` of holding the last price.
 
     Among many candidates one wins by luck, so each coefficient must earn its place: the back-test
-    error is raised by the factor that Akaike's criterion charges for it.
+    error is raised by the factor that Akaike's criterion charges for it. A short series has only
+    the ``n_candidates`` that it can support. If that is just the naive one, its ``status`` is
+    ``too_short`` rather than ``selected``.
     """
     n_coefficients = F.col("ar_order") + F.col("ma_order") + (F.col("differences") == 0).cast("int")
-    charged = F.col("backtest_rmse") * F.exp(n_coefficients / F.col("n_test"))
+    charged = F.col("backtest_rmse") * F.exp(F.try_divide(n_coefficients, "n_test"))
     is_naive = (n_coefficients == 0) & (F.col("differences") == 1)
+    is_supported = F.col("n_train") >= BARS_PER_COEFFICIENT * (n_coefficients + 1)
     model = F.struct(*[name for name in candidates.columns if name != "symbol"])
     merit = F.struct(charged, n_coefficients, "differences", "ar_order")
-    chosen = candidates.groupBy("symbol").agg(
+    chosen = candidates.where(is_naive | is_supported).groupBy("symbol").agg(
         F.min_by(model, merit).alias("model"),
-        F.max(F.when(is_naive, F.col("backtest_rmse"))).alias("naive_rmse"),
+        F.max(F.when(is_naive, F.col("holdout_rmse"))).alias("naive_rmse"),
+        F.count("*").alias("n_candidates"),
     )
-    return chosen.select("symbol", "model.*", "naive_rmse")
+    status = F.when(F.col("n_candidates") > 1, "selected").otherwise("too_short")
+    return chosen.select("symbol", "model.*", "naive_rmse", "n_candidates", status.alias("status"))
+
+
+def _chosen_inputs(model: Any) -> tuple[np.ndarray, np.ndarray]:
+    """The model's own filter for the log price and the constant, and none for the log price."""
+    thetas = np.pad(model.theta, (0, MAX_MA_ORDER - len(model.theta)))
+    return _levels_and_ones(model)[:, [0, 1, 0]], np.outer(thetas, [1, 1, 0])
 
 
-def _project(model: Any, steps: int) -> np.ndarray:
-    """Recover the latest errors from the last prices, then run the model on without new ones."""
-    level = np.log(model.prices / model.first_price)
+def _project(model: Any, filtered: np.ndarray, steps: int) -> np.ndarray:
+    """Recover the latest errors from the filtered prices, then run the model on without new ones."""
+    smooth, ones, level = filtered[-_DEPTH:].T
+    surprises = np.convolve(_differenced(smooth, model.differences), np.append(1.0, -model.phi))
+    errors = surprises[:_DEPTH] - model.constant * ones
     values = _differenced(level, model.differences)
-    surprises = np.convolve(values, np.append(1.0, -model.phi))[: len(values)] - model.constant
-    errors = recursive_filter(surprises, model.theta) if len(model.theta) else surprises
     for _ in range(steps):
         lagged = model.phi @ values[::-1][: len(model.phi)]
         shocks = model.theta @ errors[::-1][: len(model.theta)]
@@ -180,24 +224,18 @@ def _project(model: Any, steps: int) -> np.ndarray:
     return model.first_price * np.exp(path)
 
 
-def apply_models(models: DataFrame, series: DataFrame, steps: int = 25) -> DataFrame:
-    """Forecast the next ``steps`` bars of every symbol that has a model."""
-
-    def project_all(batch: pd.DataFrame) -> pd.Series:
-        return pd.Series([_project(model, steps) for model in batch.itertuples()])
-
-    inputs = F.struct(
-        F.col("bars.price").alias("prices"),
-        "first_price",
-        "differences",
-        "phi",
-        "theta",
-        "constant",
-    )
-    tails = last_bars(series, memory_length(MAX_THETA) + MAX_AR_ORDER + MAX_DIFFERENCES)
-    return (
-        models.join(tails, "symbol")
-        .withColumn("path", F.pandas_udf(project_all, "array<double>")(inputs))
-        .select(*models.columns, "last_ts", F.posexplode_outer("path").alias("step_no", "forecast"))
-        .withColumn("step_no", F.col("step_no") + 1)
-    )
+def apply_models(
+    models: DataFrame, series: DataFrame, steps: int = 25, segment_length: int = SEGMENT_LENGTH
+) -> DataFrame:
+    """Run each symbol's model through its whole series, and forecast the next ``steps`` bars."""
+
+    def project(model: Any, filtered: np.ndarray) -> dict[str, Any]:
+        path = _project(model, filtered, steps) if model.segment == model.last_segment else []
+        return {"step_no": np.arange(len(path), dtype=np.int32) + 1, "forecast": path}
+
+    packed = fit_segments(series, segment_length)
+    symbols = models.join(_extents(packed).drop("first_price"), "symbol")
+    recursion = Recursion(_chosen_inputs, MAX_MA_ORDER, _DEPTH)
+    paths = score_segments(packed, symbols, recursion, project, "step_no int, forecast double")
+    ends = packed.groupBy("symbol").agg(F.max("last_ts").alias("last_ts"))
+    return models.join(ends, "symbol").join(paths, "symbol")

@@ -1,30 +1,72 @@
 """Fitting one model to a whole series without bringing the series into one task.
 
-The loss of each model here is a sum over bars, and its recursion forgets its past. So every
-segment, with enough overlap, scores a grid of parameters on its own bars, and Spark adds the scores
-up per symbol and grid point.
+The loss of each model here is a sum over bars, and its recursion is linear. So every segment gets
+the exact state that it starts from and scores a grid of parameters on its own bars. Spark adds the
+scores up per symbol and grid point.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.forecasting.kernels import recursive_filter
 from tickframe.functions.columns import log_return
 from tickframe.functions.fragments import items_between
-from tickframe.operators.series import memory_length, segments
+from tickframe.operators.recursion import with_start_states
+from tickframe.operators.series import segments
 from tickframe.runtime import checkpoint, shuffle_width
 
 FIT_SEGMENT_LENGTH = 16_384
 
 
-def fit_segments(series: DataFrame, decay: float, length: int = FIT_SEGMENT_LENGTH) -> DataFrame:
-    """Checkpointed segments that overlap enough for recursions that keep up to ``decay``."""
-    # Two more bars cover the differences that are taken before the recursion starts.
-    packed = segments(series, before=memory_length(decay) + 2, length=length)
-    return checkpoint(packed.select("symbol", "segment", "first_idx", "own_start", "prices"))
+@dataclass(frozen=True)
+class Recursion:
+    """A recursive filter of ``order`` terms along a series, of which scores look ``depth`` back.
+
+    ``inputs`` gives a segment's own values to filter, and the filter's coefficients.
+    """
+
+    inputs: Callable[[Any], tuple[np.ndarray, Sequence[np.ndarray]]]
+    order: int
+    depth: int
+
+    def _padded_inputs(self, segment: Any) -> tuple[np.ndarray, Sequence[np.ndarray]]:
+        values, thetas = self.inputs(segment)
+        values = values + np.zeros_like(thetas[0])
+        return np.concatenate([np.zeros((self.depth, *values.shape[1:])), values]), thetas
+
+    def responses(self, segment: Any) -> np.ndarray:
+        """The segment's last filtered values from a start of zero, and from each unit start."""
+        values, thetas = self._padded_inputs(segment)
+        ends = [recursive_filter(values, thetas, self.depth)[-self.depth :].copy()]
+        for lag in range(1, self.order + 1):
+            values.fill(0)
+            values[self.depth - lag] = 1
+            ends.append(recursive_filter(values, thetas, self.depth)[-self.depth :].copy())
+        return np.ravel(ends)
+
+    def run(self, segment: Any) -> np.ndarray:
+        """The ``depth`` filtered values before the segment, and then its own."""
+        values, thetas = self._padded_inputs(segment)
+        if segment.state is not None:
+            values[: self.depth].flat = segment.state
+        return recursive_filter(values, thetas, self.depth)
+
+
+def own_returns(segment: Any) -> np.ndarray:
+    """The log returns of a segment's own bars."""
+    return np.log(segment.prices[1:] / segment.prices[:-1])
+
+
+def fit_segments(series: DataFrame, length: int = FIT_SEGMENT_LENGTH) -> DataFrame:
+    """Checkpointed segments, each with the one price before it."""
+    packed = segments(series, before=1, length=length).withColumn("last_ts", F.array_max("times"))
+    return checkpoint(packed.drop("times"))
 
 
 def return_statistics(packed: DataFrame, min_returns: int) -> DataFrame:
@@ -34,8 +76,7 @@ def return_statistics(packed: DataFrame, min_returns: int) -> DataFrame:
     earlier = items_between("prices", f"{start} - 1", "size(prices) - 1")
     change = F.col("change")
     return (
-        packed.withColumn("opening", F.get("prices", 0))
-        .selectExpr("*", f"inline(arrays_zip({later}, {earlier})) AS (price, previous)")
+        packed.selectExpr("*", f"inline(arrays_zip({later}, {earlier})) AS (price, previous)")
         .withColumn("change", log_return("price", "previous"))
         .groupBy("symbol")
         .agg(
@@ -43,28 +84,40 @@ def return_statistics(packed: DataFrame, min_returns: int) -> DataFrame:
             F.avg(change).alias("mean_return"),
             F.sqrt(F.avg(change * change)).alias("rms_return"),
             (F.min(change) < F.max(change)).alias("varies"),
-            F.min_by("opening", "segment").alias("first_price"),
             F.max("segment").alias("last_segment"),
         )
         .where(F.col("n_returns") >= min_returns)
     )
 
 
+def _map_segments(packed: DataFrame, work: Callable[[Any], dict[str, Any]], schema: str) -> DataFrame:
+    def work_on_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for segment in batch.itertuples():
+                yield pd.DataFrame({"symbol": segment.symbol, **work(segment)})
+
+    spread = packed.repartition(shuffle_width(packed), "symbol", "segment")
+    return spread.mapInPandas(work_on_all, f"symbol string, {schema}")
+
+
 def score_segments(
-    packed: DataFrame, symbols: DataFrame, score: Callable[[Any], dict[str, Any]], schema: str
+    packed: DataFrame,
+    symbols: DataFrame,
+    recursion: Recursion,
+    score: Callable[[Any, np.ndarray], dict[str, Any]],
+    schema: str,
 ) -> DataFrame:
-    """Call ``score`` on every segment, joined to its symbol's row of ``symbols``.
+    """Call ``score`` on every segment, joined to its row of ``symbols``, and on its filtered values.
 
     ``score`` returns the columns in ``schema``, with one value per grid point. The symbol's row is
     repeated for each of its segments beforehand, so that the join has no hot key.
     """
-
-    def score_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for segment in batch.itertuples():
-                yield pd.DataFrame({"symbol": segment.symbol, **score(segment)})
-
-    key = ["symbol", "segment"]
     repeated = symbols.withColumn("segment", F.explode(F.sequence(F.lit(0), "last_segment")))
-    spread = packed.join(repeated, key).repartition(shuffle_width(packed), *key)
-    return spread.mapInPandas(score_all, f"symbol string, {schema}")
+    joined = packed.join(repeated, ["symbol", "segment"])
+    ends = _map_segments(
+        joined.where("segment < last_segment"),
+        lambda segment: {"segment": segment.segment, "responses": [recursion.responses(segment)]},
+        "segment long, responses array<double>",
+    )
+    started = with_start_states(joined, ends, recursion.order, recursion.depth)
+    return _map_segments(started, lambda segment: score(segment, recursion.run(segment)), schema)

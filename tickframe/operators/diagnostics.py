@@ -13,8 +13,9 @@ from tickframe.functions.clock import (
     day_of,
     second_of_day,
 )
-from tickframe.functions.fragments import dot
-from tickframe.operators.series import lag_embed, memory_length, segments
+from tickframe.functions.fragments import dot, items_between
+from tickframe.operators.recursion import with_start_states
+from tickframe.operators.series import lag_embed, segments
 
 # The 5% critical value of the Dickey-Fuller test with a constant, for long series.
 DICKEY_FULLER_CRITICAL = -2.86
@@ -23,30 +24,32 @@ DICKEY_FULLER_CRITICAL = -2.86
 def rolling_stats(series: DataFrame, span: int = 50) -> DataFrame:
     """Each bar's mean, low and high over ``span`` bars, and its exponentially smoothed price.
 
-    Spark has no recursive window function, and works out a sliding frame afresh for every row, so
-    each segment is handed to pandas instead.
+    The moving figures are window functions within each segment. Spark has none that is recursive,
+    so a segment's smoothing is handed to pandas, starting from where the segment before it ends.
     """
     if span < 2:
         raise ValueError("span must be at least 2")
-    names = ("moving_mean", "moving_low", "moving_high", "smoothed")
-
-    def describe(prices: pd.Series) -> list[np.ndarray]:
-        recent = prices.rolling(span, min_periods=1)
-        smoothed = prices.ewm(span=span, adjust=False).mean()
-        mean = np.convolve(prices, np.ones(span))[: len(prices)] / recent.count()
-        return [stat.to_numpy() for stat in (mean, recent.min(), recent.max(), smoothed)]
-
-    @F.pandas_udf(", ".join(f"{name} array<double>" for name in names))
-    def describe_all(batch: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([describe(pd.Series(prices)) for prices in batch], columns=names)
-
+    weight = 2 / (span + 1)
+
+    @F.pandas_udf("array<double>")
+    def smooth(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda p: pd.Series(p).ewm(alpha=weight, adjust=False).mean().to_numpy()[1:])
+
+    own = F.expr(items_between("prices", "own_start", "own_stop"))
+    packed = segments(series, before=span - 1).withColumn("own", own)
+    opening = F.when(F.col("segment") == 0, F.get("own", 0)).otherwise(0.0)
+    from_zero = F.aggregate("own", opening, lambda level, price: level + (price - level) * weight)
+    responses = F.array(from_zero, F.pow(1 - weight, F.size("own"))).alias("responses")
+    smoothed = smooth(F.concat(F.coalesce("state", F.slice("own", 1, 1)), "own"))
+    recent = Window.partitionBy("symbol", "segment").orderBy("pos").rowsBetween(1 - span, 0)
+    moving = {"moving_mean": F.avg, "moving_low": F.min, "moving_high": F.max}
     return (
-        segments(series, before=memory_length((span - 1) / (span + 1)))
-        .withColumn("stats", describe_all("prices"))
-        .selectExpr("symbol", "first_idx", "own_start", "times AS ts", "stats.*")
-        .selectExpr("*", f"posexplode(arrays_zip(ts, {', '.join(names)})) AS (pos, bar)")
+        with_start_states(packed, packed.select("symbol", "segment", responses))
+        .withColumn("smoothed", F.concat(F.expr("array_repeat(0D, int(own_start))"), smoothed))
+        .selectExpr("*", "posexplode(arrays_zip(times, prices, smoothed)) AS (pos, bar)")
+        .withColumns({name: figure("bar.prices").over(recent) for name, figure in moving.items()})
         .where("pos >= own_start")
-        .selectExpr("symbol", "first_idx + pos AS idx", "bar.*")
+        .selectExpr("symbol", "first_idx + pos AS idx", "bar.times AS ts", *moving, "bar.smoothed")
     )
 
 

@@ -5,7 +5,6 @@ rows, so none is ever sorted as a whole. :func:`segments` cuts it into stretches
 that overlap their neighbours, and everything that looks along a series works on those.
 """
 
-import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -34,15 +33,6 @@ def latest_day(rows: DataFrame) -> date | None:
     return rows.agg(day_of("max(ts)")).first()[0]
 
 
-def memory_length(decay: float) -> int:
-    """The steps after which a recursion that keeps ``decay`` of its state has forgotten its start.
-
-    What is left by then weighs under 2**-64, less than a double can register. A segment with this
-    much overlap reproduces the recursion as if it had run from the beginning of the series.
-    """
-    return math.ceil(-64 / math.log2(decay))
-
-
 def _placed_days(series: DataFrame, keys: Sequence[str], starts: DataFrame | None) -> DataFrame:
     """One row per key and day: its ordered ``points``, which begin at position ``day_idx``."""
     # The join below implies these filters on one side; with them on both, the input is read once.

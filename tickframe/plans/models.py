@@ -32,7 +32,7 @@ def garch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auto_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back-test 36 ARIMA orders per symbol, store the best, and forecast 25 bars with it."""
+    """Back-test up to 36 ARIMA orders per symbol, store the best, and forecast 25 bars with it."""
     series = series_in(spark, data_dir)
     return apply_models(store_best_models(series, new_output(spark)), series).select(
         "symbol",
@@ -41,8 +41,10 @@ def auto_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
         "ar_order",
         "differences",
         "ma_order",
-        "n_test",
-        "backtest_rmse",
+        "status",
+        "n_candidates",
+        "n_holdout",
+        "holdout_rmse",
         "naive_rmse",
         "forecast",
     )
