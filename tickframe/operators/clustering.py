@@ -1,6 +1,11 @@
 """Clustering symbols by the time of day at which they trade."""
 
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +16,10 @@ from tickframe.runtime import checkpoint
 SLOT_SECONDS = 25 * MINUTE
 SLOTS = (SESSION_CLOSE - SESSION_OPEN) // SLOT_SECONDS
 
-# K-means ends in a local optimum, so many starts are tried on a small sample of the profiles.
-SEED_SAMPLE = 2048
-SEED_ATTEMPTS = 64
+# K-means ends in a local optimum, so many starts are tried, all in the same passes.
+N_STARTS = 128
+# A start that is not the best one is given up once a pass gains less than this share of its cost.
+_STALLED = 0.005
 
 # Distances below this are rounding noise.
 _SETTLED = 1e-10
@@ -37,17 +43,73 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None] - centres) ** 2).sum(axis=2)
 
 
-def _seed_attempt(sample: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Centres drawn far apart from each other (k-means++), then settled on the sample."""
-    centres = random.choice(sample, 1)
-    while len(centres) < count and (gaps := _squared_distances(sample, centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-    while True:
-        nearest = _squared_distances(sample, centres).argmin(axis=1)
-        means = np.array([sample[nearest == i].mean(axis=0) for i in np.unique(nearest)])
-        if _same(means, centres):
-            return means
-        centres = means
+def _summaries(
+    profiles: DataFrame, starts: dict[int, np.ndarray], summarise: Callable, schema: str
+) -> DataFrame:
+    """One pass over all profiles, in which each batch reports a few rows for every start."""
+
+    def summarise_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            points, keys = np.stack(batch["profile"].to_list()), batch["key"].to_numpy()
+            yield pd.DataFrame(
+                (start, *row)
+                for start, centres in starts.items()
+                for row in summarise(start, keys, points, _squared_distances(points, centres))
+            )
+
+    keyed = profiles.select(F.xxhash64("symbol").alias("key"), "profile")
+    return keyed.mapInPandas(summarise_all, f"start int, {schema}")
+
+
+def _race(
+    start: int, keys: np.ndarray, points: np.ndarray, distances: np.ndarray, turn: int
+) -> Iterator[tuple]:
+    """The batch's entry in a race that a profile wins in proportion to its squared distance."""
+    uniform = (pd.util.hash_array(keys + (turn * N_STARTS + start)) + 1.0) / (2.0**64 + 4096)
+    speeds = (distances.min(axis=1) if turn else 1.0) / -np.log(uniform)
+    yield speeds.max(), points[speeds.argmax()]
+
+
+def _seeds(profiles: DataFrame, count: int) -> dict[int, np.ndarray]:
+    """For each start, centres drawn far apart from each other out of all profiles (k-means++)."""
+    starts = dict.fromkeys(range(N_STARTS), np.zeros((0, SLOTS)))
+    for turn in range(count):
+        entries = _summaries(
+            profiles, starts, partial(_race, turn=turn), "speed double, profile array<double>"
+        )
+        winners = entries.where("speed > 0").groupBy("start").agg(F.max_by("profile", "speed"))
+        starts = starts | {start: np.vstack([starts[start], won]) for start, won in winners.collect()}
+    return starts
+
+
+def _tally(_start: int, _keys: np.ndarray, points: np.ndarray, distances: np.ndarray) -> Iterator:
+    nearest, squares = distances.argmin(axis=1), distances.min(axis=1)
+    for cluster_id in np.unique(nearest):
+        members, own = points[nearest == cluster_id], squares[nearest == cluster_id]
+        yield cluster_id, len(own), members.sum(axis=0), own.sum(), own.max(), members[own.argmax()]
+
+
+def _advance(
+    profiles: DataFrame, starts: dict[int, np.ndarray], count: int
+) -> Iterator[tuple[int, float, np.ndarray]]:
+    """Reassign all profiles under every start, and give its cost and its clusters' new means.
+
+    An empty cluster is filled with the profile that fits worst, if there is one that differs.
+    """
+    schema = "id int, size long, total array<double>, cost double, worst double, stray array<double>"
+    clusters = _summaries(profiles, starts, _tally, schema).groupBy("start", "id").agg(
+        F.sum("size").alias("size"),
+        vector_sum("total", SLOTS).alias("total"),
+        F.sum("cost").alias("cost"),
+        F.max(F.struct("worst", "stray")).alias("outlier"),
+    )
+    for start, grouped in groupby(sorted(clusters.collect()), key=lambda cluster: cluster.start):
+        own = list(grouped)
+        means = [np.array(cluster.total) / cluster.size for cluster in own]
+        worst, stray = max(cluster.outlier for cluster in own)
+        if len(means) < count and worst > _SETTLED**2:
+            means.append(stray)
+        yield start, sum(cluster.cost for cluster in own), np.array(means)
 
 
 def _same(first: np.ndarray, second: np.ndarray) -> bool:
@@ -64,34 +126,28 @@ def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     return profiles.withColumn("nearest", nearest).select(*profiles.columns, "nearest.*")
 
 
-def cluster_profiles(
-    profiles: DataFrame, count: int = 4, seed_sample: int = SEED_SAMPLE
-) -> DataFrame:
+def _best_centres(profiles: DataFrame, count: int) -> np.ndarray:
+    centres = _seeds(profiles, count)
+    costs, moving = dict.fromkeys(centres, np.inf), set(centres)
+    running = set(centres)
+    while running:
+        for start, cost, means in _advance(profiles, {s: centres[s] for s in running}, count):
+            if _same(means, centres[start]):
+                moving.discard(start)
+            if cost >= (1 - _STALLED) * costs[start]:
+                running.discard(start)
+            centres[start], costs[start] = means, cost
+        best = min(costs, key=costs.get)
+        running = (running | {best}) & moving
+    return centres[best]
+
+
+def cluster_profiles(profiles: DataFrame, count: int = 4) -> DataFrame:
     """K-means: give each profile a ``cluster_id`` and its ``distance`` to that cluster's mean.
 
-    The sample only picks the start. Spark then reassigns all profiles until no mean moves, and
-    fills an empty cluster with the profile that fits worst, as long as there is one that differs.
+    Seeding and every reassignment cover all profiles; only centres are collected. The best start
+    goes on until no mean moves.
     """
     profiles = checkpoint(profiles)
-    drawn = profiles.orderBy(F.xxhash64("symbol")).limit(seed_sample).select("profile").collect()
-    sample = np.array([row.profile for row in drawn] or [[0.0] * SLOTS])
-    random = np.random.default_rng(0)
-    centres = min(
-        (_seed_attempt(sample, count, random) for _ in range(SEED_ATTEMPTS)),
-        key=lambda attempt: _squared_distances(sample, attempt).min(axis=1).sum(),
-    )
-    while True:
-        assigned = _assign(profiles, centres)
-        summary = assigned.groupBy("cluster_id").agg(
-            vector_sum("profile", SLOTS).alias("total"),
-            F.count("*").alias("size"),
-            F.max(F.struct("distance", "profile")).alias("worst"),
-        )
-        clusters = sorted(summary.collect())
-        means = [np.array(cluster.total) / cluster.size for cluster in clusters]
-        strays = [cluster.worst for cluster in clusters if cluster.worst.distance > _SETTLED]
-        if len(means) < count and strays:
-            means.append(np.array(max(strays).profile))
-        if not clusters or _same(np.array(means), centres):
-            return assigned.select("symbol", "n_trades", "cluster_id", "distance")
-        centres = np.array(means)
+    centres = np.zeros((1, SLOTS)) if profiles.isEmpty() else _best_centres(profiles, count)
+    return _assign(profiles, centres).select("symbol", "n_trades", "cluster_id", "distance")
