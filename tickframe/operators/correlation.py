@@ -1,14 +1,15 @@
 """Exact correlations between symbols' minute returns, as a blocked matrix product.
 
 Joining returns on the minute would make a row for every two symbols in every minute. Instead,
-symbols are hashed into *tiles* and time is cut into *shards*. A task multiplies the return
-matrices of two tiles over one shard, the products are added up over the shards, and all that
-leaves a pair of tiles is a few rows per symbol.
+symbols are hashed into *tiles* and time is cut into *shards*. A task streams the shards of two
+tiles through one accumulator, and all that leaves it is a few rows per symbol.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,17 +21,17 @@ from tickframe.functions.columns import whole_div
 from tickframe.operators.components import connected_components
 from tickframe.operators.ordering import top_per_key
 from tickframe.operators.returns import MINUTES_PER_DAY, minute_returns
-from tickframe.runtime import checkpoint
+from tickframe.runtime import checkpoint, shuffle_width
 
 TILE_SYMBOLS = 512
+# Tiles shrink until their pairs fill all cores, but not below this: each costs a copy of the returns.
+MIN_TILE_SYMBOLS = 8
 SHARD_DAYS = 16
 
 # A side whose variance is below this share of its mean square is constant but for rounding.
 _CONSTANT = 1e-12
 
-_SHARD_SUMS = (
-    "left_tile int, right_tile int, left array<string>, right array<string>, matrices binary"
-)
+_SHARD_KEY = ["left_tile", "right_tile", "shard"]
 
 
 class _Sums(NamedTuple):
@@ -63,16 +64,18 @@ def _return_matrices(days: pd.DataFrame, minutes: np.ndarray) -> tuple[np.ndarra
     return symbols, present, values
 
 
-def _multiply_shard(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
-    """The sums of the two tiles in ``key`` over one shard, as a single row."""
-    sides = [days[days["tile"] == tile] for tile in key[:2]]
-    if any(side.empty for side in sides):
-        return pd.DataFrame()
-    minutes = np.unique(np.concatenate(days["minutes"].to_list()))
-    (left, has_x, x), (right, has_y, y) = (_return_matrices(side, minutes) for side in sides)
-    factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
-    matrices = np.stack([rows @ columns.T for rows, columns in factors])
-    return pd.DataFrame([(*key[:2], left, right, matrices.tobytes())])
+def _shard_sums(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, _Sums]]:
+    """From days in order of ``_SHARD_KEY``, each pair of tiles with its sums over one shard."""
+    fragments = (group for batch in batches for group in batch.groupby(_SHARD_KEY))
+    for key, same_shard in groupby(fragments, key=itemgetter(0)):
+        days = pd.concat(map(itemgetter(1), same_shard))
+        sides = [days[days["tile"] == tile] for tile in key[:2]]
+        if any(side.empty for side in sides):
+            continue
+        minutes = np.unique(np.concatenate(days["minutes"].to_list()))
+        (left, has_x, x), (right, has_y, y) = (_return_matrices(side, minutes) for side in sides)
+        factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
+        yield key[:2], _Sums(left, right, np.stack([rows @ columns.T for rows, columns in factors]))
 
 
 def _add(first: _Sums, second: _Sums) -> _Sums:
@@ -93,40 +96,45 @@ def _pearson(matrices: np.ndarray, min_minutes: int) -> np.ndarray:
     return np.clip((n * xy - x * y) / scale, -1, 1)
 
 
+def _packed_days(series: DataFrame) -> DataFrame:
+    minute_in_shard = (F.col("minute") % (SHARD_DAYS * MINUTES_PER_DAY)).cast("short")
+    points = F.collect_list(F.struct(minute_in_shard.alias("minute"), "log_return"))
+    days = minute_returns(series).groupBy("symbol", "day")
+    return days.agg(points["minute"].alias("minutes"), points["log_return"].alias("returns"))
+
+
 def _count_tiles(symbols: DataFrame, tile_symbols: int) -> int:
-    return max(1, math.ceil(symbols.count() / tile_symbols))
+    n_symbols = symbols.count()
+    for_all_cores = math.isqrt(2 * symbols.sparkSession.sparkContext.defaultParallelism)
+    return max(1, -(-n_symbols // tile_symbols), min(for_all_cores, n_symbols // MIN_TILE_SYMBOLS))
 
 
 def _summarise_tiles(
     series: DataFrame,
     min_minutes: int,
-    n_tiles: int,
+    tile_symbols: int,
     summarise: Callable[[_Tile], pd.DataFrame],
     schema: str,
 ) -> DataFrame:
-    """Run ``summarise`` on the correlations of every tile with every tile."""
-
-    def finish_pair(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shards = (
-            _Sums(row.left, row.right, np.frombuffer(row.matrices).reshape(6, len(row.left), -1))
-            for batch in batches
-            for row in batch.itertuples()
-        )
-        left, right, matrices = reduce(_add, shards)
-        n_minutes, correlation = matrices[0].astype(np.int64), _pearson(matrices, min_minutes)
-        if key[0] == key[1]:
-            correlation = (correlation + correlation.T) / 2
-            np.fill_diagonal(correlation, np.nan)
-        else:
-            yield summarise(_Tile(right, left, n_minutes.T, correlation.T))
-        yield summarise(_Tile(left, right, n_minutes, correlation))
-
-    minute_in_shard = (F.col("minute") % (SHARD_DAYS * MINUTES_PER_DAY)).cast("short")
-    points = F.collect_list(F.struct(minute_in_shard.alias("minute"), "log_return"))
+    """Run ``summarise`` on the correlations of each two tiles of the symbols that can have any."""
+
+    def summarise_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for tiles, shards in groupby(_shard_sums(batches), key=itemgetter(0)):
+            left, right, matrices = reduce(_add, map(itemgetter(1), shards))
+            n_minutes, correlation = matrices[0].astype(np.int64), _pearson(matrices, min_minutes)
+            if tiles[0] == tiles[1]:
+                correlation = (correlation + correlation.T) / 2
+                np.fill_diagonal(correlation, np.nan)
+            else:
+                yield summarise(_Tile(right, left, n_minutes.T, correlation.T))
+            yield summarise(_Tile(left, right, n_minutes, correlation))
+
+    days = checkpoint(_packed_days(series))
+    lengths = days.groupBy("symbol").agg(F.sum(F.size("returns")).alias("n_returns"))
+    eligible = lengths.where(F.col("n_returns") >= min_minutes)
+    n_tiles = _count_tiles(eligible, tile_symbols)
     return (
-        minute_returns(series)
-        .groupBy("symbol", "day")
-        .agg(points["minute"].alias("minutes"), points["log_return"].alias("returns"))
+        days.join(eligible, "symbol", "left_semi")
         .withColumn("tile", F.pmod(F.hash("symbol"), n_tiles))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
         .withColumns(
@@ -136,10 +144,9 @@ def _summarise_tiles(
                 "shard": whole_div("day", SHARD_DAYS),
             }
         )
-        .groupBy("left_tile", "right_tile", "shard")
-        .applyInPandas(_multiply_shard, _SHARD_SUMS)
-        .groupBy("left_tile", "right_tile")
-        .applyInPandas(finish_pair, schema)
+        .repartition(shuffle_width(series), "left_tile", "right_tile")
+        .sortWithinPartitions(*_SHARD_KEY)
+        .mapInPandas(summarise_pairs, schema)
     )
 
 
@@ -165,8 +172,7 @@ def closest_peers(
         return pd.DataFrame(peers).dropna()
 
     schema = "symbol string, peer string, n_minutes bigint, correlation double, score double"
-    n_tiles = _count_tiles(series.select("symbol").distinct(), tile_symbols)
-    contenders = _summarise_tiles(series, min_minutes, n_tiles, best_in_tile, schema)
+    contenders = _summarise_tiles(series, min_minutes, tile_symbols, best_in_tile, schema)
     ranked = top_per_key(contenders, ["symbol"], [F.desc("score"), "peer"], count)
     return ranked.select("symbol", "rank_no", "peer", "n_minutes", "correlation")
 
@@ -210,8 +216,7 @@ def linked_groups(
 
     schema = "symbol string, other string, n_links bigint"
     symbols = checkpoint(series.select("symbol").distinct())
-    n_tiles = _count_tiles(symbols, tile_symbols)
-    edges = checkpoint(_summarise_tiles(series, min_minutes, n_tiles, edges_in_tile, schema))
+    edges = checkpoint(_summarise_tiles(series, min_minutes, tile_symbols, edges_in_tile, schema))
     labels = connected_components(edges.select("symbol", "other")).toDF("symbol", "label")
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     links = edges.groupBy("symbol").agg(F.sum("n_links").alias("n_links"))
