@@ -24,6 +24,7 @@ from tickframe.operators.clustering import SLOTS, activity_profiles, cluster_pro
 from tickframe.operators.components import connected_components
 from tickframe.operators.correlation import closest_peers, linked_groups
 from tickframe.operators.factors import principal_factors
+from tickframe.operators.relations import index_lead_test
 from tickframe.plans.history_sql import CORRELATED_PEERS, CORRELATION_GROUPS
 from tickframe.plans.inputs import series_in
 
@@ -120,10 +121,10 @@ def test_profiles_count_only_the_sessions_trades(spark):
     assert tuples(profiles) == [("AAA", 4, [0.5, 0.25, *[0.0] * 12, 0.25])]
 
 
-def cluster(spark, points, **options):
+def cluster(spark, points):
     names = [f"S{i:04d}" for i in range(len(points))]
     profiles = frame(spark, symbol=names, n_trades=[100] * len(points), profile=points.tolist())
-    return sorted_pandas(cluster_profiles(profiles, **options), "symbol")
+    return sorted_pandas(cluster_profiles(profiles), "symbol")
 
 
 def spread(points, labels):
@@ -136,18 +137,45 @@ def test_clusters_are_as_tight_as_the_best_of_all_assignments(spark):
     assert (cluster(spark, points).distance ** 2).sum() == pytest.approx(best)
 
 
-def test_clusters_settle_on_all_profiles_even_from_a_poor_sample(spark):
+def test_clusters_settle_on_all_profiles(spark):
     random = np.random.default_rng(5)
     points = np.repeat(random.dirichlet(np.ones(SLOTS), 4), 10, axis=0) + random.normal(
         0, 0.01, (40, SLOTS)
     )
-    result = cluster(spark, points, seed_sample=2)
+    result = cluster(spark, points)
     means = np.array([points[result.cluster_id == k].mean(axis=0) for k in range(4)])
     distances = np.linalg.norm(points[:, None] - means, axis=2)
     np.testing.assert_array_equal(result.cluster_id, distances.argmin(axis=1))
     np.testing.assert_allclose(result.distance, distances.min(axis=1))
 
 
+def test_three_outliers_among_many_profiles_get_their_own_clusters(spark):
+    points = np.random.default_rng(7).normal(1 / SLOTS, 0.0005, (20_000, SLOTS))
+    points[:3] = np.eye(SLOTS)[:3]
+    best = spread(points, np.minimum(np.arange(len(points)), 3))
+    assert (cluster(spark, points).distance ** 2).sum() == pytest.approx(best)
+
+
+def test_the_lead_test_equals_two_least_squares_fits_even_with_redundant_lags(spark):
+    random = np.random.default_rng(8)
+    market, noise = random.normal(0, 0.001, (2, 2, 60))
+    owns = {"LED": np.roll(market, 1) + noise, "FREE": noise, "TWIN": market, "FLAT": 0 * noise}
+    rows = [
+        (symbol, day, ts, float(own[day, ts]), float(market[day, ts]))
+        for symbol, own in owns.items()
+        for day, ts in np.ndindex(own.shape)
+    ]
+    returns = spark.createDataFrame(rows, "symbol string, day int, ts int, own double, market double")
+    tests = {row.symbol: row for row in index_lead_test(returns).collect()}
+    for symbol, own in owns.items():
+        lags = [side[:, 2 - lag : -lag].ravel() for side in (own, market) for lag in (1, 2)]
+        target, design = own[:, 2:].ravel(), np.column_stack([np.ones(116), *lags])
+        errors = (target - x @ np.linalg.lstsq(x, target)[0] for x in (design[:, :3], design))
+        assert tests[symbol][1:4] == pytest.approx((116, *(e @ e for e in errors)), abs=1e-15)
+    assert tests["LED"].p_value < 1e-6 < 0.01 < tests["FREE"].p_value
+    assert tests["TWIN"][4:] == (0, 1) and tests["FLAT"][4:] == (None, None)
+
+
 def test_two_distinct_profiles_make_two_clusters(spark):
     points = np.repeat(np.random.default_rng(6).dirichlet(np.ones(SLOTS), 2), 7, axis=0)
     result = cluster(spark, points)

@@ -21,7 +21,7 @@ from tickframe.forecasting.windows import (
 from tickframe.functions.fragments import items_between
 from tickframe.operators.sketches import percentiles
 
-# Mean errors this close to each other count as equally good.
+# Errors and prices this close to each other count as equal.
 _TIE = 1e-9
 
 
@@ -102,6 +102,20 @@ def error_bands(forecasts: DataFrame, width: float = 1.96, min_errors: int = 5)
     )
 
 
+def band_coverage(banded: DataFrame) -> DataFrame:
+    """Per step of the horizon, how often the actual price lies below, above and inside its band."""
+    return (
+        banded.where(F.isnotnull("band_low"))
+        .groupBy("step_no")
+        .agg(
+            F.count("*").alias("n_bands"),
+            F.expr(f"count_if(band_low - actual > {_TIE} * actual) AS n_below"),
+            F.expr(f"count_if(actual - band_high > {_TIE} * actual) AS n_above"),
+        )
+        .selectExpr("*", "1 - (n_below + n_above) / n_bands AS coverage")
+    )
+
+
 def compare_seeds(series: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """Per symbol, the mean absolute error with and without the one bar of look-ahead."""
     frames = fit_frames(horizon_windows(window_frames(series, windows)))

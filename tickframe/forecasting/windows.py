@@ -53,15 +53,16 @@ def window_frames(
     windows: Windows = Windows(),
     keys: Sequence[str] = SERIES_KEY,
     starts: DataFrame | None = None,
+    overhang: int = 0,
 ) -> DataFrame:
     """One frame per window whose training bars all exist; its horizon may be short or empty.
 
     Window ``w`` trains on positions ``[max(2, w * slide), w * slide + size)``. For ``starts`` see
-    :func:`tickframe.operators.series.segments`.
+    :func:`tickframe.operators.series.segments`. ``overhang`` lengthens each horizon into the next.
     """
-    size, slide = windows.size, windows.slide
+    size, slide, reach = windows.size, windows.slide, windows.slide + overhang
     split = f"w * {slide} + {size} - first_idx"
-    history, horizon = (f"{split} - {size + LAGS}", split), (split, f"{split} + {slide}")
+    history, horizon = (f"{split} - {size + LAGS}", split), (split, f"{split} + {reach}")
     frame = f"""struct(
         w AS window_id,
         w * {slide} + {size} AS start_idx,
@@ -77,7 +78,7 @@ def window_frames(
     if windows.max_windows is not None:
         last = f"least({last}, {windows.max_windows - 1})"
     window_ids = f"IF({first} <= {last}, sequence({first}, {last}), NULL)"
-    packed = segments(series, before=size + LAGS - 1, after=slide, keys=keys, starts=starts)
+    packed = segments(series, before=size + LAGS - 1, after=reach, keys=keys, starts=starts)
     return packed.selectExpr(*keys, "segment", f"inline(transform({window_ids}, w -> {frame}))")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.forecasting import evaluation
+from tickframe.forecasting import evaluation, strategy
 from tickframe.forecasting.two_lag import fit_frames, forecast_ahead, residual_rows, walk_forward
 from tickframe.forecasting.windows import describe_windows, window_frames
 from tickframe.jobs.forecast_stores import GrowingForecasts, MonthlyForecasts
@@ -95,6 +95,21 @@ def forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return banded.select("symbol", "idx", "forecast", "band_low", "band_high")
 
 
+def band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often prices fall inside the forecast bands, to judge whether to trust them."""
+    return evaluation.band_coverage(evaluation.error_bands(walk_forward(series_in(spark, data_dir))))
+
+
+def forecast_trading_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade each symbol long or short on its forecast, and compare that with buying and holding."""
+    return strategy.trading_backtest(series_in(spark, data_dir))
+
+
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each bar's 99% value at risk from recent losses, and count the breaches per day."""
+    return strategy.value_at_risk_backtest(series_in(spark, data_dir))
+
+
 def lookahead_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much seeding with the first price to be predicted flatters each symbol."""
     return evaluation.compare_seeds(series_in(spark, data_dir))

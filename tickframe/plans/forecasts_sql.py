@@ -114,6 +114,51 @@ FROM (
 )
 """
 
+BAND_COVERAGE = f"""{WITH_FORECASTS}
+SELECT step_no, count(*) AS n_bands,
+       count(*) FILTER (forecast - 1.96 * s - actual > 1e-9 * actual) AS n_below,
+       count(*) FILTER (actual - forecast - 1.96 * s > 1e-9 * actual) AS n_above,
+       1 - (n_below + n_above) / n_bands AS coverage
+FROM (
+    SELECT *, sqrt(avg((forecast - actual) ** 2) OVER w) AS s
+    FROM forecasts WINDOW w AS (
+        PARTITION BY symbol, step_no ORDER BY idx ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) QUALIFY count(*) OVER w >= 5
+) GROUP BY step_no
+"""
+
+FORECAST_TRADING_BACKTEST = f"""{WITH_FORECASTS},
+gains AS (
+    SELECT p.symbol, idx, ln(y / a) AS change,
+           CASE WHEN abs(forecast / held - 1) > 1e-9 THEN sign(forecast - held) ELSE 0 END AS holding
+    FROM paths f JOIN positions p ON p.symbol = f.symbol AND p.idx BETWEEN k + 1 AND k + 25
+    WHERE step_no = 25
+),
+running AS (
+    SELECT *, sum(holding * change) OVER w AS total, holding <> lag(holding, 1, 0) OVER w AS switched
+    FROM gains WINDOW w AS (PARTITION BY symbol ORDER BY idx)
+)
+SELECT symbol, count(*) AS n_positions, count(*) FILTER (switched) AS n_switches,
+       sum(holding * change) AS strategy_return, sum(change) AS hold_return,
+       max(greatest(peak, 0) - total) AS max_drawdown
+FROM (SELECT *, max(total) OVER (PARTITION BY symbol ORDER BY idx) AS peak FROM running)
+GROUP BY symbol
+"""
+
+VALUE_AT_RISK_BACKTEST = f"""
+WITH {SERIES},
+tested AS (
+    SELECT symbol, ts, 1 - y / a AS loss, list_reverse_sort(list(1 - y / a) OVER (
+        PARTITION BY symbol ORDER BY idx ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING
+    ))[1:3] AS worst
+    FROM positions QUALIFY idx >= 251
+)
+SELECT symbol, ts::DATE AS trade_date, count(*) AS n_tested,
+       count(*) FILTER (loss - worst[3] > 1e-12) AS n_breaches,
+       avg(worst[3]) AS mean_value_at_risk, avg(list_avg(worst)) AS mean_shortfall
+FROM tested GROUP BY symbol, trade_date
+"""
+
 LOOKAHEAD_BIAS = f"""{WITH_FORECASTS}
 SELECT symbol, count(*) AS n_forecasts, avg(abs(forecast - actual)) AS lookahead_mae,
        avg(abs(causal - actual)) AS causal_mae

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.jobs import exports
 from tickframe.jobs.bar_stores import TradeBars
-from tickframe.operators import bars, cleaning, market_index, sketches, trading, universe
+from tickframe.operators import bars, cleaning, market_index, relations, sketches, trading, universe
 from tickframe.operators.returns import daily_volatility
 from tickframe.plans.inputs import new_output, ticks_in, trades_in
 from tickframe.sources.tables import Tables
@@ -93,6 +93,19 @@ def index_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_index.beta_to_index(trades_in(spark, data_dir), ticks_in(spark, data_dir))
 
 
+def index_lead_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the index's past returns help to forecast each symbol beyond its own."""
+    trades, ticks = trades_in(spark, data_dir), ticks_in(spark, data_dir)
+    return relations.index_lead_test(market_index.returns_beside_index(trades, ticks))
+
+
+def cointegrated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test which pairs of index members keep returning to a steady relation of their prices."""
+    members = Tables(spark, data_dir).symbols("core")
+    trades = universe.restrict_to_universe(trades_in(spark, data_dir), members)
+    return relations.cointegrated_pairs(bars.minute_close(trades))
+
+
 def core_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per minute the index members above and below their opening price."""
     members = Tables(spark, data_dir).symbols("core")

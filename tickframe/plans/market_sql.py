@@ -169,6 +169,36 @@ SELECT symbol, count(own) AS n_pairs,
 FROM pairs GROUP BY symbol HAVING n_pairs >= 10
 """
 
+COINTEGRATED_PAIRS = f"""
+WITH {USABLE_TRADES}, {_MINUTE_CLOSES},
+members AS (SELECT symbol, minute_ts, ln(price) AS level FROM closes WHERE symbol IN {CORE_SYMBOLS}),
+spreads AS (
+    SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, minute_ts,
+           regr_slope(a.level, b.level) OVER w AS hedge_ratio,
+           a.level - regr_intercept(a.level, b.level) OVER w - hedge_ratio * b.level AS spread
+    FROM members a JOIN members b USING (minute_ts) WHERE a.symbol < b.symbol
+    WINDOW w AS (PARTITION BY a.symbol, b.symbol)
+    QUALIFY count(*) OVER w >= 30
+        AND min(a.level) OVER w < max(a.level) OVER w AND min(b.level) OVER w < max(b.level) OVER w
+),
+changes AS (
+    SELECT *, lag(spread) OVER (PARTITION BY symbol_a, symbol_b ORDER BY minute_ts) AS x,
+           spread - x AS y
+    FROM spreads
+),
+fits AS (
+    SELECT symbol_a, symbol_b, count(*) AS n_minutes, any_value(hedge_ratio) AS hedge_ratio,
+           avg(spread * spread) AS mean_square, sum(x * x) AS xx, sum(x * y) / xx AS slope,
+           sum(y * y) - slope * sum(x * y) AS errors
+    FROM changes GROUP BY symbol_a, symbol_b
+)
+SELECT symbol_a, symbol_b, n_minutes, hedge_ratio,
+       CASE WHEN mean_square >= 1e-12 AND errors / (n_minutes - 1) >= 1e-12
+            THEN slope / sqrt(errors / (n_minutes - 2) / xx) END AS t_stat,
+       t_stat < -3.34 AS cointegrated
+FROM fits
+"""
+
 CORE_MARKET_BREADTH = f"""
 WITH {USABLE_TRADES}, {USABLE_TICKS},
 members AS (
