@@ -108,7 +108,8 @@ def _sample(
     """A pseudo-random sample of whole texts of each label, their labels, and each label's count."""
     sized = docs.select("doc_id", row_key().alias("key"), F.length(text_bytes()).alias("size"))
     marks = labels.where(F.col("label").cast("double").isin(0, 1))
-    labelled = sized.join(marks.select("doc_id", F.col("label").cast("int")).distinct(), "doc_id")
+    marks = marks.select("doc_id", F.col("label").cast("int")).distinct()
+    labelled = sized.join(marks, "doc_id").distinct()
     order = [F.xxhash64("key"), "key"]
     so_far = Window.partitionBy("label").orderBy("rank_no")
     chosen = (
