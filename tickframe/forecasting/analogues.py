@@ -1,12 +1,14 @@
 """Finding past stretches of prices that are shaped like each symbol's latest one.
 
 Blocks of prices are standardised and filed in the *cell* of their nearest pivot, pivots being a
-small sample of the blocks. A query first searches its own cell. It then searches every other cell
-that could still hold a clearly nearer block, which the plane halfway between two pivots decides.
-No number of cells or candidates is fixed in advance, and the accuracy is guaranteed.
+small sample of the blocks. A query first searches its few nearest cells. It then searches every
+other cell that could still hold a clearly nearer block. Two lower bounds decide that: the planes
+halfway between pivots, and the range of the piecewise means of a cell's blocks. No number of cells
+or candidates is fixed in advance, and the accuracy is guaranteed.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -16,13 +18,18 @@ from pyspark.sql import functions as F
 from tickframe.operators.bars import latest_per_key
 from tickframe.operators.ordering import top_per_key
 from tickframe.operators.series import SEGMENT_LENGTH, segments
-from tickframe.runtime import checkpoint
+from tickframe.runtime import Workspace, materialize
 
 # Pivots travel with every task, so their number is bounded; crowded cells are split instead.
 MAX_PIVOTS = 2048
 # A task compares about this many queries with about this many blocks at most.
 TASK_BLOCKS = 4096
 
+_BLOCKS_PER_PIVOT = 16
+_FIRST_CELLS = 4
+_BOUNDING_PIVOTS = 16
+_PIECES = 8
+
 _MATCHES = "symbol string, query_block long, match_symbol string, match_block long, distance double"
 
 
@@ -99,11 +106,62 @@ def _ranked(matches: DataFrame, count: int) -> DataFrame:
 
 
 def _pivots(blocks: DataFrame, length: int) -> np.ndarray:
-    n_pivots = min(MAX_PIVOTS, math.isqrt(blocks.count() // 16) + 1)
+    n_pivots = min(MAX_PIVOTS, blocks.count() // _BLOCKS_PER_PIVOT + 1)
     drawn = blocks.orderBy(F.xxhash64("symbol", "block")).limit(n_pivots).toArrow().to_pandas()
     return np.zeros((1, length)) if drawn.empty else np.unique(_shapes(drawn["prices"]), axis=0)
 
 
+def _piecewise_means(shapes: np.ndarray) -> np.ndarray:
+    """The means of a few pieces of each shape, scaled so that they never overstate a distance."""
+    pieces = np.array_split(shapes, _PIECES, axis=-1)
+    return np.stack([piece.sum(axis=-1) / math.sqrt(piece.shape[-1] or 1) for piece in pieces], -1)
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """Each cell's pivot, and the least and greatest piecewise means of its blocks."""
+
+    pivots: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def nearest(self, shape: np.ndarray, count: int = _FIRST_CELLS) -> np.ndarray:
+        """The cells with the nearest pivots."""
+        return np.argsort(-(self.pivots * shape).sum(axis=1), kind="stable")[:count]
+
+    def others_within(self, shape: np.ndarray, radius: float) -> np.ndarray:
+        """The cells beyond the first ones that no bound puts out of reach."""
+        nearest = self.nearest(shape, _BOUNDING_PIVOTS)
+        means = _piecewise_means(shape)
+        in_reach = np.linalg.norm(means - np.clip(means, self.low, self.high), axis=1) <= radius + 1e-9
+        in_reach[nearest[:_FIRST_CELLS]] = False
+        cells = np.flatnonzero(in_reach)
+        for pivot in self.pivots[nearest]:
+            apart = pivot - self.pivots[cells]
+            cells = cells[apart @ shape <= radius * np.linalg.norm(apart, axis=1) + 1e-9]
+        return cells
+
+
+def _file_blocks(series: DataFrame, length: int) -> tuple[DataFrame, _Cells]:
+    """All blocks with their ``cell``, and a description of the cells."""
+
+    @F.pandas_udf("cell int, means array<double>")
+    def place(prices: pd.Series) -> pd.DataFrame:
+        shapes = _shapes(prices)
+        cells = (shapes @ pivots.T).argmax(axis=1)
+        return pd.DataFrame({"cell": cells, "means": list(_piecewise_means(shapes))})
+
+    with Workspace() as work:
+        blocks = work.table(price_blocks(series, length))
+        pivots = _pivots(blocks, length)
+        filed = materialize(blocks.withColumn("p", place("prices")).select(*blocks.columns, "p.*"))
+    ranges = [F.array(*(end(F.get("means", i)) for i in range(_PIECES))) for end in (F.min, F.max)]
+    low, high = np.full((2, len(pivots), _PIECES), np.inf)
+    for cell, least, greatest in filed.groupBy("cell").agg(*ranges).collect():
+        low[cell], high[cell] = least, greatest
+    return filed.drop("means"), _Cells(pivots, low, high)
+
+
 def nearest_blocks(
     series: DataFrame,
     length: int = 25,
@@ -115,34 +173,27 @@ def nearest_blocks(
 
     Every distance is at most ``slack`` times the true one of its rank; 1 makes the search exact.
     """
-    blocks = checkpoint(price_blocks(series, length))
-    pivots = _pivots(blocks, length)
+    filed, cells = _file_blocks(series, length)
 
-    @F.pandas_udf("int")
-    def own_cell(prices: pd.Series) -> pd.Series:
-        return pd.Series((_shapes(prices) @ pivots.T).argmax(axis=1))
+    @F.pandas_udf("array<int>")
+    def first_cells(prices: pd.Series) -> pd.Series:
+        return pd.Series(map(cells.nearest, _shapes(prices)))
 
     @F.pandas_udf("array<int>")
-    def cells_within(prices: pd.Series, cells: pd.Series, radii: pd.Series) -> pd.Series:
-        reached = []
-        for shape, cell, radius in zip(_shapes(prices), cells, radii):
-            apart = pivots[cell] - pivots
-            is_near = apart @ shape <= radius * np.linalg.norm(apart, axis=1) + 1e-9
-            is_near[cell] = False
-            reached.append(np.flatnonzero(is_near))
-        return pd.Series(reached)
-
-    filed = checkpoint(blocks.withColumn("cell", own_cell("prices")))
-    queries = latest_per_key(filed, ["symbol"], ["block", "cell", "prices"])
-    queries = checkpoint(queries.withColumnRenamed("block", "query_block"))
-    close_by = checkpoint(_ranked(_search(queries, filed, count, task_blocks), count))
+    def cells_within(prices: pd.Series, radii: pd.Series) -> pd.Series:
+        return pd.Series(map(cells.others_within, _shapes(prices), radii))
+
+    queries = latest_per_key(filed, ["symbol"], ["block", "prices"])
+    queries = materialize(queries.withColumnRenamed("block", "query_block"))
+    first_probes = queries.withColumn("cell", F.explode(first_cells("prices")))
+    close_by = materialize(_ranked(_search(first_probes, filed, count, task_blocks), count))
     furthest = close_by.where(F.col("rank_no") == count).select("symbol", "distance")
     # A query that is still short of matches searches as far as two shapes can lie apart.
     radius = F.coalesce(F.col("distance") / slack, F.lit(2 * math.sqrt(length)))
     probes = queries.join(furthest, "symbol", "left").withColumn(
-        "cell", F.explode(cells_within("prices", "cell", radius))
+        "cell", F.explode(cells_within("prices", radius))
     )
-    further = _search(checkpoint(probes), filed, count, task_blocks)
+    further = _search(probes, filed, count, task_blocks)
     return _ranked(close_by.drop("rank_no").unionByName(further), count).select(
         "symbol", "rank_no", "query_block", "match_symbol", "match_block", "distance"
     )
