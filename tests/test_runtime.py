@@ -5,7 +5,15 @@ from unittest.mock import Mock
 
 import pytest
 
-from tickframe.runtime import broadcast_if_small, cached, scratch_folder, shared_folder
+from tickframe.runtime import (
+    Workspace,
+    broadcast_if_small,
+    cached,
+    materialize,
+    scratch_folder,
+    shared_folder,
+)
+from tickframe.sources.filesystem import exists
 
 
 def session(master, setting):
@@ -38,6 +46,14 @@ def test_scratch_folders_are_new_and_shared(spark):
     assert first.startswith(f"{shared_folder(spark)}/")
 
 
+def test_a_workspace_removes_its_tables_but_not_what_was_made_from_them(spark):
+    with Workspace() as work:
+        step = work.table(spark.range(5).repartition(2))
+        files, result = step.inputFiles(), materialize(step.where("id > 2"))
+    assert files and not any(exists(spark, path) for path in files)
+    assert result.count() == 2
+
+
 def test_a_cache_ends_with_its_block(spark):
     with pytest.raises(ZeroDivisionError), cached(spark.range(3)) as rows:
         assert rows.is_cached

@@ -92,7 +92,9 @@ def test_compaction_only_reports_the_superseded_folders_of_earlier_runs(spark, s
     before = files_in(tmp_path)
     report = Store(spark, store.root, **store.tables).compact().first()
     assert before.items() < files_in(tmp_path).items()
-    assert [folder.rpartition("/")[2] for folder in report.superseded_folders] == [f"day={MONDAY}"] * 5
+    listed = spark.read.parquet(*report.superseded_folders, recursiveFileLookup=True)
+    assert tuples(listed) == [(n,) for n in (1, 3, 4, 5, 6)]
+    assert not set(listed.inputFiles()) & set(store.read("days").inputFiles())
 
 
 def test_a_compaction_that_would_lose_rows_commits_nothing(spark, store, monkeypatch):

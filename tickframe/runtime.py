@@ -1,5 +1,7 @@
 """Shared scratch space, checkpoints and caching that survive the loss of an executor."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +23,12 @@ _SCRATCH_TABLE_OPTIONS = {
 }
 
 
+def _local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="tickframe-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -31,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not context.getCheckpointDir():
         if not configured and context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tickframe-"))
+        context.setCheckpointDir(configured or _local_folder())
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
