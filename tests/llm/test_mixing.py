@@ -51,7 +51,8 @@ def test_a_small_source_is_repeated_for_as_many_epochs_as_allowed(spark):
 @pytest.mark.usefixtures("many_partitions")
 def test_documents_lie_end_to_end_in_blocks_that_meet_their_deadlines(spark, configure):
     random = np.random.default_rng(0)
-    texts = [None, "", "é" * 3000, "twice", "twice", *("x" * n for n in random.integers(90, size=400))]
+    texts = [None, "", "é" * 3000, "twice", "twice"]
+    texts += ["x" * length for length in random.integers(90, size=400)]
     sources = ["hot"] * 5 + list(random.choice(["hot", "hot", None, "a", "b"], 400))
     docs = documents(spark, texts, [None, 1, 2, 3, 3, *range(5, 405)], source=sources)
     targets = Targets({"hot": 3, None: 2}, others=2)

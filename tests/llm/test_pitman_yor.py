@@ -86,7 +86,8 @@ def corpus(spark):
     texts = training + held_out
     docs = with_clutter(documents(spark, texts), "held_out", "score", "shard")
     scores = by_id(score_documents(docs, F.col("doc_id") >= len(training), SHORT_CHAIN, 4000))
-    return docs, training, {text: scores[i] for i, text in enumerate(held_out, len(training))}, scores
+    by_text = {text: scores[i] for i, text in enumerate(held_out, len(training))}
+    return docs, training, by_text, scores
 
 
 def test_counts_and_base_scores_equal_plain_counting(corpus):

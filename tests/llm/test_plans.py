@@ -39,7 +39,8 @@ def test_nearest_embeddings_match_their_statement(spark, sample):
 
 
 def test_digests_of_kept_bytes_equal_brute_force(spark, sample):
-    texts, rows = column_by_id(sample, "documents", "text"), by_id(plans.repeated_passages(spark, sample))
+    texts = column_by_id(sample, "documents", "text")
+    rows = by_id(plans.repeated_passages(spark, sample))
     for doc_id, (kept, n_spans) in zip(texts, brute_force(texts.values(), 200), strict=True):
         assert (rows[doc_id]["kept_sha256"], rows[doc_id]["n_spans"]) == (sha256(kept), n_spans)
 
@@ -61,7 +62,8 @@ def test_rules_keep_good_documents_and_reject_bad_ones(spark, sample_root):
         assert (base | {"base_failed": fails}).items() <= rows[doc_id].items()
         assert not (fails and rows[doc_id]["kept"])
     labels = column_by_id(folder, "labels", "quality").items()
-    assert np.mean([rows[i]["kept"] == good for i, good in labels if not rows[i]["base_failed"]]) > 0.95
+    agrees = [rows[i]["kept"] == good for i, good in labels if not rows[i]["base_failed"]]
+    assert np.mean(agrees) > 0.95
 
 
 def test_quality_scores_predict_held_out_labels(spark, sample_root):
@@ -69,7 +71,8 @@ def test_quality_scores_predict_held_out_labels(spark, sample_root):
     rows = by_id(plans.quality_scores(spark, folder))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % i) % 3 == 1) for i, row in rows.items())
     labels = column_by_id(folder, "labels", "quality").items()
-    assert np.mean([rows[i]["predicted"] == good for i, good in labels if rows[i]["held_out"]]) > 0.95
+    agrees = [rows[i]["predicted"] == good for i, good in labels if rows[i]["held_out"]]
+    assert np.mean(agrees) > 0.95
 
 
 def write_tables(folder, texts=(), qualities=()):

@@ -19,7 +19,8 @@ def chat(conv_id, *texts):
 
 
 def formatted(spark, chosen, rejected, **options):
-    sides = (with_clutter(turns(spark, rows), "part", "side", "chosen") for rows in (chosen, rejected))
+    clashing = ("part", "side", "chosen")
+    sides = (with_clutter(turns(spark, rows), *clashing) for rows in (chosen, rejected))
     return records(format_preferences(*sides, BRIEF, **options).orderBy("conv_id", "part"))
 
 
@@ -64,7 +65,8 @@ def test_the_parts_of_long_conversations_concatenate_to_the_whole(spark, turns_p
         assert whole["n_prompt_turns"] == whole["conv_id"]
         for column in ("prompt", "chosen", "rejected"):
             assert "".join(part[column] for part in own) == whole[column]
-        assert [text for part in own for text in trained(part, "chosen")] == trained(whole, "chosen")
+        answers = [text for part in own for text in trained(part, "chosen")]
+        assert answers == trained(whole, "chosen")
 
 
 def test_no_python_runs_in_the_plan(spark, capsys):

@@ -87,7 +87,10 @@ def test_ablation_equals_judging_again_without_the_rule(ledger):
 def test_versions_are_compared_and_do_not_judge_rules_that_were_never_evaluated(ledger):
     compared = rules.compare_policies(ledger.union(ledger)).drop("n_words").collect()
     assert sorted(compared) == [
-        (False, False, False, 8), (True, False, False, 10), (True, True, False, 10), (*[True] * 3, 2)
+        (False, False, False, 8),
+        (True, False, False, 10),
+        (True, True, False, 10),
+        (True, True, True, 2),
     ]
     old = ledger.where("doc_id = 11").withColumn("evaluated_bits", F.lit(0b11))
     assert rules.compare_policies(old).first()[:3] == (True, None, None)

@@ -52,7 +52,8 @@ def assert_equals_brute_force(rows, length):
     for row, (kept, n_spans) in zip(rows, brute_force([row["text"] for row in rows], length)):
         assert (row["kept"], len(row["removed_spans"])) == (kept, n_spans), row["doc_id"]
         assert row["n_bytes"] - row["n_removed"] == len(kept)
-        assert row["n_removed"] == sum(span["stop"] - span["start"] for span in row["removed_spans"])
+        lengths = (span["stop"] - span["start"] for span in row["removed_spans"])
+        assert row["n_removed"] == sum(lengths)
 
 
 @pytest.mark.parametrize(

@@ -40,7 +40,8 @@ def test_crossing_tokens_follow_the_rule(spark, rule, shares):
 
 
 def test_odd_sections_get_nothing_and_no_token_counts_twice(spark):
-    odd = [("late", 2, 6), ("early", -3, 4), None, ("open", 7, None), ("back", 8, 7), ("far", 9, 99)]
+    odd = [("late", 2, 6), ("early", -3, 4), None]
+    odd += [("open", 7, None), ("back", 8, 7), ("far", 9, 99)]
     docs = sectioned(spark, (1, "0123456789", odd), (2, "é", None), (None, None, [("none", 0, 5)]))
     rows = records(attribute_tokens(with_clutter(docs, "name", "n_tokens", "entry"), TOY))
     assert [row["n_tokens"] for row in rows] == [2, 4, 0, 0, 0, 1, 3, 2, 0, 0]
@@ -64,7 +65,8 @@ def test_paragraphs_add_up_to_their_documents(spark, vocabulary, library_encodin
     rows = records(attribute_tokens(docs, vocabulary))
     for doc_id, text in enumerate(text or "" for text in texts):
         *own, rest = (row for row in rows if row["doc_id"] == doc_id)
-        assert [text[row["start"] : row["stop"]] for row in own] == [*filter(None, text.split("\n"))]
+        paragraphs = [line for line in text.split("\n") if line]
+        assert [text[row["start"] : row["stop"]] for row in own] == paragraphs
         assert [row["name"] for row in own] == ["lead", *["body"] * len(own)][: len(own)]
         total = sum(row["n_tokens"] for row in (*own, rest))
         assert total == rest["doc_tokens"] == len(library_encoding.encode_ordinary(text))

@@ -20,7 +20,7 @@ _STRETCH_BYTES = 1024
 
 
 def _build_dictionary(texts: Sequence[bytes], size: int) -> bytes:
-    """A trained dictionary. The trainer refuses a handful of texts; those then serve as they are."""
+    """A trained dictionary. The trainer refuses a handful of texts; those serve as they are."""
     try:
         return zstandard.train_dictionary(size, list(texts), k=200, d=6, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
@@ -137,7 +137,7 @@ def fit_classifier(
     max_bytes: int = 16 << 20,
     dictionary_bytes: int = 1 << 16,
 ) -> CompressionClassifier:
-    """Learn from the documents whose ``doc_id`` has the ``label`` 1 (good) or 0 (bad) in ``labels``.
+    """Learn from the documents to whose ``doc_id`` ``labels`` gives the ``label`` 1 (good) or 0.
 
     At most ``max_texts`` whole texts and ``max_bytes`` of each label are sampled. The curve is
     fitted on margins from dictionaries that have seen neither the text nor a copy of it, weighted

@@ -76,7 +76,8 @@ class _Layout:
     def prefix_flips(self, radius: int) -> Column:
         """The masks that change up to ``radius`` bits of a prefix."""
         masks = np.arange(1 << (8 * self.segment_bytes - self.suffix_bits))
-        return F.from_json(F.lit(str(masks[np.bitwise_count(masks) <= radius].tolist())), "array<int>")
+        flips = masks[np.bitwise_count(masks) <= radius]
+        return F.expr(f"array({', '.join(map(str, flips))})")
 
 
 def _as_matrix(codes: pa.ChunkedArray) -> np.ndarray:
@@ -92,7 +93,7 @@ def _probe_cell(cell: pa.Table, probes: pa.Table, suffix_bits: int, k: int) -> p
         sizes = np.bincount(cell["suffix"].to_numpy(), minlength=1 << suffix_bits)
         starts = arrays.offsets_of(sizes)
         n_flipped = np.bitwise_count(np.arange(1 << suffix_bits))
-        suffixes, radii, bounds = (probes[name].to_numpy() for name in ("suffix", "radius", "bound"))
+        suffixes, radii, bounds = map(np.asarray, probes.select(["suffix", "radius", "bound"]))
         flips = {radius: np.flatnonzero(n_flipped == radius) for radius in np.unique(radii)}
         for probe, code in enumerate(_as_matrix(probes["query_code"])):
             keys = flips[radii[probe]] ^ suffixes[probe]
@@ -117,7 +118,8 @@ def _build_index(
 ) -> tuple[DataFrame, DataFrame]:
     """The entries of all tables, and the cells. An overfull cell is split by ``salt``."""
     entries = layout.keyed(codes, "code")
-    cells = work.table(entries.groupBy(_CELL).agg(F.ceil(F.count("*") / cell_rows).alias("n_salts")))
+    n_salts = F.ceil(F.count("*") / cell_rows).alias("n_salts")
+    cells = work.table(entries.groupBy(_CELL).agg(n_salts))
     salt = F.pmod(F.xxhash64("vec_id", "code"), "n_salts")
     return work.table(entries.join(cells, _CELL).withColumn("salt", salt).drop("n_salts")), cells
 
@@ -145,7 +147,7 @@ def _search_at_radius(
 def nearest_codes(
     codes: DataFrame, queries: DataFrame, k: int = 10, cell_rows: int = 1 << 18
 ) -> DataFrame:
-    """The ``k`` nearest of ``codes`` (``vec_id``, ``code``) to ``queries`` (``query_id``, ``code``).
+    """The ``k`` nearest ``codes`` (``vec_id``, ``code``) to ``queries`` (``query_id``, ``code``).
 
     Returns ``query_id``, ``rank_no`` from 1, ``vec_id`` and the Hamming ``distance``; ties go to
     the lesser id. A query that is itself among the codes finds itself. Codes are binary and of any

@@ -39,7 +39,7 @@ class Targets:
 
     def __post_init__(self) -> None:
         if min(self.by_stream) < 0 or not 0 < sum(self.by_stream) <= MAX_CYCLE:
-            raise ValueError(f"quotas must not be negative, and add up to between 1 and {MAX_CYCLE}")
+            raise ValueError(f"quotas must not be negative, and must total 1 to {MAX_CYCLE}")
 
     @property
     def by_stream(self) -> list[int]:
@@ -87,7 +87,7 @@ def even_targets(
 
 
 def _in_streams(docs: DataFrame, targets: Targets, seed: int) -> DataFrame:
-    """Each whole ``row`` with its ``stream``, ``size``, shuffling ``draw`` and that draw's range."""
+    """Each whole ``row`` with its ``stream``, ``size``, shuffling ``draw`` and its ``range``."""
     named = pa.table(
         {
             "source": pa.array(list(targets.quotas), pa.string()),
@@ -126,7 +126,8 @@ def _with_offsets(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     )
     in_range = Window.partitionBy("stream", "range").orderBy("draw", "row.doc_id")
     through_row = F.col("range_offset") + F.sum("size").over(in_range.rowsBetween(*earlier))
-    placed = rows.join(ranges, ["stream", "range"]).withColumn("offset", through_row - F.col("size"))
+    offset = through_row - F.col("size")
+    placed = rows.join(ranges, ["stream", "range"]).withColumn("offset", offset)
     return placed, dict(ranges.select("stream", "stream_size").distinct().collect())
 
 

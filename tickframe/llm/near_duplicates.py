@@ -113,7 +113,7 @@ def _tiles(members: DataFrame, tile_nodes: int, work: Workspace) -> DataFrame:
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Enough links to connect whatever aligning the tile's two blocks pair by pair would connect."""
+    """Enough links to connect whatever aligning the tile's blocks pair by pair would connect."""
     sequences = _unpacked(tile["shingles"])
     nodes, labels = tile["node"].to_numpy(), tile["label"].to_numpy().copy()
     lengths = np.array([len(sequence) for sequence in sequences])

@@ -98,7 +98,8 @@ def count_words(blocks: DataFrame, n_shards: int) -> DataFrame:
         )
 
     parcels = post(blocks.select("shard", "words"), send_counts).groupBy("shard")
-    return parcels.applyInArrow(add_up, "shard bigint, words binary, n_tokens bigint, n_types bigint")
+    schema = "shard bigint, words binary, n_tokens bigint, n_types bigint"
+    return parcels.applyInArrow(add_up, schema)
 
 
 def pair_codes(tokens: np.ndarray) -> np.ndarray:
@@ -123,12 +124,13 @@ def _send_pairs(block: pa.RecordBatch, n_shards: int, shards: range) -> Addresse
 
 def _add_up_pairs(parcels: pa.Table) -> pa.Table:
     received = unpack(parcels["records"], _PAIR_COUNT)
-    contexts, words = (np.unique(received[name], return_inverse=True) for name in ("context", "word"))
-    codes, pair_of = np.unique(contexts[1] << 32 | words[1], return_inverse=True)
+    contexts, context_of = np.unique(received["context"], return_inverse=True)
+    words, word_of = np.unique(received["word"], return_inverse=True)
+    codes, pair_of = np.unique(context_of << 32 | word_of, return_inverse=True)
     totals = np.bincount(pair_of, received["count"]).astype(np.int64)
 
     repeated = codes[totals > 1]
-    both = np.stack([contexts[0][repeated >> 32], words[0][repeated & 0xFFFFFFFF]])
+    both = np.stack([contexts[repeated >> 32], words[repeated & 0xFFFFFFFF]])
     involved, places = np.unique(both, return_inverse=True)
     numbers = np.where(totals > 1, np.cumsum(totals > 1) - 1, -1)
     # A block needs no news of a pair whose only occurrence in training, if any, is its own.

@@ -11,7 +11,8 @@ distances AS (
            len(list_filter(list_zip(q.bits, c.bits), lambda b: b[1] <> b[2]))::INT AS distance
     FROM codes q JOIN codes c ON len(q.bits) = len(c.bits) WHERE q.vec_id % 100 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY distance, vec_id))::INT AS rank_no,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY distance, vec_id))::INT AS rank_no,
        vec_id, distance
 FROM distances QUALIFY rank_no <= 10
 """

@@ -113,7 +113,8 @@ def format_preferences(
     parts = parts.withColumn("n_agreeing", n_agreeing)
 
     differs = F.col("n_agreeing") < F.greatest(*map(F.size, _SIDES))
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    along = Window.partitionBy("conv_id").orderBy("part")
+    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     forks = parts.select("conv_id", "part", F.bool_or(differs).over(earlier).alias("has_forked"))
 
     n_prompt_turns = F.col("n_prompt_turns")

@@ -34,12 +34,12 @@ RULES = {
     "broken_encoding": "100 * n_broken_chars > word_chars",
 }
 
-# Measurements that count the matches of a pattern in each word, or in each line with a word.
-_WORD_PATTERNS = {
+# Measurements that count the characters, the words and the lines that match a pattern.
+_CHAR_PATTERNS = {
     "n_symbols": r"[#*$%&|<>]",
     "n_broken_chars": r"[\x00-\x08\x0E-\x1F\x{FFFD}]",
 }
-_WHOLE_WORD_PATTERNS = {"n_letter_words": r"\pL", "n_capital_words": r"^\PL*(\p{Lu}\PL*){2,}$"}
+_WORD_PATTERNS = {"n_letter_words": r"\pL", "n_capital_words": r"^\PL*(\p{Lu}\PL*){2,}$"}
 _LINE_PATTERNS = {"n_bullet_lines": r"^\s*[-*•]\s", "n_ellipsis_lines": r"(\.\.\.|…)\s*$"}
 
 MEASUREMENTS = (
@@ -47,8 +47,8 @@ MEASUREMENTS = (
     "word_chars",
     "n_repeat_words",
     "n_top_word",
+    *_CHAR_PATTERNS,
     *_WORD_PATTERNS,
-    *_WHOLE_WORD_PATTERNS,
     "n_lines",
     "n_dup_lines",
     *_LINE_PATTERNS,
@@ -91,7 +91,9 @@ BASE = Policy("v1", fatal=("too_few_words", "repeated_phrases"))
 STANDARD = Policy(
     "v2",
     fatal=(*BASE.fatal, "symbol_noise", "repeated_lines", "shouting", "broken_encoding"),
-    minor=("odd_word_length", "few_real_words", "one_word_dominates", "bullet_list", "cut_off_lines"),
+    minor=(
+        "odd_word_length", "few_real_words", "one_word_dominates", "bullet_list", "cut_off_lines"
+    ),
 )
 STRICT = Policy("v3", fatal=STANDARD.fatal + STANDARD.minor)
 
@@ -120,8 +122,8 @@ def _measure_words(texts: pa.Array) -> dict[str, np.ndarray]:
 
     per_word = {
         "word_chars": pc.utf8_length(distinct),
-        **{name: pc.count_substring_regex(distinct, rx) for name, rx in _WORD_PATTERNS.items()},
-        **{name: pc.match_substring_regex(distinct, rx) for name, rx in _WHOLE_WORD_PATTERNS.items()},
+        **{name: pc.count_substring_regex(distinct, rx) for name, rx in _CHAR_PATTERNS.items()},
+        **{name: pc.match_substring_regex(distinct, rx) for name, rx in _WORD_PATTERNS.items()},
     }
     return {
         "n_words": per_text,
@@ -174,7 +176,7 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Add the verdict ``kept``, the ``policy`` version behind it, and the ``failed_rules`` by name."""
+    """Add the verdict ``kept``, the ``policy`` version behind it, and the ``failed_rules``."""
     has_failed = F.col("failed_bits").bitwiseAND
     names = [F.when(has_failed(rule_mask([rule])) != 0, rule) for rule in RULES]
     return ledger.withColumns(
@@ -225,7 +227,7 @@ def rule_ablation(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 def compare_policies(
     ledger: DataFrame, policies: Sequence[Policy] = (BASE, STANDARD, STRICT)
 ) -> DataFrame:
-    """The documents and words for each combination of verdicts, with a column per policy version."""
+    """The documents and words for each combination of verdicts, with a column per version."""
     return (
         _bit_patterns(ledger)
         .groupBy(*(policy.verdict().alias(policy.version) for policy in policies))

@@ -185,7 +185,8 @@ def _repeated_spans(
                 f"{_SPAN}, repeats boolean, digest binary",
             )
         )
-        across_salts = found.where("digest IS NOT NULL").groupBy("digest").count().where("count > 1")
+        reports = found.where("digest IS NOT NULL")
+        across_salts = reports.groupBy("digest").count().where("count > 1")
         return materialize(
             found.where("NOT repeats")
             .join(across_salts, "digest", "left_semi")
@@ -249,7 +250,7 @@ def remove_repeats(
     rows of ``length`` bytes or more lose everything. Shorter, empty and null texts lose nothing.
 
     Adds ``n_bytes``, ``n_removed``, the maximal ``removed_spans`` as byte offsets, and the ``kept``
-    bytes. ``shard_bytes`` and ``pieces_per_salt`` bound a task's memory and never change the result.
+    bytes. ``shard_bytes`` and ``pieces_per_salt`` only bound a task's memory.
     """
     cut = spare_name(docs, "cut")
     kept = F.coalesce(F.col(cut)["kept"], text_bytes())

@@ -36,7 +36,9 @@ def token_spans(text: str, token_bytes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return character_of_byte[offsets[:-1]] - 1, character_of_byte[offsets[1:] - 1]
 
 
-def _stretches(starts: np.ndarray, stops: np.ndarray, n_chars: int) -> tuple[np.ndarray, np.ndarray]:
+def _stretches(
+    starts: np.ndarray, stops: np.ndarray, n_chars: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Cut a text at the borders of its sections: the cuts, and the section between each two.
 
     What no section covers belongs to an extra one, numbered last.
@@ -131,14 +133,17 @@ def attribute_tokens(docs: DataFrame, vocabulary: Vocabulary, rule: Rule = "majo
     )
 
 
-def with_field_sections(rows: DataFrame, fields: Sequence[str], separator: str = "\n\n") -> DataFrame:
+def with_field_sections(
+    rows: DataFrame, fields: Sequence[str], separator: str = "\n\n"
+) -> DataFrame:
     """Join ``fields`` into one ``text``, with a section named after each. Null fields are empty."""
     values = [F.coalesce(F.col(field).cast("string"), F.lit("")) for field in fields]
     sections, start = [], F.lit(0)
     for field, value in zip(fields, values, strict=True):
         sections.append(F.struct(F.lit(field), start, start + F.length(value)).cast(_SECTION))
         start = start + F.length(value) + len(separator)
-    return rows.withColumns({"text": F.concat_ws(separator, *values), "sections": F.array(*sections)})
+    text = F.concat_ws(separator, *values)
+    return rows.withColumns({"text": text, "sections": F.array(*sections)})
 
 
 def _find_paragraphs(texts: pa.Array) -> pa.Array:
