@@ -13,7 +13,7 @@ from tickframe.runtime import Workspace, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier, fitted to the labels, scores under 0.5."""
+    """Drop the documents that the compression classifier scores under 0.5."""
     return plans.fit_quality_classifier(spark, sf_dir).keep_good(docs)
 
 
@@ -23,7 +23,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all 200-byte repeats, drop the documents that this empties, and recount ``n_chars``."""
+    """Cut out all 200-byte repeats, drop the documents that this empties, and recount the rest."""
     return repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
