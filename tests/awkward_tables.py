@@ -192,7 +192,7 @@ def write_awkward_tables(folder: Path) -> str:
         bar_history=_bar_history(random),
         trade_lines=_archived(
             {
-                path: [f"{mark}1|AAA|EQ|02:00:00|1|1" for mark in "\ufeff\x1b"] + _trade_lines(random)
+                path: [f"{mark}1|A|EQ|02:00:00|1|1" for mark in "﻿\x1b"] + _trade_lines(random)
                 for path in [*listed, "/Mar/20240312.trd"]
             }
         ),

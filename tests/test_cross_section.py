@@ -165,7 +165,8 @@ def test_the_lead_test_equals_two_least_squares_fits_even_with_redundant_lags(sp
         for symbol, own in owns.items()
         for day, ts in np.ndindex(own.shape)
     ]
-    returns = spark.createDataFrame(rows, "symbol string, day int, ts int, own double, market double")
+    schema = "symbol string, day int, ts int, own double, market double"
+    returns = spark.createDataFrame(rows, schema)
     tests = {row.symbol: row for row in index_lead_test(returns).collect()}
     for symbol, own in owns.items():
         lags = [side[:, 2 - lag : -lag].ravel() for side in (own, market) for lag in (1, 2)]

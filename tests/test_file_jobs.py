@@ -215,9 +215,10 @@ def test_a_month_limit_opens_no_folder_of_another_month(spark, tmp_path):
 @pytest.mark.parametrize("fmt", ["text", "parquet"])
 def test_symbols_that_cannot_name_a_folder_come_back_unchanged(spark, tmp_path, fmt):
     symbols = frame(spark, symbol=["X" * 300, "__HIVE_DEFAULT_PARTITION__", "ABC", "abc", "~1", ""])
-    numbers = ("idx", "actual", "forecast", "adjusted", "implied_error", "chunk", "place", "item_no")
+    numbers = "idx actual forecast adjusted implied_error chunk place item_no".split()
     texts = ("source_path", "file_path", "record")
-    rows = symbols.selectExpr("*", *(f"1 AS {n}" for n in numbers), *(f"'/a' AS {n}" for n in texts))
+    values = [*(f"1 AS {name}" for name in numbers), *(f"'/a' AS {name}" for name in texts)]
+    rows = symbols.selectExpr("*", *values)
     for write, read in (
         (writers.write_forecasts, readers.read_forecasts),
         (writers.write_by_company, readers.read_company_records),
@@ -235,7 +236,8 @@ def test_a_long_series_is_written_in_blocks_that_follow_each_other(spark, tmp_pa
     names = ("idx", "actual", "forecast", "adjusted", "implied_error")
     rows = spark.range(40).selectExpr("'AAA' AS symbol", *(f"39 - id AS {name}" for name in names))
     writers.write_forecasts(rows, f"{tmp_path}/out", "text")
-    assert lines_in(tmp_path / "out/symbol=AAA") == [f"({i},({i},({i},{i},{i})))" for i in range(40)]
+    expected = [f"({i},({i},({i},{i},{i})))" for i in range(40)]
+    assert lines_in(tmp_path / "out/symbol=AAA") == expected
 
 
 def test_a_broken_stage_is_redone_and_finished_ones_are_skipped(

@@ -45,7 +45,8 @@ def results(spark, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
     def run(name: str, data: str):
         return PLANS[name](spark, folders[data]).toArrow()
 
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    items = (item for item in request.session.items if item.module is request.module)
+    cases = (item.callspec.params for item in items)
     selected = [case for case in cases if case["data"] in folders]
     with ThreadPoolExecutor(6) as pool:
         yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}

@@ -49,7 +49,8 @@ def test_merged_deliveries_give_the_bars_of_all_trades(spark, rows, cut):
     for key, group in groups.items():
         ids, prices, volumes = zip(*sorted(group))
         expected.append((*key, ids[-1], reduce(lambda a, b: (a + b) / 2, prices), sum(volumes)))
-    first, second = (bars.minute_runs(table(spark, "trades", part)) for part in (rows[:cut], rows[cut:]))
+    deliveries = (table(spark, "trades", part) for part in (rows[:cut], rows[cut:]))
+    first, second = map(bars.minute_runs, deliveries)
     runs = bars.PRICE_FOLD.merge_runs(first.union(second), "volume")
     merged = bars.PRICE_FOLD.average(runs, {"volume": F.sum})
     assert tuples(merged, *bars.BAR_COLUMNS) == in_test_order(expected)

@@ -166,7 +166,13 @@ def test_chosen_models_find_the_structure_and_forecast_with_it(arima):
 def test_a_model_is_run_through_the_whole_series_across_segments(spark):
     prices, phi, theta = random_walk(6, 2002), (0.3, -0.2, 0.1), (-0.5, -0.499)
     model = frame(
-        spark, symbol=["A"], first_price=[100.0], differences=[1], phi=[phi], theta=[theta], constant=[0.0]
+        spark,
+        symbol=["A"],
+        first_price=[100.0],
+        differences=[1],
+        phi=[phi],
+        theta=[theta],
+        constant=[0.0],
     )
     changes, errors = [0, 0, 0], [0, 0]
     for change in np.diff(np.log(prices)):

@@ -133,7 +133,8 @@ class _Cells:
         """The cells beyond the first ones that no bound puts out of reach."""
         nearest = self.nearest(shape, _BOUNDING_PIVOTS)
         means = _piecewise_means(shape)
-        in_reach = np.linalg.norm(means - np.clip(means, self.low, self.high), axis=1) <= radius + 1e-9
+        gaps = means - np.clip(means, self.low, self.high)
+        in_reach = np.linalg.norm(gaps, axis=1) <= radius + 1e-9
         in_reach[nearest[:_FIRST_CELLS]] = False
         cells = np.flatnonzero(in_reach)
         for pivot in self.pivots[nearest]:

@@ -9,7 +9,9 @@ from itertools import combinations_with_replacement
 import numpy as np
 
 
-def recursive_filter(values: np.ndarray, thetas: Sequence[np.ndarray], given: int = 1) -> np.ndarray:
+def recursive_filter(
+    values: np.ndarray, thetas: Sequence[np.ndarray], given: int = 1
+) -> np.ndarray:
     """``u[t] = values[t] - thetas[0]*u[t-1] - ...`` along the first axis; others broadcast.
 
     The first ``given`` values are taken as they are, so that a recursion can be continued.

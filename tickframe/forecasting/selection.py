@@ -77,7 +77,8 @@ _ALL_FILTERS = Recursion(
 def _score_filters(segment: Any, filtered: np.ndarray) -> dict[str, Any]:
     """Per differencing and filter, the segment's cross products in each part of the series."""
     order, *thetas = _filters().T
-    splits = np.array([segment.test_idx, segment.holdout_idx]) - segment.first_idx - segment.own_start
+    own_idx = segment.first_idx + segment.own_start
+    splits = np.array([segment.test_idx, segment.holdout_idx]) - own_idx
     cuts = [_DEPTH, *np.clip(splits + _DEPTH, _DEPTH, len(filtered)), len(filtered)]
     orders = range(MAX_DIFFERENCES + 1)
     sums = {part: [] for part in _PARTS}
@@ -86,7 +87,8 @@ def _score_filters(segment: Any, filtered: np.ndarray) -> dict[str, Any]:
         # Only an undifferenced price has a level to return to; the other models have no drift.
         columns = [*lagged, filtered[:, 1] * (d == 0)]
         for part, (start, stop) in zip(_PARTS, pairwise(cuts)):
-            sums[part].extend(cross_products([column[start:stop] for column in columns])[:, *_UPPER])
+            products = cross_products([column[start:stop] for column in columns])
+            sums[part].extend(products[:, *_UPPER])
     return {
         "first_price": segment.first_price,
         "differences": np.repeat(orders, len(order)),
@@ -137,7 +139,7 @@ def backtest_candidates(
 ) -> DataFrame:
     """One row per symbol and order, with its coefficients after a refit on the whole series.
 
-    ``backtest_rmse`` and ``holdout_rmse`` each cover ``test_share`` of the bars, and come from a fit
+    ``backtest_rmse`` and ``holdout_rmse`` each cover ``test_share`` of the bars, after a fit
     on all bars before those. They are null for a part without bars.
     """
     packed = fit_segments(series, segment_length)
@@ -209,7 +211,7 @@ def _chosen_inputs(model: Any) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _project(model: Any, filtered: np.ndarray, steps: int) -> np.ndarray:
-    """Recover the latest errors from the filtered prices, then run the model on without new ones."""
+    """Recover the latest errors from the filtered prices, then run on without new ones."""
     smooth, ones, level = filtered[-_DEPTH:].T
     surprises = np.convolve(_differenced(smooth, model.differences), np.append(1.0, -model.phi))
     errors = surprises[:_DEPTH] - model.constant * ones

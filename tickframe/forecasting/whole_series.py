@@ -90,7 +90,9 @@ def return_statistics(packed: DataFrame, min_returns: int) -> DataFrame:
     )
 
 
-def _map_segments(packed: DataFrame, work: Callable[[Any], dict[str, Any]], schema: str) -> DataFrame:
+def _map_segments(
+    packed: DataFrame, work: Callable[[Any], dict[str, Any]], schema: str
+) -> DataFrame:
     def work_on_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for segment in batch.itertuples():
@@ -107,7 +109,7 @@ def score_segments(
     score: Callable[[Any, np.ndarray], dict[str, Any]],
     schema: str,
 ) -> DataFrame:
-    """Call ``score`` on every segment, joined to its row of ``symbols``, and on its filtered values.
+    """Call ``score`` on every segment, joined to its row of ``symbols``, and its filtered values.
 
     ``score`` returns the columns in ``schema``, with one value per grid point. The symbol's row is
     repeated for each of its segments beforehand, so that the join has no hot key.

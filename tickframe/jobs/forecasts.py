@@ -51,7 +51,8 @@ def symbol_prices(
     A month is a folder's name, such as Feb, or yyyy-MM. Of repeated bars, the greatest id counts.
     """
     bars = read_minute_bars(spark, input_root, month_paths(spark, input_root, months), "drop")
-    return latest_per_key(_narrowed(bars, months, symbols)).select("symbol", "ts", "trade_id", "price")
+    prices = latest_per_key(_narrowed(bars, months, symbols))
+    return prices.select("symbol", "ts", "trade_id", "price")
 
 
 def walk_forward_forecast(
@@ -79,7 +80,9 @@ def walk_forward_forecast(
     windows = Windows(size, slide, max_windows)
     with good_lines(parsed, output_root, strict) as bars:
         prices = price_series(_narrowed(bars, months, symbols))
-        _write_forecasts_of(prices, output_root, fmt, windows=windows, estimator=estimator, seed=seed)
+        _write_forecasts_of(
+            prices, output_root, fmt, windows=windows, estimator=estimator, seed=seed
+        )
 
 
 def tagged_files_to_forecast(

@@ -78,7 +78,7 @@ def _seeds(profiles: DataFrame, count: int) -> dict[int, np.ndarray]:
             profiles, starts, partial(_race, turn=turn), "speed double, profile array<double>"
         )
         winners = entries.where("speed > 0").groupBy("start").agg(F.max_by("profile", "speed"))
-        starts = starts | {start: np.vstack([starts[start], won]) for start, won in winners.collect()}
+        starts = starts | {s: np.vstack([starts[s], profile]) for s, profile in winners.collect()}
     return starts
 
 
@@ -96,7 +96,9 @@ def _advance(
 
     An empty cluster is filled with the profile that fits worst, if there is one that differs.
     """
-    schema = "id int, size long, total array<double>, cost double, worst double, stray array<double>"
+    schema = (
+        "id int, size long, total array<double>, cost double, worst double, stray array<double>"
+    )
     clusters = _summaries(profiles, starts, _tally, schema).groupBy("start", "id").agg(
         F.sum("size").alias("size"),
         vector_sum("total", SLOTS).alias("total"),

@@ -24,7 +24,7 @@ from tickframe.operators.returns import MINUTES_PER_DAY, minute_returns
 from tickframe.runtime import checkpoint, shuffle_width
 
 TILE_SYMBOLS = 512
-# Tiles shrink until their pairs fill all cores, but not below this: each costs a copy of the returns.
+# Tiles shrink until their pairs fill all cores, but not below this: each costs a copy of the data.
 MIN_TILE_SYMBOLS = 8
 SHARD_DAYS = 16
 

@@ -33,7 +33,8 @@ def rolling_stats(series: DataFrame, span: int = 50) -> DataFrame:
 
     @F.pandas_udf("array<double>")
     def smooth(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda p: pd.Series(p).ewm(alpha=weight, adjust=False).mean().to_numpy()[1:])
+        averages = (pd.Series(prices).ewm(alpha=weight, adjust=False).mean() for prices in batch)
+        return pd.Series(average.to_numpy()[1:] for average in averages)
 
     own = F.expr(items_between("prices", "own_start", "own_stop"))
     packed = segments(series, before=span - 1).withColumn("own", own)

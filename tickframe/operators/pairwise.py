@@ -87,5 +87,5 @@ def _take_in(average: Column, run: Column) -> Column:
     value, n_stepped = run["value"], F.least(run["n"], F.lit(_STEPPED_COPIES)).cast("int")
     leapt = F.when(run["n"] > n_stepped, value + _halved(average - value, run["n"] - n_stepped))
     copies = F.array_repeat(value, n_stepped)
-    stepped = F.aggregate(copies, leapt.otherwise(average), lambda so_far, copy: (so_far + copy) / 2)
+    stepped = F.aggregate(copies, leapt.otherwise(average), lambda mean, copy: (mean + copy) / 2)
     return F.when(run["n"] == 1, (average + value) / 2).otherwise(stepped)

@@ -12,11 +12,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 
-def with_start_states(packed: DataFrame, ends: DataFrame, order: int = 1, depth: int = 1) -> DataFrame:
+def with_start_states(
+    packed: DataFrame, ends: DataFrame, order: int = 1, depth: int = 1
+) -> DataFrame:
     """Add to each segment the ``state`` that the one before it leaves; null for a series' first.
 
     A state is the recursion's last ``depth`` values, oldest first, for any number of parameters.
-    ``ends`` has ``symbol``, ``segment`` and ``responses``: the end state from zero, followed by that
+    ``ends`` has ``symbol``, ``segment`` and ``responses``: the end state from zero, then that
     from a lone 1 as the latest value before the segment, as the one before it, up to ``order``.
     """
 

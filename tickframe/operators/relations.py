@@ -96,14 +96,17 @@ def _pair_sums(closes: DataFrame) -> DataFrame:
 
     logs = checkpoint(closes.select("symbol", "ts", F.log("price").alias("level")))
     # Sums of small deviations keep the digits that sums of the log prices themselves would lose.
-    centres = broadcast_if_small(logs.groupBy("symbol").agg(F.min_by("level", "ts").alias("centre")))
+    openings = logs.groupBy("symbol").agg(F.min_by("level", "ts").alias("centre"))
+    centres = broadcast_if_small(openings)
     numbers = ", ".join(f"{name} double" for name in _PAIR_SUMS + _PAIR_ENDS)
     along = Window.partitionBy("symbol_a", "symbol_b").orderBy("day")
     overnight = {
-        side: F.zeroifnull(F.col(f"first_{side}") - F.lag(f"last_{side}").over(along)) for side in "ab"
+        side: F.zeroifnull(F.col(f"first_{side}") - F.lag(f"last_{side}").over(along))
+        for side in "ab"
     }
     totals = {name: F.sum(name) for name in _PAIR_SUMS} | {
-        name: (F.min_by if name.startswith("first") else F.max_by)(name, "day") for name in _PAIR_ENDS
+        name: (F.min_by if name.startswith("first") else F.max_by)(name, "day")
+        for name in _PAIR_ENDS
     }
     return (
         logs.join(centres, "symbol")
@@ -112,7 +115,10 @@ def _pair_sums(closes: DataFrame) -> DataFrame:
         .groupBy("day")
         .applyInPandas(of_day, f"symbol_a string, symbol_b string, day date, {numbers}")
         .withColumns(
-            {f"d{p}{q}": F.col(f"d{p}{q}") + overnight[p] * overnight[q] for p, q in ("aa", "ab", "bb")}
+            {
+                f"d{p}{q}": F.col(f"d{p}{q}") + overnight[p] * overnight[q]
+                for p, q in combinations_with_replacement("ab", 2)
+            }
         )
         .groupBy("symbol_a", "symbol_b")
         .agg(*named(totals))

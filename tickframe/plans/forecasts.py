@@ -97,7 +97,8 @@ def forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often prices fall inside the forecast bands, to judge whether to trust them."""
-    return evaluation.band_coverage(evaluation.error_bands(walk_forward(series_in(spark, data_dir))))
+    banded = evaluation.error_bands(walk_forward(series_in(spark, data_dir)))
+    return evaluation.band_coverage(banded)
 
 
 def forecast_trading_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,12 +130,13 @@ FROM (
 FORECAST_TRADING_BACKTEST = f"""{WITH_FORECASTS},
 gains AS (
     SELECT p.symbol, idx, ln(y / a) AS change,
-           CASE WHEN abs(forecast / held - 1) > 1e-9 THEN sign(forecast - held) ELSE 0 END AS holding
+           if(abs(forecast / held - 1) > 1e-9, sign(forecast - held), 0) AS holding
     FROM paths f JOIN positions p ON p.symbol = f.symbol AND p.idx BETWEEN k + 1 AND k + 25
     WHERE step_no = 25
 ),
 running AS (
-    SELECT *, sum(holding * change) OVER w AS total, holding <> lag(holding, 1, 0) OVER w AS switched
+    SELECT *, sum(holding * change) OVER w AS total,
+           holding <> lag(holding, 1, 0) OVER w AS switched
     FROM gains WINDOW w AS (PARTITION BY symbol ORDER BY idx)
 )
 SELECT symbol, count(*) AS n_positions, count(*) FILTER (switched) AS n_switches,

@@ -171,7 +171,9 @@ FROM pairs GROUP BY symbol HAVING n_pairs >= 10
 
 COINTEGRATED_PAIRS = f"""
 WITH {USABLE_TRADES}, {_MINUTE_CLOSES},
-members AS (SELECT symbol, minute_ts, ln(price) AS level FROM closes WHERE symbol IN {CORE_SYMBOLS}),
+members AS (
+    SELECT symbol, minute_ts, ln(price) AS level FROM closes WHERE symbol IN {CORE_SYMBOLS}
+),
 spreads AS (
     SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, minute_ts,
            regr_slope(a.level, b.level) OVER w AS hedge_ratio,

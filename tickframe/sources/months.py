@@ -37,7 +37,7 @@ def month_paths(spark: SparkSession, root: str, months: Sequence[str] | None) ->
 
 
 def of_months(rows: DataFrame, months: Sequence[str]) -> DataFrame:
-    """The rows that were read from one of the folders, or are dated in one of the calendar months."""
+    """The rows that come from one of the folders, or are dated in one of the calendar months."""
     wanted = in_months("trade_date", (m for m in months if re.fullmatch(_CALENDAR_MONTH, m)))
     for month in months:
         wanted |= F.col("file_path").startswith(f"/{month}/")

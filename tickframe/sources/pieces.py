@@ -70,16 +70,19 @@ class ScannedFile:
 
     def path(self) -> Column:
         """The file's path below the root, with a leading slash."""
-        folder = F.replace(F.substring_index(self._uri, f"{_FOLDER_END}/part-", 1), F.lit(_FOLDER_START))
+        marked = F.substring_index(self._uri, f"{_FOLDER_END}/part-", 1)
+        folder = F.replace(marked, F.lit(_FOLDER_START))
         # A folder's name is escaped once by the writer and once more in the URI.
         slashed = F.replace(folder, F.lit("%252F"), F.lit("/"))
         twice = F.when(slashed.contains("%"), percent_decoded(percent_decoded(slashed)))
-        return F.when(self._is_piece, twice.otherwise(slashed)).otherwise(percent_decoded(self._uri))
+        whole = percent_decoded(self._uri)
+        return F.when(self._is_piece, twice.otherwise(slashed)).otherwise(whole)
 
     def line(self) -> Column:
         """The line as it was delivered."""
         text = F.col("value")
-        return F.when(text.startswith(_ESCAPE) & self._is_piece, F.substr(text, F.lit(2))).otherwise(text)
+        is_escaped = text.startswith(_ESCAPE) & self._is_piece
+        return F.when(is_escaped, F.substr(text, F.lit(2))).otherwise(text)
 
     def split_number(self) -> Column:
         """A number that rises with a split's piece, and with its offset in that piece."""

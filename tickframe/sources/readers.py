@@ -71,7 +71,7 @@ def stream_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_tagged_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Text folders per tagged file, unparsed: its ``file_path``, ``trade_date`` and ``line_text``."""
+    """Text folders per tagged file, unparsed: ``file_path``, ``trade_date`` and ``line_text``."""
     folder = pieces.percent_decoded(F.expr(parent_folder("file_path")))
     return layouts.tag_trade_date(read_lines(spark, root).withColumn("file_path", folder))
 
@@ -163,11 +163,12 @@ def _read_symbol_folders(spark: SparkSession, root: str, *outer: str) -> DataFra
     schema = ", ".join(f"{name} string" for name in ("value", *outer, "symbol"))
     if filesystem.exists(spark, root) and not filesystem.child_names(spark, root):
         return no_rows(spark, schema)
-    lines = spark.read.schema(schema).text(_literal_path(root)).withColumnRenamed("symbol", "folder")
+    lines = spark.read.schema(schema).text(_literal_path(root)).toDF("value", *outer, "folder")
     renamed = spark.read.schema("folder string, symbol string").parquet(
         f"{_literal_path(root)}/{RENAMED_SYMBOLS}"
     )
-    return lines.join(renamed, "folder", "left").withColumn("symbol", F.coalesce("symbol", "folder"))
+    symbol = F.coalesce("symbol", "folder")
+    return lines.join(renamed, "folder", "left").withColumn("symbol", symbol)
 
 
 def read_company_records(spark: SparkSession, root: str) -> DataFrame:

@@ -56,13 +56,16 @@ class Table(NamedTuple):
 
 def slotted(rows: DataFrame) -> DataFrame:
     """Add the ``SLOTTED`` columns, by which ``Snapshot.read_near`` finds rows of similar ``ts``."""
-    return rows.withColumns({"slot": period_number("ts", _SLOT_SECONDS), "trade_date": day_of("ts")})
+    slot = period_number("ts", _SLOT_SECONDS)
+    return rows.withColumns({"slot": slot, "trade_date": day_of("ts")})
 
 
 class Snapshot:
     """The tables of a store before commit ``number``, plus what was written through this object."""
 
-    def __init__(self, store: "Store", number: int, folders: dict[str, dict[str, list[str]]]) -> None:
+    def __init__(
+        self, store: "Store", number: int, folders: dict[str, dict[str, list[str]]]
+    ) -> None:
         self._store = store
         self.number = number
         self.folders = {name: folders.get(name, {}) for name in store.tables}
@@ -130,11 +133,12 @@ class Snapshot:
 
 
 def _same_rows(first: DataFrame, second: DataFrame, sums: Sequence[str]) -> bool:
-    """Compare by checksum; ``sums`` by their totals, as the order of adding decides a last digit."""
+    """Compare by checksum, but ``sums`` by total: the order of adding decides their last digit."""
 
     def fingerprint(rows: DataFrame) -> Row:
         checksum = F.sum(F.xxhash64(*rows.drop(*sums).columns).cast("decimal(38)"))
-        return rows.agg(F.count("*"), checksum, *(F.zeroifnull(F.sum(name)) for name in sums)).first()
+        totals = (F.zeroifnull(F.sum(name)) for name in sums)
+        return rows.agg(F.count("*"), checksum, *totals).first()
 
     one, other = fingerprint(first), fingerprint(second)
     return one[:2] == other[:2] and all(map(math.isclose, one[2:], other[2:]))
@@ -237,7 +241,7 @@ class Store:
     def _free_space(self, name: str) -> list[str]:
         """Remove this object's own superseded folders of a table, and return the other ones."""
         base, left = f"{self.root}/{name}", []
-        current = {folder for folders in self.snapshot().folders[name].values() for folder in folders}
+        current = set().union(*self.snapshot().folders[name].values())
         current_writes = {folder.partition("/")[0] for folder in current}
         for write in filesystem.child_names(self.spark, base):
             folders = [write]

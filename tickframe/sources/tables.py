@@ -58,7 +58,8 @@ def _lines_of(name: str, content: DataFrame) -> DataFrame:
         columns = ["file_path", "line_id", "line_text"]
     else:
         columns = [F.lit(f"/{name}"), F.lit(0).cast("long"), content.columns[0]]
-    return content.select(F.lit(name), *columns).toDF("content", "file_path", "line_id", "line_text")
+    lines = content.select(F.lit(name), *columns)
+    return lines.toDF("content", "file_path", "line_id", "line_text")
 
 
 def unpack_files(spark: SparkSession, **contents: DataFrame) -> dict[str, str]:

@@ -158,7 +158,8 @@ class SlidingVwapStream(StoredStream):
             "turnover": F.col("price") * F.col("volume"),
         }
         tables.append("minutes", _minute_sums(batch.where(~is_late).withColumns(figures)))
-        tables.append("late", batch.where(is_late).withColumn("received_date", day_of("received_at")))
+        late = batch.where(is_late).withColumn("received_date", day_of("received_at"))
+        tables.append("late", late)
 
     def result(self) -> DataFrame:
         starts = F.sequence(F.col("minute_no") - (self.window_minutes - 1), "minute_no")
