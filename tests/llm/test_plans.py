@@ -16,6 +16,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, record
 from tests.llm.test_quality_rules import base_measurements
 from tests.llm.test_repeats import brute_force
 from tickframe.llm import plans, plans_sql
+from tickframe.llm.__main__ import main
 from tickframe.runtime import materialize
 
 
@@ -75,6 +76,12 @@ def test_quality_scores_predict_held_out_labels(spark, sample_root):
     assert np.mean(agrees) > 0.95
 
 
+def test_the_command_line_writes_a_plans_result(spark, sample, tmp_path):
+    main(["source_mix", sample, f"{tmp_path}/mix"])
+    placed = by_id(spark.read.parquet(f"{tmp_path}/mix"))
+    assert placed.keys() == column_by_id(sample, "documents", "text").keys()
+
+
 def write_tables(folder, texts=(), qualities=()):
     ids, texts = pa.array(range(len(texts)), pa.int64()), pa.array(texts, pa.string())
     vectors = pa.array([], pa.list_(pa.float32()))
@@ -91,19 +98,7 @@ def write_tables(folder, texts=(), qualities=()):
 @pytest.mark.usefixtures("tokenizer_dir")
 def test_empty_tables_give_no_rows(spark, tmp_path):
     folder = write_tables(tmp_path)
-    runs = (
-        corpus_pipeline.run,
-        plans.language_model_scores,
-        plans.near_duplicates,
-        plans.nearest_embeddings,
-        plans.paragraph_token_counts,
-        plans.quality_scores,
-        plans.repeated_passages,
-        plans.rule_ablation,
-        plans.rule_verdicts,
-        plans.source_mix,
-        plans.token_round_trip,
-    )
+    runs = (corpus_pipeline.run, *plans.PLANS)
     with ThreadPoolExecutor(4) as pool:
         assert not any(pool.map(lambda run: run(spark, folder).collect(), runs))
 

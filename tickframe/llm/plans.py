@@ -119,3 +119,17 @@ def paragraph_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens in each paragraph of each document, and in the breaks between them."""
     docs = with_paragraph_sections(read_table(spark, data_dir))
     return attribute_tokens(docs, bpe.read_vocabulary(VOCABULARY_FILE))
+
+
+PLANS = (
+    quality_scores,
+    rule_verdicts,
+    rule_ablation,
+    language_model_scores,
+    near_duplicates,
+    repeated_passages,
+    source_mix,
+    token_round_trip,
+    paragraph_token_counts,
+    nearest_embeddings,
+)
