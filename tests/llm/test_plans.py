@@ -112,7 +112,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, library_encodi
     texts = [prose(202, 80).replace(" ", "$$$ "), original, original, edited(original, 1, 1)]
     texts += [f"{prose(seed, 100)} {passage}" for seed in (203, 204)]
     texts += [*(prose(seed, 300) for seed in range(300, 360)), *ODD_TEXTS]
-    sources = ["rare"] * 6 + ["hot"] * 60 + [None] * len(ODD_TEXTS)
+    sources = ["rare"] * 20 + ["hot"] * 46 + [None] * len(ODD_TEXTS)
     docs = documents(spark, texts, lang=[None] * len(texts), source=sources)
     docs = with_clutter(docs.withColumn("n_chars", F.length("text").cast("long")), "score", "row")
     docs = docs.union(docs.where("doc_id = 10"))
@@ -128,7 +128,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, library_encodi
     assert distinct == cut == [1, *range(4, 66)]
     assert [row["doc_id"] for row in kept[2] if row["text"] != texts[row["doc_id"]]] == [4, 5]
     assert all(passage not in row["text"] and len(row["text"]) == row["n_chars"] for row in kept[2])
-    assert mixed[:3] == [1, 4, 5] and 40 < len(mixed) < 56 and tokenized == mixed
+    assert mixed[:17] == cut[:17] and 45 < len(mixed) < 60 and tokenized == mixed
     for before, after in zip(kept[3], kept[4], strict=True):
         assert after["token_ids"] == library_encoding.encode_ordinary(before["text"])
         assert after["round_trips"]

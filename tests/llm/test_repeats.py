@@ -79,6 +79,19 @@ def test_exactly_the_repeated_bytes_go(spark, length, options):
     assert_equals_brute_force(rows, length)
 
 
+@pytest.mark.parametrize("length", [9, 30, 200])
+def test_texts_that_repeat_only_within_themselves_with_any_period(spark, length):
+    random = np.random.default_rng(length)
+
+    def noise(size):
+        return random.bytes(size).hex()[:size]
+
+    periods = random.integers(1, 2 * length, 600)
+    stretches = ((noise(p) * 300)[: length + p + random.integers(-1, 40)] for p in periods)
+    texts = [f"{noise(random.integers(50))}{stretch}{noise(30)}" for stretch in stretches]
+    assert_equals_brute_force(records(remove_repeats(documents(spark, texts), length)), length)
+
+
 def test_repeated_rows_shared_and_null_ids_and_other_columns(spark):
     texts = [prose(1, 40), prose(1, 40), prose(2, 40), f"{prose(3, 40)} x", f"{prose(3, 40)} y"]
     docs = with_clutter(documents(spark, texts, [7, 7, 7, None, None]), "key", "_cut", "KEPT")

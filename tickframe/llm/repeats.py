@@ -4,7 +4,7 @@ A *window* is the ``length`` bytes from some position of a text. Its *anchor* is
 among its substrings of a quarter that length, so equal windows have equal anchors. Neighbouring
 windows with one anchor form a *piece*.
 
-1. Anchors are counted. A piece whose anchor occurs once cannot repeat, and is never moved.
+1. Anchors are counted. A piece whose anchor occurs only once cannot repeat, and is never moved.
 2. The other pieces are dealt to shards by anchor. Each shard sorts the suffixes of its pieces;
    neighbours that share ``length`` bytes are equal windows.
 3. A very common anchor is salted over many shards. Each of these also reports a 128-bit digest of
@@ -44,11 +44,16 @@ def _slide(values: np.ndarray, width: int, combine, covered: int = 1) -> np.ndar
     return values
 
 
-def _anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """The anchor of every window that fits in ``data``."""
+def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of every window that fits in ``data``, and whether it ``recurs``.
+
+    An anchor recurs if one occurrence has just left the window and another is still inside. A piece
+    can hold the same window twice only where that happens.
+    """
     width = max(length // 4, 9)
-    words = eight_byte_words(data)[: len(data) - 7]
-    return _slide(_slide(words, width, arrays.combine_hashes, 8), length - width + 1, np.minimum)
+    hashes = _slide(eight_byte_words(data)[: len(data) - 7], width, arrays.combine_hashes, 8)
+    anchors = _slide(hashes, length - width + 1, np.minimum)
+    return anchors, np.append(False, anchors[1:] == hashes[: len(anchors) - 1])
 
 
 def _concatenated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +65,7 @@ def _concatenated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _locate_pieces(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     data, offsets = _concatenated(batch["bytes"])
     for base in range(0, len(data) - length + 1, _WINDOWS_PER_SCAN):
-        anchors = _anchors(data[base : base + _WINDOWS_PER_SCAN + length - 1], length)
+        anchors, recurs = _anchors(data[base : base + _WINDOWS_PER_SCAN + length - 1], length)
         is_first = arrays.changes(anchors)
         # Pieces also end where windows begin, and where they cease, to reach into the next text.
         edges = np.append(offsets, offsets - length + 1) - base
@@ -76,6 +81,7 @@ def _locate_pieces(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatc
             "start": (firsts - offsets[rows]).astype(np.int32),
             "stop": (stops - offsets[rows]).astype(np.int32),
             "anchor": anchors[firsts - base].view(np.int64),
+            "recurs": np.logical_or.reduceat(recurs, firsts - base),
         }
         yield pa.record_batch(pieces).filter(stops <= offsets[rows + 1])
 
@@ -150,8 +156,12 @@ def _deal_pieces(
     """Per document, the ``places`` of the pieces that may repeat, each with its shard."""
     shared = work.table(
         places.groupBy("anchor")
-        .agg(F.count("*").alias("n_pieces"), F.sum(F.col("stop") - F.col("start")).alias("size"))
-        .where("n_pieces > 1")
+        .agg(
+            F.count("*").alias("n_pieces"),
+            F.bool_or("recurs").alias("recurs"),
+            F.sum(F.col("stop") - F.col("start")).alias("size"),
+        )
+        .where("n_pieces > 1 OR recurs")
     )
     total_size = shared.agg(F.sum("size")).first()[0] or 0
     n_shards = max(total_size // shard_bytes, shuffle_width(places))
@@ -170,7 +180,7 @@ def _repeated_spans(
     texts = texts.where(F.length("bytes") >= length)
     with Workspace() as work:
         locate = partial(_locate_all_pieces, length=length)
-        places = work.table(texts.mapInArrow(locate, f"{_SPAN}, anchor bigint"))
+        places = work.table(texts.mapInArrow(locate, f"{_SPAN}, anchor bigint, recurs boolean"))
         wanted = work.table(_deal_pieces(places, work, shard_bytes, pieces_per_salt))
         work.release(places)
 
