@@ -163,7 +163,8 @@ def _read_symbol_folders(spark: SparkSession, root: str, *outer: str) -> DataFra
     schema = ", ".join(f"{name} string" for name in ("value", *outer, "symbol"))
     if filesystem.exists(spark, root) and not filesystem.child_names(spark, root):
         return no_rows(spark, schema)
-    lines = spark.read.schema(schema).text(_literal_path(root)).toDF("value", *outer, "folder")
+    text = spark.read.schema(schema).text(_literal_path(root))
+    lines = text.withColumnRenamed("symbol", "folder")
     renamed = spark.read.schema("folder string, symbol string").parquet(
         f"{_literal_path(root)}/{RENAMED_SYMBOLS}"
     )
