@@ -75,7 +75,8 @@ def even_targets(
     Small sources are used whole, and large ones are cut to a common level. Sources with less than
     one ``max_named``-th of the characters are pooled, so at most so many rows are collected.
     """
-    sizes = materialize(docs.groupBy("source").agg(F.sum(_size()).alias("size")))
+    source = F.col("source").cast("string").alias("source")
+    sizes = materialize(docs.groupBy(source).agg(F.sum(_size()).alias("size")))
     total = sizes.agg(F.sum("size")).first()[0] or 0
     named = dict(sizes.where(F.col("size") >= total / max_named).orderBy("source").collect())
     blocks = -(-np.array([*named.values(), total - sum(named.values())]) // block_chars)
