@@ -15,7 +15,8 @@ up, reseat the root, and draw new appetites. Predictions are averaged over the l
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import pairwise, starmap
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,7 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class PitmanYor:
-    """The priors of the contexts' restaurants and of the root, and the length of the Gibbs chain."""
+    """The priors of the contexts' restaurants and of the root, and the length of the chain."""
 
     discount: float = 0.85
     strength: float = 100.0
@@ -108,7 +109,8 @@ def _seat_contexts(shard: pa.Table, parcels: pa.Table | None, sweep: _Sweep) ->
         in_root = sweep.root_probabilities(guidance["root_weight"])
         pull = guidance["appetite"][pairs["context"]] * in_root[pairs["word"]]
         tables = draw_tables(pairs["count"], pull, discount, sweep.random(1, number))
-    sharers = (np.bincount(pairs[n], pairs["count"] - tables, len(words)) for n in ("context", "word"))
+    joined = pairs["count"] - tables
+    sharers = (np.bincount(pairs[role], joined, len(words)) for role in ("context", "word"))
     return one_row(
         shard=number,
         weights=(pairs["count"] - discount * tables).astype(np.float32),
@@ -148,40 +150,46 @@ def _seat_root(shard: pa.Table, parcels: pa.Table, sweep: _Sweep) -> pa.Table:
 class _Sample:
     """One seating: the pair shards' ``weights``, the word shards' ``seated``, and the totals."""
 
-    contexts: DataFrame
-    root: DataFrame
+    weights: DataFrame
+    seated: DataFrame
     totals: _Sweep
 
 
+def _reseated_contexts(pairs: DataFrame, root: DataFrame | None, sweep: _Sweep) -> DataFrame:
+    schema = "shard bigint, weights binary, sharing binary"
+    if root is None:
+        shards = pairs.groupBy("shard")
+        return shards.applyInArrow(lambda shard: _seat_contexts(shard, None, sweep), schema)
+    guidance = post_column(root, "guidance", _GUIDANCE, itemgetter("shard"))
+    return deliver(pairs, guidance, partial(_seat_contexts, sweep=sweep), schema)
+
+
+def _reseated_root(
+    words: DataFrame, contexts: DataFrame, sweep: _Sweep, n_shards: int
+) -> DataFrame:
+    schema = "shard long, seated binary, guidance binary, root_customers long, root_tables long"
+    sharing = post_column(
+        contexts, "sharing", _SHARING, lambda records: ngrams.word_shards(records["word"], n_shards)
+    )
+    return deliver(words, sharing, partial(_seat_root, sweep=sweep), schema)
+
+
 def _run_chain(
-    words: DataFrame, pairs: DataFrame, first: _Sweep, n_word_shards: int, work: Workspace
+    words: DataFrame, pairs: DataFrame, sweep: _Sweep, n_word_shards: int, work: Workspace
 ) -> list[_Sample]:
-    """Sweep until the burn-in is over, and return the seatings after it."""
-    context_schema = "shard bigint, weights binary, sharing binary"
-    root_schema = (
-        "shard bigint, seated binary, guidance binary, root_customers bigint, root_tables bigint"
-    )
-    model, samples = first.model, []
-    for number in range(model.burn_in + model.n_samples):
-        if samples:
-            sweep = samples[-1].totals
-            guidance = post_column(samples[-1].root, "guidance", _GUIDANCE, lambda r: r["shard"])
-            seated = deliver(pairs, guidance, partial(_seat_contexts, sweep=sweep), context_schema)
-        else:
-            sweep = first
-            seated = pairs.groupBy("shard").applyInArrow(
-                lambda shard: _seat_contexts(shard, None, first), context_schema
-            )
-        contexts = work.table(seated)
-        sharing = post_column(
-            contexts, "sharing", _SHARING, lambda r: ngrams.word_shards(r["word"], n_word_shards)
-        )
-        root = work.table(deliver(words, sharing, partial(_seat_root, sweep=sweep), root_schema))
-        totals = _Sweep(model, number + 1, first.n_types, *_sums(root, "root_customers", "root_tables"))
-        samples.append(_Sample(contexts, root, totals))
-        if 0 < number <= model.burn_in:
-            burnt = samples.pop(0)
-            work.release(burnt.contexts, burnt.root)
+    """Sweep until the burn-in is over, and keep the seatings after it."""
+    model, root, samples = sweep.model, None, []
+    for number in range(1, model.burn_in + model.n_samples + 1):
+        contexts = work.table(_reseated_contexts(pairs, root, sweep))
+        if root is not None:
+            work.release(root)
+        root = work.table(_reseated_root(words, contexts, sweep, n_word_shards))
+        sweep = _Sweep(model, number, sweep.n_types, *_sums(root, "root_customers", "root_tables"))
+        if number > model.burn_in:
+            kept = contexts.select("shard", "weights"), root.select("shard", "seated")
+            samples.append(_Sample(*map(work.table, kept), sweep))
+        work.release(contexts)
+    work.release(root)
     return samples
 
 
@@ -196,7 +204,7 @@ def _stacked(*packs: DataFrame) -> DataFrame:
 
 
 def _word_answer(n_samples: int) -> np.dtype:
-    """A word's count, and per sample its restaurant's weight for the root and its root probability."""
+    """A word's count, and per sample its restaurant's back-off weight and its root probability."""
     per_sample = [("backoff", "f4", (n_samples,)), ("in_root", "f4", (n_samples,))]
     return np.dtype([("slot", "i4"), ("count", "i8"), *per_sample])
 
@@ -206,30 +214,24 @@ def _answer_words(layers: pa.Table, parcels: pa.Table, totals: Sequence[_Sweep])
     words, questions = unpack(packs[:1], ngrams.WORD_COUNT), unpack(parcels["records"], _QUESTION)
     seatings = unpack(packs[1:], _SEATED_WORD).reshape(len(totals), -1)
     backoff = (model.strength + model.discount * seatings["n_tables"]).T
-    in_root = [t.root_probabilities(w) for t, w in zip(totals, seatings["root_weight"], strict=True)]
+    in_root = np.transpose(list(map(_Sweep.root_probabilities, totals, seatings["root_weight"])))
     known = as_records(
-        _word_answer(len(totals)), np.zeros(len(words)), words["count"], backoff, np.transpose(in_root)
+        _word_answer(len(totals)), np.zeros(len(words)), words["count"], backoff, in_root
     )
     answers = known.take(np.searchsorted(words["word"], questions["word"]))
     answers["slot"] = questions["slot"]
     return pa.table(wrap(answers, senders(parcels, _QUESTION), _FROM_WORDS))
 
 
-def _answer_pairs(layers: pa.Table, model: PitmanYor, wave: int, n_waves: int) -> pa.Table:
+def _answer_pairs(layers: pa.Table, model: PitmanYor) -> pa.Table:
     packs = layers.sort_by("layer")["pack"]
     interests = unpack(packs[:1], ngrams.INTEREST)
-    interests = interests[_wave_of(interests["block"], n_waves) == wave]
     weights = unpack(packs[1:], np.float32).reshape(model.n_samples, -1).mean(axis=0)
     weights = np.append(weights, 1 - model.discount)[interests["pair"]]
     answers = as_records(_PAIR_ANSWER, interests["position"], weights)
     return pa.table(wrap(answers, interests["block"], _FROM_PAIRS))
 
 
-def _wave_of(block: Column | np.ndarray, n_waves: int) -> Column | np.ndarray:
-    """Deal blocks to waves. A prime mixes the task and row parts of their numbers."""
-    return block % 1_000_003 % n_waves
-
-
 def _score_block(block: pa.Table, parcels: pa.Table, corpus: _Sweep, n_train: int) -> pa.Table:
     model, tokens = corpus.model, unpack(block["tokens"], np.int32)
     per_text = {name: block[name][0].values for name in ("doc_id", "held_out", "lengths")}
@@ -247,9 +249,10 @@ def _score_block(block: pa.Table, parcels: pa.Table, corpus: _Sweep, n_train: in
     words = answers(_FROM_WORDS, _word_answer(model.n_samples))
     words = words.take(np.argsort(words["slot"]))
     contexts, counts = np.roll(tokens, 1), words["count"].copy()[tokens]
-    per_sample = zip(words["backoff"].T.astype(float), words["in_root"].T.astype(float), strict=True)
+    per_sample = zip(words["backoff"].T.astype(float), words["in_root"].T, strict=True)
     backed_off = sum(backoff[contexts] * in_root[tokens] for backoff, in_root in per_sample)
-    predicted = (weights[pair_of] + backed_off / model.n_samples) / (model.strength + np.roll(counts, 1))
+    customers = model.strength + np.roll(counts, 1)
+    predicted = (weights[pair_of] + backed_off / model.n_samples) / customers
 
     starts = offsets_of(lengths)[:-1]
     add_one = (counts + 1) / (n_train + corpus.n_types + 1)
@@ -275,17 +278,17 @@ def _word_parcels(
         questions = as_records(_QUESTION, asked, np.arange(len(asked)))
         return questions, ngrams.word_shards(asked, n_word_shards)
 
-    layers = _stacked(words, *(sample.root.select("shard", "seated") for sample in samples))
+    layers = _stacked(words, *(sample.seated for sample in samples))
     answer = partial(_answer_words, totals=[sample.totals for sample in samples])
     return deliver(layers, post(blocks.select("shard", "words"), ask), answer, PARCEL)
 
 
-def _pair_parcels(pairs: DataFrame, samples: Sequence[_Sample], wave: int, n_waves: int) -> DataFrame:
-    """The parcels that tell one wave of blocks about their pairs."""
-    model = samples[0].totals.model
-    weights = (sample.contexts.select("shard", "weights") for sample in samples)
-    layers = _stacked(pairs.select("shard", "interests"), *weights).groupBy("shard")
-    return layers.applyInArrow(lambda shard: _answer_pairs(shard, model, wave, n_waves), PARCEL)
+def _pair_parcels(pairs: DataFrame, shards: range, samples: Sequence[_Sample]) -> DataFrame:
+    """The parcels that tell the blocks about the pairs of these ``shards``."""
+    model, is_own = samples[0].totals.model, F.col("shard").between(shards.start, shards.stop - 1)
+    weights = (sample.weights.where(is_own) for sample in samples)
+    layers = _stacked(pairs.select("shard", "interests"), *weights)
+    return layers.groupBy("shard").applyInArrow(lambda own: _answer_pairs(own, model), PARCEL)
 
 
 def score_documents(
@@ -305,7 +308,7 @@ def score_documents(
     training text all words are the unknown one, and all scores are 0. Other columns are left out.
 
     No table of the model is broadcast or collected, and none is pruned. ``shard_tokens`` bounds a
-    task's memory. The two largest shuffles run in ``n_waves`` parts, which bounds the disk in use.
+    task's memory. The largest shuffles run in ``n_waves`` parts, which bounds the disk in use.
     Draws depend on the seed and ``shard_tokens``, but not on partitioning or on retried tasks.
     """
     with Workspace() as work:
@@ -317,16 +320,25 @@ def score_documents(
         n_train, n_types = _sums(counted, "n_tokens", "n_types")
         words = counted.select("shard", "words")
         cuts = np.linspace(0, n_shards, n_waves + 1).astype(int).tolist()
-        parts = (ngrams.count_pairs(blocks, n_shards, range(*cut)) for cut in pairwise(cuts))
-        pairs = reduce(DataFrame.union, map(work.table, parts))
+        parts = {
+            shards: work.table(ngrams.count_pairs(blocks, n_shards, shards))
+            for shards in starmap(range, pairwise(cuts))
+        }
+        pairs = reduce(DataFrame.union, parts.values())
 
         corpus = _Sweep(model, 0, n_types, root_customers=n_train, root_tables=n_types)
         samples = _run_chain(words, pairs.drop("interests"), corpus, n_word_shards, work)
 
+        news = []
+        for shards, part in parts.items():
+            news.append(work.table(_pair_parcels(part, shards, samples)))
+            work.release(part)
+
         def score_wave(wave: int) -> DataFrame:
-            own = blocks.where(_wave_of(F.col("shard"), n_waves) == wave)
-            parcels = _word_parcels(own, words, samples, n_word_shards)
-            parcels = parcels.union(_pair_parcels(pairs, samples, wave, n_waves))
+            in_wave = F.pmod(F.xxhash64("shard"), F.lit(n_waves)) == wave
+            own = blocks.where(in_wave)
+            about_pairs = reduce(DataFrame.union, news).where(in_wave)
+            parcels = _word_parcels(own, words, samples, n_word_shards).union(about_pairs)
             score = partial(_score_block, corpus=corpus, n_train=n_train)
             return materialize(deliver(own.drop("words"), parcels, score, _SCORES))
 
