@@ -43,7 +43,7 @@ def folded(prices):
     return reduce(lambda current, value: (current + value) / 2, prices)
 
 
-def test_a_bar_of_many_chunks_equals_the_full_fold_bit_for_bit(spark):
+def test_a_very_large_bar_equals_the_full_fold_bit_for_bit(spark):
     prices = [1e200, *random_walk(1, 5000)]
     trades = table(spark, "trades", [trade(i, price=price) for i, price in enumerate(prices)])
     (bar,) = bars.minute_bars(trades.repartition(3)).collect()
@@ -52,11 +52,11 @@ def test_a_bar_of_many_chunks_equals_the_full_fold_bit_for_bit(spark):
 
 
 def test_every_trade_counts_however_ids_and_copies_cut_a_bar_into_chunks(spark):
-    wide = pairwise.IDS_PER_RANGE
+    wide = pairwise.IDS_PER_CHUNK
     ordered = {
         "ECHO": [(0, 1e305), *((i, 100.0) for i in range(1, 1001))],
         "COPIES": [(0, 1e305), *[(wide, 100.0)] * 1000],
-        "ONE_ID": [(5, price) for price in sorted(random_walk(2, pairwise.CHUNK_RUNS + 3))],
+        "ONE_ID": [(5, price) for price in sorted(random_walk(2, 1500))],
         "SPARSE": [((i - 20) * wide // 3, price) for i, price in enumerate(random_walk(3, 41))],
     }
     rows = [trade(i, price=p, symbol=symbol) for symbol, own in ordered.items() for i, p in own]

@@ -1,6 +1,5 @@
 """Descriptions of price series that show whether, and how, they can be modelled."""
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

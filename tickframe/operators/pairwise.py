@@ -12,10 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A task is given a group's values by ranges of so many ids, and folds at most CHUNK_RUNS at once.
-IDS_PER_RANGE = 1 << 16
-CHUNK_RUNS = 1024
-_STEPPED_COPIES = 64
+# A chunk holds a group's values within a range of so many ids.
+IDS_PER_CHUNK = 1 << 16
+# The last copies of a run are taken in one by one, so that they round as in a plain fold.
+_SINGLE_COPIES = 64
+
+Merges = Mapping[str, Callable[[str], Column]]
 
 
 @dataclass(frozen=True)
@@ -45,47 +47,52 @@ class Fold:
         grouped = runs.groupBy(*(name for name in runs.columns if name not in totals))
         return grouped.agg(*(F.sum(name).alias(name) for name in totals))
 
-    def average(
-        self, runs: DataFrame, totals: Mapping[str, Callable[[str], Column]] | None = None
-    ) -> DataFrame:
+    def average(self, runs: DataFrame, totals: Merges | None = None) -> DataFrame:
         """Per key: the pairwise ``value``, the greatest ``id``, the ``count`` and ``totals``.
 
         ``totals`` maps columns of ``runs`` to ``F.sum``, ``F.min`` or ``F.max``.
         """
         merges = {self.id: F.max, self.count: F.sum, **(totals or {})}
-        merged = [merge(name).alias(name) for name, merge in merges.items()]
-        in_range = Window.partitionBy(*self.keys, "id_range").orderBy(self.id, self.value)
-        run = F.struct(self.id, F.col(self.value).alias("value"), F.col(self.count).alias("n"))
-        ordered = F.sort_array(F.collect_list(run))
-        chunks = (
-            runs.withColumn("id_range", F.expr(f"{self.id} DIV {IDS_PER_RANGE}"))
-            .withColumn("chunk", F.ceil(F.row_number().over(in_range) / CHUNK_RUNS))
-            .groupBy(*self.keys, "id_range", "chunk")
-            .agg(ordered.alias("runs"), *merged)
-            .withColumn("opening", F.col("runs")[0]["value"])
-            .withColumn("folded", F.aggregate("runs", F.col("opening"), _take_in))
+        n_steps = F.least(self.count, F.lit(_SINGLE_COPIES))
+        is_first = F.col("step") == 1
+        steps = runs.withColumn("step", F.explode(F.sequence(F.lit(1), n_steps))).select(
+            *self.keys,
+            "step",
+            F.expr(f"{self.id} DIV {IDS_PER_CHUNK} AS chunk"),
+            F.col(self.id).alias("place"),
+            F.when(is_first, F.col(self.count) - n_steps + 1).otherwise(1).alias("n"),
+            *(F.col(self.value).alias(name) for name in ("opening", "folded")),
+            *(F.when(is_first, F.col(name)).alias(name) for name in merges),
         )
+        chunks = _compose(steps, [*self.keys, "chunk"], ["place", "opening", "step"], merges)
+        groups = _compose(chunks, self.keys, ["chunk"], merges)
+        return groups.select(*self.keys, F.col("folded").alias(self.value), *merges)
+
 
-        along = Window.partitionBy(*self.keys).orderBy("id_range", "chunk")
-        size = F.col(self.count)
-        through = F.sum(size).over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        displaced = F.when(through == size, 0).otherwise(_halved(F.col("opening"), size))
-        share = _halved(F.col("folded") - displaced, F.sum(size).over(whole) - through)
-        shares = chunks.withColumn("share", share).groupBy(*self.keys)
-        return shares.agg(F.sum("share").alias(self.value), *merged)
+def _compose(parts: DataFrame, keys: Sequence[str], order: list[str], merges: Merges) -> DataFrame:
+    """Join consecutive parts, each of ``n`` values from ``opening`` that average to ``folded``.
+
+    Halving is exact, so adding up the parts' final shares in order rounds just as folding does.
+    """
+    along = Window.partitionBy(*keys).orderBy(*order)
+    through = F.sum("n").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum("n").over(along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    is_first = F.col("through") == F.col("n")
+    displaced = F.when(is_first, 0).otherwise(_halved(F.col("opening"), F.col("n")))
+    share = _halved(F.col("folded") - displaced, F.col("n_in_all") - F.col("through"))
+    return (
+        parts.withColumns({"through": through, "n_in_all": total})
+        .groupBy(*keys)
+        .agg(
+            F.sum("n").alias("n"),
+            F.max(F.when(is_first, F.col("opening"))).alias("opening"),
+            F.sum(share).alias("folded"),
+            *(merge(name).alias(name) for name, merge in merges.items()),
+        )
+    )
 
 
 def _halved(value: Column, times: Column) -> Column:
     """In two steps, since the factor alone may be too small for a double when the result is not."""
     half = F.shiftright(times, 1)
     return value * F.pow(0.5, half) * F.pow(0.5, times - half)
-
-
-def _take_in(average: Column, run: Column) -> Column:
-    """Fold in a run: its last copies one by one, so that they round alike, and the rest at once."""
-    value, n_stepped = run["value"], F.least(run["n"], F.lit(_STEPPED_COPIES)).cast("int")
-    leapt = F.when(run["n"] > n_stepped, value + _halved(average - value, run["n"] - n_stepped))
-    copies = F.array_repeat(value, n_stepped)
-    stepped = F.aggregate(copies, leapt.otherwise(average), lambda mean, copy: (mean + copy) / 2)
-    return F.when(run["n"] == 1, (average + value) / 2).otherwise(stepped)

@@ -7,7 +7,6 @@ side. Only one row per segment is then gone through in order.
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 

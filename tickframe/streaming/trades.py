@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickframe import schemas
 from tickframe.functions.clock import MINUTE, day_of, duration, period_number, period_start
 from tickframe.functions.columns import named
-from tickframe.operators.bars import BAR_COLUMNS, TRADE_ORDER, activity, latest_per_key
+from tickframe.operators.bars import BAR_COLUMNS, TRADE_ORDER, latest_per_key
 from tickframe.operators.cleaning import usable_trades
 from tickframe.operators.trading import spell_pieces, spells_across_days, spells_within_days
 from tickframe.sources.layouts import parse_trade_lines
