@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, records, with_clutter
 from tickframe.llm import seating
-from tickframe.llm.pitman_yor import PitmanYor, score_documents
+from tickframe.llm.lm_scoring import score_documents
+from tickframe.llm.pitman_yor import PitmanYor
 
 SHORT_CHAIN = PitmanYor(strength=2.0, root_strength=2.0, burn_in=1, n_samples=2)
 WORDS = [f"w{i}" for i in range(12)]

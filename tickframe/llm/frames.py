@@ -34,3 +34,8 @@ def spare_name(rows: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def column_sums(table: DataFrame, *columns: str) -> list[int]:
+    """The total of each column; 0 if there are no rows."""
+    return [total or 0 for total in table.agg(*map(F.sum, columns)).first()]

@@ -11,8 +11,8 @@ from tickframe.llm import bpe, mixing, quality_rules
 from tickframe.llm.compression_classifier import CompressionClassifier, fit_classifier
 from tickframe.llm.frames import in_fold
 from tickframe.llm.hamming_search import nearest_codes, sign_code
+from tickframe.llm.lm_scoring import score_documents
 from tickframe.llm.near_duplicates import near_duplicate_classes
-from tickframe.llm.pitman_yor import score_documents
 from tickframe.llm.repeats import remove_repeats
 from tickframe.llm.token_attribution import attribute_tokens, with_paragraph_sections
 from tickframe.runtime import materialize
