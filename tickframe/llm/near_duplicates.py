@@ -1,17 +1,19 @@
 """Classes of near-duplicate documents: Order MinHash proposes pairs, and alignment verifies them.
 
 Documents with equal shingles are one *node*, and nodes that share a sketch lie in one *bucket*.
-The classes are exactly those that aligning every pair in every bucket would give, but the pairs
-are never listed:
+No link is lost that aligning every pair in every bucket would find, but the pairs are never listed:
 
-1. Each bucket's most central node is aligned with its other nodes. That settles most buckets,
-   however large, in linear time.
+1. Each bucket's most central node, its *hub*, is aligned with its other nodes. That settles most
+   buckets, however large, in linear time.
 2. A bucket stays *open* if those other nodes still lie in different classes. A node leaves it if
    too few of its shingles occur in any other class for a link to be possible.
-3. What is still open is cut into tiles of bounded size. A tile aligns only nodes of different
-   classes that share enough shingles, and merges classes as it goes.
+3. The open buckets of one hub, which mostly hold the same nodes, are united and cut into tiles of
+   bounded size. A tile aligns only nodes of different classes that share enough shingles, and
+   merges classes as it goes.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,17 +30,30 @@ from tickframe.runtime import Workspace, materialize
 _SHINGLES_PER_WEIGHT = 1024
 
 
-def _unpacked(shingles: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.frombuffer(packed.as_buffer(), np.uint64) for packed in shingles]
+@dataclass(frozen=True)
+class _Matcher:
+    """The settings of one search."""
+
+    threshold: float
+    sketch: OrderMinHash
+    tile_nodes: int
+
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise ValueError("the threshold must be above 0 and at most 1")
+
+    def links(self, first: np.ndarray, second: np.ndarray) -> bool:
+        """Whether two sequences of shingles are near duplicates."""
+        return alignment_identity(first, second, self.threshold) >= self.threshold
 
+    def links_texts(self, first: str, second: str) -> Column:
+        """Whether the texts in two columns are near duplicates."""
 
-def _aligns(first: str, second: str, threshold: float) -> Column:
-    @F.arrow_udf("boolean")
-    def aligns(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        pairs = zip(_unpacked(firsts), _unpacked(seconds), strict=True)
-        return pa.array([alignment_identity(*pair, threshold) >= threshold for pair in pairs])
+        @F.arrow_udf("boolean")
+        def aligns(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+            return pa.array(map(self.links, *map(self.sketch.sequences, (firsts, seconds))))
 
-    return aligns(first, second)
+        return aligns(first, second)
 
 
 def _shared_buckets(nodes: DataFrame, work: Workspace) -> DataFrame:
@@ -67,14 +82,10 @@ def _in_mixed_groups(rows: DataFrame, key: str, work: Workspace) -> DataFrame:
     return rows.join(mixed, key, "left_semi")
 
 
-def _linkable(nodes: DataFrame, threshold: float, work: Workspace) -> DataFrame:
-    """The nodes of which other classes hold at least the ``threshold`` share of the shingles."""
-
-    @F.arrow_udf("array<bigint>")
-    def as_array(shingles: pa.Array) -> pa.Array:
-        return pa.array([row.view(np.int64) for row in _unpacked(shingles)], pa.list_(pa.int64()))
-
-    listed = work.table(nodes.select("node", "label", as_array("shingles").alias("shingles")))
+def _linkable(nodes: DataFrame, matcher: _Matcher, work: Workspace) -> DataFrame:
+    """The nodes of whose shingles other classes hold at least the threshold's share."""
+    shingles = matcher.sketch.shingle_column(F.col("text")).alias("shingles")
+    listed = work.table(nodes.select("node", "label", shingles))
     uses = listed.select(
         "node", "label", F.size("shingles").alias("length"), F.explode("shingles").alias("shingle")
     )
@@ -82,19 +93,19 @@ def _linkable(nodes: DataFrame, threshold: float, work: Workspace) -> DataFrame:
         _in_mixed_groups(uses, "shingle", work)
         .groupBy("node", "length")
         .count()
-        .where(F.col("count") / F.col("length") >= threshold)
+        .where(F.col("count") / F.col("length") >= matcher.threshold)
         .select("node", F.ceil(F.col("length") / _SHINGLES_PER_WEIGHT).alias("weight"))
     )
 
 
 def _tiles(members: DataFrame, tile_nodes: int, work: Workspace) -> DataFrame:
-    """Deal each bucket's nodes to blocks, and each ``block`` to tiles ``(bucket, low, high)``.
+    """Deal each hub's nodes to blocks, and each ``block`` to tiles ``(hub, low, high)``.
 
-    The bucket's largest class gets blocks of its own, which need not meet each other.
+    The largest class among them gets blocks of its own, which need not meet each other.
     """
-    classes = members.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
+    classes = members.groupBy("hub", "label").agg(F.sum("weight").alias("weight"))
     layouts = work.table(
-        classes.groupBy("bucket").agg(
+        classes.groupBy("hub").agg(
             F.max(F.struct("weight", "label"))["label"].alias("main_label"),
             F.ceil(F.max("weight") / tile_nodes).alias("n_main"),
             F.ceil((F.sum("weight") - F.max("weight")) / tile_nodes).alias("n_rest"),
@@ -105,16 +116,16 @@ def _tiles(members: DataFrame, tile_nodes: int, work: Workspace) -> DataFrame:
     block = F.when(in_main, n_rest + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_rest))
     partners = F.sequence(F.lit(0), F.when(in_main, n_rest).otherwise(n_rest + n_main) - 1)
     return (
-        members.join(layouts.where(n_rest > 0), "bucket")
-        .select("bucket", "node", "label", block.alias("block"), F.explode(partners).alias("other"))
+        members.join(layouts.where(n_rest > 0), "hub")
+        .select("hub", "node", "label", block.alias("block"), F.explode(partners).alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("other")
     )
 
 
-def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
+def _link_tile(tile: pa.Table, matcher: _Matcher) -> pa.Table:
     """Enough links to connect whatever aligning the tile's blocks pair by pair would connect."""
-    sequences = _unpacked(tile["shingles"])
+    sequences = list(matcher.sketch.sequences(tile["text"].combine_chunks()))
     nodes, labels = tile["node"].to_numpy(), tile["label"].to_numpy().copy()
     lengths = np.array([len(sequence) for sequence in sequences])
     offsets = arrays.offsets_of(lengths)
@@ -131,10 +142,10 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
         is_own[ids[offsets[row] : offsets[row + 1]]] = True
         shared = np.add.reduceat(is_own[ids], offsets[:-1], dtype=np.int32)
         at_best = shared / (lengths + lengths[row] - shared)
-        waiting = np.flatnonzero(strangers & (at_best >= threshold))
+        waiting = np.flatnonzero(strangers & (at_best >= matcher.threshold))
         while len(waiting):
             other, waiting = waiting[0], waiting[1:]
-            if alignment_identity(sequences[row], sequences[other], threshold) >= threshold:
+            if matcher.links(sequences[row], sequences[other]):
                 links.append((nodes[row], nodes[other]))
                 labels[labels == labels[other]] = labels[row]
                 waiting = waiting[labels[waiting] != labels[row]]
@@ -143,43 +154,39 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _label_nodes(
-    spokes: DataFrame, shingled: DataFrame, threshold: float, tile_nodes: int, work: Workspace
+    spokes: DataFrame, texts: DataFrame, matcher: _Matcher, work: Workspace
 ) -> DataFrame:
     """A ``label`` for each ``node`` that has a verified link, the same throughout its class."""
     hub_links = work.table(
         spokes.select("node", "hub")
         .distinct()
-        .join(shingled, "node")
-        .join(shingled.toDF("hub", "hub_shingles"), "hub")
-        .select("node", "hub", _aligns("shingles", "hub_shingles", threshold).alias("aligns"))
+        .join(texts, "node")
+        .join(texts.toDF("hub", "hub_text"), "hub")
+        .select("node", "hub", matcher.links_texts("text", "hub_text").alias("aligns"))
     )
     links = hub_links.where("aligns").select("node", "hub")
     labels = connected_components(links)
 
-    labelled = work.table(_with_labels(spokes.drop("hub"), labels))
-    unsettled = work.table(_in_mixed_groups(labelled, "bucket", work))
+    labelled = work.table(_with_labels(spokes, labels))
+    unsettled = work.table(_in_mixed_groups(labelled, "bucket", work).drop("bucket").distinct())
     if unsettled.isEmpty():
         return labels
-    nodes = unsettled.select("node", "label").distinct().join(shingled, "node")
-    linkable = work.table(unsettled.join(_linkable(nodes, threshold, work), "node"))
+    nodes = work.table(unsettled.select("node", "label").distinct().join(texts, "node"))
+    linkable = work.table(unsettled.join(_linkable(nodes, matcher, work), "node"))
     tile_links = work.table(
-        _tiles(linkable, tile_nodes, work)
-        .join(shingled, "node")
-        .groupBy("bucket", "low", "high")
-        .applyInArrow(lambda tile: _link_tile(tile, threshold), "node bigint, other bigint")
+        _tiles(linkable, matcher.tile_nodes, work)
+        .join(nodes.drop("label"), "node")
+        .groupBy("hub", "low", "high")
+        .applyInArrow(lambda tile: _link_tile(tile, matcher), "node bigint, other bigint")
     )
     return labels if tile_links.isEmpty() else connected_components(links.union(tile_links))
 
 
-def _classify(
-    docs: DataFrame, threshold: float, sketch: OrderMinHash, tile_nodes: int
-) -> DataFrame:
+def _classify(docs: DataFrame, matcher: _Matcher) -> DataFrame:
     """For each row its ``key``, its class's least key as ``leader``, and the ``class_size``."""
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     with Workspace() as work:
-        signature = sketch.signature_column(F.col("text")).alias("signature")
+        signature = matcher.sketch.signature_column(F.col("text")).alias("signature")
         signed = work.table(texts.select("key", signature).select("key", "signature.*"))
         nodes = work.table(
             signed.groupBy("digest")
@@ -192,12 +199,9 @@ def _classify(
         )
         members = _shared_buckets(nodes, work)
         wanted = work.table(nodes.join(members, "node", "left_semi").select("node", "key"))
-        shingled = work.table(
-            texts.dropDuplicates(["key"])
-            .join(wanted, "key")
-            .select("node", sketch.shingle_column(F.col("text")).alias("shingles"))
-        )
-        labels = _label_nodes(_spokes(members, work), shingled, threshold, tile_nodes, work)
+        fetched = texts.dropDuplicates(["key"]).join(wanted, "key")
+        candidates = work.table(fetched.select("node", "text"))
+        labels = _label_nodes(_spokes(members, work), candidates, matcher, work)
 
         labelled = work.table(_with_labels(nodes.drop("sketches"), labels))
         classes = work.table(
@@ -223,7 +227,7 @@ def near_duplicate_classes(
     copies. Repeated rows each count, and a null id is the least. No other column is returned.
     ``tile_nodes`` bounds a task's memory and never changes the result.
     """
-    return _classify(docs, threshold, sketch, tile_nodes).select(
+    return _classify(docs, _Matcher(threshold, sketch, tile_nodes)).select(
         "key.doc_id", F.col("leader.doc_id").alias("class_id"), "class_size"
     )
 
@@ -236,7 +240,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one unchanged row, with the least id, from each of the ``near_duplicate_classes``."""
     key = spare_name(docs, "key")
-    leaders = _classify(docs, threshold, sketch, tile_nodes).where("key = leader")
+    leaders = _classify(docs, _Matcher(threshold, sketch, tile_nodes)).where("key = leader")
     return (
         docs.withColumn(key, row_key())
         .dropDuplicates([key])

@@ -1,5 +1,6 @@
 """Order MinHash sketches of word shingles (Marçais, DeBlasio, Pandey and Kingsford, 2019)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -26,9 +27,8 @@ def label_occurrences(shingles: np.ndarray, per_text: np.ndarray) -> np.ndarray:
     return arrays.combine_hashes(shingles, occurrences)
 
 
-def _per_text(shingles: np.ndarray, per_text: np.ndarray) -> list[bytes]:
-    bounds = arrays.offsets_of(per_text).tolist()
-    return [shingles[start:stop].tobytes() for start, stop in pairwise(bounds)]
+def _per_text(shingles: np.ndarray, per_text: np.ndarray) -> list[np.ndarray]:
+    return [shingles[start:stop] for start, stop in pairwise(arrays.offsets_of(per_text).tolist())]
 
 
 @dataclass(frozen=True)
@@ -62,6 +62,11 @@ class OrderMinHash:
         per_text = padded_lengths - self.shingle_words + 1
         return hashes[arrays.ranges(offsets[:-1], per_text)], per_text
 
+    def sequences(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Each text's shingles in turn."""
+        for portion in arrays.portions(texts):
+            yield from _per_text(*self.shingles(texts[portion]))
+
     def sketches(self, shingles: np.ndarray, per_text: np.ndarray) -> np.ndarray:
         """A row per text with the 64-bit hash of each of its sketches."""
         labelled = label_occurrences(shingles, per_text)
@@ -100,11 +105,11 @@ class OrderMinHash:
         return signatures(text)
 
     def shingle_column(self, text: Column) -> Column:
-        """The text's shingle hashes in order, packed as eight bytes each."""
+        """The hashes of the text's shingles, in order."""
 
-        @F.arrow_udf("binary")
-        def packed_shingles(texts: pa.Array) -> pa.Array:
-            parts = (_per_text(*self.shingles(texts[rows])) for rows in arrays.portions(texts))
-            return pa.concat_arrays([pa.array(part, pa.binary()) for part in parts])
+        @F.arrow_udf("array<bigint>")
+        def listed_shingles(texts: pa.Array) -> pa.Array:
+            signed = [sequence.view(np.int64) for sequence in self.sequences(texts)]
+            return pa.array(signed, pa.list_(pa.int64()))
 
-        return packed_shingles(text)
+        return listed_shingles(text)
