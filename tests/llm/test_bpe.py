@@ -1,5 +1,6 @@
 """BPE by tree reduction, against merging in one go and against the tiktoken library."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, records, with_clutter
 from tickframe.llm import bpe
+from tickframe.llm.ragged import Ragged
 
 SINGLE_BYTES = [bytes([value]) for value in range(256)]
 
@@ -20,7 +22,15 @@ def merged_in_one_go(data, ranks):
     ]:
         _, at = min(pairs)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return tuple(ranks[part] for part in parts)
+    return [ranks[part] for part in parts]
+
+
+def reduced(encoder, *strings):
+    return encoder.reduce(Ragged.from_arrow(pa.array(strings, pa.binary())))
+
+
+def rows_of(encodings):
+    return encodings.to_lists().to_pylist()
 
 
 def two_letter_bytes(least, most):
@@ -32,18 +42,21 @@ def two_letter_bytes(least, most):
 def test_joining_is_associative_and_right_for_any_ranks(merges, first, second, third):
     ranks = {token: rank for rank, token in enumerate(SINGLE_BYTES + merges)}
     encoder = bpe.TreeEncoder(bpe.Vocabulary(ranks))
-    a, b, c = map(encoder.reduce, (first, second, third))
-    whole = merged_in_one_go(first + second + third, ranks)
-    assert encoder.join(encoder.join(a, b), c) == encoder.join(a, encoder.join(b, c)) == whole
+    a, b, c = (reduced(encoder, data) for data in (first, second, third))
+    whole = [merged_in_one_go(first + second + third, ranks)]
+    assert rows_of(encoder.join(encoder.join(a, b), c)) == whole
+    assert rows_of(encoder.join(a, encoder.join(b, c))) == whole
+    together = (first, second, third, first + second + third)
+    assert rows_of(reduced(encoder, *together)) == [merged_in_one_go(d, ranks) for d in together]
 
 
 def test_a_change_at_the_seam_may_run_through_a_whole_side():
     chain = [bytes([value, value + 1]) for value in range(100)]
     ranks = {token: rank for rank, token in enumerate(SINGLE_BYTES + chain)}
     encoder, data = bpe.TreeEncoder(bpe.Vocabulary(ranks)), bytes(range(101))
-    right = encoder.reduce(data[1:])
-    joined = encoder.join(encoder.reduce(data[:1]), right)
-    assert joined == merged_in_one_go(data, ranks) and not set(joined) & set(right)
+    right = reduced(encoder, data[1:])
+    (joined,) = rows_of(encoder.join(reduced(encoder, data[:1]), right))
+    assert joined == merged_in_one_go(data, ranks) and not set(joined) & set(right.flat())
 
 
 @pytest.fixture(scope="module")
@@ -54,14 +67,14 @@ def encoder(vocabulary):
 @given(st.text(st.sampled_from(" \n'slt1") | st.characters(exclude_categories=["Cs", "Cn"])))
 @settings(deadline=None, max_examples=300)
 def test_any_text_is_encoded_as_by_the_library(encoder, library_encoding, text):
-    assert encoder.encode(text).tolist() == library_encoding.encode_ordinary(text)
+    assert encoder.encode(pa.array([text])).to_pylist() == [library_encoding.encode_ordinary(text)]
 
 
 def test_documents_round_trip(spark, vocabulary, library_encoding):
     texts = [*ODD_TEXTS, "x", prose(1, 30_000), prose(2, 2000).replace(" ", ""), " " * 5000]
     docs = with_clutter(documents(spark, texts, [None] * len(texts)), "token_ids", "Decoded")
     rows = records(bpe.decode(bpe.encode(docs, vocabulary), vocabulary))
-    assert len(rows) == len(texts)
+    assert len(rows) == len(texts) and records(bpe.round_trip(docs, vocabulary)) == rows
     for row in rows:
         assert row["token_ids"] == library_encoding.encode_ordinary(row["text"] or "")
         assert row["decoded"] == (row["text"] or "").encode()

@@ -54,11 +54,15 @@ def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def portions_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut rows into ranges whose sizes total at most ``limit`` plus one row's."""
+    cuts = np.flatnonzero(changes(offsets_of(sizes + 1)[:-1] // limit)).tolist()
+    return (slice(start, stop) for start, stop in pairwise([*cuts, len(sizes)]))
+
+
 def portions(texts: pa.Array, n_bytes: int = 1 << 20) -> Iterator[slice]:
-    """Cut the rows into ranges of at most ``n_bytes`` plus one text, to bound working memory."""
-    starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)[:-1]
-    cuts = np.flatnonzero(changes(starts // n_bytes)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*cuts, len(texts)]))
+    """Cut texts into ranges of about ``n_bytes``, to bound working memory."""
+    return portions_of(pc.binary_length(texts).to_numpy(), n_bytes)
 
 
 class Words(NamedTuple):

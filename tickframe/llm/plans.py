@@ -70,8 +70,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    vocabulary = bpe.read_vocabulary(VOCABULARY_FILE)
-    coded = bpe.decode(bpe.encode(read_table(spark, data_dir), vocabulary), vocabulary)
+    coded = bpe.round_trip(read_table(spark, data_dir), bpe.read_vocabulary(VOCABULARY_FILE))
     listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return coded.select(
         "doc_id",

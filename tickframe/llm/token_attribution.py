@@ -6,7 +6,6 @@ the sections, and a stated rule decides about the tokens that overlap more than
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import closing
 from typing import Literal, get_args
 
 import numpy as np
@@ -75,11 +74,9 @@ def _allocate(
 
 def _counts(text: Column, sections: Column, vocabulary: Vocabulary, rule: Rule) -> Column:
     """The document's tokens, and those of each section and of the uncovered rest."""
-    token_bytes = np.zeros(max(vocabulary.ranks.values()) + 1, np.int32)
-    token_bytes[list(vocabulary.ranks.values())] = [len(token) for token in vocabulary.ranks]
+    token_bytes = pc.binary_length(vocabulary.spellings()).fill_null(0).to_numpy()
 
-    def count(encoder: TreeEncoder, text: str, sections: pa.StructArray) -> tuple:
-        ids = encoder.encode(text)
+    def count(text: str, ids: np.ndarray, sections: pa.StructArray) -> tuple:
         borders = (np.asarray(sections.field(name), float) for name in ("start", "stop"))
         cuts, owners = _stretches(*borders, len(text))
         stretch, share, crosses = _allocate(*token_spans(text, token_bytes[ids]), cuts, rule)
@@ -88,12 +85,14 @@ def _counts(text: Column, sections: Column, vocabulary: Vocabulary, rule: Rule)
 
     @F.arrow_udf(_COUNTS)
     def count_tokens(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        with closing(TreeEncoder(vocabulary)) as encoder:
-            for texts, lists in batches:
-                pairs = zip(texts, lists, strict=True)
-                rows = [count(encoder, text.as_py(), listed.values) for text, listed in pairs]
-                columns = [pa.array(column) for column in zip(*rows, strict=True)]
-                yield pa.StructArray.from_arrays(columns, ["doc_tokens", "n_tokens", "n_crossing"])
+        encoder = TreeEncoder(vocabulary)
+        for texts, lists in batches:
+            rows = [
+                count(text.as_py(), ids.values.to_numpy(), listed.values)
+                for text, ids, listed in zip(texts, encoder.encode(texts), lists, strict=True)
+            ]
+            columns = [pa.array(column) for column in zip(*rows, strict=True)]
+            yield pa.StructArray.from_arrays(columns, ["doc_tokens", "n_tokens", "n_crossing"])
 
     return count_tokens(text, sections)
 
