@@ -36,13 +36,10 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by ``token_ids``, with ``n_tokens`` and whether they decode to the text."""
     vocabulary = bpe.read_vocabulary(plans.VOCABULARY_FILE)
     return (
-        bpe.encode(docs, vocabulary)
+        bpe.round_trip(docs, vocabulary)
         .withColumn("n_tokens", F.size("token_ids").cast("bigint"))
-        .withColumn(
-            "round_trips",
-            bpe.decoded(F.col("token_ids"), vocabulary) == whole_text().cast("binary"),
-        )
-        .drop("text")
+        .withColumn("round_trips", F.col("decoded") == whole_text().cast("binary"))
+        .drop("text", "decoded")
     )
 
 
