@@ -34,11 +34,12 @@ from tickframe.llm.ragged import Ragged
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs, spaces.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+PORTION_BYTES = 6 << 20
+
 _LEAF_BYTES = 4
 _LEAF_TOKENS = 128
 # Longer windows are rare, and are merged one at a time in O(n log n).
 _SHORT_WINDOW_BYTES = 48
-_PORTION_BYTES = 6 << 20
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -71,6 +72,11 @@ def read_vocabulary(
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
 
+def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Cut batches of texts down to what an encoder should hold at once."""
+    return (texts[rows] for texts in batches for rows in arrays.portions(texts, PORTION_BYTES))
+
+
 def _inverse(permutation: np.ndarray) -> np.ndarray:
     inverse = np.empty_like(permutation)
     inverse[permutation] = np.arange(len(permutation))
@@ -109,10 +115,6 @@ class TreeEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text. Tokens never cross the matches of the split pattern."""
-        portions = arrays.portions(texts, _PORTION_BYTES)
-        return pa.concat_arrays([self._encode_portion(texts[rows]) for rows in portions])
-
-    def _encode_portion(self, texts: pa.Array) -> pa.Array:
         split = [pa.array(self._split(t.as_py(), concurrent=False), pa.string()) for t in texts]
         words = pa.concat_arrays(split).dictionary_encode()
         # A word that is itself a token is taken as that token.
@@ -246,7 +248,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(TreeEncoder(vocabulary).encode, batches)
+        yield from map(TreeEncoder(vocabulary).encode, in_portions(batches))
 
     return docs.withColumn("token_ids", encode_texts(whole_text()))
 
@@ -268,7 +270,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     @F.arrow_udf("token_ids array<int>, decoded binary")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spellings = vocabulary.spellings()
-        for ids in map(TreeEncoder(vocabulary).encode, batches):
+        for ids in map(TreeEncoder(vocabulary).encode, in_portions(batches)):
             columns = ids, decode_lists(ids, spellings)
             yield pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm import arrays
-from tickframe.llm.bpe import TreeEncoder, Vocabulary
+from tickframe.llm.bpe import PORTION_BYTES, TreeEncoder, Vocabulary
 from tickframe.llm.frames import whole_text
 
 Rule = Literal["first", "majority", "proportional"]
@@ -86,7 +86,12 @@ def _counts(text: Column, sections: Column, vocabulary: Vocabulary, rule: Rule)
     @F.arrow_udf(_COUNTS)
     def count_tokens(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = TreeEncoder(vocabulary)
-        for texts, lists in batches:
+        portions = (
+            (texts[own], lists[own])
+            for texts, lists in batches
+            for own in arrays.portions(texts, PORTION_BYTES)
+        )
+        for texts, lists in portions:
             rows = [
                 count(text.as_py(), ids.values.to_numpy(), listed.values)
                 for text, ids, listed in zip(texts, encoder.encode(texts), lists, strict=True)
