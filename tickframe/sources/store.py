@@ -74,13 +74,6 @@ class Snapshot:
         """The partitions that hold rows of a table, in order."""
         return sorted(self.folders[name])
 
-    def partitions_in(self, name: str, rows: DataFrame) -> list[str]:
-        """The partitions of a table into which ``rows`` fall."""
-        column = self._store.tables[name].partition
-        if column is None:
-            return [_WHOLE]
-        return sorted(str(value) for (value,) in rows.select(column).distinct().collect())
-
     def _stored(self, name: str, partitions: Iterable[str] | None) -> DataFrame:
         stored = self.folders[name]
         base = f"{self._store.root}/{name}"
