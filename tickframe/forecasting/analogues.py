@@ -25,7 +25,6 @@ MAX_PIVOTS = 2048
 # A task compares about this many queries with about this many blocks at most.
 TASK_BLOCKS = 4096
 
-_BLOCKS_PER_PIVOT = 16
 _FIRST_CELLS = 4
 _BOUNDING_PIVOTS = 16
 _PIECES = 8
@@ -59,11 +58,14 @@ def _nearest(queries: pd.DataFrame, blocks: pd.DataFrame, count: int) -> pd.Data
     kept = min(count + 1, len(offered))
     best = np.argpartition(wanted @ offered.T, -kept, axis=1)[:, -kept:].ravel()
     query = np.repeat(np.arange(len(wanted)), kept)
+    distance = np.linalg.norm(wanted[query] - offered[best], axis=1)
+    improves = distance < queries["to_beat"].to_numpy()[query]
+    query, best = query[improves], best[improves]
     return pd.DataFrame(
         {
             **{name: queries[name].to_numpy()[query] for name in ("symbol", "query_block")},
             **{name: blocks[name].to_numpy()[best] for name in ("match_symbol", "match_block")},
-            "distance": np.linalg.norm(wanted[query] - offered[best], axis=1),
+            "distance": distance[improves],
         }
     )
 
@@ -72,6 +74,7 @@ def _search(probes: DataFrame, filed: DataFrame, count: int, task_blocks: int) -
     """Match queries with the blocks of the cells they probe, in tasks of bounded size.
 
     A cell's blocks are split into shards and its queries into lanes; each shard meets each lane.
+    Only matches nearer than a query's ``to_beat`` are returned.
     """
 
     def parts(rows: DataFrame, name: str) -> DataFrame:
@@ -106,7 +109,7 @@ def _ranked(matches: DataFrame, count: int) -> DataFrame:
 
 
 def _pivots(blocks: DataFrame, length: int) -> np.ndarray:
-    n_pivots = min(MAX_PIVOTS, blocks.count() // _BLOCKS_PER_PIVOT + 1)
+    n_pivots = min(MAX_PIVOTS, 2 * math.isqrt(blocks.count()) + 1)
     drawn = blocks.orderBy(F.xxhash64("symbol", "block")).limit(n_pivots).toArrow().to_pandas()
     return np.zeros((1, length)) if drawn.empty else np.unique(_shapes(drawn["prices"]), axis=0)
 
@@ -186,13 +189,17 @@ def nearest_blocks(
 
     queries = latest_per_key(filed, ["symbol"], ["block", "prices"])
     queries = materialize(queries.withColumnRenamed("block", "query_block"))
-    first_probes = queries.withColumn("cell", F.explode(first_cells("prices")))
+    first_probes = queries.select(
+        "*", F.explode(first_cells("prices")).alias("cell"), F.lit(math.inf).alias("to_beat")
+    )
     close_by = materialize(_ranked(_search(first_probes, filed, count, task_blocks), count))
     furthest = close_by.where(F.col("rank_no") == count).select("symbol", "distance")
     # A query that is still short of matches searches as far as two shapes can lie apart.
     radius = F.coalesce(F.col("distance") / slack, F.lit(2 * math.sqrt(length)))
-    probes = queries.join(furthest, "symbol", "left").withColumn(
-        "cell", F.explode(cells_within("prices", radius))
+    probes = queries.join(furthest, "symbol", "left").select(
+        *queries.columns,
+        F.explode(cells_within("prices", radius)).alias("cell"),
+        F.coalesce("distance", F.lit(math.inf)).alias("to_beat"),
     )
     further = _search(probes, filed, count, task_blocks)
     return _ranked(close_by.drop("rank_no").unionByName(further), count).select(
