@@ -100,6 +100,10 @@ class Workspace:
         self._folders[table] = folder
         return table
 
+    def narrow_table(self, rows: DataFrame) -> DataFrame:
+        """A ``table`` of a few numbers per row, for which a file per shuffle partition is waste."""
+        return self.table(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables of this workspace that nothing will read again."""
         for table in tables:
