@@ -115,3 +115,9 @@ def test_one_unchanged_row_of_each_class_stays(spark):
         (4, first), (4, second), (None, third), (5, "")
     }
     assert len(rows) == 4
+
+
+def test_keeping_the_leaders_shuffles_the_texts_once(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    drop_near_duplicates(documents(spark, ["a", "b"])).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2

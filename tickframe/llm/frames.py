@@ -17,9 +17,11 @@ def text_bytes() -> Column:
 
 
 def row_key() -> Column:
-    """A join key that tells documents apart even if their ids are null or used twice."""
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(text_bytes()).alias("text_hash"))
+    """A join key that tells documents apart even if their ids are null or used twice.
+
+    It has the very type that it gets back from Parquet, so joins can reuse a partitioning by it.
+    """
+    return F.struct("doc_id", F.xxhash64(text_bytes())).cast(ROW_KEY_TYPE)
 
 
 def in_fold(fold: int, n_folds: int) -> Column:

@@ -114,13 +114,12 @@ def _search_shard(shard: pa.Table, length: int) -> pa.Table:
     windows, pieces = arrays.ranges(offsets[:-1], n_windows), arrays.owners_of(n_windows)
     classes = _window_classes(data, length)[windows]
     repeats = np.bincount(classes, copies[pieces])[classes] > 1
-    keys = shard["key"].cast(pa.struct(field.with_nullable(True) for field in shard["key"].type))
 
     def located(rows: np.ndarray, first: np.ndarray, last: np.ndarray, **more) -> pa.Table:
         shift = shard["start"].to_numpy()[rows] - offsets[piece_of_row[rows]]
         bounds = {"start": first + shift, "stop": last + length + shift}
         bounds = {name: bound.astype(np.int32) for name, bound in bounds.items()}
-        return pa.table({"key": keys.take(rows), **bounds, **more})
+        return pa.table({"key": shard["key"].take(rows), **bounds, **more})
 
     starts_repeat = np.zeros(len(data), bool)
     starts_repeat[windows[repeats]] = True
