@@ -55,9 +55,13 @@ def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def portions_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut rows into ranges whose sizes total at most ``limit`` plus one row's."""
+    """Cut rows into ranges whose sizes total at most ``limit`` plus one row's.
+
+    Workers outlive their tasks, so what Arrow has cached for the work is given back afterwards.
+    """
     cuts = np.flatnonzero(changes(offsets_of(sizes + 1)[:-1] // limit)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*cuts, len(sizes)]))
+    yield from (slice(start, stop) for start, stop in pairwise([*cuts, len(sizes)]))
+    pa.default_memory_pool().release_unused()
 
 
 def portions(texts: pa.Array, n_bytes: int = 1 << 20) -> Iterator[slice]:

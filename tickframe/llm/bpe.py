@@ -34,7 +34,7 @@ from tickframe.llm.ragged import Ragged
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs, spaces.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-PORTION_BYTES = 6 << 20
+PORTION_BYTES = 2 << 20
 
 _LEAF_BYTES = 4
 _LEAF_TOKENS = 128

@@ -238,10 +238,12 @@ def _with_cut(
     key, spans = spare_name(docs, "key"), spare_name(docs, "spans")
     repeated = _repeated_spans(docs, length, shard_bytes, pieces_per_salt).toDF(key, spans)
     touched = F.when(F.col(spans).isNotNull(), text_bytes())
+    # The mark only keeps Catalyst from copying the call into a filter, and so running it twice.
+    cut = F.arrow_udf(_cut, _CUT).asNondeterministic()
     return (
         docs.withColumn(key, row_key())
         .join(repeated, key, "left")
-        .withColumn(name, F.arrow_udf(_cut, _CUT)(touched, spans))
+        .withColumn(name, cut(touched, spans))
         .drop(key, spans)
     )
 
