@@ -25,10 +25,9 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     is_leftmost = smaller & changes(smaller)
     is_leftmost[0] = False
     leftmost = np.flatnonzero(is_leftmost).astype(np.int32)
-    # Of the suffixes that start with one symbol, the larger type comes first.
-    buckets = 2 * symbols + smaller
+    buckets = _Buckets(symbols, smaller)
 
-    rough = _induce(buckets, leftmost[np.argsort(symbols[leftmost])])
+    rough = buckets.induce(leftmost[_stable_order(symbols[leftmost])])
     by_substring = rough[is_leftmost[rough]]
     numbers = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[by_substring]
     lengths = np.diff(leftmost, append=leftmost[-1]) + 1
@@ -36,7 +35,7 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     names[numbers] = _name_substrings(symbols, by_substring, lengths[numbers])
 
     all_differ = names.max() + 1 == len(names)
-    return _induce(buckets, by_substring if all_differ else leftmost[_sort_suffixes(names)])
+    return buckets.induce(by_substring if all_differ else leftmost[_sort_suffixes(names)])
 
 
 def _classify(symbols: np.ndarray) -> np.ndarray:
@@ -59,55 +58,86 @@ def _name_substrings(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarra
     return np.cumsum(is_new) - 1
 
 
-def _places_in_runs(values: np.ndarray) -> np.ndarray:
-    """How many equal values directly precede each value."""
-    places = np.arange(len(values))
-    return places - np.maximum.accumulate(places * changes(values))
-
-
-def _induce(buckets: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Derive the order of all suffixes from that of the leftmost-smaller ones, the ``seeds``."""
-    size = len(buckets)
-    sizes = np.bincount(buckets)
-    bounds = offsets_of(sizes)
-    in_smaller_bucket = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
-    before = np.append(np.int32(-1), buckets[:-1])
-    before_is_smaller = (before & 1).astype(bool)
-
-    # Suffix 0 has no predecessor to place, so it can stand for a slot that is simply skipped.
-    order = np.where(in_smaller_bucket, np.int32(0), np.int32(_PENDING))
-    order[bounds[buckets[seeds]] + _places_in_runs(buckets[seeds])] = seeds
-    _sweep(order, np.where(before_is_smaller, np.int32(-1), before), bounds[:-1].copy())
-
-    order[in_smaller_bucket] = _PENDING
-    order[0] = size - 1
-    _sweep(order[::-1], np.where(before_is_smaller, before, np.int32(-1)), size - bounds[1:])
-    return order
-
-
-def _sweep(order: np.ndarray, target: np.ndarray, heads: np.ndarray) -> None:
-    """Scan ``order``, appending each suffix's predecessor to the bucket ``target[suffix]``.
-
-    A scan only ever writes ahead of itself, so everything before the next pending slot is final
-    and can be handled as one wave.
-    """
-    at, reach = 0, 64
-    while at < len(order):
-        wave = order[at : at + reach]
-        gap = wave.argmin()
-        if wave[gap] == _PENDING:
-            wave = wave[:gap]
-        at += len(wave)
-        reach = min(4 * len(wave) + 64, _MAX_WAVE)
-
-        targets = target[wave]
-        inducing = (targets >= 0).nonzero()[0]
-        ranked = (targets[inducing].astype(np.int64) << 16) | inducing
-        ranked.sort()
-        filled = ranked >> 16
-        slots = heads[filled] + _places_in_runs(filled)
-        order[slots] = wave[ranked & 0xFFFF] - 1
-        heads[filled] = slots + 1
+def _stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable argsort of 32-bit values, by NumPy's much faster plain sort."""
+    keyed = values.astype(np.int64) << 32 | np.arange(len(values))
+    keyed.sort()
+    return keyed & 0xFFFFFFFF
+
+
+def _append(order: np.ndarray, heads: np.ndarray, buckets: np.ndarray, added: np.ndarray) -> None:
+    """Append suffixes to their ``buckets``, which are sorted, and move those buckets' heads on."""
+    bounds = np.ones(len(buckets) + 1, bool)
+    np.not_equal(buckets[1:], buckets[:-1], out=bounds[1:-1])
+    (bounds,) = bounds.nonzero()
+    firsts, counts = bounds[:-1], bounds[1:] - bounds[:-1]
+    filled = buckets[firsts]
+    slots = heads[filled]
+    order[(slots - firsts).repeat(counts) + np.arange(len(buckets))] = added
+    heads[filled] = slots + counts
+
+
+class _Buckets:
+    """The suffixes' buckets: two per first symbol, that of the larger type first."""
+
+    def __init__(self, symbols: np.ndarray, smaller: np.ndarray) -> None:
+        self._of = 2 * symbols + smaller
+        sizes = np.bincount(self._of)
+        self._bounds = offsets_of(sizes)
+        self._holds_smaller = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
+
+        starts_run, places = changes(symbols), np.arange(len(symbols), dtype=np.int32)
+        self._place_in_run = places - np.maximum.accumulate(places * starts_run)
+        # The bucket of each suffix's predecessor, for the sweep that places it, and otherwise -1.
+        before, follows_smaller = np.append(np.int32(0), self._of[:-1] + 1), np.roll(smaller, 1)
+        self._larger_before = before * (starts_run & ~follows_smaller) - 1
+        self._smaller_before = before * (starts_run & follows_smaller) - 1
+
+    def induce(self, seeds: np.ndarray) -> np.ndarray:
+        """Derive the order of all suffixes from that of the leftmost-smaller ones."""
+        size, starts, stops = len(self._of), self._bounds[:-1], self._bounds[1:]
+        # Suffix 0 has no predecessor to place, so it can stand for a slot that is simply skipped.
+        order = np.where(self._holds_smaller, np.int32(0), np.int32(_PENDING))
+        _append(order, starts.copy(), self._of[seeds], seeds)
+        self._sweep(order, self._larger_before, starts)
+
+        order[self._holds_smaller] = _PENDING
+        order[0] = size - 1
+        self._sweep(order[::-1], self._smaller_before, size - stops)
+        return order
+
+    def _sweep(self, order: np.ndarray, target: np.ndarray, first_slots: np.ndarray) -> None:
+        """Scan ``order``, appending each suffix's predecessor to the bucket ``target[suffix]``.
+
+        A scan only ever writes ahead of itself, so everything before the next pending slot is final
+        and can be handled as one wave. Within a run of one symbol that would take a wave per step,
+        so there is no target, and a bucket's runs are filled in together when the scan gets there.
+        """
+        heads, at, reach = first_slots.copy(), 0, 64
+        while at < len(order):
+            if order[at] == _PENDING:
+                rest = self._rest_of_runs(order[first_slots[self._of[order[at - 1]]] : at])
+                order[at : at + len(rest)] = rest
+            wave = order[at : at + reach]
+            gap = wave.argmin()
+            if wave[gap] == _PENDING:
+                wave = wave[:gap]
+            at += len(wave)
+            reach = min(4 * len(wave) + 256, _MAX_WAVE)
+
+            targets = target.take(wave)
+            (inducing,) = (targets >= 0).nonzero()
+            ranked = targets[inducing].astype(np.int64) << 16 | inducing
+            ranked.sort()
+            _append(order, heads, ranked >> 16, wave[ranked & 0xFFFF] - 1)
+
+    def _rest_of_runs(self, ends: np.ndarray) -> np.ndarray:
+        """The other suffixes of the runs with these ``ends``, by distance from their end."""
+        lengths = self._place_in_run.take(ends)
+        (longer,) = lengths.nonzero()
+        ends, lengths = ends[longer], lengths[longer]
+        distances = ranges(np.ones_like(lengths), lengths)
+        return (ends.repeat(lengths) - distances)[_stable_order(distances)]
 
 
 def eight_byte_words(data: np.ndarray) -> np.ndarray:
