@@ -59,16 +59,17 @@ class _Matcher:
 def _shared_buckets(nodes: DataFrame, work: Workspace) -> DataFrame:
     """The ``bucket``, ``node`` and bucket ``size`` of each membership in a bucket of several."""
     members = nodes.select(F.explode("sketches").alias("bucket"), "node")
-    sizes = work.table(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    return work.table(members.join(sizes, "bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    return work.narrow_table(members.join(work.narrow_table(sizes.where("size > 1")), "bucket"))
 
 
 def _spokes(members: DataFrame, work: Workspace) -> DataFrame:
     """Pair each ``node`` of a ``bucket`` with its ``hub``, the member with most bucket mates."""
     reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
     most_central = F.max(F.struct("reach", "node"))["node"]
-    hubs = work.table(members.join(reach, "node").groupBy("bucket").agg(most_central.alias("hub")))
-    return work.table(members.join(hubs, "bucket").where("node != hub").drop("size"))
+    buckets = members.join(reach, "node").groupBy("bucket")
+    hubs = work.narrow_table(buckets.agg(most_central.alias("hub")))
+    return work.narrow_table(members.join(hubs, "bucket").where("node != hub").drop("size"))
 
 
 def _with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def _with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
 def _in_mixed_groups(rows: DataFrame, key: str, work: Workspace) -> DataFrame:
     """The rows whose ``key`` also occurs under another ``label``."""
     is_mixed = (F.min("label") != F.max("label")).alias("is_mixed")
-    mixed = work.table(rows.groupBy(key).agg(is_mixed).where("is_mixed"))
+    mixed = work.narrow_table(rows.groupBy(key).agg(is_mixed).where("is_mixed"))
     return rows.join(mixed, key, "left_semi")
 
 
@@ -104,7 +105,7 @@ def _tiles(members: DataFrame, tile_nodes: int, work: Workspace) -> DataFrame:
     The largest class among them gets blocks of its own, which need not meet each other.
     """
     classes = members.groupBy("hub", "label").agg(F.sum("weight").alias("weight"))
-    layouts = work.table(
+    layouts = work.narrow_table(
         classes.groupBy("hub").agg(
             F.max(F.struct("weight", "label"))["label"].alias("main_label"),
             F.ceil(F.max("weight") / tile_nodes).alias("n_main"),
@@ -167,12 +168,13 @@ def _label_nodes(
     links = hub_links.where("aligns").select("node", "hub")
     labels = connected_components(links)
 
-    labelled = work.table(_with_labels(spokes, labels))
-    unsettled = work.table(_in_mixed_groups(labelled, "bucket", work).drop("bucket").distinct())
+    labelled = work.narrow_table(_with_labels(spokes, labels))
+    in_open_buckets = _in_mixed_groups(labelled, "bucket", work)
+    unsettled = work.narrow_table(in_open_buckets.drop("bucket").distinct())
     if unsettled.isEmpty():
         return labels
     nodes = work.table(unsettled.select("node", "label").distinct().join(texts, "node"))
-    linkable = work.table(unsettled.join(_linkable(nodes, matcher, work), "node"))
+    linkable = work.narrow_table(unsettled.join(_linkable(nodes, matcher, work), "node"))
     tile_links = work.table(
         _tiles(linkable, matcher.tile_nodes, work)
         .join(nodes.drop("label"), "node")
@@ -198,13 +200,13 @@ def _classify(docs: DataFrame, matcher: _Matcher) -> DataFrame:
             .withColumn("node", F.monotonically_increasing_id())
         )
         members = _shared_buckets(nodes, work)
-        wanted = work.table(nodes.join(members, "node", "left_semi").select("node", "key"))
+        wanted = work.narrow_table(nodes.join(members, "node", "left_semi").select("node", "key"))
         fetched = texts.dropDuplicates(["key"]).join(wanted, "key")
         candidates = work.table(fetched.select("node", "text"))
         labels = _label_nodes(_spokes(members, work), candidates, matcher, work)
 
-        labelled = work.table(_with_labels(nodes.drop("sketches"), labels))
-        classes = work.table(
+        labelled = work.narrow_table(_with_labels(nodes.drop("sketches"), labels))
+        classes = work.narrow_table(
             labelled.groupBy("label").agg(
                 F.min("key").alias("leader"), F.sum("n_rows").alias("class_size")
             )
