@@ -73,3 +73,16 @@ def test_no_python_runs_in_the_plan(spark, capsys):
     rows = spark.range(4).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "'x' AS text")
     format_preferences(rows, rows).explain()
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+def test_each_side_is_read_and_shuffled_once(spark, tmp_path, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sides = []
+    for answer in ("4", "5"):
+        turns(spark, chat(1, "2+2?", answer)).write.parquet(str(tmp_path / answer))
+        sides.append(spark.read.parquet(str(tmp_path / answer)))
+    examples = format_preferences(*sides)
+    examples.collect()
+    examples.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == len(sides)

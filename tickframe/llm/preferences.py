@@ -66,9 +66,11 @@ def _paired_parts(
         F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role)).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
+    # A key that cannot be null gets no filter from a join, so all readers share one shuffle.
+    part = F.zeroifnull(F.floor(F.greatest(number, F.lit(0)) / turns_per_part))
     columns = [
         F.col("conv_id"),
-        F.floor(F.greatest(number, F.lit(0)) / turns_per_part).alias("part"),
+        part.alias("part"),
         F.struct(number.alias("number"), said.alias("said")).alias("turn"),
     ]
     turns = chosen.select(*columns, F.lit("chosen").alias("side")).unionByName(
