@@ -1,5 +1,7 @@
 """Pfair mixing: the bound on every prefix, and the places that documents get."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -75,10 +77,45 @@ def test_documents_lie_end_to_end_in_blocks_that_meet_their_deadlines(spark, con
     assert schedule(docs.repartition(2)).equals(placed)
 
 
-def test_even_targets_cut_only_large_sources_and_pool_tiny_ones(spark):
-    docs = one_block_each(spark, hot=60, mid=20, low=16, **{f"tiny{i}": 1 for i in range(4)})
-    targets = mixing.even_targets(docs, budget=0.7, block_chars=10, max_named=10)
-    assert targets == Targets({"hot": 30, "low": 16, "mid": 20}, others=4)
+def test_even_targets_cut_only_large_sources_and_give_tiny_ones_their_own_quota(spark):
+    tiny = {f"tiny{i}": 1 for i in range(4)}
+    docs = one_block_each(spark, hot=60, mid=20, low=16, **tiny)
+    targets = mixing.even_targets(docs, budget=0.7, block_chars=10)
+    assert dict(targets.collect()) == {"hot": 30, "low": 16, "mid": 20, **tiny}
+
+
+def even_mix(docs, block_chars):
+    targets = mixing.even_targets(docs, block_chars=block_chars)
+    return [row.source for row in mixing.mix_sources(docs, targets, block_chars).collect()]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_long_tail_is_kept_whole_and_each_source_keeps_its_own_bound(spark):
+    tail = {f"small{i}": 1 + i % 3 for i in range(3000)}
+    sources = even_mix(one_block_each(spark, hot=3000, **tail), block_chars=10)
+    assert Counter(sources) == {"hot": 1200, **tail}
+    assert_within_one_block(sources, {"hot": 1200, **tail})
+
+
+def test_sources_shorter_than_a_block_count_by_their_characters(spark):
+    tail = {f"small{i}": 1 for i in range(200)}
+    sources = even_mix(one_block_each(spark, hot=100, **tail), block_chars=100)
+    assert Counter(sources) == {"hot": 40, **tail}
+
+
+def test_the_even_mix_is_the_same_without_broadcasts(spark, configure, monkeypatch):
+    sources = [None] * 3 + ["a"] * 3 + ["b"] * 3 + ["hot"] * 21
+    docs = documents(spark, ["x" * 9] * 30, source=sources)
+    mixed = even_mix(docs, block_chars=10)
+    assert Counter(mixed) == {None: 3, "a": 3, "b": 3, "hot": 15}
+    monkeypatch.setattr(mixing, "broadcast_if_small", lambda rows: rows)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "3")
+    assert even_mix(docs.repartition(2), block_chars=10) == mixed
+
+
+def test_an_empty_corpus_gives_an_empty_mix(spark):
+    assert even_mix(one_block_each(spark, web=1).limit(0), block_chars=10) == []
 
 
 def test_impossible_targets_are_refused():

@@ -9,19 +9,23 @@ Plaxton and Varvel, 1996).
 
 Weights are ratios of whole numbers, so the schedule repeats. One cycle is worked out from the
 weights alone, and every document finds its slot from that by arithmetic and a join.
+
+Streams with equal quotas can form a *team*, which is scheduled with their summed weight and hands
+its slots to them in turn. Each such slot lies between the release and the deadline of the member's
+own block, so every stream keeps its bound, and ``n`` slots need at most ``sqrt(2 * n)`` teams.
 """
 
 import heapq
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.frames import spare_name, whole_text
-from tickframe.runtime import materialize, shuffle_width
+from tickframe.runtime import broadcast_if_small, materialize, shuffle_width
 
 MAX_CYCLE = 100_000
 
@@ -67,48 +71,81 @@ def _size() -> Column:
     return F.length(whole_text()).cast("bigint") + 1
 
 
-def even_targets(
-    docs: DataFrame, budget: float = 0.8, block_chars: int = 4096, max_named: int = 1000
-) -> Targets:
-    """The most even weights that use the share ``budget`` of a corpus without repeating any of it.
+def even_targets(docs: DataFrame, budget: float = 0.8, block_chars: int = 4096) -> DataFrame:
+    """The most even weights that use at least the share ``budget`` of a corpus, repeating nothing.
 
-    Small sources are used whole, and large ones are cut to a common level. Sources with less than
-    one ``max_named``-th of the characters are pooled, so at most so many rows are collected.
+    Every ``source`` gets a ``quota``: the number of its blocks in the mix. Small sources are used
+    whole, and large ones are cut to a common level. That is never below the smallest source, where
+    the mix is already exactly even. One row per distinct block count is collected.
     """
     source = F.col("source").cast("string").alias("source")
-    sizes = materialize(docs.groupBy(source).agg(F.sum(_size()).alias("size")))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    named = dict(sizes.where(F.col("size") >= total / max_named).orderBy("source").collect())
-    blocks = -(-np.array([*named.values(), total - sum(named.values())]) // block_chars)
-    levels = np.append(0, np.sort(blocks))
-    used = np.minimum.outer(levels, blocks).sum(axis=1)
-    taken = np.minimum(blocks, int(np.ceil(np.interp(budget * blocks.sum(), used, levels))))
-    *quotas, others = (taken // (taken.sum() // MAX_CYCLE + 1)).tolist()
-    return Targets(dict(zip(named, quotas, strict=True)), others if total else 1)
-
-
-def _in_streams(docs: DataFrame, targets: Targets, seed: int) -> DataFrame:
-    """Each whole ``row`` with its ``stream``, ``size``, shuffling ``draw`` and its ``range``."""
-    named = pa.table(
-        {
+    sizes = materialize(
+        docs.groupBy(source)
+        .agg(F.sum(_size()).alias("size"))
+        .withColumn("blocks", F.expr(f"(size + {block_chars - 1}) DIV {block_chars}"))
+    )
+    counts = sizes.groupBy("blocks").agg(F.count("*"), F.sum("size")).collect()
+    lengths = [blocks for blocks, _, _ in counts] or [1]
+    total = sum(size for _, _, size in counts)
+
+    def share_used(level: int) -> float:
+        return sum(min(size, n * level * block_chars) for _, n, size in counts) / total
+
+    level = bisect_left(range(max(lengths)), budget, lo=min(lengths), key=share_used)
+    return sizes.select("source", F.least("blocks", F.lit(level)).alias("quota"))
+
+
+def _range(docs: DataFrame) -> Column:
+    """The leading bits of ``draw``, enough of them to spread one stream over all tasks."""
+    return F.shiftright("draw", 64 - (4 * shuffle_width(docs)).bit_length()).alias("range")
+
+
+def _streams(
+    docs: DataFrame, targets: Targets | DataFrame
+) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """The ``stream`` of each named ``source``, and each team's quota per member and its members.
+
+    A stream's number is ``turn * len(teams) + team``. The last team is the unnamed sources' stream.
+    """
+    spark = docs.sparkSession
+    if isinstance(targets, Targets):
+        named = {
             "source": pa.array(list(targets.quotas), pa.string()),
-            "stream": pa.array(range(len(targets.quotas)), pa.int32()),
+            "stream": pa.array(range(len(targets.quotas)), pa.int64()),
         }
-    )
-    streams = docs.sparkSession.createDataFrame(named)
+        return spark.createDataFrame(pa.table(named)), [(quota, 1) for quota in targets.by_stream]
+
+    wanted = targets.where("quota != 0").select(F.col("source").cast("string"), "quota")
+    teams = [*sorted(map(tuple, wanted.groupBy("quota").count().collect())), (0, 1)]
+    if teams[0][0] < 0:
+        raise ValueError("quotas must not be negative")
+    # Laid end to end with a size of one, the members of a team have their turns as offsets.
+    members = wanted.selectExpr("*", "quota AS stream", "1 AS size", "xxhash64(source) AS draw")
+    turns, _ = _with_offsets(members.select("*", _range(docs)), "source")
+    stream = (F.col("offset") * len(teams) + F.col("team")).alias("stream")
+    numbered = turns.join(_team_table(spark, teams), "quota").select("source", stream)
+    return materialize(numbered), teams
+
+
+def _team_table(spark: SparkSession, teams: Sequence[tuple[int, int]]) -> DataFrame:
+    """Each ``team`` with the number of its ``members`` and their ``quota``, null instead of 0."""
+    quotas, members = zip(*teams, strict=True)
+    table = pa.table({"team": range(len(teams)), "quota": quotas, "members": members})
+    return F.broadcast(spark.createDataFrame(table).withColumn("quota", F.nullifzero("quota")))
+
+
+def _in_streams(docs: DataFrame, named: DataFrame, others: int, seed: int) -> DataFrame:
+    """Each whole ``row`` with its ``stream``, ``size``, shuffling ``draw`` and its ``range``."""
     draw = F.xxhash64(F.lit(seed), "doc_id", whole_text())
     rows = docs.select(F.struct("*").alias("row"), _size().alias("size"), draw.alias("draw"))
-    range_bits = (4 * shuffle_width(docs)).bit_length()
     is_source = F.col("row.source").cast("string").eqNullSafe(F.col("source"))
-    return rows.join(F.broadcast(streams), is_source, "left").select(
-        *rows.columns,
-        F.coalesce("stream", F.lit(len(targets.quotas))).alias("stream"),
-        F.shiftright("draw", 64 - range_bits).alias("range"),
+    return rows.join(broadcast_if_small(named), is_source, "left").select(
+        *rows.columns, F.coalesce("stream", F.lit(others)).alias("stream"), _range(docs)
     )
 
 
-def _with_offsets(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """Add each row's ``offset`` in its stream and the ``stream_size``; also return the sizes.
+def _with_offsets(rows: DataFrame, tie_break: str) -> tuple[DataFrame, DataFrame]:
+    """Add each row's ``offset`` in its stream and the ``stream_size``; also return the ranges.
 
     Rows are ordered within narrow ranges of their draw, and only one total per range is passed on.
     """
@@ -122,65 +159,104 @@ def _with_offsets(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
             "stream",
             "range",
             (through_range - F.col("size")).alias("range_offset"),
+            through_range.alias("range_end"),
             F.sum("size").over(stream).alias("stream_size"),
         )
     )
-    in_range = Window.partitionBy("stream", "range").orderBy("draw", "row.doc_id")
+    in_range = Window.partitionBy("stream", "range").orderBy("draw", tie_break)
     through_row = F.col("range_offset") + F.sum("size").over(in_range.rowsBetween(*earlier))
     offset = through_row - F.col("size")
     placed = rows.join(ranges, ["stream", "range"]).withColumn("offset", offset)
-    return placed, dict(ranges.select("stream", "stream_size").distinct().collect())
+    return placed, ranges
+
 
+def _cycle(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
+    """For each ``cycle_slot``, the ``team`` that has it and its ``phase``: the block's number."""
+    rows = [(*entry, slot) for slot, entry in enumerate(earliest_deadline_first(quotas))]
+    return spark.createDataFrame(rows, "team bigint, phase bigint, cycle_slot bigint")
 
-def _first_empty_slot(
-    schedule: Sequence[tuple[int, int]], quotas: Sequence[int], n_blocks: Mapping[int, int]
-) -> int:
-    slots = {entry: slot for slot, entry in enumerate(schedule)}
-    missing = [(s, *divmod(n_blocks.get(s, 0), quota)) for s, quota in enumerate(quotas) if quota]
-    return min(lap * len(schedule) + slots[stream, phase] for stream, lap, phase in missing)
+
+def _with_slots(blocks: DataFrame, teams: Sequence[tuple[int, int]], cycle: DataFrame) -> DataFrame:
+    """Add the ``quota`` of each ``stream`` and the ``slot`` of its block ``block_no``."""
+    length = sum(quota * members for quota, members in teams)
+    return (
+        blocks.withColumn("team", F.col("stream") % len(teams))
+        .join(_team_table(blocks.sparkSession, teams), "team")
+        .withColumn("phase", F.expr(f"block_no % quota * members + stream DIV {len(teams)}"))
+        # Blocks without a quota match no slot; distinct keys keep them spread over the tasks.
+        .withColumn("phase", F.coalesce("phase", "block_no"))
+        .join(cycle, ["team", "phase"], "left")
+        .withColumn("slot", F.expr(f"block_no DIV quota * {length} + cycle_slot"))
+    )
 
 
 def _schedule(
-    docs: DataFrame, targets: Targets, block_chars: int, epochs: int, seed: int
+    docs: DataFrame, targets: Targets | DataFrame, block_chars: int, epochs: int, seed: int
 ) -> DataFrame:
     """Each whole ``row`` of ``docs``, once per epoch, beside its ``place`` in the mix."""
     if block_chars < 1 or epochs < 1:
         raise ValueError("blocks and epochs must be at least 1")
-    quotas = targets.by_stream
-    schedule = earliest_deadline_first(quotas)
-    rows, sizes = _with_offsets(_in_streams(docs, targets, seed))
-    n_blocks = {stream: -(-size * epochs // block_chars) for stream, size in sizes.items()}
-    n_slots = _first_empty_slot(schedule, quotas, n_blocks)
-
-    streams, phases = zip(*schedule, strict=True)
-    cycle = pa.table({"stream": streams, "phase": phases, "cycle_slot": range(len(schedule))})
-    slot = F.expr(f"block_no DIV quota * {len(schedule)} + cycle_slot")
+    spark = docs.sparkSession
+    named, teams = _streams(docs, targets)
+    others = len(teams) - 1
+    streams = named.select("stream").union(spark.range(others, others + 1, numPartitions=1))
+    rows, ranges = _with_offsets(_in_streams(docs, named, others, seed), "row.doc_id")
+    team_quotas = [quota * members for quota, members in teams]
+    cycle, length = _cycle(spark, team_quotas), sum(team_quotas)
+    if isinstance(targets, Targets):
+        cycle = F.broadcast(cycle)
+
+    sizes = ranges.select("stream", "stream_size").distinct()
+    n_blocks = f"(coalesce(stream_size, 0) * {epochs} + {block_chars - 1}) DIV {block_chars}"
+    first_missing = streams.join(sizes, "stream", "left").withColumn("block_no", F.expr(n_blocks))
+    n_slots = _with_slots(first_missing, teams, cycle).agg(F.min("slot")).first()[0] or 0
+    if not isinstance(targets, Targets):
+        n_slots = min(n_slots, epochs * length)
+
+    # The slots are gathered per range and joined where its rows already lie, so texts move once.
+    first_block = F.expr(f"(epoch * stream_size + range_offset) DIV {block_chars}")
+    last_block = F.expr(f"(epoch * stream_size + range_end - 1) DIV {block_chars}")
+    blocks = (
+        ranges.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+        .withColumn("first_block", first_block)
+        .withColumn("block_no", F.explode(F.sequence("first_block", last_block)))
+    )
+    slots = (
+        _with_slots(blocks, teams, cycle)
+        .groupBy("stream", "range", "epoch", "first_block", "quota")
+        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    )
+    slot = F.get("slots", (F.col("block_no") - F.col("first_block")).cast("int"))
+    scaled = f"CAST(block_no AS decimal(19, 0)) * {length}"
     place = F.struct(
         "epoch",
         "stream_offset",
         "block_no",
-        F.expr(f"block_no * {len(schedule)} DIV quota").alias("release"),
-        F.expr(f"((block_no + 1) * {len(schedule)} + quota - 1) DIV quota").alias("deadline"),
+        F.expr(f"{scaled} DIV quota").alias("release"),
+        F.expr(f"({scaled} + {length} + quota - 1) DIV quota").alias("deadline"),
         slot.alias("slot"),
         F.coalesce(slot < n_slots, F.lit(False)).alias("selected"),
     )
-    quota_list = ", ".join(str(quota or "CAST(NULL AS int)") for quota in quotas)
     return (
-        rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+        rows.join(slots, ["stream", "range"])
         .withColumn("stream_offset", F.col("epoch") * F.col("stream_size") + F.col("offset"))
         .withColumn("block_no", F.expr(f"stream_offset DIV {block_chars}"))
-        .withColumn("quota", F.expr(f"array({quota_list})[stream]"))
-        .withColumn("phase", F.col("block_no") % F.col("quota"))
-        .join(F.broadcast(docs.sparkSession.createDataFrame(cycle)), ["stream", "phase"], "left")
         .select("row", place.alias("place"))
     )
 
 
 def schedule_mix(
-    docs: DataFrame, targets: Targets, block_chars: int = 4096, epochs: int = 1, seed: int = 0
+    docs: DataFrame,
+    targets: Targets | DataFrame,
+    block_chars: int = 4096,
+    epochs: int = 1,
+    seed: int = 0,
 ) -> DataFrame:
     """Give every document, by its ``source``, a place in the mix for each of ``epochs`` passes.
 
+    ``targets`` may be a table of any length and total, as ``even_targets`` returns: one row per
+    ``source``, whose ``quota`` is its number of blocks per epoch. Unlisted sources are left out.
+
     Adds ``epoch``, ``stream_offset``, the ``block_no`` in which the document starts, that block's
     ``release``, ``deadline`` and ``slot``, and ``selected``. A long document stays whole and also
     uses up the blocks that it runs on through. The mix ends at the first slot whose stream has run
@@ -195,7 +271,11 @@ def schedule_mix(
 
 
 def mix_sources(
-    docs: DataFrame, targets: Targets, block_chars: int = 4096, epochs: int = 1, seed: int = 0
+    docs: DataFrame,
+    targets: Targets | DataFrame,
+    block_chars: int = 4096,
+    epochs: int = 1,
+    seed: int = 0,
 ) -> DataFrame:
     """The unchanged rows that ``schedule_mix`` selects, in the order of the mix."""
     scheduled = _schedule(docs, targets, block_chars, epochs, seed).where("place.selected")
