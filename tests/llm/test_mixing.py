@@ -28,6 +28,17 @@ def test_no_prefix_is_a_whole_block_away_from_its_weights(quotas):
     assert_within_one_block(streams * 2, dict(enumerate(quotas)))
 
 
+@given(st.lists(st.integers(0, 3) | st.integers(0, 200), max_size=30), st.integers(1, 90))
+@settings(deadline=None)
+def test_stretches_join_up_to_the_whole_cycle(quotas, stretch):
+    served, joined = [0] * len(quotas), []
+    for start in range(0, sum(quotas), stretch):
+        end = min(start + stretch, sum(quotas))
+        joined += mixing.earliest_deadline_first(quotas, served, end)
+        served = mixing.served_before(quotas, served, end)
+    assert joined == mixing.earliest_deadline_first(quotas)
+
+
 def one_block_each(spark, **counts):
     sources = [source for source, count in counts.items() for _ in range(count)]
     return documents(spark, ["x" * 9] * len(sources), source=sources)
@@ -114,6 +125,16 @@ def test_the_even_mix_is_the_same_without_broadcasts(spark, configure, monkeypat
     assert even_mix(docs.repartition(2), block_chars=10) == mixed
 
 
+def test_rare_sources_stay_whole_in_a_mix_of_very_many_blocks(spark):
+    texts = ["x" * 999] * 300 + [""] * 2
+    docs = documents(spark, texts, source=["hot"] * 300 + ["rare", None])
+    placed = mixing.schedule_mix(docs, mixing.even_targets(docs, block_chars=1), block_chars=1)
+    placed = placed.where("selected").collect()
+    assert Counter(row.source for row in placed) == {"hot": 240, "rare": 1, None: 1}
+    assert all(row.release <= row.slot < row.deadline for row in placed)
+    assert len({row.slot for row in placed}) == len(placed)
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark):
     assert even_mix(one_block_each(spark, web=1).limit(0), block_chars=10) == []
 

@@ -8,7 +8,8 @@ Giving each slot to the released block with the earliest deadline meets all dead
 Plaxton and Varvel, 1996).
 
 Weights are ratios of whole numbers, so the schedule repeats. One cycle is worked out from the
-weights alone, and every document finds its slot from that by arithmetic and a join.
+weights alone, and every document finds its slot from that by arithmetic and a join. The cycle can
+be as long as the mix, so tasks work it out in *stretches*, each from the exact state at its start.
 
 Streams with equal quotas can form a *team*, which is scheduled with their summed weight and hands
 its slots to them in turn. Each such slot lies between the release and the deadline of the member's
@@ -17,9 +18,10 @@ own block, so every stream keeps its bound, and ``n`` slots need at most ``sqrt(
 
 import heapq
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ from tickframe.llm.frames import spare_name, whole_text
 from tickframe.runtime import broadcast_if_small, materialize, shuffle_width
 
 MAX_CYCLE = 100_000
+STRETCH_SLOTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -51,12 +54,18 @@ class Targets:
         return [*self.quotas.values(), self.others]
 
 
-def earliest_deadline_first(quotas: Sequence[int]) -> list[tuple[int, int]]:
-    """The stream and block number in each slot of one cycle. Ties go to the earlier stream."""
+def earliest_deadline_first(
+    quotas: Sequence[int], served: Sequence[int] | None = None, end: int | None = None
+) -> list[tuple[int, int]]:
+    """The stream and block number in each slot of one cycle. Ties go to the earlier stream.
+
+    A stretch of it starts when the streams have been ``served`` so many blocks and ends at ``end``.
+    """
     cycle = sum(quotas)
-    waiting = [(0, stream, 0) for stream, quota in enumerate(quotas) if quota]
+    served = served or [0] * len(quotas)
+    waiting = sorted((n * cycle // quotas[s], s, n) for s, n in enumerate(served) if quotas[s])
     released, schedule = [], []
-    for slot in range(cycle):
+    for slot in range(sum(served), cycle if end is None else end):
         while waiting and waiting[0][0] <= slot:
             _, stream, block = heapq.heappop(waiting)
             heapq.heappush(released, (-(-(block + 1) * cycle // quotas[stream]), stream, block))
@@ -66,6 +75,31 @@ def earliest_deadline_first(quotas: Sequence[int]) -> list[tuple[int, int]]:
     return schedule
 
 
+def served_before(quotas: Sequence[int], served: Sequence[int], end: int) -> list[int]:
+    """Each stream's blocks after a stretch of ``earliest_deadline_first``, without running it.
+
+    Blocks that are due by ``end`` beat all others, so their releases alone tell which slots they
+    leave free. Each stream has at most one more block released; these take free slots by deadline.
+    """
+    cycle, start = sum(quotas), sum(served)
+    after, early = list(served), []
+    arrivals = np.zeros(end - start, np.int64)
+    for stream, (quota, had) in enumerate(zip(quotas, served, strict=True)):
+        if quota:
+            after[stream] = due = max(had, end * quota // cycle)
+            first, rest = divmod(had * cycle, quota)
+            releases = first - start + (rest + np.arange(due - had) * cycle) // quota
+            np.add.at(arrivals, np.maximum(releases, 0), 1)
+            early.append((-(-(due + 1) * cycle // quota), stream, due * cycle // quota))
+    n_free = np.maximum.accumulate(np.append(0, np.cumsum(1 - arrivals)))
+    free = (start + np.flatnonzero(np.diff(n_free))).tolist()
+    for _, stream, release in sorted(early):
+        if (at := bisect_left(free, release)) < len(free):
+            del free[at]
+            after[stream] += 1
+    return after
+
+
 def _size() -> Column:
     """A document's characters, and one for the mark that ends it."""
     return F.length(whole_text()).cast("bigint") + 1
@@ -172,8 +206,22 @@ def _with_offsets(rows: DataFrame, tie_break: str) -> tuple[DataFrame, DataFrame
 
 def _cycle(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
     """For each ``cycle_slot``, the ``team`` that has it and its ``phase``: the block's number."""
-    rows = [(*entry, slot) for slot, entry in enumerate(earliest_deadline_first(quotas))]
-    return spark.createDataFrame(rows, "team bigint, phase bigint, cycle_slot bigint")
+    length = sum(quotas)
+    ends = [min(start + STRETCH_SLOTS, length) for start in range(0, length or 1, STRETCH_SLOTS)]
+    states = np.zeros((len(ends), len(quotas)), np.int64)
+    for at, end in enumerate(ends[:-1]):
+        states[at + 1] = served_before(quotas, states[at].tolist(), end)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            schedule = earliest_deadline_first(quotas, row["served"], row["end"])
+            teams, phases = np.array(schedule, np.int64).reshape(-1, 2).T
+            slots = np.arange(sum(row["served"]), row["end"])
+            yield pa.record_batch({"team": teams, "phase": phases, "cycle_slot": slots})
+
+    stretches = spark.createDataFrame(pa.table({"served": list(states), "end": ends}))
+    stretches = stretches.repartition(min(len(ends), shuffle_width(stretches)))
+    return materialize(stretches.mapInArrow(fill, "team bigint, phase bigint, cycle_slot bigint"))
 
 
 def _with_slots(blocks: DataFrame, teams: Sequence[tuple[int, int]], cycle: DataFrame) -> DataFrame:
