@@ -28,7 +28,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources as evenly as is possible with 80% of the text; the surplus goes."""
+    """Interleave the sources as evenly as at least 80% of the text allows; the surplus goes."""
     return mixing.mix_sources(docs, mixing.even_targets(docs))
 
 

@@ -135,6 +135,12 @@ def test_rare_sources_stay_whole_in_a_mix_of_very_many_blocks(spark):
     assert len({row.slot for row in placed}) == len(placed)
 
 
+@pytest.mark.parametrize("sizes", [{"a": 45, "b": 50, "c": 55}, {"only": 45}])
+def test_no_source_is_cut_below_the_smallest(spark, sizes):
+    sources = even_mix(one_block_each(spark, **sizes), block_chars=10)
+    assert Counter(sources) == dict.fromkeys(sizes, 45)
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark):
     assert even_mix(one_block_each(spark, web=1).limit(0), block_chars=10) == []
 

@@ -104,7 +104,7 @@ def rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in the most even mix of sources that uses 80% of the corpus."""
+    """Each document's place in the most even mix of sources that uses at least 80% of the text."""
     docs = read_table(spark, data_dir).select("doc_id", "source", "text")
     return mixing.schedule_mix(docs, mixing.even_targets(docs)).drop("text")
 
