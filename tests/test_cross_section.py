@@ -1,6 +1,8 @@
 """Operators that relate symbols to each other, against brute force."""
 
+import tracemalloc
 from itertools import product
+from uuid import uuid4
 
 import numpy as np
 import pytest
@@ -52,6 +54,53 @@ def test_many_tiles_and_shards_give_the_exact_answer(spark, linked_market, opera
     assert_same_rows(result.toArrow(), run_sql(linked_market, statement))
 
 
+@pytest.fixture
+def round_the_clock_twins(spark):
+    """Made-up prices of 48 symbols in every minute of 16 days; S00 equals S01, S02 S03, etc."""
+    return spark.range(48 * 16 * 1440).selectExpr(
+        "format_string('S%02d', id % 48) AS symbol",
+        "timestampadd(MINUTE, id div 48, TIMESTAMP_NTZ '2024-01-06 00:00:00') AS ts",
+        "100 + pmod(hash(id div 2), 1000) / 1000 AS price",
+    )
+
+
+@pytest.fixture
+def python_peak_mb(spark, monkeypatch, tmp_path):
+    """Tells the most memory that a ``mapInPandas`` task has held, its input batches included."""
+    frame_type = type(spark.range(0))
+    map_in_pandas = frame_type.mapInPandas
+
+    def map_traced(rows, function, schema):
+        def traced(batches):
+            tracemalloc.start()
+            try:
+                yield from function(batches)
+                (tmp_path / uuid4().hex).write_text(str(tracemalloc.get_traced_memory()[1]))
+            finally:
+                tracemalloc.stop()
+
+        return map_in_pandas(rows, traced, schema)
+
+    monkeypatch.setattr(frame_type, "mapInPandas", map_traced)
+    return lambda: max(int(path.read_text()) for path in tmp_path.iterdir()) / 1e6
+
+
+def test_peers_are_found_without_holding_the_history(round_the_clock_twins, python_peak_mb):
+    peers = sorted_pandas(closest_peers(round_the_clock_twins, count=1), "symbol")
+    assert list(peers.peer) == [f"S{i ^ 1:02d}" for i in range(48)]
+    assert set(peers.n_minutes) == {16 * 1440 - 1}
+    np.testing.assert_allclose(peers.correlation, 1)
+    assert python_peak_mb() < 12
+
+
+def test_symbols_that_come_and_go_keep_their_own_sums(spark, tmp_path):
+    rows = bar_rows({f"S{i}": random_walk(i, 600) for i in range(7)}, per_day=50)
+    listed = [row for row in rows if 0 <= row[0] - 40 * (int(row[1][1]) * 3 % 7) < 330]
+    folder = write_tables(tmp_path, bar_history=listed)
+    result = closest_peers(series_in(spark, folder), tile_symbols=4)
+    assert_same_rows(result.toArrow(), run_sql(folder, CORRELATED_PEERS))
+
+
 def test_a_long_shuffled_chain_is_one_component(spark):
     chain = [f"N{i:03d}" for i in np.random.default_rng(1).permutation(60)]
     edges = frame(spark, symbol=[*chain[1:], "Z"], other=[*chain[:-1], "Y"])

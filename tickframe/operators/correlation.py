@@ -1,8 +1,9 @@
 """Exact correlations between symbols' minute returns, as a blocked matrix product.
 
 Joining returns on the minute would make a row for every two symbols in every minute. Instead,
-symbols are hashed into *tiles* and time is cut into *shards*. A task streams the shards of two
-tiles through one accumulator, and all that leaves it is a few rows per symbol.
+symbols are hashed into *tiles*. A task streams two tiles through one accumulator, day by day, and
+all that leaves it is a few rows per symbol. Its memory depends on the size of a tile alone, not on
+the number of tiles or the length of the history.
 """
 
 import math
@@ -17,21 +18,22 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.columns import whole_div
 from tickframe.operators.components import connected_components
 from tickframe.operators.ordering import top_per_key
 from tickframe.operators.returns import MINUTES_PER_DAY, minute_returns
-from tickframe.runtime import checkpoint, shuffle_width
+from tickframe.runtime import checkpoint, setting, shuffle_width
 
 TILE_SYMBOLS = 512
 # Tiles shrink until their pairs fill all cores, but not below this: each costs a copy of the data.
 MIN_TILE_SYMBOLS = 8
-SHARD_DAYS = 16
 
 # A side whose variance is below this share of its mean square is constant but for rounding.
 _CONSTANT = 1e-12
 
-_SHARD_KEY = ["left_tile", "right_tile", "shard"]
+# A row holds a whole day, so Spark's usual batch of 10,000 rows would outweigh the accumulator.
+_BATCH_BYTES = "1m"
+
+_DAY_KEY = ["left_tile", "right_tile", "day"]
 
 
 class _Sums(NamedTuple):
@@ -51,43 +53,55 @@ class _Tile(NamedTuple):
     correlation: np.ndarray
 
 
-def _return_matrices(days: pd.DataFrame, minutes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The symbols of packed days, where they have a return, and those returns."""
-    symbols, row = np.unique(days["symbol"].to_numpy(), return_inverse=True)
+def _return_matrices(day: pd.DataFrame, symbols: np.ndarray, minutes: np.ndarray) -> np.ndarray:
+    """From a packed day, where ``symbols`` have a return in ``minutes``, and those returns."""
     cells = (
-        np.repeat(row, days["minutes"].map(len)),
-        np.searchsorted(minutes, np.concatenate(days["minutes"].to_list())),
+        np.repeat(np.searchsorted(symbols, day["symbol"].to_numpy()), day["minutes"].map(len)),
+        np.searchsorted(minutes, np.concatenate(day["minutes"].to_list())),
     )
-    present, values = np.zeros((2, len(symbols), len(minutes)))
+    present, values = matrices = np.zeros((2, len(symbols), len(minutes)))
     present[cells] = 1
-    values[cells] = np.concatenate(days["returns"].to_list())
-    return symbols, present, values
-
-
-def _shard_sums(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, _Sums]]:
-    """From days in order of ``_SHARD_KEY``, each pair of tiles with its sums over one shard."""
-    fragments = (group for batch in batches for group in batch.groupby(_SHARD_KEY))
-    for key, same_shard in groupby(fragments, key=itemgetter(0)):
-        days = pd.concat(map(itemgetter(1), same_shard))
-        sides = [days[days["tile"] == tile] for tile in key[:2]]
-        if any(side.empty for side in sides):
-            continue
-        minutes = np.unique(np.concatenate(days["minutes"].to_list()))
-        (left, has_x, x), (right, has_y, y) = (_return_matrices(side, minutes) for side in sides)
-        factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
-        yield key[:2], _Sums(left, right, np.stack([rows @ columns.T for rows, columns in factors]))
-
-
-def _add(first: _Sums, second: _Sums) -> _Sums:
-    """Add the sums of two shards, which need not have seen the same symbols."""
-    left, right = np.union1d(first.left, second.left), np.union1d(first.right, second.right)
+    values[cells] = np.concatenate(day["returns"].to_list())
+    return matrices
+
+
+def _shared_days(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, list[pd.DataFrame]]]:
+    """From rows in order of ``_DAY_KEY``, each pair of tiles with the rows of both on one day."""
+    fragments = (group for batch in batches for group in batch.groupby(_DAY_KEY))
+    for key, same_day in groupby(fragments, key=itemgetter(0)):
+        day = pd.concat(map(itemgetter(1), same_day))
+        sides = [day[day["tile"] == tile] for tile in key[:2]]
+        if not any(side.empty for side in sides):
+            yield key[:2], sides
+
+
+def _widened(sums: _Sums, left: np.ndarray, right: np.ndarray) -> _Sums:
+    """Make room for those of the symbols that the sums have not seen yet."""
+    left, right = np.union1d(sums.left, left), np.union1d(sums.right, right)
+    if (len(left), len(right)) == sums.matrices.shape[1:]:
+        return sums
     matrices = np.zeros((6, len(left), len(right)))
-    for part in (first, second):
-        rows, columns = np.searchsorted(left, part.left), np.searchsorted(right, part.right)
-        matrices[:, rows[:, None], columns] += part.matrices
+    rows, columns = np.searchsorted(left, sums.left), np.searchsorted(right, sums.right)
+    matrices[:, rows[:, None], columns] = sums.matrices
     return _Sums(left, right, matrices)
 
 
+def _add_day(sums: _Sums, sides: list[pd.DataFrame]) -> _Sums:
+    """Add one day of two tiles to their sums, in place unless it brings new symbols."""
+    sums = _widened(sums, *(side["symbol"].to_numpy() for side in sides))
+    minutes = np.unique(np.concatenate([packed for side in sides for packed in side["minutes"]]))
+    has_x, x = _return_matrices(sides[0], sums.left, minutes)
+    has_y, y = _return_matrices(sides[1], sums.right, minutes)
+    factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
+    for total, (rows, columns) in zip(sums.matrices, factors):
+        total += rows @ columns.T
+    return sums
+
+
+def _no_sums() -> _Sums:
+    return _Sums(np.empty(0, object), np.empty(0, object), np.zeros((6, 0, 0)))
+
+
 def _pearson(matrices: np.ndarray, min_minutes: int) -> np.ndarray:
     n, x, y, xx, yy, xy = matrices
     spread_x, spread_y = n * xx - x * x, n * yy - y * y
@@ -97,8 +111,8 @@ def _pearson(matrices: np.ndarray, min_minutes: int) -> np.ndarray:
 
 
 def _packed_days(series: DataFrame) -> DataFrame:
-    minute_in_shard = (F.col("minute") % (SHARD_DAYS * MINUTES_PER_DAY)).cast("short")
-    points = F.collect_list(F.struct(minute_in_shard.alias("minute"), "log_return"))
+    minute_of_day = (F.col("minute") - F.col("day") * MINUTES_PER_DAY).cast("short")
+    points = F.collect_list(F.struct(minute_of_day.alias("minute"), "log_return"))
     days = minute_returns(series).groupBy("symbol", "day")
     return days.agg(points["minute"].alias("minutes"), points["log_return"].alias("returns"))
 
@@ -116,11 +130,14 @@ def _summarise_tiles(
     summarise: Callable[[_Tile], pd.DataFrame],
     schema: str,
 ) -> DataFrame:
-    """Run ``summarise`` on the correlations of each two tiles of the symbols that can have any."""
+    """Run ``summarise`` on the correlations of each two tiles of the symbols that can have any.
+
+    The summaries are checkpointed, as the smaller batch size holds only while they are made.
+    """
 
     def summarise_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for tiles, shards in groupby(_shard_sums(batches), key=itemgetter(0)):
-            left, right, matrices = reduce(_add, map(itemgetter(1), shards))
+        for tiles, shared in groupby(_shared_days(batches), key=itemgetter(0)):
+            left, right, matrices = reduce(_add_day, map(itemgetter(1), shared), _no_sums())
             n_minutes, correlation = matrices[0].astype(np.int64), _pearson(matrices, min_minutes)
             if tiles[0] == tiles[1]:
                 correlation = (correlation + correlation.T) / 2
@@ -133,21 +150,18 @@ def _summarise_tiles(
     lengths = days.groupBy("symbol").agg(F.sum(F.size("returns")).alias("n_returns"))
     eligible = lengths.where(F.col("n_returns") >= min_minutes)
     n_tiles = _count_tiles(eligible, tile_symbols)
-    return (
+    paired = (
         days.join(eligible, "symbol", "left_semi")
         .withColumn("tile", F.pmod(F.hash("symbol"), n_tiles))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
         .withColumns(
-            {
-                "left_tile": F.least("tile", "partner"),
-                "right_tile": F.greatest("tile", "partner"),
-                "shard": whole_div("day", SHARD_DAYS),
-            }
+            {"left_tile": F.least("tile", "partner"), "right_tile": F.greatest("tile", "partner")}
         )
         .repartition(shuffle_width(series), "left_tile", "right_tile")
-        .sortWithinPartitions(*_SHARD_KEY)
-        .mapInPandas(summarise_pairs, schema)
+        .sortWithinPartitions(*_DAY_KEY)
     )
+    with setting(series.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
+        return checkpoint(paired.mapInPandas(summarise_pairs, schema))
 
 
 def closest_peers(
