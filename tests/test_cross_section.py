@@ -93,6 +93,12 @@ def test_peers_are_found_without_holding_the_history(round_the_clock_twins, pyth
     assert python_peak_mb() < 12
 
 
+def test_groups_are_found_without_holding_the_history(round_the_clock_twins, python_peak_mb):
+    groups = tuples(linked_groups(round_the_clock_twins))
+    assert groups == [(f"S{i:02d}", f"S{i - i % 2:02d}", 2, 1) for i in range(48)]
+    assert python_peak_mb() < 12
+
+
 def test_symbols_that_come_and_go_keep_their_own_sums(spark, tmp_path):
     rows = bar_rows({f"S{i}": random_walk(i, 600) for i in range(7)}, per_day=50)
     listed = [row for row in rows if 0 <= row[0] - 40 * (int(row[1][1]) * 3 % 7) < 330]

@@ -230,7 +230,7 @@ def linked_groups(
 
     schema = "symbol string, other string, n_links bigint"
     symbols = checkpoint(series.select("symbol").distinct())
-    edges = checkpoint(_summarise_tiles(series, min_minutes, tile_symbols, edges_in_tile, schema))
+    edges = _summarise_tiles(series, min_minutes, tile_symbols, edges_in_tile, schema)
     labels = connected_components(edges.select("symbol", "other")).toDF("symbol", "label")
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     links = edges.groupBy("symbol").agg(F.sum("n_links").alias("n_links"))
