@@ -113,3 +113,40 @@ def test_running_totals_cross_partitions_and_split_a_mass_of_copies(spark):
     running = ordering.total_before(rows, ["key"], ["value"], "value", "before")
     result = sorted_pandas(running, "key", "value", "before")
     assert list(result.before) == list(result.groupby("key").value.cumsum() - result.value)
+
+
+@pytest.fixture
+def busy_day(spark, configure):
+    """1.5 million made-up trades of one symbol and day, in a session with one shuffle partition."""
+    configure("spark.sql.shuffle.partitions", "1")
+    return spark.range(1_500_000).selectExpr(
+        "id AS trade_id",
+        "'AAA' AS symbol",
+        f"TIMESTAMP_NTZ '{OPEN}' AS ts",
+        "id + 1D AS price",
+        "1D AS volume",
+    )
+
+
+@pytest.mark.parametrize(
+    "count_earlier",
+    [
+        lambda rows: ordering.total_before(rows, ["symbol"], ["trade_id"], "volume", "earlier"),
+        lambda rows: ordering.number_rows(rows, ["trade_id"], "earlier"),
+    ],
+    ids=["totals", "numbers"],
+)
+def test_more_rows_make_more_tasks_rather_than_larger_ones(busy_day, count_earlier):
+    checked = count_earlier(busy_day).selectExpr(
+        "spark_partition_id() AS task", "earlier = trade_id AS is_right"
+    )
+    tasks = sorted_pandas(checked.groupBy("task", "is_right").count(), "task")
+    assert tasks.is_right.all() and tasks["count"].sum() == 1_500_000
+    assert tasks["count"].max() < 750_000
+
+
+def test_volume_bars_run_on_across_chunks(busy_day):
+    result = sorted_pandas(bars.volume_bars(busy_day), "bar_no")
+    assert list(result.bar_no) == list(range(150))
+    assert list(result.close_price) == list(range(10_000, 1_500_001, 10_000))
+    assert set(result.volume) == set(result.n_trades) == {10_000}

@@ -32,7 +32,7 @@ def export_sorted_bars(bars: DataFrame, output_root: str) -> DataFrame:
     """Write each bar once, so that the files in name order follow date, symbol and minute."""
     spark = bars.sparkSession
     require_absent(spark, output_root)
-    ordered = sort_bars(latest_per_key(usable_bars(bars)))
+    ordered = sort_bars(latest_per_key(usable_bars(bars)), expected_rows=bars.count())
     ordered = ordered.select("row_no", "trade_date", "symbol", "ts", "trade_id", "price")
     ordered.write.parquet(output_root)
     return spark.read.schema(ordered.schema).parquet(output_root)

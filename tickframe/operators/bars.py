@@ -173,7 +173,10 @@ def volume_bars(trades: DataFrame, shares: float = 10_000) -> DataFrame:
     )
 
 
-def sort_bars(bars: DataFrame) -> DataFrame:
-    """Put bars in one global order of date, symbol and time, numbered from 0 in ``row_no``."""
+def sort_bars(bars: DataFrame, expected_rows: int | None = None) -> DataFrame:
+    """Put bars in one global order of date, symbol and time, numbered from 0 in ``row_no``.
+
+    ``expected_rows``, an upper estimate of the number of bars, spares counting them.
+    """
     dated = bars.withColumn("trade_date", day_of("ts"))
-    return number_rows(dated, ["trade_date", "symbol", "ts"], "row_no")
+    return number_rows(dated, ["trade_date", "symbol", "ts"], "row_no", expected_rows)

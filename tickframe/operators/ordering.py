@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tickframe.runtime import checkpoint
 
+# A task sorts one chunk, so more rows make more chunks rather than larger ones.
+CHUNK_ROWS = 500_000
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
@@ -35,12 +38,24 @@ def sorted_for_writing(rows: DataFrame, folders: Sequence[str], *order: str) ->
     return rows.sortWithinPartitions(*folders, *order)
 
 
-def sorted_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _in_ranges(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
+    if n_rows <= CHUNK_ROWS:
+        return rows.repartitionByRange(*order)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(cores, -(-n_rows // CHUNK_ROWS)), *order)
+
+
+def sorted_chunks(
+    rows: DataFrame, order: Sequence[str], expected_rows: int | None = None
+) -> DataFrame:
     """Sort ``rows`` into evenly filled partitions; add their ``chunk`` and each row's ``place``.
 
+    The rows are counted to keep chunks to about ``CHUNK_ROWS``. Where that would repeat a shuffle,
+    give an upper estimate as ``expected_rows``; it decides only how many chunks there are.
     The range boundaries are sampled, so the result is checkpointed to make them final.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    n_rows = rows.count() if expected_rows is None else expected_rows
+    ordered = _in_ranges(rows, order, n_rows).sortWithinPartitions(*order)
     marks = {"chunk": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     return checkpoint(ordered.withColumns(marks))
 
@@ -66,9 +81,11 @@ def consecutive_numbers(
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, expected_rows: int | None = None
+) -> DataFrame:
     """Number all rows from 0 in one global order. The result's partitions are in that order."""
-    return consecutive_numbers(sorted_chunks(rows, order), name)
+    return consecutive_numbers(sorted_chunks(rows, order, expected_rows), name)
 
 
 def total_before(
@@ -88,8 +105,10 @@ def total_before(
         .where(F.col("carried").isNotNull())
     )
     inside = F.coalesce(F.sum(value).over(earlier_rows), F.lit(0))
+    # Left to itself, the window would gather the chunks into the session's shuffle partitions.
     return (
-        chunks.join(F.broadcast(carried), [*keys, "chunk"], "left")
+        chunks.repartitionById(max(1, chunks.rdd.getNumPartitions()), "chunk")
+        .join(F.broadcast(carried), [*keys, "chunk"], "left")
         .withColumn(name, F.coalesce("carried", F.lit(0)) + inside)
         .select(*rows.columns, name)
     )

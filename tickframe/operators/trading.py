@@ -63,7 +63,8 @@ def price_spikes(trades: DataFrame, lookback: int = 21, tolerance: float = 0.03)
     if lookback < 3 or lookback % 2 == 0:
         raise ValueError("lookback must be an odd number from 3, so that there is a middle price")
     columns = ["symbol", *TRADE_ORDER]
-    numbered = number_rows(trades.select(*columns).distinct(), columns, "row_no")
+    distinct = trades.select(*columns).distinct()
+    numbered = number_rows(distinct, columns, "row_no", expected_rows=trades.count())
     length = 16 * lookback
     stretches = f"sequence(row_no div {length}, (row_no + {lookback}) div {length})"
     ordered = F.sort_array(F.collect_list(F.struct(*TRADE_ORDER)))
