@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, records, with_clutter
-from tickframe.llm import seating
+from tickframe.llm import lm_scoring, parcels, pitman_yor, seating
 from tickframe.llm.lm_scoring import score_documents
 from tickframe.llm.pitman_yor import PitmanYor
 
@@ -115,6 +115,25 @@ def test_scores_do_not_depend_on_partitioning_or_waves(corpus):
     assert by_id(again) == scores
 
 
+def test_parcels_are_shuffled_but_not_the_shards_of_the_model(spark, monkeypatch, capsys):
+    shuffles = {}
+
+    def explaining(shards, received, handle, schema):
+        result = parcels.deliver(shards, received, handle, schema)
+        result.explain()
+        shuffles[handle.func.__name__] = capsys.readouterr().out.count("Exchange")
+        return result
+
+    for module in (lm_scoring, pitman_yor):
+        monkeypatch.setattr(module, "deliver", explaining)
+    docs = documents(spark, ["a b", "a b", None, ""], [1, 1, 2, None])
+    model = PitmanYor(burn_in=1, n_samples=1)
+    rows = records(score_documents(docs, F.lit(False), model, n_waves=2))
+    assert sorted(row["n_known"] for row in rows) == [1, 1, 3, 3]
+    steps = ("_seat_contexts", "_seat_root", "_answer_pairs", "_answer_words")
+    assert [shuffles.get(step) for step in steps] == [1, 1, 1, 1]
+
+
 def test_a_corpus_with_only_one_possible_seating_gives_the_formulas_value(spark):
     model = PitmanYor(0.5, 1.0, 0.25, 3.0, burn_in=1, n_samples=1)
     docs = documents(spark, ["a b", "a b", "b c"], [None, 1, 1])

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from tests.builders import tuples
 from tickframe.runtime import (
     Workspace,
     broadcast_if_small,
@@ -54,6 +55,21 @@ def test_a_workspace_removes_its_tables_but_not_what_was_made_from_them(spark):
     assert result.count() == 2
 
 
+@pytest.mark.parametrize("n_rows, groups", [(12, [(1, 4), (2, 4), (None, 4)]), (0, [])])
+def test_a_bucketed_table_is_grouped_without_a_shuffle_and_leaves_nothing(
+    spark, capsys, n_rows, groups
+):
+    rows = spark.range(n_rows).selectExpr("nullif(id % 3, 0) AS key")
+    with Workspace() as work:
+        counts = work.bucketed_table(rows, "key", 5).groupBy("key").count()
+        counts.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        assert tuples(counts) == groups
+        assert not spark.catalog.listTables()
+        files = counts.inputFiles()
+    assert not any(exists(spark, path) for path in files)
+
+
 def test_a_cache_ends_with_its_block(spark):
     with pytest.raises(ZeroDivisionError), cached(spark.range(3)) as rows:
         assert rows.is_cached

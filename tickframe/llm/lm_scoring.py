@@ -3,6 +3,8 @@
 :mod:`tickframe.llm.ngram_counts` counts, and :mod:`tickframe.llm.pitman_yor` samples seatings. The
 model stays in its shards: each block of texts is sent what they know about its words and pairs, and
 averages every token's predictive probability over the samples.
+
+The shards are stored in buckets, so that only what is sent to them has to be shuffled.
 """
 
 from collections.abc import Sequence
@@ -69,10 +71,10 @@ def _answer_words(layers: pa.Table, parcels: pa.Table, totals: Sequence[Sweep])
     return pa.table(wrap(answers, senders(parcels, _QUESTION), _FROM_WORDS))
 
 
-def _answer_pairs(layers: pa.Table, model: PitmanYor) -> pa.Table:
+def _answer_pairs(shard: pa.Table, layers: pa.Table, model: PitmanYor) -> pa.Table:
     packs = layers.sort_by("layer")["pack"]
-    interests = unpack(packs[:1], ngrams.INTEREST)
-    weights = unpack(packs[1:], np.float32).reshape(model.n_samples, -1).mean(axis=0)
+    interests = unpack(shard["interests"], ngrams.INTEREST)
+    weights = unpack(packs, np.float32).reshape(model.n_samples, -1).mean(axis=0)
     weights = np.append(weights, 1 - model.discount)[interests["pair"]]
     answers = as_records(_PAIR_ANSWER, interests["position"], weights)
     return pa.table(wrap(answers, interests["block"], _FROM_PAIRS))
@@ -115,16 +117,15 @@ def _score_block(block: pa.Table, parcels: pa.Table, corpus: Sweep, n_train: int
 
 
 def _word_parcels(
-    blocks: DataFrame, words: DataFrame, samples: Sequence[Sample], n_word_shards: int
+    blocks: DataFrame, layers: DataFrame, samples: Sequence[Sample], n_word_shards: int
 ) -> DataFrame:
-    """The parcels that tell ``blocks`` about their words."""
+    """The parcels that tell ``blocks`` about their words, from ``layers`` of counts and seats."""
 
     def ask(block: pa.RecordBatch) -> Addressed:
         asked = unpack(block["words"], ngrams.WORD_COUNT)["word"]
         questions = as_records(_QUESTION, asked, np.arange(len(asked)))
         return questions, ngrams.word_shards(asked, n_word_shards)
 
-    layers = _stacked(words, *(sample.seated for sample in samples))
     answer = partial(_answer_words, totals=[sample.totals for sample in samples])
     return deliver(layers, post(blocks.select("shard", "words"), ask), answer, PARCEL)
 
@@ -132,9 +133,9 @@ def _word_parcels(
 def _pair_parcels(pairs: DataFrame, shards: range, samples: Sequence[Sample]) -> DataFrame:
     """The parcels that tell the blocks about the pairs of these ``shards``."""
     model, is_own = samples[0].totals.model, F.col("shard").between(shards.start, shards.stop - 1)
-    weights = (sample.weights.where(is_own) for sample in samples)
-    layers = _stacked(pairs.select("shard", "interests"), *weights)
-    return layers.groupBy("shard").applyInArrow(lambda own: _answer_pairs(own, model), PARCEL)
+    layers = _stacked(*(sample.weights.where(is_own) for sample in samples))
+    answer = partial(_answer_pairs, model=model)
+    return deliver(pairs.select("shard", "interests"), layers, answer, PARCEL)
 
 
 def score_documents(
@@ -162,29 +163,39 @@ def score_documents(
         n_shards = _MIN_SHARDS + column_sums(blocks, "n_tokens")[0] // shard_tokens
         n_word_shards = _MIN_SHARDS + n_shards // 4
 
-        counted = work.table(ngrams.count_words(blocks, n_word_shards))
+        counted = work.bucketed_table(
+            ngrams.count_words(blocks, n_word_shards), "shard", n_word_shards
+        )
         n_train, n_types = column_sums(counted, "n_tokens", "n_types")
         words = counted.select("shard", "words")
         cuts = np.linspace(0, n_shards, n_waves + 1).astype(int).tolist()
         parts = {
-            shards: work.table(ngrams.count_pairs(blocks, n_shards, shards))
+            shards: work.bucketed_table(
+                ngrams.count_pairs(blocks, n_shards, shards), "shard", n_shards
+            )
             for shards in starmap(range, pairwise(cuts))
         }
-        pairs = reduce(DataFrame.union, parts.values())
+        # Without their interests the pair shards are small, so several share a bucket.
+        repeated = reduce(DataFrame.union, parts.values()).drop("interests")
+        pairs = work.bucketed_table(repeated, "shard", n_word_shards)
 
         corpus = Sweep(model, 0, n_types, root_customers=n_train, root_tables=n_types)
-        samples = run_chain(words, pairs.drop("interests"), corpus, n_word_shards, work)
+        samples = run_chain(words, pairs, corpus, n_word_shards, work)
+        work.release(pairs)
 
         news = []
         for shards, part in parts.items():
             news.append(work.table(_pair_parcels(part, shards, samples)))
             work.release(part)
 
+        seated_words = _stacked(words, *(sample.seated for sample in samples))
+        layers = work.bucketed_table(seated_words, "shard", n_word_shards)
+
         def score_wave(wave: int) -> DataFrame:
             in_wave = F.pmod(F.xxhash64("shard"), F.lit(n_waves)) == wave
             own = blocks.where(in_wave)
             about_pairs = reduce(DataFrame.union, news).where(in_wave)
-            parcels = _word_parcels(own, words, samples, n_word_shards).union(about_pairs)
+            parcels = _word_parcels(own, layers, samples, n_word_shards).union(about_pairs)
             score = partial(_score_block, corpus=corpus, n_train=n_train)
             return materialize(deliver(own.drop("words"), parcels, score, _SCORES))
 

@@ -6,6 +6,7 @@ precedes as many tokens as it has occurrences.
 
 Blocks count their own words and pairs before anything is shuffled. Words are then sharded by their
 hash and pairs by the hash of both words, so that no common word or context overfills a shard.
+Counts come in as many hash partitions as there are shards, so a task writes a single bucket.
 """
 
 from collections.abc import Iterator
@@ -97,9 +98,9 @@ def count_words(blocks: DataFrame, n_shards: int) -> DataFrame:
             n_types=np.count_nonzero(totals),
         )
 
-    parcels = post(blocks.select("shard", "words"), send_counts).groupBy("shard")
+    parcels = post(blocks.select("shard", "words"), send_counts).repartition(n_shards, "shard")
     schema = "shard bigint, words binary, n_tokens bigint, n_types bigint"
-    return parcels.applyInArrow(add_up, schema)
+    return parcels.groupBy("shard").applyInArrow(add_up, schema)
 
 
 def pair_codes(tokens: np.ndarray) -> np.ndarray:
@@ -152,6 +153,7 @@ def count_pairs(blocks: DataFrame, n_shards: int, shards: range) -> DataFrame:
     columns = blocks.select("shard", "held_out", "lengths", "words", "tokens")
     return (
         post(columns, partial(_send_pairs, n_shards=n_shards, shards=shards))
+        .repartition(n_shards, "shard")
         .groupBy("shard")
         .applyInArrow(_add_up_pairs, "shard bigint, words binary, pairs binary, interests binary")
     )

@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -14,6 +15,7 @@ from tickframe.sources import filesystem
 BROADCAST_ROW_LIMIT = 1_000_000
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 # Small row groups, measured from the first row on, bound the memory that megabyte rows need.
 _SCRATCH_TABLE_OPTIONS = {
     "compression": "zstd",
@@ -72,6 +74,19 @@ def _write_scratch_table(rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+def _write_bucketed_table(rows: DataFrame, folder: str, key: str, n_buckets: int) -> DataFrame:
+    spark, name = rows.sparkSession, f"tickframe_{uuid.uuid4().hex}"
+    writer = rows.write.options(**_SCRATCH_TABLE_OPTIONS).bucketBy(n_buckets, key)
+    # A task that may keep the files of its few buckets open need not sort its rows.
+    with setting(spark, _FREE_SHUFFLE_FILES, "true"), setting(spark, _MAX_OPEN_FILES, "16"):
+        writer.saveAsTable(name, format="parquet", path=f"{folder}/rows")
+    try:
+        return spark.table(name)
+    finally:
+        # Only the catalog entry goes. The files stay, and the DataFrame knows their buckets.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as a table in the shared folder, which lasts until the application ends.
 
@@ -104,6 +119,16 @@ class Workspace:
         """A ``table`` of a few numbers per row, for which a file per shuffle partition is waste."""
         return self.table(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
 
+    def bucketed_table(self, rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+        """A ``table`` that can be grouped by ``key`` again and again without a shuffle.
+
+        Do not group a union of such tables: Spark 4.1 then omits a shuffle that is needed.
+        """
+        folder = scratch_folder(rows.sparkSession)
+        table = _write_bucketed_table(rows, folder, key, n_buckets)
+        self._folders[table] = folder
+        return table
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables of this workspace that nothing will read again."""
         for table in tables:
