@@ -24,7 +24,8 @@ from tickframe.jobs import exports
 from tickframe.jobs.bar_stores import LoadedBars, TradeBars
 from tickframe.jobs.forecast_stores import GrowingForecasts, MonthlyForecasts
 from tickframe.jobs.screening import read_report
-from tickframe.sources.store import Store, Table
+from tickframe.operators.bars import minute_bars
+from tickframe.sources.store import SLOTTED, Snapshot, Store, Table, slotted
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -136,6 +137,51 @@ def test_a_late_trade_counts_before_a_thousand_stored_ones(spark, tmp_path):
     assert tuples(bars.result(), "price", "n_trades") == [(pytest.approx(9432.636), 1001)]
 
 
+def test_a_delivery_does_not_read_back_what_it_writes(spark, tmp_path, monkeypatch):
+    append, sources = Snapshot.append, {}
+
+    def recording(tables, name, rows):
+        sources[name] = set(rows.inputFiles())
+        append(tables, name, rows)
+
+    monkeypatch.setattr(Snapshot, "append", recording)
+    bars = TradeBars(spark, str(tmp_path))
+    bars.merge(table(spark, "trades", [trade(1)]), "punctual")
+    assert not sources["bars"]
+    stored = set(bars.store.read("runs").inputFiles())
+    bars.merge(table(spark, "trades", [trade(2, received_at=at(days=1))]), "late")
+    assert stored and sources["bars"] == stored
+
+
+def test_only_the_stored_rows_of_the_keys_asked_for_are_combined(spark, tmp_path):
+    combined = []
+
+    def combine(rows):
+        combined.extend(tuples(rows, "key"))
+        return rows.distinct()
+
+    schema = f"key string, ts timestamp_ntz, {SLOTTED}"
+    tables = Store(spark, str(tmp_path), keys=Table(schema, "trade_date", combine)).snapshot()
+    trades = table(spark, "trades", [trade(1, symbol=symbol) for symbol in ("A", "A", "B", None)])
+    rows = slotted(trades.selectExpr("symbol AS key", "ts"))
+    tables.append("keys", rows)
+    found = tables.read_near("keys", rows.where("key IS DISTINCT FROM 'B'"), on=["key"])
+    assert tuples(found, "key") == [("A",)] and combined == [("A",), ("A",)]
+
+
+def test_repeated_unusable_and_empty_deliveries_give_the_bars_of_all_trades(spark, tmp_path):
+    late = {"received_at": at(days=1)}
+    first = [trade(1, price=1e30), *[trade(2, price=3.3)] * 70, trade(3), trade(3, symbol="B")]
+    second = [*[trade(2, price=3.3, **late)] * 30, trade(3, **late), trade(3, price=7.7, **late)]
+    unusable = [trade(None), trade(4, symbol=None), trade(5, None, **late), trade(6, price=None)]
+    bars = TradeBars(spark, str(tmp_path))
+    for number, rows in enumerate(([], first + unusable, unusable, second)):
+        bars.merge(table(spark, "trades", rows), f"delivery-{number}")
+    at_once = minute_bars(table(spark, "trades", first + second))
+    assert tuples(bars.result(), *at_once.columns) == tuples(at_once)
+    assert tuples(bars.result(), "symbol", "outcome") == [("AAA", "updated"), ("B", "kept")]
+
+
 def test_what_a_delivery_writes_does_not_grow_over_the_day(spark, tmp_path):
     bars, totals = TradeBars(spark, str(tmp_path)), [0]
     for minute in range(20):

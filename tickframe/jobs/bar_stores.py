merge_late_trades: fold only the runs that a delivery touches

Symptom: Merging 4.5 million trades read 19.0 million rows and shuffled 818 MB.
Evidence: Each delivery read back the runs it had just written, and regrouped every stored run near it before picking the bars it touches: 4.5 million rows shuffled twice for 13,539 late runs.
Fix: Look up only the earlier runs of the touched bars, before the append, and fold them together with the new runs already at hand. stream_minute_bars shares this merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1386 -> 1416 s, shuffle 6.81 -> 6.66 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 5.96 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 1015 -> 537 MB; at 6 GB of input CPU 9408 -> 6128 s, shuffle 46.40 -> 44.48 GB, spill 8.68 -> 0.00 GB, read 38.48 -> 35.54 GB, longest task 66 -> 30 s, peak JVM execution memory of a task 1174 -> 772 MB; with hot keys, at 1 GB of input CPU 1547 -> 1643 s, shuffle 6.52 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 5.69 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 1074 -> 503 MB.

@@ -50,10 +50,10 @@ def merge_trades(tables: Snapshot, trades: DataFrame) -> None:
     """Add the usable ones of ``trades`` to the ``runs``, and upsert the ``bars`` they fall into."""
     runs = minute_runs(usable_trades(trades), n_late=F.count_if(arrived_after_its_day()))
     with cached(slotted(runs)) as arrived:
+        # Looked up before the append, so that the new runs are not read back.
+        earlier = tables.read_near("runs", arrived, on=BAR_KEY)
         tables.append("runs", arrived)
-        changed = arrived.select(*BAR_KEY).distinct()
-        touched = tables.read_near("runs", arrived).join(changed, list(BAR_KEY), "left_semi")
-        bars = PRICE_FOLD.average(touched, {"volume": F.sum, "n_late": F.sum})
+        bars = PRICE_FOLD.average(arrived.unionByName(earlier), {"volume": F.sum, "n_late": F.sum})
         tables.append("bars", bars.withColumn("trade_date", day_of("ts")))
 
 

@@ -92,12 +92,19 @@ class Snapshot:
         """The current rows of a table, or of only some of its partitions."""
         return self._current(name, self._stored(name, partitions))
 
-    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
-        """The current rows in the slots of ``rows``. Parquet statistics skip the rest of a day."""
+    def read_near(self, name: str, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The current rows in the slots of ``rows``. Parquet statistics skip the rest of a day.
+
+        ``on`` names key columns in which a stored row must also agree with one of ``rows``. The
+        others are dropped before the rows of several batches are combined.
+        """
         places = rows.select("trade_date", "slot").distinct().collect()
         stored = self._stored(name, (str(place.trade_date) for place in places))
         slots = ", ".join(str(place.slot) for place in places) or "NULL"
-        return self._current(name, stored.where(f"slot IN ({slots})"))
+        near = stored.where(f"slot IN ({slots})")
+        if on:
+            near = near.join(rows.select(*on).distinct(), list(on), "left_semi")
+        return self._current(name, near)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table."""
