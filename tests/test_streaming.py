@@ -132,6 +132,26 @@ def test_either_the_trade_or_the_tick_may_come_first(spark, tmp_path, trades):
     assert tuples(job.result(), "trade_id", "index_value") == [(1, 10.0), (2, 20.0)]
 
 
+def test_enriching_reads_each_arriving_row_once(spark, tmp_path, trades):
+    job = EnrichedBarStream(spark, f"{tmp_path}/store")
+    ticks = Inbox(spark, tmp_path, "index_ticks").deliver((1, at(), 10.0))
+    query = job.start(trades.deliver(trade(1), trade(2)), ticks, availableNow=True)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+
+
+def test_enriching_counts_repeats_and_skips_unusable_rows(spark, tmp_path, trades):
+    job = EnrichedBarStream(spark, f"{tmp_path}/store")
+    ticks = Inbox(spark, tmp_path, "index_ticks")
+    unusable = [trade(None), trade(7, symbol=None), trade(8, None), trade(9, price=None)]
+    repeated, tick = trade(1, volume=2.0), (1, at(), 16.0)
+    job.run(trades.deliver(*unusable), ticks.deliver((2, None, 1.0), (3, at(), None)))
+    assert job.result().count() == 0
+    job.run(trades.deliver(repeated, repeated), ticks.deliver(tick))
+    job.run(trades.deliver(repeated, *unusable), ticks.deliver(tick, (None, at(), 8.0)))
+    assert tuples(job.result(), "trade_id", "volume", "index_value") == [(1, 6.0, 14.0)]
+
+
 def test_a_late_bar_redoes_only_the_weeks_from_its_context_on(spark, tmp_path):
     prices, windows = {"AAA": random_walk(1, 300)}, Windows(6, 4)
     job = ForecastStream(spark, f"{tmp_path}/store", windows)

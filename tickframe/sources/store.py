@@ -60,6 +60,11 @@ def slotted(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"slot": slot, "trade_date": day_of("ts")})
 
 
+def places_of(rows: DataFrame) -> list[Row]:
+    """The distinct days and slots of ``slotted`` rows."""
+    return rows.select("trade_date", "slot").distinct().collect()
+
+
 class Snapshot:
     """The tables of a store before commit ``number``, plus what was written through this object."""
 
@@ -92,13 +97,17 @@ class Snapshot:
         """The current rows of a table, or of only some of its partitions."""
         return self._current(name, self._stored(name, partitions))
 
-    def read_near(self, name: str, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    def read_near(
+        self, name: str, rows: DataFrame, on: Sequence[str] = (), places: list[Row] | None = None
+    ) -> DataFrame:
         """The current rows in the slots of ``rows``. Parquet statistics skip the rest of a day.
 
         ``on`` names key columns in which a stored row must also agree with one of ``rows``. The
-        others are dropped before the rows of several batches are combined.
+        others are dropped before the rows of several batches are combined. Several lookups for the
+        same rows can share ``places``, as found by ``places_of``.
         """
-        places = rows.select("trade_date", "slot").distinct().collect()
+        if places is None:
+            places = places_of(rows)
         stored = self._stored(name, (str(place.trade_date) for place in places))
         slots = ", ".join(str(place.slot) for place in places) or "NULL"
         near = stored.where(f"slot IN ({slots})")

@@ -11,7 +11,7 @@ from tickframe.operators.cleaning import usable_ticks, usable_trades
 from tickframe.operators.market_index import LEVEL_FOLD, tick_runs
 from tickframe.operators.universe import restrict_to_universe
 from tickframe.runtime import cached
-from tickframe.sources.store import SLOTTED, Snapshot, Table, slotted
+from tickframe.sources.store import SLOTTED, Snapshot, Table, places_of, slotted
 from tickframe.streaming.base import StoredStream
 
 
@@ -63,10 +63,13 @@ class EnrichedBarStream(StoredStream):
 
     def apply(self, batch: DataFrame, tables: Snapshot) -> None:
         is_trade = F.isnotnull("trade_id")
-        tables.append("ticks", slotted(tick_runs(batch.where(~is_trade))))
-        with cached(batch.select(floor_time("ts", SECOND).alias("ts")).distinct()) as seconds:
+        second = floor_time("ts", SECOND).alias("ts")
+        # No filter reaches a micro-batch's files, so each use would read both streams in full.
+        with cached(batch), cached(batch.select(second).distinct()) as seconds:
+            tables.append("ticks", slotted(tick_runs(batch.where(~is_trade))))
+            places = places_of(slotted(seconds))
             ticks, stored = (
-                tables.read_near(name, slotted(seconds)).join(seconds, "ts", "left_semi")
+                tables.read_near(name, seconds, places=places).join(seconds, "ts", "left_semi")
                 for name in ("ticks", "bars")
             )
             # A stored bar combines with further trades just as one large trade would.
